@@ -18,6 +18,7 @@ from tillstream.plans.ads.rules import (
     first_clicks,
 )
 from tillstream.sinks.tables import Table
+from tillstream.sinks.time_ranges import TimeRanges
 from tillstream.sources.tables import table_path
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.incremental import IncrementalView
@@ -25,7 +26,6 @@ from tillstream.streaming.inputs import feed_stream, log_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
 from tillstream.streaming.results import Results
-from tillstream.streaming.scope import Scope
 from tillstream.streaming.windows import sliding_view
 from tillstream.workspace import cached, scratch_folder
 
@@ -106,7 +106,6 @@ def count_clicks_by_province(
         PROVINCE_WINDOW,
         job.results("province_counts", ["window_end", "province"], "window_end", due="window_end"),
         lambda spans: sliding_totals(spans, PROVINCE_WINDOW, ["province"], amounts),
-        keys=["province"],
     )
 
     def count(batch: Batch) -> None:
@@ -184,7 +183,7 @@ def _number_on(clicks: DataFrame, counts: Table, batch_id: int) -> DataFrame:
     """Add `click_no`, going on from the stored counts, and the stored `warning_seq`."""
     numbered = in_order(clicks, counts.key, ["seq"]).add(ahead=total_before(F.lit(1))).rows
     if counts.revisions(before=batch_id):
-        stored = Scope.of_rows(clicks, CLICKER, counts.time).read(counts, before=batch_id)
+        stored = counts.read(batch_id, TimeRanges.covering(clicks, counts.time))
         numbered = join_on(numbered, stored, counts.key, "left")
     else:
         numbered = numbered.selectExpr("*", "0L AS clicks", "bigint(NULL) AS warning_seq")

@@ -23,7 +23,6 @@ from tillstream.streaming.inputs import feed_stream, log_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
 from tillstream.streaming.patterns import pattern_view
-from tillstream.streaming.scope import Scope
 from tillstream.streaming.sessions import SessionTable
 from tillstream.workspace import cached, scratch_folder
 
@@ -98,13 +97,13 @@ def warn_of_fail_groups(
         job.state("logins", time="event_time"),
         job.results("warnings", ["first_seq"], "first_fail_time", f"first_fail_time + {span + 1}"),
         lambda logins: fail_groups(logins, fails, span),
+        keys=["user_id"],
     )
 
     def regroup(batch: Batch) -> None:
         bursts.add(batch.rows, batch.id, records=F.count("*"))
-        changed = bursts.changes(batch.id)
-        scope = Scope.of_ranges(changed, ["user_id"], "session_start", "session_end")
-        warnings.add(batch.rows, batch, scope)
+        ends = {"session_start": "low", "session_end": "high"}
+        warnings.add(batch.rows, batch, units=bursts.changes(batch.id).withColumnsRenamed(ends))
 
     job.each_batch("login", _login_stream(job, source), regroup)
     job.run()

@@ -43,7 +43,7 @@ def _count_promotions(job: Job, source: str, **labels: str) -> DataFrame:
     """Count by channel and behaviour, with `labels` in place of the events' own."""
     end = f"window_end div {MILLIS_PER_SECOND}"
     results = job.results("counts", ["window_end", *GROUP], time=end, due=end)
-    counts = sliding_view(job, PROMOTION_WINDOW, results, _window_counts, keys=GROUP)
+    counts = sliding_view(job, PROMOTION_WINDOW, results, _window_counts)
 
     def count(batch: Batch) -> None:
         events = batch.rows.where(IS_PROMOTION)

@@ -93,7 +93,6 @@ def estimate_category_visitors(
         job.state("sketches", time="first_end", key=key),
         job.results("category_visitors", ["window_end", "category_id"], time="window_end"),
         _merge_sketches,
-        keys=["category_id"],
         looks_back=window.reach,
     )
     required = ["user_id", "category_id", "event_time"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.bitmaps import bits_of, cardinality, word_of
 from tillstream.functions.time import arrival_day, hour_end
 from tillstream.sinks.tables import KeyedTable, Table
+from tillstream.sinks.time_ranges import TimeRanges
 from tillstream.sources.tables import load_views
 from tillstream.workspace import scratch_folder
 
@@ -24,7 +25,7 @@ def load_traffic_day(spark: SparkSession, data_dir: str, day: date, output: str)
     traffic = KeyedTable(spark, f"{output}/hourly_traffic", ["window_end"])
     bitmaps.write(_hourly_bitmaps(load_views(spark, data_dir), day), day.toordinal())
     touched = bitmaps.changes(day.toordinal()).select("window_end").distinct()
-    nearby = bitmaps.read(days=bitmaps.days_of(day.toordinal()))
+    nearby = bitmaps.read(times=TimeRanges.covering(touched, "window_end"))
     traffic.write(_hourly_totals(nearby).join(touched, "window_end", "semi"))
     return traffic.read()
 

@@ -17,23 +17,10 @@ from pyspark.sql.types import StructType
 from tillstream.files import FileSystem
 from tillstream.functions.time import utc_day, within_calendar
 from tillstream.operators.joins import join_on, union_all
+from tillstream.sinks.time_ranges import TimeRanges
 
 NOTES_FILE = "_notes.json"
 
-# A lookup that touches more days than this reads the whole table instead of naming them.
-MAX_NAMED_DAYS = 400
-
-
-def partition_day(seconds: Column | str) -> Column:
-    """The `day` folder in which a row with this time is stored."""
-    return utc_day(within_calendar(seconds)).alias("day")
-
-
-def name_days(days: DataFrame) -> list[str] | None:
-    """The distinct values of `day`, to prune a read with; None (read all) if they are too many."""
-    found = days.select(F.col("day").cast("string")).distinct().take(MAX_NAMED_DAYS + 1)
-    return [row.day for row in found] if len(found) <= MAX_NAMED_DAYS else None
-
 
 class Revisions:
     """A folder of numbered subfolders, each written once and completely."""
@@ -93,34 +80,33 @@ class Table(Revisions):
         """Store `rows` as a revision, by default the next one."""
         writer = rows.write
         if self.time:
-            writer = rows.select("*", partition_day(F.expr(self.time))).write.partitionBy("day")
+            day = utc_day(within_calendar(F.expr(self.time)))
+            writer = rows.withColumn("day", day).write.partitionBy("day")
         layout = {"kind": self.kind, "key": self.key, "time": self.time}
         self.commit(writer.parquet, revision, schema=rows.schema.jsonValue(), **layout)
 
     def write_new(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Store those of `rows` whose key no earlier revision has. Only their days are searched."""
+        """Store those of `rows` whose key no earlier revision has near their time."""
         if self.revisions(revision):
-            days = name_days(rows.select(partition_day(F.expr(self.time)))) if self.time else None
-            rows = join_on(rows, self.read(revision, days).select(*self.key), self.key, "anti")
+            times = TimeRanges.covering(rows, self.time) if self.time else None
+            rows = join_on(rows, self.read(revision, times).select(*self.key), self.key, "anti")
         self.write(rows, revision)
 
-    def read(self, before: int | None = None, days: list[str] | None = None) -> DataFrame:
-        """The table as it is, or as it was before a revision; all days or the named ones."""
-        return self.scan(before, days).drop("revision")
+    def read(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
+        """The table as it is, or as it was before a revision; whole, or at some `times` only."""
+        return self.scan(before, times).drop("revision")
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that one revision stored."""
         return self._parquet(self.folder(revision)).drop("revision")
 
-    def days_of(self, revision: int) -> list[str]:
-        """The days to which one revision added rows."""
-        names = self._files.names(f"{self.folder(revision)}/day=*")
-        return [name.partition("=")[2] for name in names]
-
-    def scan(self, before: int | None = None, days: list[str] | None = None) -> DataFrame:
-        """Every stored row with the number of its revision."""
-        day_folders = "" if days is None else "/day={" + ",".join(days) + "}"
+    def scan(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
+        """Every stored row with its `revision`. Days outside `times` are not even listed."""
+        days = times.days() if times else None
+        day_folders = "" if days is None else "/day={" + ",".join(map(str, days)) + "}"
         rows = self._parquet(f"{self.path}/revision=*{day_folders}")
+        if times:
+            rows = rows.where(times.contain(self.time))
         return rows if before is None else rows.where(F.col("revision") < before)
 
     def _parquet(self, pattern: str) -> DataFrame:
@@ -139,9 +125,9 @@ class SnapshotTable(Table):
 
     kind = "snapshot"
 
-    def read(self, before: int | None = None, days: list[str] | None = None) -> DataFrame:
+    def read(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
         latest = max(self.revisions(before), default=None)
-        return self.scan(days=days).where(F.col("revision") == latest).drop("revision")
+        return self.scan(times=times).where(F.col("revision") == latest).drop("revision")
 
 
 class KeyedTable(Table):
@@ -169,8 +155,8 @@ class KeyedTable(Table):
         )
         self.write(changed.select("row.*", "deleted"), revision)
 
-    def read(self, before: int | None = None, days: list[str] | None = None) -> DataFrame:
-        rows = self.scan(before, days)
+    def read(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
+        rows = self.scan(before, times)
         if len(self.revisions(before)) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from tillstream.sinks.tables import Table
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.results import Results
-from tillstream.streaming.scope import Scope
-from tillstream.workspace import cached
+from tillstream.streaming.scope import scope_of
 
 
 @dataclass
@@ -33,15 +32,20 @@ class IncrementalView:
         """Add the rows of a micro-batch as they are."""
         self.add(batch.rows, batch)
 
-    def add(self, rows: DataFrame, batch: Batch, touched: Scope | None = None) -> None:
-        """Add `rows` to the history and revise the results around them, or around `touched`."""
+    def add(self, rows: DataFrame, batch: Batch, units: DataFrame | None = None) -> None:
+        """Add `rows` to the history, and revise the results around them.
+
+        Where a change has no fixed reach, `units` gives the stretches to work out again instead:
+        rows of the keys, `low` and `high`.
+        """
         self.history.write(rows, batch.id)
         if not self.history.revisions(before=batch.id):
             self.results.publish(self.transform(self.history.read()), batch)
             return
-        added = self.history.changes(batch.id)
-        touched = touched or Scope.of_rows(added, self.keys, self.history.time)
-        with cached(touched.ranges):
+        if units is None:
+            ends = [f"{self.history.time} AS {end}" for end in ("low", "high")]
+            units = self.history.changes(batch.id).selectExpr(*self.keys, *ends)
+        with scope_of(units, self.keys, "low", "high") as touched:
             affected = touched.widened(self.looks_ahead, self.looks_back)
             needed = affected.widened(self.looks_back, self.looks_ahead)
             self.results.publish(self.transform(needed.read(self.history)), batch, affected)

@@ -1,70 +1,83 @@
 """The part of a table that new rows can affect."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import HOUR, floor_to
+from tillstream.functions.time import HOUR
 from tillstream.operators.joins import join_on
-from tillstream.sinks.tables import Table, name_days, partition_day
+from tillstream.sinks.tables import Table
+from tillstream.sinks.time_ranges import TimeRanges
+from tillstream.workspace import cached
 
 
+@dataclass(frozen=True)
 class Scope:
-    """Ranges of time per key, given as rows of the keys, `_low` and `_high` (both included).
+    """Some ranges of time, for all keys alike."""
 
-    A key's ranges within one hour count as a single range, with the gaps between them. Rows are
-    then looked up by key and hour, so a hot key's ranges never multiply its rows.
-    """
+    times: TimeRanges
 
-    def __init__(self, ranges: DataFrame):
-        self.ranges = ranges
-        self.keys = [name for name in ranges.columns if name not in ("_low", "_high")]
+    def widened(self, back: int, ahead: int) -> "Scope":
+        return replace(self, times=self.times.widened(back, ahead))
 
-    @classmethod
-    def of_rows(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Scope":
-        """The times at which `rows` lie: for each key and hour, from the first to the last."""
-        at = F.expr(time)
-        hours = rows.groupBy(*keys, floor_to(at, HOUR).alias("_hour"))
-        return cls(hours.agg(F.min(at).alias("_low"), F.max(at).alias("_high")).drop("_hour"))
+    def read(self, table: Table, before: int | None = None) -> DataFrame:
+        """The rows of `table` in this scope."""
+        return self.inside(table.read(before, self.times), table.time)
 
-    @classmethod
-    def of_ranges(cls, rows: DataFrame, keys: Sequence[str], low: str, high: str) -> "Scope":
-        return cls(rows.selectExpr(*keys, f"{low} AS _low", f"{high} AS _high"))
+    def inside(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows.where(self.times.contain(time))
 
-    def widened(self, back: int, ahead: int) -> "Scope":
-        if not back and not ahead:
-            return self
-        return self.of_ranges(self._hours, self.keys, f"_low - {back}", f"_high + {ahead}")
+    def outside(self, rows: DataFrame, time: str) -> DataFrame:
+        return rows.where(~self.times.contain(time))
 
-    def read(self, table: Table, before: int | None = None) -> DataFrame:
-        """The rows of `table` in this scope. Other days' files are not even listed."""
-        return self.inside(table.read(before, self._days), table.time)
+
+@dataclass(frozen=True)
+class KeyedScope(Scope):
+    """Each key's own ranges, as rows of the `keys`, `_low` and `_high`. `times` covers them all.
+
+    A key has at most a few ranges in any hour, and rows are looked up by key and hour. So a hot
+    key is spread over the tasks, and its ranges never multiply its rows.
+    """
+
+    keys: Sequence[str]
+    ranges: DataFrame
+
+    def widened(self, back: int, ahead: int) -> Scope:
+        ends = f"_low - {back} AS _low", f"_high + {ahead} AS _high"
+        return replace(super().widened(back, ahead), ranges=self.ranges.selectExpr(*self.keys, *ends))
 
     def inside(self, rows: DataFrame, time: str) -> DataFrame:
-        return self._join(rows, F.expr(time), "semi")
+        return self._look_up(rows, time, "semi")
 
     def outside(self, rows: DataFrame, time: str) -> DataFrame:
-        return self._join(rows, F.expr(time), "anti")
-
-    def _join(self, rows: DataFrame, time: Column, how: str) -> DataFrame:
-        by_hour = rows.withColumn("_hour", floor_to(time, HOUR))
-        inside = time.between(F.col("_low"), F.col("_high"))
-        return join_on(by_hour, self._hours, [*self.keys, "_hour"], how, inside).drop("_hour")
-
-    @cached_property
-    def _hours(self) -> DataFrame:
-        hours = F.sequence(floor_to("_low", HOUR), "_high", F.lit(HOUR))
-        return (
-            self.ranges.withColumn("_hour", F.explode(hours))
-            .groupBy(*self.keys, "_hour")
-            .agg(
-                F.expr("greatest(min(_low), _hour) AS _low"),
-                F.expr(f"least(max(_high), _hour + {HOUR - 1}) AS _high"),
-            )
-        )
-
-    @cached_property
-    def _days(self) -> list[str] | None:
-        return name_days(self._hours.select(partition_day("_hour")))
+        return self._look_up(rows, time, "anti")
+
+    def _look_up(self, rows: DataFrame, time: str, how: str) -> DataFrame:
+        hours = f"explode(sequence(_low div {HOUR}, _high div {HOUR})) AS _hour"
+        return join_on(
+            rows.selectExpr("*", f"({time}) div {HOUR} AS _hour"),
+            self.ranges.selectExpr("*", hours),
+            [*self.keys, "_hour"],
+            how,
+            F.expr(f"({time}) BETWEEN _low AND _high"),
+        ).drop("_hour")
+
+
+@contextmanager
+def scope_of(
+    rows: DataFrame, keys: Sequence[str], low: str, high: str | None = None
+) -> Iterator[Scope]:
+    """Inside the block, the scope of `rows`, which lie at the time `low` or from there to `high`.
+
+    Rows of one key that start in the same hour are covered by one range, gaps and all.
+    """
+    if not keys:
+        yield Scope(TimeRanges.covering(rows, low, high))
+        return
+    hours = rows.groupBy(*keys, F.expr(f"({low}) div {HOUR} AS _hour"))
+    ends = F.expr(f"min({low}) AS _low"), F.expr(f"max({high or low}) AS _high")
+    with cached(hours.agg(*ends).drop("_hour")) as ranges:
+        yield KeyedScope(TimeRanges.covering(ranges, "_low", "_high"), keys, ranges)

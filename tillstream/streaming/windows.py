@@ -8,22 +8,18 @@ from tillstream.operators.ranking import ranking_reports
 from tillstream.operators.sliding import Sliding, sliding_top
 from tillstream.sinks.reports import write_reports
 from tillstream.sinks.tables import KeyedTable
+from tillstream.sinks.time_ranges import TimeRanges
 from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.job import Job
 from tillstream.streaming.results import Results
-from tillstream.streaming.scope import Scope
 
 
 def sliding_view(
-    job: Job,
-    window: Sliding,
-    results: Results,
-    transform: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str] = (),
+    job: Job, window: Sliding, results: Results, transform: Callable[[DataFrame], DataFrame]
 ) -> IncrementalView:
     """A view that is given spans, and revises the windows that they count in."""
     spans = job.state("spans", time="first_end")
-    return IncrementalView(spans, results, transform, keys, looks_back=window.reach)
+    return IncrementalView(spans, results, transform, looks_back=window.reach)
 
 
 def ranking_view(
@@ -38,7 +34,7 @@ def ranking_view(
     def report(table: KeyedTable, revision: int) -> None:
         rankings = changed = table.changes(revision)
         if table.revisions(before=revision):
-            nearby = Scope.of_rows(changed, [], "window_end").read(table)
+            nearby = table.read(times=TimeRanges.covering(changed, "window_end"))
             rankings = nearby.join(changed.select("window_end"), "window_end", "semi")
         write_reports(ranking_reports(rankings, subject, measure), job.path("reports"), revision)
 
