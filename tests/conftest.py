@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests.support.awkward import AwkwardShop
+from tests.support.tables import deliver
 from tillstream import build_session
 
 
@@ -24,3 +26,17 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_rows():
+    return AwkwardShop(seed=1).tables()
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(awkward_rows, tmp_path_factory):
+    data_dir = tmp_path_factory.mktemp("awkward")
+    for table, rows in awkward_rows.items():
+        deliver(data_dir, table, rows[::2])
+        deliver(data_dir, table, rows[1::2])
+    return str(data_dir)

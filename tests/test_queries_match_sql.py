@@ -3,6 +3,7 @@
 import pytest
 
 from tests.support.compare import assert_matches_sql
+from tests.support.parallel import run_cases_ahead
 from tillstream.plans.ads import jobs as ads_jobs
 from tillstream.plans.ads import reports as ads_reports
 from tillstream.plans.ads import sql as ads_sql
@@ -112,9 +113,17 @@ SQL_OF = {
     web_reports.page_rank_by_referrer: web_sql.PAGE_RANKS,
 }
 
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def compared(request, spark, sample_dir, awkward_dir):
+    def compare(query, tables):
+        data_dir = {"sample": sample_dir, "awkward": awkward_dir}[tables]
+        assert_matches_sql(query(spark, data_dir), SQL_OF[query], data_dir)
 
-@every_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), SQL_OF[query], sample_dir)
+    yield from run_cases_ahead(request, compare)
+
+
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_sql(compared, query, tables):
+    compared(query=query, tables=tables)

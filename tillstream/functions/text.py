@@ -7,6 +7,7 @@ from tillstream.functions.time import DAY, HOUR, MINUTE
 
 # Padding is the space and the control characters below it. A no-break space is not padding.
 PADDING = "".join(map(chr, range(0x21)))
+PADDED_INTEGER = r"[\x00-\x20]*+[+-]?[0-9]++[\x00-\x20]*+"
 
 # Month names as web servers write them, whatever their locale.
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -22,7 +23,7 @@ def unpadded(text: Column) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
 
-def integer(text: Column, kind: str, shape: str = "[+-]?[0-9]+") -> Column:
+def integer(text: Column, kind: str, shape: str = PADDED_INTEGER) -> Column:
     """`text` as an `int` or `bigint`, if the whole of it has the `shape` and the value fits."""
     return F.when(text.rlike(rf"\A{shape}\z"), text.try_cast(kind))
 

@@ -175,13 +175,16 @@ def _cuts(positions: DataFrame) -> list[tuple[int, ...]]:
 def _cuts_passed(cuts: list[tuple[int, ...]], position: Column) -> Column:
     """The number of cuts at or before `position`, by binary search in one constant array."""
     fields = [f"p{index}" for index in range(len(cuts[0]))]
-    table = F.from_json(
-        F.lit(json.dumps([dict(zip(fields, cut)) for cut in cuts])),
-        f"array<struct<{', '.join(f'{field} bigint' for field in fields)}>>",
-    )
+    kind = f"array<struct<{', '.join(f'{field} bigint' for field in fields)}>>"
+    table = F.from_json(F.lit(json.dumps([dict(zip(fields, cut)) for cut in cuts])), kind)
     steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= position, passed + step).otherwise(passed)
+    def search(sought: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            further = passed + step
+            return F.when(F.try_element_at(table, further) <= sought, further).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    # Passing the position as a lambda's argument has it computed once instead of at every step.
+    return F.transform(F.array(position).cast(kind), search)[0]

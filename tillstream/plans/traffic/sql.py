@@ -83,3 +83,19 @@ SELECT first_day AS cohort_day, (event_day - first_day)::INT AS days_later, coun
        cohort_size, count(*) / cohort_size AS retention
 FROM visits JOIN cohorts USING (first_day) GROUP BY first_day, event_day, cohort_size
 """
+
+# The true numbers that the sketches estimate.
+
+EXACT_CATEGORY_VISITORS = f"""
+SELECT window_end, category_id, count(*) AS views, count(DISTINCT user_id) AS visitors
+FROM (SELECT user_id, category_id, {window_ends(3600, 300)} FROM {VIEWS})
+WHERE user_id IS NOT NULL AND category_id IS NOT NULL GROUP BY window_end, category_id
+"""
+
+EXACT_VISITOR_LEVELS = f"""
+SELECT CASE WHEN event_day IS NULL THEN if(category_id IS NULL, 'all', 'category')
+            ELSE if(category_id IS NULL, 'day', 'category_day') END AS level, *
+FROM (SELECT event_day, category_id, count(*) AS views, count(DISTINCT user_id) AS visitors
+      FROM (SELECT *, {EVENT_DAY} AS event_day FROM {_USER_VIEWS} WHERE category_id IS NOT NULL)
+      GROUP BY CUBE (event_day, category_id))
+"""

@@ -6,6 +6,7 @@ Any other session works too: no result depends on the session's time zone or ANS
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -24,6 +25,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = RLock()
+
 
 def build_session(
     name: str = "tillstream", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,11 +54,12 @@ def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block only, those of `settings` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -40,8 +40,8 @@ def parse_feed(lines: DataFrame, feed: str, text: str = "line") -> DataFrame:
     kinds = FEED_FIELDS[feed]
     fields = {}
     for position, (name, kind) in enumerate(kinds.items()):
-        value = unpadded(F.get("_parts", position))
-        fields[name] = value if kind == "string" else integer(value, kind)
+        part = F.get("_parts", position)
+        fields[name] = unpadded(part) if kind == "string" else integer(part, kind)
     numbers = [name for name, kind in kinds.items() if kind != "string"]
     status = (
         F.when(F.isnull(text) | (F.size("_parts") < len(kinds)), "too_few_fields")
