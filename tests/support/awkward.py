@@ -67,7 +67,8 @@ class AwkwardShop:
             return [self._id(12), self._id(3), *place, self._time(2)]
         if log == "login_log":
             ip = pick("", "unknown", "10.0.0.1", *[f"10.1.0.{self._random.randrange(250)}"] * 2)
-            return [self._id(5), ip, pick(*["fail"] * 9, "success", "success", "FAIL"), self._time()]
+            event_type = pick(*["fail"] * 9, "success", "success", "FAIL")
+            return [self._id(5), ip, event_type, self._time()]
         if log == "order_log":
             event_type = pick("create", "create", "pay", "pay", "refund", "PAY")
             return [self._id(70), event_type, self._transaction(), self._time(pick(1, 1, 9))]

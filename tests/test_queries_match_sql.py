@@ -13,6 +13,8 @@ from tillstream.plans.ingest import sql as ingest_sql
 from tillstream.plans.items import jobs as items_jobs
 from tillstream.plans.items import reports as items_reports
 from tillstream.plans.items import sql as items_sql
+from tillstream.plans.live import jobs as live_jobs
+from tillstream.plans.live import sql as live_sql
 from tillstream.plans.logins import jobs as logins_jobs
 from tillstream.plans.logins import reports as logins_reports
 from tillstream.plans.logins import sql as logins_sql
@@ -63,6 +65,9 @@ SQL_OF = {
     items_reports.item_mean_event_time: items_sql.MEAN_VIEW_TIMES,
     items_reports.top_items_per_category: items_sql.TOP_ITEMS_PER_CATEGORY,
     items_reports.trending_items: items_sql.TRENDING_ITEMS,
+    live_jobs.traffic_closed_hours_live: live_sql.CLOSED_HOURS,
+    live_jobs.login_fail_live: live_sql.SETTLED_FAIL_PAIRS,
+    live_jobs.order_timeout_live: live_sql.SETTLED_ORDER_VERDICTS,
     logins_jobs.login_fail_pairs_job: logins_sql.FAIL_PAIRS,
     logins_jobs.login_fail_pattern_job: logins_sql.PUNCTUAL_FAIL_PAIRS,
     logins_jobs.login_fail_timer_job: logins_sql.FAIL_GROUPS,

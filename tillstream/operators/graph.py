@@ -7,11 +7,14 @@ adaptive execution splits their join partitions.
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.workspace import materialize, materialize_measured
 
+# A hub takes the smallest hash around it. Keeping the hash for a while lets it swallow them all.
+USES_PER_HASH = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected integer edges (`a`, `b`) a `component` label.
@@ -19,8 +22,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. Nodes that only link to themselves are left out.
 
     This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020): every node merges into
-    the neighbour with the smallest hash, under a new hash each time. A constant share of the
-    nodes goes in each iteration, so even a long chain takes a logarithmic number of them.
+    the neighbour with the smallest hash. Each new hash removes a constant share of the nodes, so
+    even a long chain takes a logarithmic number of iterations.
     """
     merges = []
     for iteration in count():
@@ -28,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges, remaining = materialize_measured(links.distinct(), "edges", F.count("*"))
         if not remaining:
             break
-        merged = materialize(_merge_targets(edges, iteration), "merges")
+        merged = materialize(_merge_targets(edges, seed=iteration // USES_PER_HASH), "merges")
         merges.append(merged)
         for end in ("a", "b"):
             edges = edges.join(merged.withColumnRenamed("node", end), end)
@@ -44,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the smallest hash among itself and its neighbours."""
 
-    def draw(name: str):
+    def draw(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     winner = F.when(draw("a") < draw("b"), F.col("a")).otherwise(F.col("b"))
@@ -64,8 +67,10 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     ends = F.expr("stack(2, source, count, target, 0L) AS (node, links_out)")
     degrees = weights.select(ends).groupBy("node").agg(F.sum("links_out").alias("links_out"))
     nodes, size = materialize_measured(degrees, "nodes", F.count("*"))
-    shares = weights.join(nodes, weights.source == nodes.node)
-    shares = materialize(shares.selectExpr("node", "target", "count / links_out AS share"), "shares")
+    shares = weights.join(nodes, weights.source == nodes.node).selectExpr(
+        "node", "target", "count / links_out AS share"
+    )
+    shares = materialize(shares, "shares")
 
     # A score is a base that all nodes have in common, plus what flowed in over links. What did
     # not flow over links is spread evenly, so one total per iteration gives the next base.

@@ -38,7 +38,8 @@ def _claim_or_miss(claim: Column) -> Column:
 
 
 def _claims(sides: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
-    """Per second with left rows: left number n takes right number n + `_shift`, if below `_reachable`."""
+    """For each second with left rows: left number n takes right number n + `_shift`, provided
+    that this is below `_reachable`."""
     in_time = Window.partitionBy(*keys).orderBy("event_time")
 
     def total(name: str, up_to: int) -> Column:

@@ -92,21 +92,18 @@ class Ordered:
     def add(self, **values: Running) -> "Ordered":
         """Add a column for each running value."""
         if self.is_hot is None:
-            columns = {
-                name: running.gather(running.value).over(_frame(self.keys, self.order, running))
-                for name, running in values.items()
-            }
-            return replace(self, sliced=self.sliced.withColumns(columns))
-
-        slice_key = [*self.keys, "_slice"]
+            partition = self.keys
+            carried = self.sliced.withColumns(dict.fromkeys(values, F.lit(None)))
+        else:
+            partition = [*self.keys, "_slice"]
+            carried = join_on(self.sliced, F.broadcast(self._carries(values)), partition, "left")
         columns = {
             name: running.combine(
-                running.gather(running.value).over(_frame(slice_key, self.order, running)),
+                running.gather(running.value).over(_frame(partition, self.order, running)),
                 F.col(name),
             )
             for name, running in values.items()
         }
-        carried = join_on(self.sliced, F.broadcast(self._carries(values)), slice_key, "left")
         return replace(self, sliced=carried.withColumns(columns))
 
     def _carries(self, values: dict[str, Running]) -> DataFrame:

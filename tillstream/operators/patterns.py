@@ -1,6 +1,6 @@
 """Sequences of events within a key: two-step patterns with a time limit, and funnels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,15 @@ class Pattern:
     within: int
     strict: bool = False
 
+    def relevant(self, events: DataFrame) -> DataFrame:
+        """The events that can make or break a match."""
+        return events if self.strict else events.where(f"({self.first}) OR ({self.then})")
+
+    def marked(self, events: DataFrame) -> DataFrame:
+        """The relevant events' keys and positions, with the flags `starts` and `completes`."""
+        flags = f"({self.first}) IS TRUE AS starts", f"({self.then}) IS TRUE AS completes"
+        return self.relevant(events).selectExpr(*self.keys, *EVENT_ORDER, *flags)
+
 
 def match_pattern(events: DataFrame, pattern: Pattern) -> DataFrame:
     """One row per event that starts the pattern, taking events by `event_time`, then `seq`.
@@ -31,19 +40,12 @@ def match_pattern(events: DataFrame, pattern: Pattern) -> DataFrame:
     Gives the keys, `first_seq` and `first_time`, and the completing event's `then_seq` and
     `then_time`, which are null if the attempt failed or timed out. Matches may overlap.
     """
-    marked = events.select(
-        *pattern.keys,
-        *EVENT_ORDER,
-        F.expr(pattern.first).alias("_starts"),
-        F.expr(pattern.then).alias("_completes"),
-    )
-    candidate = F.struct(*EVENT_ORDER, "_completes")
+    candidate = F.struct(*EVENT_ORDER, "completes")
     if not pattern.strict:
-        marked = marked.where("_starts OR _completes")
-        candidate = F.when(F.col("_completes"), candidate)
-    attempts = in_order(marked, pattern.keys).add(_next=first_after(candidate)).rows
-    matched = f"_next._completes AND _next.event_time < event_time + {pattern.within}"
-    return attempts.where("_starts").selectExpr(
+        candidate = F.when(F.col("completes"), candidate)
+    attempts = in_order(pattern.marked(events), pattern.keys).add(_next=first_after(candidate)).rows
+    matched = f"_next.completes AND _next.event_time < event_time + {pattern.within}"
+    return attempts.where("starts").selectExpr(
         *pattern.keys,
         "seq AS first_seq",
         "event_time AS first_time",

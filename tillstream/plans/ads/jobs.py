@@ -30,27 +30,27 @@ from tillstream.streaming.windows import sliding_view
 from tillstream.workspace import cached, scratch_folder
 
 PROVINCE_WINDOW = Sliding(size=HOUR, slide=5)
+CLICK_COUNTS = ("all_clicks", "passed_clicks")
 
 # As the time of a table, the start of the day makes each user's whole day on an ad one unit.
 CLICK_DAY = f"event_time - pmod(event_time, {DAY})"
 WARNING_DAY = f"warning_time - pmod(warning_time, {DAY})"
 
 
-class EarlyClicksView(IncrementalView):
+def early_clicks_view(
+    job: Job, results: Results, transform: Callable[[DataFrame], DataFrame], limit: int
+) -> IncrementalView:
     """A view of results that depend only on each user's first clicks on an ad in a day.
 
     Of every micro-batch it keeps one click more than the limit, so a flood of clicks adds next to
     no state. `results` must have the start of the day as their time.
     """
 
-    def __init__(
-        self, job: Job, results: Results, transform: Callable[[DataFrame], DataFrame], limit: int
-    ):
-        super().__init__(job.state("early_clicks", time=CLICK_DAY), results, transform, CLICKER)
-        self._limit = limit
+    def earliest(clicks: DataFrame) -> DataFrame:
+        return first_clicks(clicks, limit + 1).drop("click_no")
 
-    def __call__(self, batch: Batch) -> None:
-        self.add(first_clicks(batch.rows, self._limit + 1).drop("click_no"), batch)
+    history = job.state("early_clicks", time=CLICK_DAY)
+    return IncrementalView(history, results, transform, CLICKER, summarize=earliest)
 
 
 def warn_of_click_fraud(
@@ -66,7 +66,7 @@ def warn_of_click_fraud(
     never raises a second one.
     """
     job = Job(spark, "click_fraud", output, options)
-    warnings = EarlyClicksView(
+    warnings = early_clicks_view(
         job,
         _blacklist(job),
         lambda clicks: blacklist_warnings(first_blocked_clicks(clicks, limit), limit),
@@ -93,19 +93,18 @@ def count_clicks_by_province(
     """
     job = Job(spark, "clicks_by_province", output, options)
     pushed_out = job.results("_state/pushed_out", ["seq"], time=CLICK_DAY)
-    early = EarlyClicksView(job, pushed_out, lambda clicks: _beyond(clicks, limit), limit)
+    early = early_clicks_view(job, pushed_out, lambda clicks: _beyond(clicks, limit), limit)
     warnings = IncrementalView(
         job.state("blocked_clicks", time=CLICK_DAY),
         _blacklist(job),
         lambda blocked: blacklist_warnings(blocked, limit),
         CLICKER,
     )
-    amounts = ["all_clicks", "passed_clicks"]
     counts = sliding_view(
         job,
         PROVINCE_WINDOW,
         job.results("province_counts", ["window_end", "province"], "window_end", due="window_end"),
-        lambda spans: sliding_totals(spans, PROVINCE_WINDOW, ["province"], amounts),
+        lambda spans: sliding_totals(spans, PROVINCE_WINDOW, ["province"], CLICK_COUNTS),
     )
 
     def count(batch: Batch) -> None:
@@ -113,15 +112,8 @@ def count_clicks_by_province(
         # More clicks can only push a click further back, so no blocked click ever passes again.
         newly_blocked = pushed_out.changes(batch).drop("deleted")
         warnings.add(newly_blocked, batch)
-        changes = union_all(
-            [
-                batch.rows.selectExpr("*", "1 AS all_clicks", "0 AS passed_clicks"),
-                early.history.changes(batch.id).selectExpr("*", "0 AS all_clicks", "1 AS passed_clicks"),
-                newly_blocked.selectExpr("*", "0 AS all_clicks", "-1 AS passed_clicks"),
-            ]
-        )
-        sums = {amount: F.sum(amount) for amount in amounts}
-        counts.add(pane_spans(changes, PROVINCE_WINDOW, ["province"], **sums), batch)
+        kept = early.history.changes(batch.id)
+        counts.add(_count_changes(batch.rows, kept, newly_blocked), batch)
 
     clicks = feed_stream(job, source, "ad_click", ["seq", *CLICK_REQUIRED, "province"])
     job.each_batch("ad_click", clicks, count)
@@ -140,6 +132,20 @@ def _beyond(early_clicks: DataFrame, limit: int) -> DataFrame:
     return numbered.where(F.col("click_no") > limit).drop("click_no")
 
 
+def _count_changes(clicks: DataFrame, kept: DataFrame, pushed_out: DataFrame) -> DataFrame:
+    """What a batch adds to the counts, as spans. A kept click passes until it is pushed out."""
+    changes = union_all(
+        rows.selectExpr("province", "event_time", change)
+        for rows, change in (
+            (clicks, "1 AS all_clicks"),
+            (kept, "1 AS passed_clicks"),
+            (pushed_out, "-1 AS passed_clicks"),
+        )
+    )
+    sums = {name: F.sum(name) for name in CLICK_COUNTS}
+    return pane_spans(changes.fillna(0, CLICK_COUNTS), PROVINCE_WINDOW, ["province"], **sums)
+
+
 def limit_clicks_on_arrival(
     spark: SparkSession,
     source: str,
@@ -170,8 +176,9 @@ def limit_clicks_on_arrival(
             totals = [F.max("click_no").alias("clicks"), warning_seq.alias("warning_seq")]
             counts.write(numbered.groupBy(*key).agg(*totals), batch.id)
         over = counts.changes(batch.id).where(F.col("clicks") > limit)
-        columns = ["arrival_day", "warning_seq", f"clicks - {limit} AS blocked_clicks", "reset_time"]
-        warnings.publish(over.selectExpr(*CLICKER, *columns), batch)
+        blocked = (F.col("clicks") - limit).alias("blocked_clicks")
+        columns = [*CLICKER, "arrival_day", "warning_seq", blocked, "reset_time"]
+        warnings.publish(over.select(*columns), batch)
 
     others = ["seq", "province", "city", "event_time", "arrived_at"]
     job.each_batch("ad_click_log", log_stream(job, source, "ad_click_log", CLICKER, others), count)

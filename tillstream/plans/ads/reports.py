@@ -31,8 +31,9 @@ def ad_clicks_within_limit(
     an ad or a time.
     """
     output = output or scratch_folder(spark, "clean-clicks")
-    rows = load(spark, data_dir, "ad_click_log").withColumn("reason", missing_reason(CLICK_REQUIRED))
-    replace_table(rows.where("reason IS NOT NULL"), f"{output}/quarantine")
+    reason = missing_reason(CLICK_REQUIRED)
+    incomplete = load(spark, data_dir, "ad_click_log").where(reason.isNotNull())
+    replace_table(incomplete.withColumn("reason", reason), f"{output}/quarantine")
     passed = first_clicks(load_clicks(spark, data_dir).drop("arrived_at"), limit)
     return replace_table(passed, f"{output}/passed_clicks", time="event_time")
 
@@ -54,7 +55,7 @@ def ad_fraud_impact_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to the buyer's last passed click in the hour before, and rate the ads."""
+    """Rate the ads, crediting a purchase to its buyer's last passed click in the hour before."""
     passed = first_clicks(load_clicks(spark, data_dir)).select("seq", *CLICK_REQUIRED)
     passed = materialize(passed, "passed-clicks")
     buys = load(spark, data_dir, "user_behavior", "user_id", "event_time").where("behavior = 'buy'")

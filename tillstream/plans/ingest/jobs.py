@@ -5,14 +5,46 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sinks.tables import Table
+from tillstream.sinks.tables import Revisions, Table
 from tillstream.sources.replay import replay
 from tillstream.sources.tables import LOG_FIELDS, load, table_path
+from tillstream.sources.text_files import number_lines, stream_text
 from tillstream.sources.topics import MESSAGE_ID, open_topic
 from tillstream.streaming.inputs import log_stream, table_stream, topic_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
-from tillstream.workspace import scratch_folder
+from tillstream.workspace import cached, scratch_folder
+
+
+def collect_text_files(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    feed: str | None = None,
+    options: RunOptions | None = None,
+) -> DataFrame:
+    """Collect the lines of the text files that arrive in `source` into the table `lines`.
+
+    That table is the input of all jobs that read a feed or the web server log. Each line gets its
+    `seq`, by the arrival of its file and its place in it. Without `feed`, a file belongs to the
+    feed that its name starts with, as in `login-20250301-09.csv`.
+    """
+    job = Job(spark, "collect_text_files", output, options)
+    table = Table(spark, job.path("lines"))
+    totals = Revisions(spark, job.path("_state/totals"))
+    feed_name = F.lit(feed) if feed else F.regexp_extract("file_name", "^[^-.]*", 0)
+
+    def store(lines: DataFrame, batch_id: int) -> None:
+        earlier = totals.notes(before=batch_id).get("lines", 0)
+        with cached(lines):
+            numbered = number_lines(lines, first=earlier + 1).withColumn("feed", feed_name)
+            table.write(numbered.select("seq", "feed", "file_name", "line"), batch_id)
+            totals.commit(None, batch_id, lines=earlier + lines.count())
+
+    lines = stream_text(spark, source, job.options.files_per_batch)
+    job.add_query("lines", lines.writeStream.foreachBatch(store))
+    job.run()
+    return table.read()
 
 
 def publish_behavior(

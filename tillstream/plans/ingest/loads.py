@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import union_all
+from tillstream.session import concurrently
 from tillstream.sinks.tables import Table
 from tillstream.sources.parsing import (
     FEED_FIELDS,
@@ -44,15 +45,15 @@ def load_feeds(spark: SparkSession, source: str, output: str) -> DataFrame:
     with its `status`, and the fields of its feed if that is 'ok'.
     """
     lines = read_files(spark, source, "feed_lines")
-    unknown = lines.where(~F.col("feed").isin(*FEED_FIELDS))
-    bad_lines = [unknown.withColumn("status", F.lit("unknown_feed"))]
-    stored = []
-    for feed, fields in FEED_FIELDS.items():
-        parsed = parse_feed(lines.where(F.col("feed") == feed), feed)
-        records = _store_records(parsed, list(fields), f"{output}/{feed}")
-        stored.append(records.withColumn("feed", F.lit(feed)))
-        bad_lines.append(parsed.where(~is_ok()).select(*lines.columns, "status"))
-    stored.append(_store_bad_lines(union_all(bad_lines), output))
+    parsed = {feed: parse_feed(lines.where(F.col("feed") == feed), feed) for feed in FEED_FIELDS}
+    unknown = lines.where(~F.col("feed").isin(*parsed)).withColumn("status", F.lit("unknown_feed"))
+    bad_lines = union_all([*parsed.values(), unknown]).where(~is_ok()).select(*unknown.columns)
+
+    def store(feed: str) -> DataFrame:
+        records = _store_records(parsed[feed], list(FEED_FIELDS[feed]), f"{output}/{feed}")
+        return records.withColumn("feed", F.lit(feed))
+
+    stored = [*concurrently(spark, store, list(parsed)), _store_bad_lines(bad_lines, output)]
     result = union_all(stored).select("seq", "feed", "status", *FEED_COLUMNS)
     check_balance(lines, result)
     return result
@@ -64,7 +65,8 @@ def load_access_log(spark: SparkSession, source: str, output: str) -> DataFrame:
     Bad lines go to `quarantine` with their text and reason. Returns every stored line with its
     `status`, and its fields if that is 'ok'.
     """
-    with cached(parse_requests(read_files(spark, source, "access_log"))) as parsed:
+    parsed = parse_requests(read_files(spark, source, "access_log"))
+    with cached(parsed.withColumn("line", F.when(~is_ok(), F.col("line")))) as parsed:
         requests = _store_records(parsed, list(REQUEST_FIELDS), f"{output}/requests")
         bad_lines = _store_bad_lines(parsed.where(~is_ok()).select("seq", "line", "status"), output)
     return union_all([requests, bad_lines]).select("seq", "status", *REQUEST_FIELDS)

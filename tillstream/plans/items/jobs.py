@@ -31,7 +31,8 @@ def rank_hot_items(
     their windows, and redelivered ones count once. With `from_latest`, the job's first start
     skips what the topic already holds.
     """
-    return _rank_views(Job(spark, "hot_items", output, options), topic, "item_id", size, from_latest)
+    job = Job(spark, "hot_items", output, options)
+    return _rank_views(job, topic, "item_id", size, from_latest)
 
 
 def rank_hot_categories(
@@ -61,7 +62,7 @@ def _rank_views(job: Job, topic: str, subject: str, size: int, from_latest: bool
 
     columns = [*MESSAGE_ID, subject, "behavior", "event_time"]
     records = message_stream(topic_stream(job, topic, from_latest), columns)
-    job.each_batch("messages", records, count_views)
+    job.each_batch("messages", records, count_views, identity=MESSAGE_ID)
     job.run()
     return rankings.results.read()
 

@@ -130,20 +130,19 @@ def flag_spraying_addresses(
             .where(F.col("accounts") >= accounts)
         )
 
+    def failure_counts(logins: DataFrame) -> DataFrame:
+        window_end = period_end("event_time", SPRAYING_WINDOW).alias("window_end")
+        return logins.where(IS_FAIL).where(HAS_ADDRESS).groupBy(window_end, "ip", "user_id").count()
+
     alerts = IncrementalView(
         job.state("failures", time="window_end"),
         job.results("alerts", ["window_end", "ip"], time="window_end"),
         sprayers,
         keys=["ip"],
+        summarize=failure_counts,
     )
-
-    def count(batch: Batch) -> None:
-        window_end = period_end("event_time", SPRAYING_WINDOW).alias("window_end")
-        failures = batch.rows.where(IS_FAIL).where(HAS_ADDRESS)
-        alerts.add(failures.groupBy(window_end, "ip", "user_id").count(), batch)
-
     logins = log_stream(job, source, "login_log", ["user_id", "event_time"], ["ip", "event_type"])
-    job.each_batch("login_log", logins, count)
+    job.each_batch("login_log", logins, alerts)
     job.run()
     return alerts.results.read()
 

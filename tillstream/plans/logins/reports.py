@@ -12,7 +12,7 @@ from tillstream.workspace import materialize
 
 
 def login_fail_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One incident per unbroken burst of a user's failures, each under two seconds after the last."""
+    """One incident per unbroken burst of a user's failures that are under two seconds apart."""
     follows_fail = f"previous.failed AND event_time < previous.event_time + {FAIL_SECONDS}"
     opening_seq = F.expr(f"IF({follows_fail}, NULL, seq)")
     logins = (

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import named
 from tillstream.functions.time import HOUR, period_end
 from tillstream.operators.ordered import EVENT_ORDER
-from tillstream.operators.patterns import Pattern
 from tillstream.plans.orders.rules import (
     ORDER_REQUIRED,
     PAID,
     PAID_BY_DEADLINE,
     PAID_LATE,
     PAID_WITHOUT_CREATE,
-    PATTERN_TIMEOUT,
     PAY_LIMIT,
     UNPAID,
+    create_then_pay,
     first_event,
     milestones,
     outcome,
+    pattern_verdicts,
 )
 from tillstream.sources.replay import replay
 from tillstream.sources.tables import load, table_path
@@ -43,25 +44,15 @@ def match_payment_pattern(
     is up. A payment that was made in time but arrives late moves its order over.
     """
     job = Job(spark, "payment_pattern", output, options)
-    pattern = Pattern(("order_id",), "event_type = 'create'", "event_type = 'pay'", within=limit)
     results = job.results(
         {"paid": "pay_time IS NOT NULL", "timeouts": "pay_time IS NULL"},
         key=["create_seq"],
         time="create_time",
         due=f"IF(pay_time IS NULL, create_time + {limit}, NULL)",
     )
-
-    def verdicts(attempts: DataFrame) -> DataFrame:
-        return attempts.selectExpr(
-            "order_id",
-            "first_seq AS create_seq",
-            "first_time AS create_time",
-            "then_time AS pay_time",
-            f"IF(then_time IS NULL, '{PATTERN_TIMEOUT}', '{PAID}') AS result",
-        )
-
+    view = pattern_view(job, "events", create_then_pay(limit), results, pattern_verdicts)
     events = feed_stream(job, source, "order", ["order_id", "event_type", *EVENT_ORDER])
-    job.each_batch("order", events, pattern_view(job, "events", pattern, results, verdicts))
+    job.each_batch("order", events, view)
     job.run()
     return results.read()
 
@@ -87,7 +78,7 @@ def check_orders_at_deadline(
     )
 
     def decide(batch: Batch) -> None:
-        verdicts = batch.rows.select("order_id", deadline.alias("deadline"), verdict.alias("result"))
+        verdicts = batch.rows.select("order_id", *named(deadline=deadline, result=verdict))
         results.publish(verdicts, batch)
 
     job.each_update("orders", _creates_and_pays(job, source), ["order_id"], milestones(), decide)

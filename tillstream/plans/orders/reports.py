@@ -11,7 +11,7 @@ LATENCY_PERCENTILES = (50, 90, 99)
 
 
 def open_orders_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At every full minute, the orders that are neither paid nor timed out, and the longest wait."""
+    """At every full minute, the orders that still wait for their payment, and the longest wait."""
     created = F.col("create_time")
     closed = F.least("pay_time", created + PAY_LIMIT)
     # Orders that are open over the same minutes are counted together before they are spread.

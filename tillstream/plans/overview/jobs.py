@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.ordered import EVENT_ORDER
 from tillstream.operators.patterns import match_pattern
-from tillstream.plans.ads.jobs import CLICK_DAY, EarlyClicksView
+from tillstream.plans.ads.jobs import CLICK_DAY, early_clicks_view
 from tillstream.plans.ads.rules import CLICK_REQUIRED, DAILY_LIMIT, first_blocked_clicks
 from tillstream.plans.logins.rules import fail_pairs, quick_fails
 from tillstream.plans.orders.jobs import order_log_stream
@@ -69,7 +69,7 @@ def _detect_login_fails(job: Job, source: str) -> None:
 
 
 def _detect_click_floods(job: Job, source: str) -> None:
-    view = EarlyClicksView(
+    view = early_clicks_view(
         job,
         job.results(_routes("click_limit"), ["seq"], time=CLICK_DAY),
         lambda clicks: _alerts(first_blocked_clicks(clicks), F.lit("click_limit")),

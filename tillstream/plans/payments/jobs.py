@@ -13,14 +13,13 @@ from tillstream.plans.payments.rules import (
     matching_pairs,
     reconcile,
 )
-from tillstream.sinks.tables import Table
 from tillstream.sources.tables import table_path
-from tillstream.streaming.batch import Batch
 from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.inputs import feed_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
 from tillstream.streaming.results import Results
+from tillstream.streaming.watermarks import with_watermark
 from tillstream.workspace import scratch_folder
 
 
@@ -40,21 +39,16 @@ def pair_payments(
     job = Job(spark, "payment_pairs", output, options)
     pays = job.accepted("order", feed_stream(job, orders, "order")).where(HAS_TRANSACTION)
     received = job.accepted("receipt", feed_stream(job, receipts, "receipt"))
-    if job.options.state_horizon:
-        pays = job.with_horizon(pays, "event_time", "paid_at")
-        received = job.with_horizon(received, "event_time", "received_at")
+    horizon = job.options.state_horizon
+    if horizon:
+        pays = with_watermark(pays, horizon, "paid_at")
+        received = with_watermark(received, horizon, "received_at")
     pairs = matching_pairs(pays, received, tolerance)
-    if job.options.state_horizon:
+    if horizon:
         # The same interval once more, in the form from which Spark works out what has expired.
         margin = f"INTERVAL {tolerance} SECONDS"
         pairs = pairs.where(f"received_at BETWEEN paid_at - {margin} AND paid_at + {margin}")
-    table = Table(spark, job.path("pairs"), time="pay_time")
-    job.each_batch(
-        "pairs",
-        pairs.drop("paid_at", "received_at"),
-        lambda batch: table.write(batch.rows, batch.id),
-        times={"pay": F.col("pay_time")},
-    )
+    table = job.append("pairs", pairs.drop("paid_at", "received_at"), time="pay_time")
     job.run()
     return table.read()
 
@@ -99,15 +93,18 @@ def watch_transactions(
     tolerance: int,
 ) -> None:
     """Add a query that keeps `results` as `transform` of the checked stream of `both_sides`."""
-    history = job.state("transactions", time="event_time")
-    view = IncrementalView(history, results, transform, ["tx_id"], tolerance, tolerance)
-
-    def add(batch: Batch) -> None:
-        view.add(batch.rows.where(f"{HAS_TRANSACTION} OR NOT {IS_PAY}"), batch)
-
+    view = IncrementalView(
+        job.state("transactions", time="event_time"),
+        results,
+        transform,
+        keys=["tx_id"],
+        looks_back=tolerance,
+        looks_ahead=tolerance,
+        summarize=lambda rows: rows.where(f"{HAS_TRANSACTION} OR NOT {IS_PAY}"),
+    )
     is_pay, time = F.expr(IS_PAY), F.col("event_time")
     times = {"orders": F.when(is_pay, time), "receipts": F.when(~is_pay, time)}
-    job.each_batch("transactions", records, add, times=times)
+    job.each_batch("transactions", records, view, times=times)
 
 
 def tx_interval_join_job(spark: SparkSession, data_dir: str) -> DataFrame:

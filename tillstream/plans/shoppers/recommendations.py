@@ -13,6 +13,7 @@ from tillstream.sources.tables import load
 from tillstream.workspace import materialize, materialize_measured, scratch_folder
 
 SUGGESTIONS = 10
+MAIN_CATEGORIES = 5
 
 # The taste of the whole shop weighs as much as this many of a user's own items.
 SHOP_WEIGHT = 5
@@ -56,7 +57,6 @@ class TasteModel:
         )
         sizes = items.groupBy("category_id").agg(F.sum("users").alias("category_users"))
         self._items = materialize(join_on(items, sizes, ["category_id"]), "items")
-        self._tastes = self._known.groupBy("user_id", "category_id").agg(F.count("*").alias("own"))
 
     def popular_candidates(self, count: int) -> DataFrame:
         """For each user, the `count` items with the most users among those new to them.
@@ -64,24 +64,26 @@ class TasteModel:
         Someone who knows k items finds them among the first `count` + k. So each known item asks
         for one more place of the popularity list, and the work stays linear in the history.
         """
+        position = total_before(F.lit(1))
         by_popularity = self._items.withColumn("fewer", -F.col("users"))
-        places = in_order(by_popularity, [], ["fewer", "item_id"]).add(place=total_before(F.lit(1)))
-        numbered = in_order(self._known, ["user_id"], ["item_id"]).add(number=total_before(F.lit(1)))
-        wanted = f"explode(sequence(IF(number = 0, 0, number + {count}), number + {count})) AS place"
-        candidates = numbered.rows.selectExpr("user_id", wanted).join(places.rows, "place")
+        places = in_order(by_popularity, [], ["fewer", "item_id"]).add(place=position).rows
+        numbered = in_order(self._known, ["user_id"], ["item_id"]).add(n=position).rows
+        wanted = f"explode(sequence(IF(n = 0, 0, n + {count}), n + {count})) AS place"
+        candidates = join_on(numbered.selectExpr("user_id", wanted), places, ["place"])
         best = top_n(self._new(candidates), ["user_id"], ["place"], count)
         return best.select("user_id", *self._items.columns)
 
     def suggest(self, popular: DataFrame, count: int) -> DataFrame:
         """Rank each user's `popular` candidates and the leading items of their main categories."""
-        leaders = top_n(self._items, ["category_id"], [F.desc("users"), "item_id"], 2 * count)
-        favourites = top_n(self._tastes, ["user_id"], [F.desc("own"), "category_id"], count)
-        personal = self._new(join_on(favourites.drop("rank"), leaders, ["category_id"]))
-        candidates = popular.unionByName(personal.select(*popular.columns)).distinct()
         taste = f"coalesce(own, 0) + {SHOP_WEIGHT} * category_users / {max(self._total, 1)}"
         chance = F.expr(f"({taste}) * users / category_users")
-        scored = join_on(candidates, self._tastes, ["user_id", "category_id"], "left")
-        best = top_n(scored, ["user_id"], [chance.desc(), "item_id"], count)
+        tastes = self._known.groupBy("user_id", "category_id").agg(F.count("*").alias("own"))
+        favourites = top_n(tastes, ["user_id"], [F.desc("own"), "category_id"], MAIN_CATEGORIES)
+        leaders = top_n(self._items, ["category_id"], [F.desc("users"), "item_id"], count)
+        personal = self._new(join_on(favourites.drop("rank"), leaders, ["category_id"]))
+        candidates = union_all([popular, personal]).groupBy(*SHOPPER_AND_ITEM)
+        scored = candidates.agg(F.max(chance).alias("chance"))
+        best = top_n(scored, ["user_id"], [F.desc("chance"), "item_id"], count)
         return best.select("user_id", "rank", "item_id")
 
     def _new(self, candidates: DataFrame) -> DataFrame:

@@ -12,6 +12,9 @@ HOURS = DAY // HOUR
 # A day weighs this much of the day after it.
 DAILY_DECAY = 0.9
 
+# The median has the least absolute error, and for counts it lies about this far below the mean.
+MEDIAN_BELOW_MEAN = 1 / 3
+
 
 def page_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's last day, hour by hour: each category's true views beside their `forecast`,
@@ -40,7 +43,7 @@ def page_view_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_day(history: DataFrame, first_day: int, day: int) -> DataFrame:
     """Forecast the 24 hours of `day` from `views` per category, day and hour since `first_day`.
 
-    The forecast is the category's daily level, a mean in which recent days weigh more, times the
+    The expected count is the category's daily level, in which recent days weigh more, times the
     hour's share of the day. The shares are the whole shop's: most categories have too few views
     to show a rhythm of their own, and a promotion's peak does not return the next day.
     """
@@ -50,4 +53,5 @@ def forecast_day(history: DataFrame, first_day: int, day: int) -> DataFrame:
     by_hour = dict(history.groupBy("hour").sum("views").collect())
     shares = [by_hour.get(hour, 0) / max(sum(by_hour.values()), 1) for hour in range(HOURS)]
     hours = levels.select("*", F.posexplode(F.lit(shares)).alias("hour", "share"))
-    return hours.selectExpr("category_id", "hour", "level * share AS forecast")
+    median = F.greatest(F.col("level") * F.col("share") - MEDIAN_BELOW_MEAN, F.lit(0.0))
+    return hours.select("category_id", "hour", median.alias("forecast"))

@@ -24,9 +24,8 @@ def load_traffic_day(spark: SparkSession, data_dir: str, day: date, output: str)
     bitmaps = Table(spark, f"{output}/_state/bitmaps", time="window_end")
     traffic = KeyedTable(spark, f"{output}/hourly_traffic", ["window_end"])
     bitmaps.write(_hourly_bitmaps(load_views(spark, data_dir), day), day.toordinal())
-    touched = bitmaps.changes(day.toordinal()).select("window_end").distinct()
-    nearby = bitmaps.read(times=TimeRanges.covering(touched, "window_end"))
-    traffic.write(_hourly_totals(nearby).join(touched, "window_end", "semi"))
+    touched = TimeRanges.covering(bitmaps.changes(day.toordinal()), "window_end")
+    traffic.write(_hourly_totals(bitmaps.read(times=touched), day))
     return traffic.read()
 
 
@@ -40,16 +39,22 @@ def _hourly_bitmaps(views: DataFrame, day: date) -> DataFrame:
     )
 
 
-def _hourly_totals(bitmaps: DataFrame) -> DataFrame:
-    words = bitmaps.groupBy("window_end", "word").agg(F.bit_or("bits").alias("bits"))
-    visitors = words.groupBy("window_end").agg(F.coalesce(cardinality(), F.lit(0)).alias("visitors"))
-    loads = bitmaps.groupBy("window_end").agg(
-        F.sum("views").alias("views"),
-        F.count_distinct("arrival_day").cast("int").alias("loads"),
-        F.max("arrival_day").alias("last_load"),
-    )
-    return loads.join(visitors, "window_end").select(
-        "window_end", "views", "visitors", "loads", "last_load"
+def _hourly_totals(bitmaps: DataFrame, day: date) -> DataFrame:
+    """The totals over all loads, for the hours to which the load of `day` brought views."""
+    per_word, per_load = ["window_end", "word"], ["window_end", "arrival_day"]
+    return (
+        bitmaps.groupingSets([per_word, per_load], "window_end", "word", "arrival_day")
+        .agg(F.bit_or("bits").alias("bits"), F.sum("views").alias("views"))
+        .groupBy("window_end")
+        .agg(
+            F.expr("sum(views) FILTER (WHERE arrival_day IS NOT NULL) AS views"),
+            cardinality(F.expr("IF(word IS NULL, 0, bits)")).alias("visitors"),
+            F.count("arrival_day").cast("int").alias("loads"),
+            F.max("arrival_day").alias("last_load"),
+            F.bool_or(F.col("arrival_day") == day).alias("touched"),
+        )
+        .where("touched")
+        .drop("touched")
     )
 
 

@@ -55,7 +55,7 @@ def sliding_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uv_additive_hash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly visitors by the additive-hash bitmap beside the exact count, and the share it loses."""
+    """Hourly visitors by the additive-hash bitmap beside the exact count, and the lost share."""
     return (
         load_views(spark, data_dir, "user_id")
         .select(hour_end(), "user_id")

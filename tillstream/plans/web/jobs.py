@@ -78,7 +78,8 @@ def feed_url_dashboard(
         entries = results.changes(batch).drop("deleted").withColumns(stamp)
         dashboard.write(entries.withColumn("stage", stage.otherwise("final")), batch.id)
 
-    job.each_batch("access_log", request_stream(job, source, ["seq", "event_time", "referrer"]), show)
+    requests = request_stream(job, source, ["seq", "event_time", "referrer"])
+    job.each_batch("access_log", requests, show)
     job.run()
     in_turn = Window.partitionBy("window_end", "rank").orderBy("revision")
     return dashboard.scan().withColumn("version", F.row_number().over(in_turn)).drop("revision")
@@ -86,11 +87,12 @@ def feed_url_dashboard(
 
 def _hit_spans(batch: Batch, url: str) -> DataFrame:
     """Count the lines of a batch by URL and by the span of windows that still take them."""
+    first_end = F.greatest(URL_WINDOW.first_end("event_time"), first_revisable_end())
     return (
         with_clock(batch.rows, batch.clock_before)
         .select(
             F.col(url).alias("url"),
-            F.greatest(URL_WINDOW.first_end("event_time"), first_revisable_end()).alias("first_end"),
+            first_end.alias("first_end"),
             URL_WINDOW.last_end("event_time").alias("last_end"),
         )
         .where("first_end <= last_end")

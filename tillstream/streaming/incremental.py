@@ -17,8 +17,8 @@ class IncrementalView:
 
     This is for logic that Spark's streaming operators cannot revise, such as rankings and
     sequences. It holds if a result at time t depends only on the history rows with its `keys`
-    from t - `looks_back` to t + `looks_ahead`. The history is the job's state; where the
-    transform allows, it is given partial aggregates rather than events.
+    from t - `looks_back` to t + `looks_ahead`. The history is the job's state, so `summarize`
+    reduces each micro-batch to what the transform needs of it, such as partial aggregates.
     """
 
     history: Table
@@ -27,10 +27,10 @@ class IncrementalView:
     keys: Sequence[str] = ()
     looks_back: int = 0
     looks_ahead: int = 0
+    summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def __call__(self, batch: Batch) -> None:
-        """Add the rows of a micro-batch as they are."""
-        self.add(batch.rows, batch)
+        self.add(self.summarize(batch.rows), batch)
 
     def add(self, rows: DataFrame, batch: Batch, units: DataFrame | None = None) -> None:
         """Add `rows` to the history, and revise the results around them.

@@ -2,18 +2,19 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.functions.time import within_calendar
-from tillstream.session import default_settings
+from tillstream.session import default_settings, parallelism
 from tillstream.sinks.console import print_labelled
 from tillstream.sinks.tables import KeyedTable, Revisions, Table
 from tillstream.streaming.batch import Batch, advance_clock
 from tillstream.streaming.options import RunOptions
 from tillstream.streaming.results import Results
+from tillstream.streaming.watermarks import with_watermark
 from tillstream.workspace import cached
 
 # State lives off the heap, and a micro-batch uploads only what it changed.
@@ -51,6 +52,12 @@ class Job:
         kind = KeyedTable if key else Table
         return kind(self.spark, self.path(f"_state/{name}"), key, time)
 
+    def state_shares(self) -> int:
+        """The parallelism at the job's first start. Like Spark's state partitions, it stays."""
+        settled = Revisions(self.spark, self.path("_state/shares"))
+        settled.commit(None, 0, shares=parallelism(self.spark))
+        return settled.notes()["shares"]
+
     def results(
         self,
         tables: str | Mapping[str, str],
@@ -75,18 +82,20 @@ class Job:
         handle: Callable[[Batch], None],
         mode: str = "append",
         times: Mapping[str, Column] | None = None,
+        identity: Sequence[str] = (),
     ) -> None:
         """Add a query that hands its micro-batches to `handle`, less the rows that it quarantines.
 
-        `times` gives the event time of each input of the stream, by default `event_time`.
+        `times` gives the event time of each input of the stream, by default `event_time`. If
+        the source may deliver a row twice, its `identity` has it quarantined only once.
         """
         times = times or {"event_time": F.col("event_time")}
         clocks = Revisions(self.spark, self.path(f"_state/clocks/{name}"))
 
         def process(rows: DataFrame, batch_id: int) -> None:
-            with cached(_without_ordering(rows)) as rows:
+            with cached(rows if mode == "append" else _without_ordering(rows)) as rows:
                 if "rejected" in rows.columns:
-                    self._quarantine(name).write(_rejected(rows), batch_id)
+                    self._quarantine(name, _rejected(rows), batch_id, identity)
                     rows = _accepted(rows)
                 # This also reads the whole batch, as the state store requires even of a replay.
                 before, after = advance_clock(clocks, batch_id, rows, times)
@@ -108,7 +117,8 @@ class Job:
         `expires` names a window's end in the key. The state horizon, if set, applies to it.
         """
         if expires and self.options.state_horizon:
-            stream, key = self.with_horizon(stream, expires, "_expiry"), [*key, "_expiry"]
+            stream = with_watermark(stream, self.options.state_horizon, "_expiry", seconds=expires)
+            key = [*key, "_expiry"]
         groups = stream.groupBy(*key).agg(*aggregates, F.max("event_time").alias("event_time"))
 
         def hand_on(batch: Batch) -> None:
@@ -116,12 +126,24 @@ class Job:
 
         self.each_batch(name, groups.drop("_expiry"), hand_on, mode="update")
 
+    def append(self, name: str, stream: DataFrame, time: str) -> Table:
+        """Add a query that appends a stream of final rows to a table, divided by day of `time`."""
+        table = Table(self.spark, self.path(name), time=time)
+
+        def store(batch: Batch) -> None:
+            table.write(batch.rows, batch.id)
+            if self.options.console:
+                self._print_changes(table, batch.id)
+
+        self.each_batch(name, stream, store, times={name: F.expr(time)})
+        return table
+
     def accepted(self, name: str, stream: DataFrame) -> DataFrame:
         """The good rows of a checked stream, for Spark's stateful operators to work on.
 
         A query of its own quarantines the others.
         """
-        writer = _rejected(stream).writeStream.foreachBatch(self._quarantine(name).write)
+        writer = _rejected(stream).writeStream.foreachBatch(partial(self._quarantine, name))
         self.add_query(f"{name}_rejects", writer)
         return _accepted(stream)
 
@@ -130,11 +152,6 @@ class Job:
         checkpoint = self.path(f"_state/queries/{name}")
         self._writers.append(writer.option("checkpointLocation", checkpoint))
 
-    def with_horizon(self, stream: DataFrame, seconds: str, name: str) -> DataFrame:
-        """Add the timestamp `name`, with a watermark at the job's state horizon."""
-        timed = stream.withColumn(name, F.timestamp_seconds(within_calendar(seconds)))
-        return timed.withWatermark(name, self.options.state_horizon)
-
     def run(self) -> None:
         """Run all queries to the end of the input, or until stopped. If one fails, all stop."""
         interval = self.options.interval
@@ -152,12 +169,18 @@ class Job:
             for results in self._results:
                 results.deliver_waiting()
 
-    def _quarantine(self, name: str) -> Table:
-        return Table(self.spark, self.path(f"quarantine/{name}"))
+    def _quarantine(
+        self, name: str, rows: DataFrame, batch_id: int, identity: Sequence[str] = ()
+    ) -> None:
+        table = Table(self.spark, self.path(f"quarantine/{name}"), identity)
+        if identity:
+            table.write_new(rows.distinct(), batch_id)
+        else:
+            table.write(rows, batch_id)
 
-    def _print_changes(self, table: KeyedTable, revision: int) -> None:
+    def _print_changes(self, table: Table, revision: int) -> None:
         label = f"{self.name}:{table.path.removeprefix(self.output + '/')}"
-        print_labelled(label, table.changes(revision).orderBy(*table.key))
+        print_labelled(label, table.changes(revision).orderBy(table.key or F.expr(table.time)))
 
 
 def _without_ordering(rows: DataFrame) -> DataFrame:

@@ -28,4 +28,5 @@ def pattern_view(
         lambda events: select(match_pattern(events, pattern)),
         pattern.keys,
         looks_ahead=pattern.within,
+        summarize=pattern.relevant,
     )

@@ -47,7 +47,8 @@ class KeyedScope(Scope):
 
     def widened(self, back: int, ahead: int) -> Scope:
         ends = f"_low - {back} AS _low", f"_high + {ahead} AS _high"
-        return replace(super().widened(back, ahead), ranges=self.ranges.selectExpr(*self.keys, *ends))
+        ranges = self.ranges.selectExpr(*self.keys, *ends)
+        return replace(super().widened(back, ahead), ranges=ranges)
 
     def inside(self, rows: DataFrame, time: str) -> DataFrame:
         return self._look_up(rows, time, "semi")
