@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import nulls_first, rows_of, run_sql
+from tests.support.tables import deliver_records
 from tillstream.operators.ordered import (
     first_after,
     greatest_before,
@@ -14,7 +15,7 @@ from tillstream.operators.ordered import (
     last_before,
     total_before,
 )
-from tillstream.plans.payments.reports import tx_match_one_to_one
+from tillstream.plans.payments.reports import tx_match_one_to_one, unmatched_tx_reasons
 
 
 @pytest.mark.parametrize("keys", [["hot", "hot", None, None, "a", "b"], list(map(str, range(99)))])
@@ -55,6 +56,12 @@ def test_a_flood_of_copies_in_one_second_is_cut_into_small_slices(spark):
     assert numbered.where("key = -1 AND earlier = seq div 3").count() == size / 3
 
 
+def test_counterparts_with_equal_time_and_seq_find_each_other(spark, tmp_path):
+    deliver_records(tmp_path, "order_log", [(1, "pay", "a", 100)])
+    deliver_records(tmp_path, "receipt_log", [("a", "card", 100)])
+    assert rows_of(unmatched_tx_reasons(spark, str(tmp_path))) == []
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_one_to_one_matching_equals_the_greedy_loop(spark, tables, request):
     data_dir = request.getfixturevalue(tables)

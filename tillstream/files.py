@@ -13,12 +13,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last part of every path that matches a glob pattern."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
-
-    def any_match(self, pattern: str) -> bool:
-        return len(self._matches(pattern)) > 0
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern."""
+        matches = self._system.globStatus(self._path(pattern))
+        return [match.getPath().toString() for match in matches or ()]
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -39,7 +37,3 @@ class FileSystem:
         """Give a folder a new name. Fails if that name is taken."""
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot rename {source} to {target}")
-
-    def _matches(self, pattern: str):
-        matches = self._system.globStatus(self._path(pattern))
-        return [] if matches is None else matches

@@ -51,7 +51,9 @@ def nearest_counterpart(rows: DataFrame, keys: Sequence[str], is_left: Column) -
     # With `seq` inverted, the greatest earlier row is the first row of the latest second.
     inverted = F.struct("event_time", F.bitwise_not("seq").alias("inverted_seq"))
     plain = F.struct("event_time", "seq")
-    around = in_order(rows, keys).add(
+    # The sides come from different logs, so their rows can be equal in both time and `seq`.
+    sided = rows.withColumn("_side", is_left.cast("int"))
+    around = in_order(sided, keys, ("event_time", "seq", "_side")).add(
         _left_before=greatest_before(F.when(is_left, inverted)),
         _right_before=greatest_before(F.when(~is_left, inverted)),
         _left_after=first_after(F.when(is_left, plain)),

@@ -1,5 +1,7 @@
 """Batch loads of raw text lines into typed tables. Loading the same lines again adds no rows."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillstream.sources.parsing import (
     OK,
     REQUEST_FIELDS,
     is_ok,
-    parse_feed,
+    parse_feeds,
     parse_requests,
 )
 from tillstream.sources.tables import read_files, table_path
@@ -45,15 +47,15 @@ def load_feeds(spark: SparkSession, source: str, output: str) -> DataFrame:
     with its `status`, and the fields of its feed if that is 'ok'.
     """
     lines = read_files(spark, source, "feed_lines")
-    parsed = {feed: parse_feed(lines.where(F.col("feed") == feed), feed) for feed in FEED_FIELDS}
-    unknown = lines.where(~F.col("feed").isin(*parsed)).withColumn("status", F.lit("unknown_feed"))
-    bad_lines = union_all([*parsed.values(), unknown]).where(~is_ok()).select(*unknown.columns)
+    with _parsed_once(parse_feeds(lines)) as parsed:
 
-    def store(feed: str) -> DataFrame:
-        records = _store_records(parsed[feed], list(FEED_FIELDS[feed]), f"{output}/{feed}")
-        return records.withColumn("feed", F.lit(feed))
+        def store(feed: str) -> DataFrame:
+            own = parsed.where(F.col("feed") == feed)
+            records = _store_records(own, list(FEED_FIELDS[feed]), f"{output}/{feed}")
+            return records.withColumn("feed", F.lit(feed))
 
-    stored = [*concurrently(spark, store, list(parsed)), _store_bad_lines(bad_lines, output)]
+        bad_lines = _store_bad_lines(parsed, lines.columns, output)
+        stored = [bad_lines, *concurrently(spark, store, list(FEED_FIELDS))]
     result = union_all(stored).select("seq", "feed", "status", *FEED_COLUMNS)
     check_balance(lines, result)
     return result
@@ -65,10 +67,10 @@ def load_access_log(spark: SparkSession, source: str, output: str) -> DataFrame:
     Bad lines go to `quarantine` with their text and reason. Returns every stored line with its
     `status`, and its fields if that is 'ok'.
     """
-    parsed = parse_requests(read_files(spark, source, "access_log"))
-    with cached(parsed.withColumn("line", F.when(~is_ok(), F.col("line")))) as parsed:
+    lines = read_files(spark, source, "access_log")
+    with _parsed_once(parse_requests(lines)) as parsed:
         requests = _store_records(parsed, list(REQUEST_FIELDS), f"{output}/requests")
-        bad_lines = _store_bad_lines(parsed.where(~is_ok()).select("seq", "line", "status"), output)
+        bad_lines = _store_bad_lines(parsed, lines.columns, output)
     return union_all([requests, bad_lines]).select("seq", "status", *REQUEST_FIELDS)
 
 
@@ -81,15 +83,20 @@ def check_balance(lines: DataFrame, stored: DataFrame) -> None:
         raise LoadImbalance(f"{astray} lines are missing from the tables or stored twice")
 
 
+def _parsed_once(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache parsed lines for the several writes. Only the bad ones keep their text."""
+    return cached(parsed.withColumn("line", F.when(~is_ok(), F.col("line"))))
+
+
 def _store_records(parsed: DataFrame, fields: list[str], path: str) -> DataFrame:
     table = Table(parsed.sparkSession, path, key=["seq"], time="event_time")
     table.write_new(parsed.where(is_ok()).select("seq", *fields))
     return table.read().withColumn("status", F.lit(OK))
 
 
-def _store_bad_lines(lines: DataFrame, output: str) -> DataFrame:
-    table = Table(lines.sparkSession, f"{output}/quarantine", key=["seq"])
-    table.write_new(lines.withColumnRenamed("status", "reason"))
+def _store_bad_lines(parsed: DataFrame, raw: list[str], output: str) -> DataFrame:
+    table = Table(parsed.sparkSession, f"{output}/quarantine", key=["seq"])
+    table.write_new(parsed.where(~is_ok()).selectExpr(*raw, "status AS reason"))
     return table.read().withColumnRenamed("reason", "status")
 
 

@@ -62,6 +62,7 @@ def hourly_traffic_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly traffic table after `load_traffic_day` has run for each day, oldest first."""
     output = scratch_folder(spark, "hourly-traffic")
     arrivals = load_views(spark, data_dir).select(arrival_day()).distinct().collect()
+    # Without any views, one empty load still creates the table.
     for day in sorted(row.arrival_day for row in arrivals) or [date.today()]:
         traffic = load_traffic_day(spark, data_dir, day, output)
     return traffic

@@ -35,8 +35,8 @@ class Revisions:
 
     def revisions(self, before: int | None = None) -> list[int]:
         """The complete revisions in ascending order, all or those below `before`."""
-        names = self._files.names(f"{self.path}/revision=*")
-        numbers = sorted(int(name.partition("=")[2]) for name in names)
+        folders = self._files.glob(f"{self.path}/revision=*")
+        numbers = sorted(int(folder.rpartition("=")[2]) for folder in folders)
         return [number for number in numbers if before is None or number < before]
 
     def notes(self, before: int | None = None) -> dict:
@@ -114,10 +114,8 @@ class Table(Revisions):
         if not notes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(notes["schema"]).add("revision", "long")
-        reader = self.spark.read.schema(schema)
-        if not self._files.any_match(pattern):
-            return reader.parquet()
-        return reader.option("basePath", self.path).parquet(pattern).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*self._files.glob(pattern)).selectExpr(*schema.names)
 
 
 class SnapshotTable(Table):
@@ -174,7 +172,7 @@ def open_table(spark: SparkSession, path: str) -> Table:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the current rows of a table that a job has written, whole or in `kind=` folders."""
-    parts = [f"{path}/{name}" for name in FileSystem(spark, path).names(f"{path}/kind=*")]
+    parts = FileSystem(spark, path).glob(f"{path}/kind=*")
     return union_all(open_table(spark, part).read() for part in parts or [path])
 
 

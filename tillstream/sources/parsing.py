@@ -37,18 +37,43 @@ def parse_feed(lines: DataFrame, feed: str, text: str = "line") -> DataFrame:
     Quotes are ordinary characters, padding is trimmed, empty text stays '' and extra fields are
     ignored. The status of a bad line is 'too_few_fields' or 'bad_number'.
     """
-    kinds = FEED_FIELDS[feed]
+    return _parse(lines, _feed_parts(text), _feed_fields(feed), _feed_status(feed))
+
+
+def parse_feeds(lines: DataFrame) -> DataFrame:
+    """Parse each line as the feed in its column `feed`. The other feeds' fields are null.
+
+    A line whose feed is not known has the status 'unknown_feed'.
+    """
+    fields, status = {}, F.lit("unknown_feed")
+    for feed in FEED_FIELDS:
+        is_feed = F.col("feed") == feed
+        status = F.when(is_feed, _feed_status(feed)).otherwise(status)
+        for name, value in _feed_fields(feed).items():
+            fields[name] = F.when(is_feed, value).otherwise(fields.get(name))
+    return _parse(lines, _feed_parts("line"), fields, status)
+
+
+def _feed_parts(text: str) -> Column:
+    most_fields = max(map(len, FEED_FIELDS.values()))
+    return F.split(F.coalesce(text, F.lit("")), ",", most_fields + 1)
+
+
+def _feed_fields(feed: str) -> dict[str, Column]:
     fields = {}
-    for position, (name, kind) in enumerate(kinds.items()):
+    for position, (name, kind) in enumerate(FEED_FIELDS[feed].items()):
         part = F.get("_parts", position)
         fields[name] = unpadded(part) if kind == "string" else integer(part, kind)
-    numbers = [name for name, kind in kinds.items() if kind != "string"]
-    status = (
-        F.when(F.isnull(text) | (F.size("_parts") < len(kinds)), "too_few_fields")
+    return fields
+
+
+def _feed_status(feed: str) -> Column:
+    numbers = [name for name, kind in FEED_FIELDS[feed].items() if kind != "string"]
+    return (
+        F.when(F.size("_parts") < len(FEED_FIELDS[feed]), "too_few_fields")
         .when(filled(*numbers), OK)
         .otherwise("bad_number")
     )
-    return _parse(lines, F.split(text, ",", len(kinds) + 1), fields, status)
 
 
 def parse_requests(lines: DataFrame, byte_digits: int = 18) -> DataFrame:

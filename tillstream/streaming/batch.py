@@ -11,7 +11,10 @@ from tillstream.sinks.tables import Revisions
 
 @dataclass(frozen=True)
 class Batch:
-    """The accepted rows of a micro-batch, and the event-time clock before and after them."""
+    """The accepted rows of a micro-batch, and the event-time clock before and after them.
+
+    The clock is the greatest time of the slowest input, and None until every input has had a row.
+    """
 
     id: int
     rows: DataFrame
@@ -21,21 +24,22 @@ class Batch:
     """Whether the input is known to end with this batch."""
 
 
-def advance_clock(
-    clocks: Revisions, batch_id: int, rows: DataFrame, times: Mapping[str, Column]
-) -> tuple[int | None, int | None]:
-    """Store for each input the greatest of its `times` so far; give the clock before and after.
+def open_batch(
+    progress: Revisions, batch_id: int, rows: DataFrame, times: Mapping[str, Column], is_last: bool
+) -> Batch:
+    """Advance each input's clock by its `times` in `rows`, and record that in `progress`.
 
-    The job's clock is that of its slowest input, and None until every input has had a row.
+    A replay gets what was recorded first, so it finishes the batch just as that was begun.
     """
-    earlier = {**dict.fromkeys(times), **clocks.notes(before=batch_id)}
+    earlier = progress.notes(before=batch_id).get("clocks", dict.fromkeys(times))
     latest = [
         F.greatest(F.max(time), F.lit(earlier[name]).cast("bigint")).alias(name)
         for name, time in times.items()
     ]
-    now = rows.agg(*latest).first().asDict()
-    clocks.commit(None, batch_id, **now)
-    return _slowest(earlier), _slowest(now)
+    progress.commit(None, batch_id, clocks=rows.agg(*latest).first().asDict(), is_last=is_last)
+    recorded = progress.notes(before=batch_id + 1)
+    clocks = _slowest(earlier), _slowest(recorded["clocks"])
+    return Batch(batch_id, rows, *clocks, recorded["is_last"])
 
 
 def _slowest(clocks: Mapping[str, int | None]) -> int | None:

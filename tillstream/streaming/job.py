@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillstream.session import default_settings, parallelism
 from tillstream.sinks.console import print_labelled
 from tillstream.sinks.tables import KeyedTable, Revisions, Table
-from tillstream.streaming.batch import Batch, advance_clock
+from tillstream.streaming.batch import Batch, open_batch
 from tillstream.streaming.options import RunOptions
 from tillstream.streaming.results import Results
 from tillstream.streaming.watermarks import with_watermark
@@ -90,7 +90,7 @@ class Job:
         the source may deliver a row twice, its `identity` has it quarantined only once.
         """
         times = times or {"event_time": F.col("event_time")}
-        clocks = Revisions(self.spark, self.path(f"_state/clocks/{name}"))
+        progress = Revisions(self.spark, self.path(f"_state/progress/{name}"))
 
         def process(rows: DataFrame, batch_id: int) -> None:
             with cached(rows if mode == "append" else _without_ordering(rows)) as rows:
@@ -98,8 +98,7 @@ class Job:
                     self._quarantine(name, _rejected(rows), batch_id, identity)
                     rows = _accepted(rows)
                 # This also reads the whole batch, as the state store requires even of a replay.
-                before, after = advance_clock(clocks, batch_id, rows, times)
-                handle(Batch(batch_id, rows, before, after, self.options.ends_in_one_batch))
+                handle(open_batch(progress, batch_id, rows, times, self.options.ends_in_one_batch))
 
         self.add_query(name, stream.writeStream.outputMode(mode).foreachBatch(process))
 
