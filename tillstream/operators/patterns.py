@@ -68,6 +68,5 @@ def funnel(events: DataFrame, group: str, actor: str, steps: Mapping[str, Column
         if reached is not None:
             taken = join_on(taken, reached, keys, "semi", F.expr("_position > _reached"))
         reached = taken.groupBy(*keys).agg(F.min("_position").alias("_reached"))
-        stages.append(reached.select(group, F.lit(name).alias("_step")))
-    counts = [F.count_if(F.col("_step") == name).alias(name) for name in steps]
-    return union_all(stages).groupBy(group).agg(*counts)
+        stages.append(reached.select(group, F.col("_reached").alias(name)))
+    return union_all(stages).groupBy(group).agg(*[F.count(name).alias(name) for name in steps])

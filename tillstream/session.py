@@ -38,6 +38,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -39,6 +39,9 @@ class Revisions:
         numbers = sorted(int(folder.rpartition("=")[2]) for folder in folders)
         return [number for number in numbers if before is None or number < before]
 
+    def next_revision(self) -> int:
+        return max(self.revisions(), default=-1) + 1
+
     def notes(self, before: int | None = None) -> dict:
         """What was noted with the latest revision; empty if there is none."""
         revisions = self.revisions(before)
@@ -51,7 +54,7 @@ class Revisions:
     ) -> str:
         """Have `write` fill a revision, by default the next one, and return its folder."""
         if revision is None:
-            revision = max(self.revisions(), default=-1) + 1
+            revision = self.next_revision()
         if not self._files.exists(self.folder(revision)):
             unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
             if write:
@@ -186,7 +189,7 @@ def replace_table(rows: DataFrame, path: str, time: str | None = None) -> DataFr
 def compact_table(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Copy a table's current rows into a new table that has a single revision.
 
-    While its job is stopped, the copy can take the place of a table with many small revisions.
+    After a run has finished, the copy can take the place of a table with many small revisions.
     """
     table = open_table(spark, path)
     copy = type(table)(spark, output, table.key, table.time)

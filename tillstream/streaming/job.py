@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillstream.session import default_settings, parallelism
+from tillstream.session import default_settings, is_local, parallelism
 from tillstream.sinks.console import print_labelled
 from tillstream.sinks.tables import KeyedTable, Revisions, Table
 from tillstream.streaming.batch import Batch, open_batch
@@ -157,7 +157,7 @@ class Job:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with default_settings(self.spark, STATE_SETTINGS):
+            with default_settings(self.spark, _stream_settings(self.spark)):
                 for writer in self._writers:
                     queries.append(writer.trigger(**trigger).start())
             _await(queries, until=any if interval else all)
@@ -182,6 +182,12 @@ class Job:
         print_labelled(label, table.changes(revision).orderBy(table.key or F.expr(table.time)))
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """State partitions are never merged, so one machine gets one per core rather than 200."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_SETTINGS | per_core if is_local(spark) else STATE_SETTINGS
+
+
 def _without_ordering(rows: DataFrame) -> DataFrame:
     """The same rows. A micro-batch from a sort-based aggregate claims to be ordered by columns
     that it no longer has, and Spark 4.1 fails to cache it until a generator drops that claim."""

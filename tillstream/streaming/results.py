@@ -64,8 +64,10 @@ class Results:
 
     def deliver_waiting(self) -> None:
         """Publish the rows that are still waiting, because the input has ended."""
-        revision = max(self._waiting.revisions(), default=-1) + 1
-        if revision % 2 == 0:
+        revision = self._waiting.next_revision()
+        nothing_waits = revision % 2 == 0
+        batch_unfinished = any(table.next_revision() > revision + 1 for table in self._routes)
+        if nothing_waits or batch_unfinished:
             return
         rows = self._waiting.read(revision)
         for table, rule in self._routes.items():

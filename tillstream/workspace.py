@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillstream.session import default_settings, is_local
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Without this, a cached result keeps every shuffle partition, however little is in them.
+CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that the cluster names in `spark.checkpoint.dir`."""
@@ -36,7 +41,8 @@ def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tupl
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors inside the block. Lost partitions are computed again."""
-    rows.persist()
+    with default_settings(rows.sparkSession, CACHE_SETTINGS):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -47,7 +53,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
     return spark.sparkContext.getCheckpointDir()
