@@ -10,6 +10,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from typing import get_args
 
 from tillstream import plans
@@ -19,6 +20,18 @@ from tillstream.streaming.options import RunOptions
 
 CONVERTERS = {str: str, int: int, date: date.fromisoformat}
 
+OPTION_HELP = {
+    "data_dir": "the folder that holds the input tables as <table>.parquet",
+    "source": "the input file, or a folder in which input files arrive",
+    "topic": "a folder of messages, or kafka://host:port/name",
+    "output": "the folder for the results; a job that is run on it again resumes",
+    "interval": "keep running, with a micro-batch at this interval, such as '1 minute'",
+    "files_per_batch": "take at most this many input files per micro-batch",
+    "more_to_come": "the input goes on after this run: keep back results that are not yet due",
+    "state_horizon": "let time windows and join rows in the state store expire, such as '7 days'",
+    "console": "also print each change of the results",
+}
+
 
 def commands() -> dict[str, Callable]:
     """The functions that can be run, by command name."""
@@ -78,16 +91,17 @@ def _type_of(parameter: inspect.Parameter) -> type:
 
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, parameter in inspect.signature(function).parameters.items():
-        option, kind = f"--{name.replace('_', '-')}", _type_of(parameter)
+        add = partial(command.add_argument, f"--{name.replace('_', '-')}")
+        kind, text = _type_of(parameter), OPTION_HELP.get(name)
         if kind is RunOptions:
             _add_options(command, RunOptions)
         elif kind is bool:
-            command.add_argument(option, action="store_true")
+            add(action="store_true", help=text)
         elif kind in CONVERTERS and parameter.default is parameter.empty:
-            command.add_argument(option, type=CONVERTERS[kind], required=True)
+            add(type=CONVERTERS[kind], required=True, help=text)
         elif kind in CONVERTERS:
-            default = {"default": parameter.default, "help": "default: %(default)s"}
-            command.add_argument(option, type=CONVERTERS[kind], **default)
+            text = text or "default: %(default)s"
+            add(type=CONVERTERS[kind], default=parameter.default, help=text)
 
 
 def _arguments(function: Callable, given: argparse.Namespace) -> dict:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import column
 from tillstream.operators.joins import join_on
-from tillstream.session import parallelism
+from tillstream.session import in_few_tasks, parallelism
 
 EVENT_ORDER = ("event_time", "seq")
 
@@ -140,7 +140,7 @@ def in_order(
     if not cuts:
         return Ordered(rows, list(keys), list(order), None)
     is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
-    sliced = rows.withColumn("_slice", F.when(is_hot, _cuts_passed(cuts, F.struct(*position))))
+    sliced = rows.withColumn("_slice", F.when(is_hot, _cuts_passed(cuts, F.array(*position))))
     return Ordered(sliced, list(keys), list(order), is_hot)
 
 
@@ -155,7 +155,8 @@ def _cuts(positions: DataFrame) -> list[tuple[int, ...]]:
     slices = min(SLICES_PER_TASK * parallelism(positions.sparkSession), MAX_SLICES)
     # One row from each of a fixed number of hash buckets is an even sample, taken in one pass.
     sample = (
-        positions.withColumn("draw", F.xxhash64(*positions.columns))
+        in_few_tasks(positions)
+        .withColumn("draw", F.xxhash64(*positions.columns))
         .groupBy(F.pmod("draw", F.lit(slices * SAMPLES_PER_SLICE)))
         .agg(*[F.min_by(name, "draw").alias(name) for name in positions.columns])
         .select(*positions.columns)
@@ -171,9 +172,8 @@ def _cuts(positions: DataFrame) -> list[tuple[int, ...]]:
 
 def _cuts_passed(cuts: list[tuple[int, ...]], position: Column) -> Column:
     """The number of cuts at or before `position`, by binary search in one constant array."""
-    fields = [f"p{index}" for index in range(len(cuts[0]))]
-    kind = f"array<struct<{', '.join(f'{field} bigint' for field in fields)}>>"
-    table = F.from_json(F.lit(json.dumps([dict(zip(fields, cut)) for cut in cuts])), kind)
+    kind = "array<array<bigint>>"
+    table = F.from_json(F.lit(json.dumps(cuts)), kind)
     steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
     def search(sought: Column) -> Column:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import in_few_tasks
+
 # A percentile's rank is off by at most one part in this many.
 ACCURACY = 10_000
 
@@ -14,7 +16,7 @@ def percentile_rows(
 ) -> DataFrame:
     """One row per group and `percentile`, with the group's size and one of its values."""
     fractions = [percentile / 100 for percentile in percentiles]
-    summaries = rows.groupBy(group).agg(
+    summaries = in_few_tasks(rows).groupBy(group).agg(
         F.count("*").alias(count_as),
         F.lit(list(percentiles)).alias("percentile"),
         F.percentile_approx(value, fractions, ACCURACY).alias(value),

@@ -19,6 +19,9 @@ from tillstream.operators.ranking import top_n
 
 SPAN = ("first_end", "last_end")
 
+# Spans are added up in blocks of this many window lengths, so few of them cross a block's end.
+BLOCK_WINDOWS = 8
+
 # Up to this overlap, a ranking gains too little from an extra step of pruning.
 LOW_OVERLAP = 16
 
@@ -69,10 +72,11 @@ def add_spans(
 ) -> DataFrame:
     """Add up each key's overlapping spans into disjoint ones. Totals of zero are left out.
 
-    The running sum starts afresh at every multiple of the window size, where spans that go on
-    step up again. So a task sees one key's pre-aggregated spans of one window length at a time.
+    The running sum starts afresh with every block of time, and spans that go on step up again. So
+    a task sees only one block of a key's pre-aggregated spans at a time.
     """
-    restart = period_end("first_end", window.size)
+    block_length = BLOCK_WINDOWS * window.size
+    restart = period_end("first_end", block_length)
     stop = F.col("last_end") + window.slide
 
     def step(at: Column, sign: int) -> Column:
@@ -81,7 +85,7 @@ def add_spans(
     steps = F.array(
         step(F.col("first_end"), 1),
         step(F.when(restart < stop, restart), 1),
-        step(F.when(stop % window.size != 0, stop), -1),
+        step(F.when(stop % block_length != 0, stop), -1),
     )
     block = Window.partitionBy(*keys, "_block_end").orderBy("_at")
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -89,7 +93,7 @@ def add_spans(
     return (
         spans.select(*keys, *amounts, F.inline(steps))
         .where("_at IS NOT NULL")
-        .withColumn("_block_end", period_end("_at", window.size))
+        .withColumn("_block_end", period_end("_at", block_length))
         .select(
             *keys,
             F.col("_at").alias("first_end"),

@@ -64,6 +64,8 @@ def warn_of_click_fraud(
 
     Warnings go to the table `blacklist`. A late click can make a warning's time earlier, but
     never raises a second one.
+
+    `source` is the table `ad_click_log`.
     """
     job = Job(spark, "click_fraud", output, options)
     warnings = early_clicks_view(
@@ -90,6 +92,8 @@ def count_clicks_by_province(
     Closed windows go to the table `province_counts`, and one warning per offending user, ad and
     day to `blacklist`. A late click that comes before others in its day takes the place of the
     last one that passed, and the windows of both are revised.
+
+    `source` is a table of feed lines, of which the 'ad_click' feed is read.
     """
     job = Job(spark, "clicks_by_province", output, options)
     pushed_out = job.results("_state/pushed_out", ["seq"], time=CLICK_DAY)
@@ -159,6 +163,8 @@ def limit_clicks_on_arrival(
     final at once: clicks that pass are appended to `passed_clicks`, and each user, ad and day with
     blocked clicks has a row in `warnings`. A batch loads only the counts of its own arrival days,
     so past days are forgotten at their midnight.
+
+    `source` is the table `ad_click_log`.
     """
     job = Job(spark, "click_limit", output, options)
     key = [*CLICKER, "arrival_day", "reset_time"]

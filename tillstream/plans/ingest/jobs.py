@@ -54,6 +54,8 @@ def publish_behavior(
 
     The job ends only when the topic has stored all messages; `output` keeps its read position.
     Returns the topic as read back: each distinct `payload` with its number of `copies`.
+
+    `source` is a table of feed lines, of which the 'behavior' feed is read.
     """
     job = Job(spark, "publish_behavior", output, options)
     destination = open_topic(topic)
@@ -104,6 +106,8 @@ def deduplicate_behavior(
 
     Rows that are equal in all fields are one event. Copies shrink before the shuffle and are
     looked up in the table's own day, so there is no state store to grow with the history.
+
+    `source` is the table `user_behavior`.
     """
     job = Job(spark, "deduplicate_behavior", output, options)
     fields = list(LOG_FIELDS["user_behavior"])

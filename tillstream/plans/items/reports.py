@@ -7,6 +7,7 @@ from tillstream.functions.time import HOUR, event_day, hour_end
 from tillstream.operators.ranking import ranking_reports, top_n
 from tillstream.operators.sliding import pane_spans, sliding_top, sliding_totals
 from tillstream.plans.items.rules import HOT_WINDOW, RANKING_SIZE
+from tillstream.session import in_few_tasks
 from tillstream.sinks.reports import write_reports
 from tillstream.sinks.tables import replace_table
 from tillstream.sources.tables import load_views
@@ -116,7 +117,7 @@ def heavy_hitter_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     listed = int(2 / HEAVY_HITTER_SHARE)
     frequent = F.expr(f"approx_top_k(item_id, {listed}, {HEAVY_HITTER_COUNTERS})")
     return (
-        load_views(spark, data_dir, "item_id")
+        in_few_tasks(load_views(spark, data_dir, "item_id"))
         .groupBy(event_day())
         .agg(F.count("*").alias("day_views"), frequent.alias("frequent"))
         .select("event_day", F.inline("frequent").alias("item_id", "views"), "day_views")

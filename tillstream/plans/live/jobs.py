@@ -25,7 +25,10 @@ def close_traffic_hours(
     disorder: int = 0,
     options: RunOptions | None = None,
 ) -> DataFrame:
-    """Append each hour's page views and exact visitors to `hours`, once the hour is over."""
+    """Append each hour's page views and exact visitors to `hours`, once the hour is over.
+
+    `source` is a table of feed lines, of which the 'behavior' feed is read.
+    """
     job = Job(spark, "closed_hours", output, options)
     records = job.accepted("behavior", feed_stream(job, source, "behavior"))
     hours = (
@@ -49,7 +52,10 @@ def announce_login_fails(
     disorder: int = DISORDER_SECONDS,
     options: RunOptions | None = None,
 ) -> DataFrame:
-    """Append each two failures of a user in a row, under `within` seconds apart, to `warnings`."""
+    """Append each two failures of a user in a row, under `within` seconds apart, to `warnings`.
+
+    `source` is a table of feed lines, of which the 'login' feed is read.
+    """
     job = Job(spark, "live_login_fails", output, options)
     logins = job.accepted("login", feed_stream(job, source, "login"))
     attempts = match_pattern_live(logins, quick_fails(within), disorder, job.state_shares())
@@ -66,7 +72,10 @@ def announce_order_timeouts(
     disorder: int = 0,
     options: RunOptions | None = None,
 ) -> DataFrame:
-    """Append each creation of an order to `verdicts`, when it is paid or `limit` seconds are up."""
+    """Append each creation of an order to `verdicts`, when it is paid or `limit` seconds are up.
+
+    `source` is a table of feed lines, of which the 'order' feed is read.
+    """
     job = Job(spark, "live_order_timeouts", output, options)
     events = job.accepted("order", feed_stream(job, source, "order"))
     attempts = match_pattern_live(events, create_then_pay(limit), disorder, job.state_shares())

@@ -41,6 +41,8 @@ def warn_of_fail_pairs(
 
     A warning goes to the table `warnings` at once. If a late record falls between its two
     failures, it is replaced or withdrawn.
+
+    `source` is a table of feed lines, of which the 'login' feed is read.
     """
     job = Job(spark, "fail_pairs", output, options)
     warnings = _pair_view(job, within, f"login fail in {within} seconds.", due=None)
@@ -61,6 +63,8 @@ def match_fail_pattern(
 
     Records that are later than that go to the table `late_records` and take no part. A match goes
     to `warnings` once nothing can come between its failures any more.
+
+    `source` is a table of feed lines, of which the 'login' feed is read.
     """
     job = Job(spark, "fail_pattern", output, options)
     warnings = _pair_view(job, within, "login fail", due=f"last_fail_time + {disorder + 1}")
@@ -90,6 +94,8 @@ def warn_of_fail_groups(
     A warning goes to the table `warnings` when its time is up. A late record can shift all later
     groups of its burst, the user's records with no longer pause than `span`. So the job tracks
     the bursts, and groups those that change again.
+
+    `source` is a table of feed lines, of which the 'login' feed is read.
     """
     job = Job(spark, "fail_groups", output, options)
     bursts = SessionTable(spark, job.path("_state/bursts"), ["user_id"], gap=span)
@@ -120,6 +126,8 @@ def flag_spraying_addresses(
     """Flag addresses that fail on at least `accounts` different users within ten minutes.
 
     An address is in the table `alerts` as soon as it gets there, and its counts then keep rising.
+
+    `source` is the table `login_log`.
     """
     job = Job(spark, "address_spraying", output, options)
 

@@ -24,6 +24,8 @@ def count_promotions_by_channel(
     """Every ten seconds, count the past hour's promotion events per channel and behaviour.
 
     A window goes to the table `counts` when it closes, and late events revise it.
+
+    `source` is the table `marketing_log`.
     """
     return _count_promotions(Job(spark, "promotions_by_channel", output, options), source)
 
@@ -34,6 +36,8 @@ def count_promotions(
     """Every ten seconds, count the past hour's promotion events over all channels.
 
     A window goes to the table `counts` when it closes, and late events revise it.
+
+    `source` is the table `marketing_log`.
     """
     job = Job(spark, "promotions", output, options)
     return _count_promotions(job, source, channel=TOTAL_CHANNEL, behavior=TOTAL_BEHAVIOR)

@@ -42,6 +42,8 @@ def match_payment_pattern(
 
     Matches go to the table `paid` at once, and the other creations to `timeouts` when their time
     is up. A payment that was made in time but arrives late moves its order over.
+
+    `source` is a table of feed lines, of which the 'order' feed is read.
     """
     job = Job(spark, "payment_pattern", output, options)
     results = job.results(
@@ -67,6 +69,8 @@ def check_orders_at_deadline(
     """Report, `limit` seconds after each order's creation, whether it has been paid by then.
 
     A verdict goes to the table `verdicts` once its deadline has passed. Late events correct it.
+
+    `source` is a table of feed lines, of which the 'order' feed is read.
     """
     job = Job(spark, "order_deadlines", output, options)
     results = job.results("verdicts", ["order_id"], due="deadline + 1")
@@ -98,6 +102,8 @@ def match_orders_and_payments(
     An order paid in under `limit` seconds goes to the table `paid` at once. `exceptions` gets
     late payments at once, unpaid orders at their deadline, and payments without a creation when
     the clock has passed them. Late events move an order from one table to the other.
+
+    `source` is a table of feed lines, of which the 'order' feed is read.
     """
     job = Job(spark, "order_payments", output, options)
     results = job.results(
@@ -122,6 +128,8 @@ def maintain_order_states(
 
     Every column is a minimum, maximum or count by event order, so a late event never overwrites
     what a newer one said, and the order of the batches does not matter.
+
+    `source` is the table `order_log`.
     """
     job = Job(spark, "order_states", output, options)
     results = job.results("orders", ["order_id"])
@@ -149,6 +157,8 @@ def track_timeout_rate(
 
     Hours are upserted into `hourly_orders`, so a late payment revises its order's hour. If a late
     creation moves an order to an earlier hour, the hour that it leaves is revised too.
+
+    `source` is the table `order_log`.
     """
     job = Job(spark, "timeout_rate", output, options)
     rates = IncrementalView(

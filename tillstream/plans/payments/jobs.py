@@ -35,6 +35,8 @@ def pair_payments(
 
     This is a stream-stream join: a pair is appended to the table `pairs` when its second half
     arrives. A state horizon follows the slower feed, so a feed that runs behind loses no pair.
+
+    `orders` and `receipts` are tables of feed lines, and may be the same one.
     """
     job = Job(spark, "payment_pairs", output, options)
     pays = job.accepted("order", feed_stream(job, orders, "order")).where(HAS_TRANSACTION)
@@ -66,6 +68,8 @@ def reconcile_payments(
     Pairs go to the table `matched` at once. A record goes to `unmatched_pays` or
     `unmatched_receipts` when both feeds have passed its last chance, so a stalled feed raises no
     false alarms. It is withdrawn if its counterpart turns up after all.
+
+    `orders` and `receipts` are tables of feed lines, and may be the same one.
     """
     job = Job(spark, "reconciliation", output, options)
     time = "coalesce(pay_time, receipt_time)"

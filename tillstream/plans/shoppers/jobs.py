@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.operators.ordered import EVENT_ORDER
 from tillstream.operators.patterns import Pattern
-from tillstream.plans.shoppers.rules import CART_THEN_BUY, SHOPPING_REQUIRED
-from tillstream.sources.tables import table_path
+from tillstream.plans.shoppers.rules import CART_THEN_BUY
+from tillstream.sources.tables import LOG_FIELDS, table_path
 from tillstream.streaming.inputs import log_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
@@ -23,6 +24,8 @@ def watch_carts(
 
     Purchases go to the table `bought` at once, and the other carts to `abandoned` when their time
     is up. Another `pattern` changes the key, the steps, their contiguity or the time limit.
+
+    `source` is the table `user_behavior`.
     """
     job = Job(spark, "carts", output, options)
     results = job.results(
@@ -41,8 +44,9 @@ def watch_carts(
             "then_time AS buy_time",
         )
 
-    optional = ["seq", "category_id", "behavior"]
-    events = log_stream(job, source, "user_behavior", SHOPPING_REQUIRED, optional)
+    required = [*pattern.keys, *EVENT_ORDER]
+    optional = [name for name in LOG_FIELDS["user_behavior"] if name not in required]
+    events = log_stream(job, source, "user_behavior", required, optional)
     job.each_batch("user_behavior", events, pattern_view(job, "events", pattern, results, carts))
     job.run()
     return results.read()

@@ -7,7 +7,7 @@ from tillstream.functions.time import DAY, period_number
 from tillstream.operators.joins import join_on, union_all
 from tillstream.operators.ordered import in_order, total_before
 from tillstream.operators.ranking import top_n
-from tillstream.plans.shoppers.rules import SHOPPER_AND_ITEM, SHOPPING_REQUIRED
+from tillstream.plans.shoppers.rules import SHOPPER_AND_ITEM
 from tillstream.sinks.tables import replace_table
 from tillstream.sources.tables import load
 from tillstream.workspace import materialize, materialize_measured, scratch_folder
@@ -28,7 +28,7 @@ def item_recommendations(
     their suggestions on the last day, and those who would have with the most popular items.
     """
     output = output or scratch_folder(spark, "suggestions")
-    events = load(spark, data_dir, "user_behavior", *SHOPPING_REQUIRED)
+    events = load(spark, data_dir, "user_behavior", *SHOPPER_AND_ITEM, "event_time")
     day = period_number("event_time", DAY)
     last_day_start = (events.agg(F.max(day)).first()[0] or 0) * DAY
     is_history = F.col("event_time") < last_day_start

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.cooccurrence import top_companions
 from tillstream.operators.patterns import Pattern, funnel, match_pattern
-from tillstream.plans.shoppers.rules import SHOPPING_REQUIRED, VIEW_THEN_BUY
+from tillstream.plans.shoppers.rules import VIEW_THEN_BUY
 from tillstream.sources.tables import load
 
 COMPANIONS = 3
@@ -18,7 +18,8 @@ def direct_buys_strict_sequence(
 
     Another `pattern` changes the key, the steps, their contiguity or the time limit.
     """
-    attempts = match_pattern(load(spark, data_dir, "user_behavior", *SHOPPING_REQUIRED), pattern)
+    events = load(spark, data_dir, "user_behavior", *pattern.keys, "event_time")
+    attempts = match_pattern(events, pattern)
     return attempts.where("then_seq IS NOT NULL").selectExpr(
         *pattern.keys,
         "first_seq AS view_seq",

@@ -9,7 +9,6 @@ from tillstream.operators.patterns import Pattern
 BEHAVIOR_COUNTS = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
 
 SHOPPER_AND_ITEM = ("user_id", "item_id")
-SHOPPING_REQUIRED = (*SHOPPER_AND_ITEM, "event_time")
 
 VIEW_THEN_BUY = Pattern(
     SHOPPER_AND_ITEM, "behavior = 'pv'", "behavior = 'buy'", within=15 * MINUTE, strict=True

@@ -24,6 +24,8 @@ def count_page_views(
     """Count the page views of the behaviour feed per UTC hour.
 
     Every micro-batch upserts the hours that it changed, open or long past, into `page_views`.
+
+    `source` is a table of feed lines, of which the 'behavior' feed is read.
     """
     job = Job(spark, "page_views", output, options)
     results = job.results("page_views", ["window_end"])
@@ -40,6 +42,8 @@ def count_visitors(
     """Count the distinct visitors of the behaviour feed per UTC hour, exactly.
 
     Each user id is its own bit in a sparse bitmap. The counts are upserted into `visitors`.
+
+    `source` is a table of feed lines, of which the 'behavior' feed is read.
     """
     return _count_bits(Job(spark, "visitors", output, options), source, F.col("user_id"))
 
@@ -55,6 +59,8 @@ def estimate_visitors(
 
     The count is the number of set bits, so it is never too high and no replay raises it. At the
     default size it is 0.5% low at five million visitors. It is upserted into `visitors`.
+
+    `source` is a table of feed lines, of which the 'behavior' feed is read.
     """
     job = Job(spark, "estimated_visitors", output, options)
     return _count_bits(job, source, mixed_position("user_id", bits))
@@ -86,6 +92,8 @@ def estimate_category_visitors(
 
     The state is one sketch of bounded size per category and five minutes, so a view updates one
     sketch rather than twelve. The windows that it changes are upserted into `category_visitors`.
+
+    `source` is the table `user_behavior`.
     """
     job = Job(spark, "category_visitors", output, options)
     window, key = VISITOR_WINDOW, ["first_end", "category_id"]
@@ -127,6 +135,8 @@ def track_sessions(
     """Cut each user's behaviour into visits, at every pause of more than `gap` seconds.
 
     The table `sessions` shows open visits too. A late event may extend a visit or join two.
+
+    `source` is the table `user_behavior`.
     """
     job = Job(spark, "sessions", output, options)
     sessions = SessionTable(spark, job.path("sessions"), ["user_id"], gap)

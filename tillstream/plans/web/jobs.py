@@ -36,6 +36,8 @@ def rank_hot_urls(
     The URL is the 'referrer' or the 'path', as `by` says. A ranking goes to the table `rankings`
     and to the readable `reports` when its window closes. For a minute after that a late line has
     the window ranked again; later still, the line no longer counts in that window.
+
+    `source` is the table `access_log`.
     """
     job = Job(spark, "hot_urls", output, options)
     closes = f"window_end + {DISORDER_SECONDS}"
@@ -62,6 +64,8 @@ def feed_url_dashboard(
     A row's `stage` is 'early' while its window is open, 'closing' while late lines may still
     revise it, and 'final' after that. In the returned feed, `version` numbers the entries for
     each window and rank; the last ones make up the rankings of `rank_hot_urls`.
+
+    `source` is the table `access_log`.
     """
     job = Job(spark, label, output, options)
     results = job.results("rankings", ["window_end", "rank"], time="window_end")

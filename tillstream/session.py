@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from threading import RLock
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,6 +49,15 @@ def parallelism(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Have one wave of tasks read all of `rows`, without a shuffle.
+
+    For an aggregate to which every task adds a large summary, the summaries to merge then grow
+    with the cluster and not with the number of input files.
+    """
+    return rows.coalesce(parallelism(rows.sparkSession))
+
+
 def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """Do `work` for a few independent items at once, so that their Spark jobs overlap."""
     with ThreadPoolExecutor(len(items)) as pool:

@@ -4,10 +4,12 @@ A parser drops no line. It adds the typed fields and a `status`, which is 'ok' o
 the line is unusable; the fields of unusable lines are null.
 """
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import filled, named
+from tillstream.functions.columns import all_of, filled, named
 from tillstream.functions.text import integer, log_time, unpadded
 from tillstream.sources.tables import LOG_FIELDS
 
@@ -37,7 +39,7 @@ def parse_feed(lines: DataFrame, feed: str, text: str = "line") -> DataFrame:
     Quotes are ordinary characters, padding is trimmed, empty text stays '' and extra fields are
     ignored. The status of a bad line is 'too_few_fields' or 'bad_number'.
     """
-    return _parse(lines, _feed_parts(text), _feed_fields(feed), _feed_status(feed))
+    return _parse_delimited(lines, text, f"'{feed}'", {feed: FEED_FIELDS[feed]})
 
 
 def parse_feeds(lines: DataFrame) -> DataFrame:
@@ -45,35 +47,7 @@ def parse_feeds(lines: DataFrame) -> DataFrame:
 
     A line whose feed is not known has the status 'unknown_feed'.
     """
-    fields, status = {}, F.lit("unknown_feed")
-    for feed in FEED_FIELDS:
-        is_feed = F.col("feed") == feed
-        status = F.when(is_feed, _feed_status(feed)).otherwise(status)
-        for name, value in _feed_fields(feed).items():
-            fields[name] = F.when(is_feed, value).otherwise(fields.get(name))
-    return _parse(lines, _feed_parts("line"), fields, status)
-
-
-def _feed_parts(text: str) -> Column:
-    most_fields = max(map(len, FEED_FIELDS.values()))
-    return F.split(F.coalesce(text, F.lit("")), ",", most_fields + 1)
-
-
-def _feed_fields(feed: str) -> dict[str, Column]:
-    fields = {}
-    for position, (name, kind) in enumerate(FEED_FIELDS[feed].items()):
-        part = F.get("_parts", position)
-        fields[name] = unpadded(part) if kind == "string" else integer(part, kind)
-    return fields
-
-
-def _feed_status(feed: str) -> Column:
-    numbers = [name for name, kind in FEED_FIELDS[feed].items() if kind != "string"]
-    return (
-        F.when(F.size("_parts") < len(FEED_FIELDS[feed]), "too_few_fields")
-        .when(filled(*numbers), OK)
-        .otherwise("bad_number")
-    )
+    return _parse_delimited(lines, "line", "feed", FEED_FIELDS)
 
 
 def parse_requests(lines: DataFrame, byte_digits: int = 18) -> DataFrame:
@@ -103,6 +77,37 @@ def parse_requests(lines: DataFrame, byte_digits: int = 18) -> DataFrame:
     return _parse(lines, F.split("line", " ", REQUEST_TOKENS + 1), fields, status)
 
 
+def _parse_delimited(
+    lines: DataFrame, text: str, feed: str, layouts: dict[str, dict[str, str]]
+) -> DataFrame:
+    """Parse each line by the one of `layouts` that the SQL expression `feed` names."""
+
+    def by_feed(values: dict[str, int]) -> Column:
+        cases = " ".join(f"WHEN '{name}' THEN {value}" for name, value in values.items())
+        return F.expr(f"CASE {feed} {cases} END")
+
+    fields, well_formed = {}, []
+    for field, kind in ChainMap(*layouts.values()).items():
+        position = by_feed(
+            {name: list(layout).index(field) for name, layout in layouts.items() if field in layout}
+        )
+        part = F.get("_parts", position)
+        if kind == "string":
+            fields[field] = unpadded(part)
+        else:
+            fields[field] = integer(part, kind)
+            well_formed.append(position.isNull() | F.isnotnull(field))
+    needed = by_feed({name: len(layout) for name, layout in layouts.items()})
+    status = (
+        F.when(needed.isNull(), "unknown_feed")
+        .when(F.size("_parts") < needed, "too_few_fields")
+        .when(all_of(well_formed), OK)
+        .otherwise("bad_number")
+    )
+    parts = F.split(F.coalesce(text, F.lit("")), ",", max(map(len, layouts.values())) + 1)
+    return _parse(lines, parts, fields, status)
+
+
 def _parse(lines: DataFrame, parts: Column, fields: dict[str, Column], status: Column) -> DataFrame:
     typed = lines.withColumn("_parts", parts).select("*", *named(**fields))
     # Filters cannot pass a generator. Without it each later filter on a field would be pushed
