@@ -18,9 +18,9 @@ def step_through_seconds(
     """Add the integer `name = step(previous value, *inputs)` along each key's `event_time`.
 
     The previous value is None in a key's first row. `seconds` must already be aggregated to one
-    row per key and second, so the calendar limits a key's rows, however hot it is. They stream
-    through in Arrow batches and only that one integer is kept. `step` must be a nested function,
-    which is sent to the executors whole.
+    row per key and second. However hot a key is, it then has at most 86,400 rows a day, which is
+    little for one task. They stream through in Arrow batches and only that one integer is kept.
+    `step` must be a nested function, which is sent to the executors whole.
     """
     in_time = Window.partitionBy(*keys).orderBy("event_time")
     ordered = seconds.withColumn("_first", F.row_number().over(in_time) == 1)

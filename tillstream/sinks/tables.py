@@ -9,6 +9,7 @@ writer and a file system with atomic renames.
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,24 +24,27 @@ NOTES_FILE = "_notes.json"
 
 
 class Revisions:
-    """A folder of numbered subfolders, each written once and completely."""
+    """A folder of numbered subfolders, each written once and completely.
+
+    The folder is listed once, so an object sees the revisions of that moment and its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, self.path)
+        folders = self._files.glob(f"{self.path}/revision=*")
+        self._complete = {int(folder.rpartition("=")[2]) for folder in folders}
 
     def folder(self, revision: int) -> str:
         return f"{self.path}/revision={revision}"
 
     def revisions(self, before: int | None = None) -> list[int]:
         """The complete revisions in ascending order, all or those below `before`."""
-        folders = self._files.glob(f"{self.path}/revision=*")
-        numbers = sorted(int(folder.rpartition("=")[2]) for folder in folders)
-        return [number for number in numbers if before is None or number < before]
+        return sorted(number for number in self._complete if before is None or number < before)
 
     def next_revision(self) -> int:
-        return max(self.revisions(), default=-1) + 1
+        return max(self._complete, default=-1) + 1
 
     def notes(self, before: int | None = None) -> dict:
         """What was noted with the latest revision; empty if there is none."""
@@ -55,12 +59,13 @@ class Revisions:
         """Have `write` fill a revision, by default the next one, and return its folder."""
         if revision is None:
             revision = self.next_revision()
-        if not self._files.exists(self.folder(revision)):
+        if revision not in self._complete:
             unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
             if write:
                 write(unfinished)
             self._files.write_text(f"{unfinished}/{NOTES_FILE}", json.dumps(notes))
             self._files.rename(unfinished, self.folder(revision))
+            self._complete.add(revision)
         return self.folder(revision)
 
 
@@ -78,6 +83,7 @@ class Table(Revisions):
         super().__init__(spark, path)
         self.key = list(key)
         self.time = time
+        self._day_folders: dict[int, list[str]] = {}
 
     def write(self, rows: DataFrame, revision: int | None = None) -> None:
         """Store `rows` as a revision, by default the next one."""
@@ -101,24 +107,35 @@ class Table(Revisions):
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that one revision stored."""
-        return self._parquet(self.folder(revision)).drop("revision")
+        return self._parquet([self.folder(revision)]).drop("revision")
 
     def scan(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
-        """Every stored row with its `revision`. Days outside `times` are not even listed."""
-        days = times.days() if times else None
-        day_folders = "" if days is None else "/day={" + ",".join(map(str, days)) + "}"
-        rows = self._parquet(f"{self.path}/revision=*{day_folders}")
-        if times:
-            rows = rows.where(times.contain(self.time))
-        return rows if before is None else rows.where(F.col("revision") < before)
-
-    def _parquet(self, pattern: str) -> DataFrame:
+        """Every stored row with its `revision`. Files of days outside `times` are not listed."""
+        return self._scan(self.revisions(before), times)
+
+    def _scan(self, revisions: list[int], times: TimeRanges | None) -> DataFrame:
+        folders = [folder for revision in revisions for folder in self._folders(revision, times)]
+        rows = self._parquet(folders)
+        return rows.where(times.contain(self.time)) if times else rows
+
+    def _folders(self, revision: int, times: TimeRanges | None) -> list[str]:
+        if times is None:
+            return [self.folder(revision)]
+        if revision not in self._day_folders:
+            self._day_folders[revision] = self._files.glob(f"{self.folder(revision)}/day=*")
+        return [
+            folder
+            for folder in self._day_folders[revision]
+            if times.touch(date.fromisoformat(folder.rpartition("=")[2]))
+        ]
+
+    def _parquet(self, folders: list[str]) -> DataFrame:
         notes = self.notes()
         if not notes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         schema = StructType.fromJson(notes["schema"]).add("revision", "long")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*self._files.glob(pattern)).selectExpr(*schema.names)
+        return reader.parquet(*folders).selectExpr(*schema.names)
 
 
 class SnapshotTable(Table):
@@ -127,8 +144,7 @@ class SnapshotTable(Table):
     kind = "snapshot"
 
     def read(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
-        latest = max(self.revisions(before), default=None)
-        return self.scan(times=times).where(F.col("revision") == latest).drop("revision")
+        return self._scan(self.revisions(before)[-1:], times).drop("revision")
 
 
 class KeyedTable(Table):

@@ -12,7 +12,6 @@ from tillstream.functions.time import CALENDAR_END, CALENDAR_START, DAY, HOUR
 # Beyond these sizes the ranges get coarser. They then cover more than they must, never less.
 MAX_HOURS = 10_000
 MAX_RANGES = 32
-MAX_NAMED_DAYS = 400
 
 
 @dataclass(frozen=True)
@@ -53,13 +52,10 @@ class TimeRanges:
         tests = [f"(({time}) >= {low} AND ({time}) <= {high})" for low, high in self.bounds]
         return F.expr(" OR ".join(tests) or "false")
 
-    def days(self) -> list[date] | None:
-        """The UTC days that the ranges touch; None if they are too many to name."""
-        spans = [range(_day_number(low), _day_number(high) + 1) for low, high in self.bounds]
-        if sum(map(len, spans)) > MAX_NAMED_DAYS:
-            return None
-        return [date(1970, 1, 1) + timedelta(number) for number in sorted(set().union(*spans))]
+    def touch(self, day: date) -> bool:
+        """Whether a range reaches into a UTC day. Times beyond the calendar belong to its ends."""
+        return any(_day_of(low) <= day <= _day_of(high) for low, high in self.bounds)
 
 
-def _day_number(seconds: int) -> int:
-    return min(max(seconds, CALENDAR_START), CALENDAR_END) // DAY
+def _day_of(seconds: int) -> date:
+    return date(1970, 1, 1) + timedelta(min(max(seconds, CALENDAR_START), CALENDAR_END) // DAY)
