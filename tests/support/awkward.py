@@ -91,7 +91,10 @@ class AwkwardShop:
         return (3 * number + self._random.randrange(3) for number in count())
 
     def _arrival(self, number: int, total: int) -> datetime:
-        return datetime.fromtimestamp(MIDNIGHT - 86400 + 2 * 86400 * number / total + 0.25, UTC)
+        """Rows arrive evenly from the day before `MIDNIGHT`, but for an outage the day after."""
+        hours = 45 * number / total
+        seconds = 3600 * (hours if hours < 30 else hours + 2)
+        return datetime.fromtimestamp(MIDNIGHT - 86400 + seconds + 0.25, UTC)
 
     def _log(self, log: str) -> list[dict]:
         records = self._records(log)

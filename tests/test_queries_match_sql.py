@@ -49,6 +49,7 @@ SQL_OF = {
     ads_jobs.ad_limit_by_arrival_day: ads_sql.ARRIVAL_DAY_WARNINGS,
     ads_reports.ad_clicks_within_limit: ads_sql.PASSED_CLICKS,
     ads_reports.ad_fraud_impact_by_city: ads_sql.BLOCKED_CLICKS_BY_CITY,
+    ads_reports.ad_limit_evasion: ads_sql.ROLLING_DAY_OFFENDERS,
     ads_reports.ad_purchase_attribution: ads_sql.AD_CONVERSION,
     ads_reports.traffic_without_blacklist: ads_sql.CLEAN_TRAFFIC,
     ingest_jobs.behavior_topic_load: ingest_sql.PAYLOAD_COPIES,
@@ -97,6 +98,8 @@ SQL_OF = {
     payments_reports.reconcile_feed_progress: payments_sql.FEED_PROGRESS,
     payments_reports.duplicate_payments: payments_sql.DUPLICATE_PAYMENTS,
     quality_reports.late_rows_audit: quality_sql.LATE_ROWS,
+    quality_reports.watermark_losses: quality_sql.WATERMARK_LOSSES,
+    quality_reports.log_silences: quality_sql.LOG_SILENCES,
     quality_reports.log_quality_report: quality_sql.LOG_QUALITY,
     shoppers_jobs.cart_abandonment_stream: shoppers_sql.CART_OUTCOMES,
     shoppers_reports.direct_buys_strict_sequence: shoppers_sql.DIRECT_BUYS,
@@ -110,6 +113,7 @@ SQL_OF = {
     traffic_reports.sliding_unique_visitors: traffic_sql.SLIDING_VISITORS,
     traffic_reports.uv_additive_hash: traffic_sql.ADDITIVE_HASH_LOSS,
     traffic_reports.uv_exact_rollup: traffic_sql.VISITOR_ROLLUP,
+    traffic_reports.visits_daily: traffic_sql.DAILY_VISITS,
     traffic_reports.visitor_retention: traffic_sql.VISITOR_RETENTION,
     web_jobs.hot_urls_job: web_sql.HOT_URLS,
     web_reports.hot_paths_topn: web_sql.HOT_PATHS,

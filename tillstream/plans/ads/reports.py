@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import HOUR, event_day, hour_end
+from tillstream.functions.time import DAY, HOUR, event_day, floor_to, hour_end
 from tillstream.operators.asof import asof_join
 from tillstream.operators.ordered import in_order, total_before
+from tillstream.operators.sliding import Sliding, add_spans, pane_spans
 from tillstream.plans.ads.rules import (
     CLICK_REQUIRED,
     CLICKER,
@@ -20,6 +21,7 @@ from tillstream.sources.validation import missing_reason
 from tillstream.workspace import materialize, scratch_folder
 
 ATTRIBUTION_SECONDS = HOUR
+ROLLING_DAY = Sliding(size=DAY, slide=HOUR)
 
 
 def ad_clicks_within_limit(
@@ -54,6 +56,26 @@ def ad_fraud_impact_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ad_limit_evasion(spark: SparkSession, data_dir: str, limit: int = DAILY_LIMIT) -> DataFrame:
+    """Users with over `limit` clicks on one ad in any 24 hours that end on a full hour.
+
+    `evaded` marks those whom the daily limit never caught, because their clicks straddle midnight.
+    """
+    spans = pane_spans(load_clicks(spark, data_dir), ROLLING_DAY, CLICKER, clicks=F.count("*"))
+    # A window that ends at midnight is a calendar day, and so is what the daily limit sees.
+    includes_midnight = floor_to("last_end", DAY) >= F.col("first_end")
+    return (
+        add_spans(spans, ROLLING_DAY, CLICKER, ["clicks"])
+        .where(F.col("clicks") > limit)
+        .groupBy(*CLICKER)
+        .agg(
+            F.min("first_end").alias("first_window_end"),
+            F.max("clicks").alias("peak_clicks"),
+            F.bool_and(~includes_midnight).alias("evaded"),
+        )
+    )
+
+
 def ad_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate the ads, crediting a purchase to its buyer's last passed click in the hour before."""
     passed = first_clicks(load_clicks(spark, data_dir)).select("seq", *CLICK_REQUIRED)

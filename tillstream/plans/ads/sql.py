@@ -55,6 +55,15 @@ SELECT event_day, province, city, count(*) AS all_clicks,
 FROM {NUMBERED_CLICKS} GROUP BY event_day, province, city
 """
 
+ROLLING_DAY_OFFENDERS = f"""
+SELECT user_id, ad_id, min(window_end) AS first_window_end, max(clicks) AS peak_clicks,
+       max(last_click_no) <= 100 AS evaded
+FROM (SELECT user_id, ad_id, window_end, count(*) AS clicks, max(click_no) AS last_click_no
+      FROM (SELECT user_id, ad_id, click_no, {window_ends(86400, 3600)} FROM {NUMBERED_CLICKS})
+      GROUP BY ALL)
+WHERE clicks > 100 GROUP BY user_id, ad_id
+"""
+
 AD_CONVERSION = f"""
 WITH passed AS ({PASSED_CLICKS}),
 credits AS (

@@ -1,13 +1,14 @@
 """Daily checks of the six record logs."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import filled
-from tillstream.functions.time import MILLIS_PER_SECOND, arrival_day
+from tillstream.functions.time import DAY, HOUR, MILLIS_PER_SECOND, MINUTE, arrival_day
 from tillstream.operators.joins import union_all
 from tillstream.operators.lateness import with_clock
 from tillstream.operators.quantiles import percentile_rows
+from tillstream.operators.sessions import session_pieces
 from tillstream.plans.logins.rules import DISORDER_SECONDS
 from tillstream.sources.tables import LOG_FIELDS, load
 
@@ -21,6 +22,11 @@ KNOWN_LABELS = {
 
 DELAY_PERCENTILES = (50, 90, 95, 99)
 
+# The watermark delays to choose among, in seconds.
+CANDIDATE_WAITS = (0, 1, 5, MINUTE, 15 * MINUTE, HOUR, 6 * HOUR, DAY)
+
+SILENCE_SECONDS = HOUR
+
 
 def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and arrival day, count the rows that are further out of order than is expected.
@@ -41,6 +47,52 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per log and watermark delay, the most rows that a job with that watermark would drop.
+
+    This is the price of each choice of `disorder` for the live jobs, or of a state horizon.
+    """
+    lateness = F.col("clock") - F.col("event_time")
+    losses = [
+        F.struct(
+            F.lit(wait).alias("wait_seconds"),
+            F.count_if(lateness > wait * MILLIS_PER_SECOND).alias("lost_rows"),
+        )
+        for wait in CANDIDATE_WAITS
+    ]
+    return (
+        with_clock(_timed_rows(spark, data_dir), keys=["log_name"])
+        .groupBy("log_name")
+        .agg(F.count("*").alias("total_rows"), F.array(*losses).alias("losses"))
+        .select("log_name", "total_rows", F.inline("losses"))
+        .withColumn("lost_share", F.expr("lost_rows / total_rows"))
+    )
+
+
+def log_silences(spark: SparkSession, data_dir: str, seconds: int = SILENCE_SECONDS) -> DataFrame:
+    """Each stretch of over `seconds` in which nothing arrived in a log.
+
+    A silent feed stops the clocks of its jobs, and so holds back their windows and alarms.
+    """
+    arrivals = union_all(
+        load(spark, data_dir, log).selectExpr(
+            f"'{log}' AS log_name", "unix_seconds(arrived_at) AS event_time"
+        )
+        for log in LOG_FIELDS
+    )
+    in_time = Window.partitionBy("log_name").orderBy("session_start")
+    return (
+        session_pieces(arrivals, ["log_name"], seconds)
+        .select(
+            "log_name",
+            F.lag("session_end").over(in_time).alias("silent_from"),
+            F.col("session_start").alias("silent_until"),
+        )
+        .withColumn("silent_seconds", F.expr("silent_until - silent_from"))
+        .where(F.col("silent_seconds") > seconds)
+    )
+
+
 def arrival_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log, percentiles of the time from an event to its arrival: how long jobs should wait."""
     delay = F.unix_millis("arrived_at") - F.col("event_time")

@@ -1,6 +1,7 @@
 """The log checks as DuckDB SQL."""
 
-from tillstream.sources.sql import ARRIVAL_DAY
+from tillstream.sources.sql import ARRIVAL_DAY, ARRIVAL_SECOND
+from tillstream.sources.tables import LOG_FIELDS
 
 TIMED_ROWS = """(
     SELECT * FROM (
@@ -13,13 +14,34 @@ TIMED_ROWS = """(
         UNION ALL SELECT 'marketing_log', seq, arrived_at, event_time FROM marketing_log)
     WHERE time_ms IS NOT NULL)"""
 
+_LATENESS = f"""(
+    SELECT *, max(time_ms) OVER (PARTITION BY log_name ORDER BY seq) - time_ms AS lateness
+    FROM {TIMED_ROWS})"""
+
 LATE_ROWS = f"""
 SELECT log_name, {ARRIVAL_DAY} AS arrival_day, count(*) AS total_rows,
        count(*) FILTER (lateness > if(log_name = 'login_log', 5000, 0)) AS late_rows,
        max(lateness) AS max_lateness_ms
-FROM (SELECT *, max(time_ms) OVER (PARTITION BY log_name ORDER BY seq) - time_ms AS lateness
-      FROM {TIMED_ROWS})
-GROUP BY 1, 2
+FROM {_LATENESS} GROUP BY 1, 2
+"""
+
+WATERMARK_LOSSES = f"""
+SELECT log_name, count(*) AS total_rows, wait_seconds,
+       count(*) FILTER (lateness > wait_seconds * 1000) AS lost_rows,
+       lost_rows / total_rows AS lost_share
+FROM (SELECT *, unnest([0, 1, 5, 60, 900, 3600, 21600, 86400]) AS wait_seconds FROM {_LATENESS})
+GROUP BY log_name, wait_seconds
+"""
+
+_ARRIVALS = " UNION ".join(
+    f"SELECT '{log}' AS log_name, {ARRIVAL_SECOND} AS moment FROM {log}" for log in LOG_FIELDS
+)
+
+LOG_SILENCES = f"""
+SELECT log_name, moment AS silent_from,
+       lead(moment) OVER (PARTITION BY log_name ORDER BY moment) AS silent_until,
+       silent_until - silent_from AS silent_seconds
+FROM ({_ARRIVALS}) QUALIFY silent_seconds > 3600
 """
 
 

@@ -8,7 +8,12 @@ from tillstream.functions.columns import named
 from tillstream.functions.hashing import BITMAP_BITS, mixed_position
 from tillstream.functions.time import hour_end
 from tillstream.operators.sliding import each_window
-from tillstream.plans.traffic.rules import SESSION_GAP, SKETCH_PRECISION, VISITOR_WINDOW
+from tillstream.plans.traffic.rules import (
+    SESSION_GAP,
+    SKETCH_PRECISION,
+    VISITOR_WINDOW,
+    visit_counts,
+)
 from tillstream.sources.tables import table_path
 from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.inputs import feed_stream, log_stream
@@ -140,15 +145,10 @@ def track_sessions(
     """
     job = Job(spark, "sessions", output, options)
     sessions = SessionTable(spark, job.path("sessions"), ["user_id"], gap)
-    counts = {
-        "events": F.count("*"),
-        "views": F.expr("count_if(behavior = 'pv')"),
-        "buys": F.expr("count_if(behavior = 'buy')"),
-    }
     job.each_batch(
         "user_behavior",
         log_stream(job, source, "user_behavior", ["user_id", "event_time"], ["behavior"]),
-        lambda batch: sessions.add(batch.rows, batch.id, **counts),
+        lambda batch: sessions.add(batch.rows, batch.id, **visit_counts()),
     )
     job.run()
     return sessions.read()

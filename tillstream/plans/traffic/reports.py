@@ -8,10 +8,16 @@ from tillstream.functions.hashing import additive_position
 from tillstream.functions.time import event_day, hour_end
 from tillstream.operators.joins import union_all
 from tillstream.operators.ordered import EVENT_ORDER, in_order, total_before
+from tillstream.operators.sessions import merge_sessions, session_pieces
 from tillstream.operators.sliding import SPAN, pane_spans, sliding_totals
-from tillstream.plans.traffic.rules import SKETCH_PRECISION, VISITOR_WINDOW
+from tillstream.plans.traffic.rules import (
+    SESSION_GAP,
+    SKETCH_PRECISION,
+    VISITOR_WINDOW,
+    visit_counts,
+)
 from tillstream.sinks.tables import replace_table
-from tillstream.sources.tables import load_views
+from tillstream.sources.tables import load, load_views
 from tillstream.workspace import scratch_folder
 
 WEEK_DAYS = 7
@@ -144,3 +150,20 @@ def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("cohort_size", F.max("visitors").over(Window.partitionBy("cohort_day")))
         .withColumn("retention", F.expr("visitors / cohort_size"))
     )
+
+
+def visits_daily(spark: SparkSession, data_dir: str, gap: int = SESSION_GAP) -> DataFrame:
+    """Per day on which they start: the visits, their mean length, and the shares of them that
+    end after one event and that lead to a purchase."""
+    events = load(spark, data_dir, "user_behavior", "user_id", "event_time")
+    pieces = session_pieces(events, ["user_id"], gap, **visit_counts())
+    return (
+        merge_sessions(pieces, ["user_id"], gap)
+        .groupBy(event_day("session_start"))
+        .agg(
+            F.expr("count(*) AS visits"),
+            F.expr("avg(session_end - session_start) AS mean_seconds"),
+            F.expr("count_if(events = 1) / count(*) AS bounce_rate"),
+            F.expr("count_if(buys > 0) / count(*) AS buying_rate"),
+        )
+    )

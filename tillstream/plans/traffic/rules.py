@@ -1,5 +1,8 @@
 """How traffic is measured."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tillstream.functions.time import HOUR, MINUTE
 from tillstream.operators.sliding import Sliding
 
@@ -11,3 +14,12 @@ SESSION_GAP = 30 * MINUTE
 
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 SKETCH_PRECISION = 14
+
+
+def visit_counts() -> dict[str, Column]:
+    """Aggregates: what is counted of a visit."""
+    return {
+        "events": F.count("*"),
+        "views": F.expr("count_if(behavior = 'pv')"),
+        "buys": F.expr("count_if(behavior = 'buy')"),
+    }

@@ -6,6 +6,7 @@ from tillstream.sources.sql import (
     FEED_RECORDS,
     HOUR_END,
     VIEWS,
+    utc_day,
     window_ends,
 )
 
@@ -43,6 +44,13 @@ FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER
 GROUP BY user_id, visit
 """
 
+DAILY_VISITS = f"""
+SELECT {utc_day("session_start")} AS event_day, count(*) AS visits,
+       avg(session_end - session_start) AS mean_seconds, avg((events = 1)::INT) AS bounce_rate,
+       avg((buys > 0)::INT) AS buying_rate
+FROM ({SESSIONS}) GROUP BY 1
+"""
+
 RUNNING_VISITORS = f"""
 SELECT seq, window_end,
        count(DISTINCT user_id) OVER (PARTITION BY window_end ORDER BY event_time, seq)
