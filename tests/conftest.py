@@ -10,14 +10,14 @@ from tillstream import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # No result may depend on the time zone, so the tests use one with an odd offset and DST.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("tillstream-tests", "local[*]", settings)
+    session = build_session("tillstream-tests", "local[8]", settings)
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")

@@ -13,6 +13,7 @@ from tillstream.operators.ordered import (
     greatest_before,
     in_order,
     last_before,
+    rows_before,
     total_before,
 )
 from tillstream.plans.payments.reports import tx_match_one_to_one, unmatched_tx_reasons
@@ -52,7 +53,7 @@ def test_a_flood_of_copies_in_one_second_is_cut_into_small_slices(spark):
     ordered = in_order(events, ["key"])
     largest = ordered.sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0]
     assert largest < size / 10
-    numbered = ordered.add(earlier=total_before(F.lit(1))).rows
+    numbered = ordered.add(earlier=rows_before()).rows
     assert numbered.where("key = -1 AND earlier = seq div 3").count() == size / 3
 
 

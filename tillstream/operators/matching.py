@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_on
-from tillstream.operators.ordered import in_order, total_before
+from tillstream.operators.ordered import in_order, rows_before
 from tillstream.operators.stepping import step_through_seconds
 
 
@@ -22,7 +22,7 @@ def match_one_to_one(
     sides and to work out, second by second, which range of right numbers its left rows take.
     """
     sides = rows.withColumn("_left", is_left)
-    numbered = in_order(sides, [*keys, "_left"]).add(_number=total_before(F.lit(1))).rows
+    numbered = in_order(sides, [*keys, "_left"]).add(_number=rows_before()).rows
     record = F.struct(*rows.columns)
     claim = F.col("_number") + F.col("_shift")
     lefts = join_on(

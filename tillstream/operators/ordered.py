@@ -51,6 +51,11 @@ def total_before(value: Column | str) -> Running:
     )
 
 
+def rows_before() -> Running:
+    """The number of earlier rows."""
+    return total_before(F.lit(1))
+
+
 def greatest_before(value: Column | str) -> Running:
     """The greatest value among the earlier rows."""
     return Running(column(value), F.max, lambda value, _: F.max(value), F.greatest)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.time import DAY, HOUR, arrival_day, period_end
 from tillstream.operators.joins import join_on, union_all
-from tillstream.operators.ordered import EVENT_ORDER, in_order, total_before
+from tillstream.operators.ordered import EVENT_ORDER, in_order, rows_before
 from tillstream.operators.sliding import Sliding, pane_spans, sliding_totals
 from tillstream.plans.ads.rules import (
     CLICK_REQUIRED,
@@ -96,6 +96,8 @@ def count_clicks_by_province(
     `source` is a table of feed lines, of which the 'ad_click' feed is read.
     """
     job = Job(spark, "clicks_by_province", output, options)
+    # Three views in a chain: the early clicks show which of them are over the limit, and those
+    # feed both the warnings and the counts.
     pushed_out = job.results("_state/pushed_out", ["seq"], time=CLICK_DAY)
     early = early_clicks_view(job, pushed_out, lambda clicks: _beyond(clicks, limit), limit)
     warnings = IncrementalView(
@@ -194,7 +196,7 @@ def limit_clicks_on_arrival(
 
 def _number_on(clicks: DataFrame, counts: Table, batch_id: int) -> DataFrame:
     """Add `click_no`, going on from the stored counts, and the stored `warning_seq`."""
-    numbered = in_order(clicks, counts.key, ["seq"]).add(ahead=total_before(F.lit(1))).rows
+    numbered = in_order(clicks, counts.key, ["seq"]).add(ahead=rows_before()).rows
     if counts.revisions(before=batch_id):
         stored = counts.read(batch_id, TimeRanges.covering(clicks, counts.time))
         numbered = join_on(numbered, stored, counts.key, "left")

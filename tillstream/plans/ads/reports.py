@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.time import DAY, HOUR, event_day, floor_to, hour_end
 from tillstream.operators.asof import asof_join
-from tillstream.operators.ordered import in_order, total_before
+from tillstream.operators.ordered import in_order, rows_before
 from tillstream.operators.sliding import Sliding, add_spans, pane_spans
 from tillstream.plans.ads.rules import (
     CLICK_REQUIRED,
@@ -43,7 +43,7 @@ def ad_clicks_within_limit(
 def ad_fraud_impact_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, province and city: the clicks, those that the limit blocks, and their users."""
     clicks = load_clicks(spark, data_dir).select("*", event_day())
-    numbered = in_order(clicks, [*CLICKER, "event_day"]).add(earlier=total_before(F.lit(1))).rows
+    numbered = in_order(clicks, [*CLICKER, "event_day"]).add(earlier=rows_before()).rows
     blocked = F.col("earlier") >= DAILY_LIMIT
     return (
         numbered.groupBy("event_day", "province", "city")

@@ -10,6 +10,9 @@ from tillstream.sources.tables import load
 
 DAILY_LIMIT = 100
 
+# The blacklist warning, worded as its consumers expect it.
+WARNING_MESSAGE = "Click over {limit} time today."
+
 CLICKER = ("user_id", "ad_id")
 CLICK_REQUIRED = (*CLICKER, "event_time")
 
@@ -34,7 +37,7 @@ def blacklist_warnings(blocked: DataFrame, limit: int = DAILY_LIMIT) -> DataFram
     return (
         blocked.groupBy(*CLICKER, event_day())
         .agg(F.min("event_time").alias("warning_time"))
-        .withColumn("message", F.lit(f"Click over {limit} time today."))
+        .withColumn("message", F.lit(WARNING_MESSAGE.format(limit=limit)))
     )
 
 

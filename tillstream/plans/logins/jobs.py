@@ -11,6 +11,8 @@ from tillstream.plans.logins.rules import (
     FAIL_SECONDS,
     HAS_ADDRESS,
     IS_FAIL,
+    PAIR_MESSAGE,
+    PATTERN_MESSAGE,
     fail_groups,
     fail_pairs,
     quick_fails,
@@ -45,7 +47,7 @@ def warn_of_fail_pairs(
     `source` is a table of feed lines, of which the 'login' feed is read.
     """
     job = Job(spark, "fail_pairs", output, options)
-    warnings = _pair_view(job, within, f"login fail in {within} seconds.", due=None)
+    warnings = _pair_view(job, within, PAIR_MESSAGE.format(seconds=within), due=None)
     job.each_batch("login", _login_stream(job, source), warnings)
     job.run()
     return warnings.results.read()
@@ -67,7 +69,7 @@ def match_fail_pattern(
     `source` is a table of feed lines, of which the 'login' feed is read.
     """
     job = Job(spark, "fail_pattern", output, options)
-    warnings = _pair_view(job, within, "login fail", due=f"last_fail_time + {disorder + 1}")
+    warnings = _pair_view(job, within, PATTERN_MESSAGE, due=f"last_fail_time + {disorder + 1}")
     late_records = Table(spark, job.path("late_records"))
 
     def match(batch: Batch) -> None:

@@ -13,6 +13,11 @@ FAIL_COUNT = 2
 # How far out of order the login log is expected to be.
 DISORDER_SECONDS = 5
 
+# The warnings, worded as their consumers expect them.
+PAIR_MESSAGE = "login fail in {seconds} seconds."
+GROUP_MESSAGE = "login fail in {seconds} seconds for {fails} times"
+PATTERN_MESSAGE = "login fail"
+
 IS_FAIL = "event_type <=> 'fail'"
 HAS_ADDRESS = "ip NOT IN ('', 'unknown')"
 
@@ -55,6 +60,7 @@ def fail_groups(logins: DataFrame, fails: int = FAIL_COUNT, span: int = FAIL_SEC
         return second if opened is None or second > opened + span else opened
 
     run = ["user_id", "run_end"]
+    message = F.format_string(GROUP_MESSAGE.format(seconds=span, fails="%d"), "fails")
     return (
         step_through_seconds(seconds, run, "first_fail_time", group_start, ["event_time"])
         .where(f"run_end IS NULL OR run_end > first_fail_time + {span}")
@@ -71,6 +77,6 @@ def fail_groups(logins: DataFrame, fails: int = FAIL_COUNT, span: int = FAIL_SEC
             "first_fail_time",
             "last_fail_time",
             "fails",
-            F.format_string(f"login fail in {span} seconds for %d times", "fails").alias("message"),
+            message.alias("message"),
         )
     )

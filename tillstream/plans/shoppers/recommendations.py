@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.time import DAY, period_number
 from tillstream.operators.joins import join_on, union_all
-from tillstream.operators.ordered import in_order, total_before
+from tillstream.operators.ordered import in_order, rows_before
 from tillstream.operators.ranking import top_n
 from tillstream.plans.shoppers.rules import SHOPPER_AND_ITEM
 from tillstream.sinks.tables import replace_table
@@ -64,10 +64,9 @@ class TasteModel:
         Someone who knows k items finds them among the first `count` + k. So each known item asks
         for one more place of the popularity list, and the work stays linear in the history.
         """
-        position = total_before(F.lit(1))
         by_popularity = self._items.withColumn("fewer", -F.col("users"))
-        places = in_order(by_popularity, [], ["fewer", "item_id"]).add(place=position).rows
-        numbered = in_order(self._known, ["user_id"], ["item_id"]).add(n=position).rows
+        places = in_order(by_popularity, [], ["fewer", "item_id"]).add(place=rows_before()).rows
+        numbered = in_order(self._known, ["user_id"], ["item_id"]).add(n=rows_before()).rows
         wanted = f"explode(sequence(IF(n = 0, 0, n + {count}), n + {count})) AS place"
         candidates = join_on(numbered.selectExpr("user_id", wanted), places, ["place"])
         best = top_n(self._new(candidates), ["user_id"], ["place"], count)
@@ -96,5 +95,5 @@ def count_hits(lists: dict[str, DataFrame], later_events: DataFrame) -> DataFram
         suggested.select(*SHOPPER_AND_ITEM, F.col("user_id").alias(name))
         for name, suggested in lists.items()
     )
-    taken = offers.join(later_events, list(SHOPPER_AND_ITEM), "semi")
+    taken = offers.join(later_events.select(*SHOPPER_AND_ITEM).distinct(), list(SHOPPER_AND_ITEM))
     return taken.agg(*[F.count_distinct(name).alias(f"{name}_hits") for name in lists])
