@@ -2,16 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, rows_of, run_sql
 from tests.support.tables import deliver, deliver_records
 from tillstream import read_table
+from tillstream.operators.classification import load_model, save_model, score, train
 from tillstream.plans.ads.fraud_model import click_fraud_model
 from tillstream.plans.shoppers.propensity import purchase_propensity_model
 from tillstream.plans.shoppers.recommendations import item_recommendations
 from tillstream.plans.shoppers.segments import visitor_segments
 from tillstream.plans.traffic.forecast import page_view_forecast
 from tillstream.sources.sql import HOUR_END, VIEWS, floor_to
+from tillstream.workspace import materialize_measured
 
 DAY = 86400
 
@@ -30,6 +33,15 @@ def area_under_roc(scored, label: str) -> float:
     return (rank_sum / positive.sum() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
+def test_a_fresh_model_scores_like_the_saved_one_after_an_observation(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id AS x", "id % 7 AS y", "int(id % 70 + id > 130) AS label")
+    rows, _ = materialize_measured(rows, "examples", F.count("*"))
+    model = train(rows, ["x", "y"])
+    save_model(spark, model, str(tmp_path))
+    for row in load_model(spark, str(tmp_path)).transform(score(rows, model)).collect():
+        assert row.score == pytest.approx(row.probability[1])
+
+
 FRAUD_USERS = """
 SELECT user_id, all_clicks, label
 FROM (SELECT user_id, count(*) AS all_clicks FROM ad_click_log GROUP BY ALL)

@@ -6,7 +6,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +26,17 @@ def train(examples: DataFrame, features: Sequence[str]) -> PipelineModel | None:
 
 
 def score(rows: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `score`, the likelihood of label 1."""
+    """Add `score`, the likelihood of label 1.
+
+    It is a plain expression of the coefficients. `transform` would send a freshly fitted model's
+    session to the executors, which Spark 4.1 cannot do once that session has observed a metric.
+    """
     if model is None:
         return rows.withColumn("score", F.lit(NEUTRAL_SCORE))
-    likelihood = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, likelihood.alias("score"))
+    assembler, regression = model.stages
+    weights = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+    margin = sum((F.col(name) * weight for name, weight in weights), F.lit(regression.intercept))
+    return rows.withColumn("score", 1 / (1 + F.exp(-margin)))
 
 
 def save_model(spark: SparkSession, model: PipelineModel | None, path: str) -> None:

@@ -75,7 +75,7 @@ def warn_of_click_fraud(
         limit,
     )
     clicks = log_stream(job, source, "ad_click_log", CLICK_REQUIRED, ["seq"])
-    job.each_batch("ad_click_log", clicks, warnings)
+    job.each_batch("ad_click_log", clicks, warnings, cache=False)
     job.run()
     return warnings.results.read()
 
@@ -189,7 +189,8 @@ def limit_clicks_on_arrival(
         warnings.publish(over.select(*columns), batch)
 
     others = ["seq", "province", "city", "event_time", "arrived_at"]
-    job.each_batch("ad_click_log", log_stream(job, source, "ad_click_log", CLICKER, others), count)
+    arrivals = log_stream(job, source, "ad_click_log", CLICKER, others)
+    job.each_batch("ad_click_log", arrivals, count, cache=False)
     job.run()
     return warnings.read()
 

@@ -117,6 +117,7 @@ def deduplicate_behavior(
         "user_behavior",
         log_stream(job, source, "user_behavior", ["event_time"], optional),
         lambda batch: events.write_new(batch.rows.select(*fields).distinct(), batch.id),
+        cache=False,
     )
     job.run()
     return events.read()

@@ -152,7 +152,7 @@ def flag_spraying_addresses(
         summarize=failure_counts,
     )
     logins = log_stream(job, source, "login_log", ["user_id", "event_time"], ["ip", "event_type"])
-    job.each_batch("login_log", logins, alerts)
+    job.each_batch("login_log", logins, alerts, cache=False)
     job.run()
     return alerts.results.read()
 

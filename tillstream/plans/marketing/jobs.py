@@ -56,7 +56,7 @@ def _count_promotions(job: Job, source: str, **labels: str) -> DataFrame:
 
     events = log_stream(job, source, "marketing_log", ["event_time"], GROUP)
     in_seconds = events.withColumn("event_time", period_number("event_time", MILLIS_PER_SECOND))
-    job.each_batch("marketing_log", in_seconds, count)
+    job.each_batch("marketing_log", in_seconds, count, cache=False)
     job.run()
     return results.read()
 

@@ -65,7 +65,7 @@ def _detect_login_fails(job: Job, source: str) -> None:
         looks_back=pattern.within,
     )
     logins = log_stream(job, source, "login_log", ["user_id", *EVENT_ORDER], ["event_type"])
-    job.each_batch("login_log", logins, view)
+    job.each_batch("login_log", logins, view, cache=False)
 
 
 def _detect_click_floods(job: Job, source: str) -> None:
@@ -76,7 +76,7 @@ def _detect_click_floods(job: Job, source: str) -> None:
         DAILY_LIMIT,
     )
     clicks = log_stream(job, source, "ad_click_log", CLICK_REQUIRED, ["seq"])
-    job.each_batch("ad_click_log", clicks, view)
+    job.each_batch("ad_click_log", clicks, view, cache=False)
 
 
 def _detect_order_timeouts(job: Job, source: str) -> None:

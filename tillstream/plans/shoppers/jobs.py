@@ -47,7 +47,8 @@ def watch_carts(
     required = [*pattern.keys, *EVENT_ORDER]
     optional = [name for name in LOG_FIELDS["user_behavior"] if name not in required]
     events = log_stream(job, source, "user_behavior", required, optional)
-    job.each_batch("user_behavior", events, pattern_view(job, "events", pattern, results, carts))
+    view = pattern_view(job, "events", pattern, results, carts)
+    job.each_batch("user_behavior", events, view, cache=False)
     job.run()
     return results.read()
 

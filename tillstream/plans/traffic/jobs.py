@@ -149,6 +149,7 @@ def track_sessions(
         "user_behavior",
         log_stream(job, source, "user_behavior", ["user_id", "event_time"], ["behavior"]),
         lambda batch: sessions.add(batch.rows, batch.id, **visit_counts()),
+        cache=False,
     )
     job.run()
     return sessions.read()

@@ -1,6 +1,7 @@
 """A streaming job: some queries that share an output folder and start and stop together."""
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -83,17 +84,21 @@ class Job:
         mode: str = "append",
         times: Mapping[str, Column] | None = None,
         identity: Sequence[str] = (),
+        cache: bool = True,
     ) -> None:
         """Add a query that hands its micro-batches to `handle`, less the rows that it quarantines.
 
         `times` gives the event time of each input of the stream, by default `event_time`. If
-        the source may deliver a row twice, its `identity` has it quarantined only once.
+        the source may deliver a row twice, its `identity` has it quarantined only once. Turn
+        `cache` off for a plain scan of Parquet, which is cheaper to read again than to keep.
         """
         times = times or {"event_time": F.col("event_time")}
         progress = Revisions(self.spark, self.path(f"_state/progress/{name}"))
 
         def process(rows: DataFrame, batch_id: int) -> None:
-            with cached(rows if mode == "append" else _without_ordering(rows)) as rows:
+            if mode == "update":
+                rows = _without_ordering(rows)
+            with cached(rows) if cache else nullcontext():
                 if "rejected" in rows.columns:
                     self._quarantine(name, _rejected(rows), batch_id, identity)
                     rows = _accepted(rows)
