@@ -14,6 +14,14 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs gain nothing from the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Nor is there any reader for their plan descriptions or their checkpoints' checksums.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # On a local disk, the default manager starts a process for each checkpoint file it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing."
+            "FileSystemBasedCheckpointFileManager"
+        ),
         # No result may depend on the time zone, so the tests use one with an odd offset and DST.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -38,8 +38,7 @@ WITH pauses AS (
 SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
        count(*) AS events, count(*) FILTER (behavior = 'pv') AS views,
        count(*) FILTER (behavior = 'buy') AS buys
-FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY event_time)
-                AS visit
+FROM (SELECT *, sum(if(pause > 1800, 1, 0)) OVER (PARTITION BY user_id ORDER BY event_time) AS visit
       FROM pauses)
 GROUP BY user_id, visit
 """
