@@ -39,8 +39,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether everything runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether everything runs in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -1,9 +1,11 @@
 """Room for intermediate results that must outlive the loss of an executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -55,5 +57,12 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    """A new folder that a local session can use until this process ends."""
+    folder = tempfile.TemporaryDirectory(prefix="tillstream-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
