@@ -1,0 +1,78 @@
+"""Suffix arrays of a chunk of texts, and the repeats that they show.
+
+The texts are one array of integer symbols, in which each ends with a symbol of its own. No common
+prefix can therefore run from one text into the next.
+"""
+
+import numpy as np
+
+from tillstream.llm.arrays import opens_run
+
+
+def maximal_repeats(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The stretches that occur twice or more in the texts, and lie in no longer one that does.
+
+    The texts are the non-negative `symbols` between consecutive `bounds`. Returns the number of
+    each stretch's text, its start and its end in `symbols`. Starts and ends both ascend.
+
+    The suffixes that begin with a repeat of length n are an interval of the suffix array in which
+    neighbours share n symbols or more. The innermost such interval around a suffix, whose length
+    is the greater common prefix with its two neighbours, is the longest repeat that starts there.
+    That repeat is maximal unless the one that starts a symbol earlier reaches as far.
+    """
+    numbers = np.arange(len(bounds) - 1)
+    ended = np.insert(symbols.astype(np.int64), bounds[1:], -1 - numbers)
+    order = suffix_array(ended)
+    shared = common_prefixes(ended, order)
+    reach = np.empty_like(order)
+    reach[order] = order + np.maximum(shared, np.append(shared[1:], 0))
+    starts = np.flatnonzero(opens_run(reach) & (reach > np.arange(len(ended))))
+    owners = np.searchsorted(bounds[1:] + numbers, starts)
+    return owners, starts - owners, reach[starts] - owners
+
+
+def suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """The starts of all suffixes in ascending order. The last symbol must occur only there.
+
+    This is prefix doubling, in which each pass sorts only the suffixes that are still tied
+    (Larsson and Sadakane, "Faster suffix sorting", 2007).
+    """
+    size = len(symbols)
+    order, tied, rank = np.arange(size), np.arange(size), np.empty(size, np.int64)
+    suffixes, keys, depth = tied, symbols, 1
+    while len(tied):
+        by_key = np.argsort(keys)
+        suffixes, opens = suffixes[by_key], opens_run(keys[by_key])
+        order[tied] = suffixes
+        rank[suffixes] = np.maximum.accumulate(tied * opens)
+        still_tied = np.flatnonzero(~(opens & np.append(opens[1:], True)))
+        tied, suffixes = tied[still_tied], suffixes[still_tied]
+        keys = rank[suffixes] * size + rank[suffixes + depth]
+        depth *= 2
+    return order
+
+
+def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """How many symbols each suffix in `order` shares with the one before it.
+
+    Only neighbours that follow different symbols are compared. Every other match ends where the
+    one that starts a symbol earlier does (Karkkainen, Manzini and Puglisi, CPM 2009).
+    """
+    compared = np.flatnonzero(opens_run(symbols[order - 1]))[1:]
+    ends = np.arange(len(symbols))
+    ends[order[compared]] += _match_lengths(symbols, order[compared - 1], order[compared])
+    return np.maximum.accumulate(ends)[order] - order
+
+
+def _match_lengths(symbols: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The common prefix of each pair of suffixes, compared in steps of doubling width."""
+    lengths = (symbols[left] == symbols[right]).astype(np.int64)
+    matching, width = np.flatnonzero(lengths), 2
+    while len(matching):
+        ahead = lengths[matching, None] + np.arange(width)
+        ours = symbols.take(left[matching, None] + ahead, mode="clip")
+        same = ours == symbols.take(right[matching, None] + ahead, mode="clip")
+        throughout = same.all(axis=1)
+        lengths[matching] += np.where(throughout, width, same.argmin(axis=1))
+        matching, width = matching[throughout], 2 * width
+    return lengths
