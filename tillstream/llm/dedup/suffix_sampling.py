@@ -70,8 +70,8 @@ def _sample_chunk(
         yield pa.record_batch(
             {
                 **{name: chunk[name].take(owners[new]) for name in IDENTITY},
-                "start": starts[new],
-                "end": ends[new],
+                "start": starts[new] - bounds[owners[new]],
+                "end": ends[new] - bounds[owners[new]],
                 "prefix": binary_array(prefixes.ravel(), rows * prefix_bytes),
                 "digest": binary_array(digests[new].view(np.uint8), rows * DIGEST.itemsize),
                 "copies": np.diff(new, append=len(digests)),
