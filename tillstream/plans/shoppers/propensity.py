@@ -18,17 +18,16 @@ from tillstream.workspace import materialize, scratch_folder
 
 FEATURES = (*BEHAVIOR_COUNTS, "active_days", "buying_days", "last_day_events", "last_day_interest")
 
-# The model learns to predict each of this many days before the last from what preceded it.
-TRAINING_DAYS = 2
-
 
 def purchase_propensity_model(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, training_days: int = 2
 ) -> DataFrame:
     """Score every user known before the log's last day for buying on it, beside whether they did.
 
-    No row of the last day is used for features or training. The model is saved to `model` in
-    `output` and loaded for scoring; `quality` reports how well it did on the last day.
+    The model learns to predict each of the `training_days` before the last from all that preceded
+    it, so that number bounds its examples per user. No row of the last day is used for features or
+    training. The model is saved to `model` in `output` and loaded for scoring; `quality` reports
+    how well it did on the last day.
     """
     output = output or scratch_folder(spark, "purchase-propensity")
     events = load(spark, data_dir, "user_behavior", "user_id", "event_time")
@@ -36,7 +35,7 @@ def purchase_propensity_model(
     daily = materialize(by_day.agg(F.count("*").alias("events"), *behavior_counts()), "user-days")
     last_day = daily.agg(F.max("day")).first()[0] or 0
 
-    training = materialize(examples(daily, range(last_day - TRAINING_DAYS, last_day)), "examples")
+    training = materialize(examples(daily, range(last_day - training_days, last_day)), "examples")
     save_model(spark, train(training, FEATURES), f"{output}/model")
     scored = score(examples(daily, [last_day]), load_model(spark, f"{output}/model"))
     scores = scored.selectExpr("user_id", "past_events", "label = 1 AS bought", "score")

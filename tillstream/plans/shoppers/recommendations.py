@@ -13,7 +13,6 @@ from tillstream.sources.tables import load
 from tillstream.workspace import materialize, materialize_measured, scratch_folder
 
 SUGGESTIONS = 10
-MAIN_CATEGORIES = 5
 
 # The taste of the whole shop weighs as much as this many of a user's own items.
 SHOP_WEIGHT = 5
@@ -59,34 +58,39 @@ class TasteModel:
         self._items = materialize(join_on(items, sizes, ["category_id"]), "items")
 
     def popular_candidates(self, count: int) -> DataFrame:
-        """For each user, the `count` items with the most users among those new to them.
-
-        Someone who knows k items finds them among the first `count` + k. So each known item asks
-        for one more place of the popularity list, and the work stays linear in the history.
-        """
-        by_popularity = self._items.withColumn("fewer", -F.col("users"))
-        places = in_order(by_popularity, [], ["fewer", "item_id"]).add(place=rows_before()).rows
-        numbered = in_order(self._known, ["user_id"], ["item_id"]).add(n=rows_before()).rows
-        wanted = f"explode(sequence(IF(n = 0, 0, n + {count}), n + {count})) AS place"
-        candidates = join_on(numbered.selectExpr("user_id", wanted), places, ["place"])
-        best = top_n(self._new(candidates), ["user_id"], ["place"], count)
-        return best.select("user_id", *self._items.columns)
+        """For each user, the `count` items with the most users among those new to them."""
+        return self._leading_new_items(self._known, [], count).select("user_id", *self._items.columns)
 
     def suggest(self, popular: DataFrame, count: int) -> DataFrame:
-        """Rank each user's `popular` candidates and the leading items of their main categories."""
+        """Rank each user's `popular` candidates and the best new items of all their categories.
+
+        In other categories the chance follows popularity, so these hold the best of all items.
+        """
         taste = f"coalesce(own, 0) + {SHOP_WEIGHT} * category_users / {max(self._total, 1)}"
         chance = F.expr(f"({taste}) * users / category_users")
-        tastes = self._known.groupBy("user_id", "category_id").agg(F.count("*").alias("own"))
-        favourites = top_n(tastes, ["user_id"], [F.desc("own"), "category_id"], MAIN_CATEGORIES)
-        leaders = top_n(self._items, ["category_id"], [F.desc("users"), "item_id"], count)
-        personal = self._new(join_on(favourites.drop("rank"), leaders, ["category_id"]))
+        listed = self._items.select("item_id", "category_id")
+        known = materialize(self._known.drop("category_id").join(listed, "item_id"), "known-listed")
+        tastes = known.groupBy("user_id", "category_id").agg(F.count("*").alias("own"))
+        leaders = self._leading_new_items(known, ["category_id"], count)
+        personal = join_on(leaders, tastes, ["user_id", "category_id"])
         candidates = union_all([popular, personal]).groupBy(*SHOPPER_AND_ITEM)
         scored = candidates.agg(F.max(chance).alias("chance"))
         best = top_n(scored, ["user_id"], [F.desc("chance"), "item_id"], count)
         return best.select("user_id", "rank", "item_id")
 
-    def _new(self, candidates: DataFrame) -> DataFrame:
-        return candidates.join(self._known, list(SHOPPER_AND_ITEM), "anti")
+    def _leading_new_items(self, known: DataFrame, within: list[str], count: int) -> DataFrame:
+        """For each user, the first `count` new items of each popularity list that they know.
+
+        Someone who knows k items of a list finds them among its first `count` + k. So each known
+        item asks for one more place, and the work stays linear in the history.
+        """
+        by_popularity = self._items.withColumn("fewer", -F.col("users"))
+        places = in_order(by_popularity, within, ["fewer", "item_id"]).add(place=rows_before()).rows
+        numbered = in_order(known, ["user_id", *within], ["item_id"]).add(n=rows_before()).rows
+        wanted = f"explode(sequence(IF(n = 0, 0, n + {count}), n + {count})) AS place"
+        asked = join_on(numbered.selectExpr("user_id", *within, wanted), places, [*within, "place"])
+        new = asked.join(self._known, list(SHOPPER_AND_ITEM), "anti")
+        return top_n(new, ["user_id", *within], ["place"], count)
 
 
 def count_hits(lists: dict[str, DataFrame], later_events: DataFrame) -> DataFrame:
