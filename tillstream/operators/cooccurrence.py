@@ -1,23 +1,26 @@
 """The items that share the most baskets with each item: exact, even with giant baskets.
 
 Pairing the k items of a basket costs k * k, which one crawler's basket makes hopeless. So the
-largest baskets are never paired. Each item instead carries a bit mask of the giants that hold it,
-and two items share as many giants as their masks have bits in common. Items with equal masks are
+largest baskets are never paired. Each item instead carries a mask, the list of the giants that hold
+it, and two items share the giants that their masks have in common. Items with equal masks are
 interchangeable as far as the giants go, so only the few with the smallest ids can be companions.
+
+The n-th largest basket is a giant if it has more than n items. A mask is therefore never longer
+than the square root of the number of rows, however many heavy buyers there are.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_on
+from tillstream.operators.ordered import in_order, rows_before
 from tillstream.operators.ranking import top_n
-from tillstream.workspace import materialize
+from tillstream.workspace import materialize, materialize_measured
 
-# Up to this size a basket is cheap to pair. A mask has room for this many of the larger ones.
+# Up to this size a basket is cheap to pair.
 BLOCK_ITEMS = 64
-MASK_BITS = 63
 
-SHARED_GIANTS = "bit_count(mask & other_mask)"
+SHARED_GIANTS = "array_size(array_intersect(mask, other_mask))"
 
 
 def top_companions(contents: DataFrame, size: int) -> DataFrame:
@@ -28,14 +31,17 @@ def top_companions(contents: DataFrame, size: int) -> DataFrame:
     """
     contents = materialize(contents.select("basket", "item").distinct(), "baskets")
     large = contents.groupBy("basket").count().where(F.col("count") > BLOCK_ITEMS)
-    giants = [row.basket for row in large.orderBy(F.desc("count"), "basket").take(MASK_BITS)]
-    is_giant = F.col("basket").isin(giants)
-    candidates = _count_pairs(contents.where(~is_giant), large)
-    if giants:
-        bit = F.array_position(F.lit(giants), F.col("basket")).cast("int") - 1
-        bits = contents.where(is_giant).withColumn("bit", bit)
-        masks = bits.groupBy("item").agg(F.expr("bit_or(shiftleft(1L, bit)) AS mask"))
-        candidates = _add_giants(candidates, materialize(masks, "basket-masks"), size)
+    large, count = materialize_measured(large, "large-baskets", F.count("*"))
+    if count:
+        by_size = in_order(large.withColumn("fewer", -F.col("count")), [], ["fewer", "basket"])
+        giants = by_size.add(giant=rows_before()).rows.where("count > giant + 1")
+        giants = materialize(giants.select("basket", "giant"), "giant-baskets")
+        mask = F.sort_array(F.collect_list("giant")).alias("mask")
+        masks = materialize(contents.join(giants, "basket").groupBy("item").agg(mask), "masks")
+        counts = _count_pairs(contents.join(giants, "basket", "anti"), large)
+        candidates = _add_giants(counts, masks, size)
+    else:
+        candidates = _count_pairs(contents, large)
     ranked = top_n(candidates, ["item"], [F.desc("shared"), "other"], size)
     return ranked.select("item", "rank", "other", "shared")
 
@@ -72,11 +78,12 @@ def _best_for_masks(masks: DataFrame, count: int) -> DataFrame:
     Such an item is either among the first of some giant, or it shares two giants and so one that
     is not its own largest. The largest giant of all therefore offers just `count` items.
     """
-    set_bits = f"explode(filter(sequence(0, {MASK_BITS - 1}), bit -> getbit(mask, bit) = 1)) AS bit"
     firsts = top_n(masks, ["mask"], ["item"], count)
-    members = firsts.selectExpr("item AS other", "mask AS other_mask", set_bits)
-    offers = top_n(members, ["bit"], ["other"], count).drop("rank")
-    offers = offers.unionByName(members.where("other_mask % shiftleft(1L, bit) > 0"))
-    asks = masks.select("mask").distinct().selectExpr("mask", set_bits)
-    met = asks.join(offers, "bit").drop("bit").distinct()
-    return top_n(met, ["mask"], [F.expr(SHARED_GIANTS).desc(), "other"], count)
+    members = firsts.selectExpr("item AS other", "mask AS other_mask", "explode(mask) AS giant")
+    offers = top_n(members, ["giant"], ["other"], count).drop("rank")
+    offers = offers.unionByName(members.where("giant > other_mask[0]")).select("giant", "other")
+    # A mask's first item stands for it, so that the pairs are made of numbers alone.
+    asks = firsts.where("rank = 1").selectExpr("item", "explode(mask) AS giant")
+    met = asks.join(offers, "giant").drop("giant").distinct()
+    met = met.join(masks, "item").join(masks.toDF("other", "other_mask"), "other")
+    return top_n(met, ["item"], [F.expr(SHARED_GIANTS).desc(), "other"], count).drop("item")
