@@ -18,7 +18,7 @@ from tillstream.session import build_session
 from tillstream.sinks.tables import compact_table, read_table
 from tillstream.streaming.options import RunOptions
 
-CONVERTERS = {str: str, int: int, date: date.fromisoformat}
+CONVERTERS = {str: str, int: int, float: float, date: date.fromisoformat}
 
 OPTION_HELP = {
     "data_dir": "the folder that holds the input tables as <table>.parquet",
@@ -28,7 +28,7 @@ OPTION_HELP = {
     "interval": "keep running, with a micro-batch at this interval, such as '1 minute'",
     "files_per_batch": "take at most this many input files per micro-batch",
     "more_to_come": "the input goes on after this run: keep back results that are not yet due",
-    "state_horizon": "let time windows and join rows in the state store expire, such as '7 days'",
+    "text_files": "the input is plain text files; needed only while their folder is empty",
     "console": "also print each change of the results",
 }
 

@@ -18,6 +18,24 @@ class FileSystem:
         matches = self._system.globStatus(self._path(pattern))
         return [match.getPath().toString() for match in matches or ()]
 
+    def first_file(self, path: str) -> str | None:
+        """The name of some file at or under `path` that Spark would read, if there is any."""
+        entries = self._system.listStatusIterator(self._path(path)) if self.exists(path) else None
+        while entries and entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if not name.startswith(("_", ".")):
+                found = name if entry.isFile() else self.first_file(entry.getPath().toString())
+                if found:
+                    return found
+        return None
+
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        self._system.setTimes(self._path(path), epoch_millis, -1)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

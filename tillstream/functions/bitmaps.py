@@ -21,6 +21,11 @@ def bits_of(member: Column | str) -> Column:
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), position)).alias("bits")
 
 
+def holds(bits: Column | str, member: Column | str) -> Column:
+    """Whether the word of `member` has its bit set."""
+    return F.getbit(bits, column(member).bitwiseAND(63).cast("int")) == 1
+
+
 def cardinality(bits: Column | str = "bits") -> Column:
     """Aggregate: the number of members, given each word once."""
     return F.sum(F.bit_count(bits))

@@ -1,6 +1,6 @@
 """Shorthands for building conditions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_
 
@@ -27,3 +27,8 @@ def filled(*names: str) -> Column:
 def named(**columns: Column) -> list[Column]:
     """The columns, each aliased to its keyword."""
     return [value.alias(name) for name, value in columns.items()]
+
+
+def each(aggregate: Callable[[str], Column], *names: str) -> list[Column]:
+    """The aggregate of each named column, under the same name."""
+    return [aggregate(name).alias(name) for name in names]

@@ -18,21 +18,37 @@ MILLIS_PER_SECOND = 1000
 CALENDAR_START = -62135596800
 CALENDAR_END = 253402300799
 
+LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
+
+
+def shifted(time: Column | str, seconds: int) -> Column:
+    """`time` + `seconds`, or the nearest bigint. As an included bound it is therefore exact."""
+    time = column(time)
+    if seconds >= 0:
+        return F.when(time > LONG_MAX - seconds, LONG_MAX).otherwise(time + seconds)
+    return F.when(time < LONG_MIN - seconds, LONG_MIN).otherwise(time + seconds)
+
 
 def floor_to(time: Column | str, step: int) -> Column:
-    """The start of the epoch-aligned period of length `step` that holds `time`."""
+    """The start of the epoch-aligned period of length `step` that holds `time`.
+
+    The very first period starts with the least bigint.
+    """
     time = column(time)
-    return time - F.pmod(time, F.lit(step))
+    is_first = time < LONG_MIN + -LONG_MIN % step
+    return F.when(is_first, LONG_MIN).otherwise(time - F.pmod(time, F.lit(step)))
 
 
 def period_end(time: Column | str, step: int) -> Column:
     """The excluded end of the epoch-aligned period of length `step` that holds `time`."""
-    return floor_to(time, step) + step
+    time = column(time)
+    return time + (step - F.pmod(time, F.lit(step)))
 
 
 def period_number(time: Column | str, step: int) -> Column:
     """How many whole periods of length `step` lie between the epoch and `time`."""
-    return F.call_function("div", floor_to(time, step), F.lit(step))
+    time = column(time)
+    return F.call_function("div", time, F.lit(step)) - (time % step < 0).cast("bigint")
 
 
 def hour_end(seconds: Column | str = "event_time") -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.time import LONG_MAX, shifted
 from tillstream.operators.joins import union_all
 from tillstream.operators.ordered import first_after, greatest_before, in_order, last_before
 
@@ -25,7 +26,7 @@ def asof_join(
     The struct is null if there is none.
     """
     asking = rows.withColumns(
-        {"_time": F.col("event_time") + (-before if earliest else after), "_turn": F.lit(0)}
+        {"_time": shifted("event_time", -before if earliest else after), "_turn": F.lit(0)}
     )
     offered = other.select(
         *keys,
@@ -36,10 +37,9 @@ def asof_join(
     )
     merged = in_order(union_all([asking, offered]), keys, ("_time", "_turn", "seq"))
     answered = merged.add(_closest=first_after("_offer") if earliest else last_before("_offer"))
-    is_near = f"_closest.event_time BETWEEN event_time - {before} AND event_time + {after}"
-    return answered.rows.where("_turn = 0").selectExpr(
-        *rows.columns, f"IF({is_near}, _closest, NULL) AS {name}"
-    )
+    reach = shifted("event_time", -before), shifted("event_time", after)
+    nearby = F.when(F.col("_closest.event_time").between(*reach), F.col("_closest"))
+    return answered.rows.where("_turn = 0").select(*rows.columns, nearby.alias(name))
 
 
 def nearest_counterpart(rows: DataFrame, keys: Sequence[str], is_left: Column) -> DataFrame:
@@ -63,8 +63,10 @@ def nearest_counterpart(rows: DataFrame, keys: Sequence[str], is_left: Column) -
     after = F.when(is_left, F.col("_right_after")).otherwise(F.col("_left_after"))
 
     def candidate(row: Column, seq: Column) -> Column:
-        gap = row["event_time"] - F.col("event_time")
-        ranked = F.struct(F.abs(gap).alias("distance"), seq.alias("seq"), gap.alias("gap"))
+        times = row["event_time"], F.col("event_time")
+        distance = F.coalesce(F.try_subtract(F.greatest(*times), F.least(*times)), F.lit(LONG_MAX))
+        gap = F.when(times[0] < times[1], -distance).otherwise(distance)
+        ranked = F.struct(distance.alias("distance"), seq.alias("seq"), gap.alias("gap"))
         return F.when(row.isNotNull(), ranked)
 
     nearest = F.least(

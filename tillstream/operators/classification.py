@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sinks.tables import Revisions
+from tillstream.sinks.revisions import Revisions
 
 # With fewer examples of either label there is no model, and every row gets the neutral score.
 FEWEST_EXAMPLES = 5
@@ -47,11 +47,11 @@ def save_model(spark: SparkSession, model: PipelineModel | None, path: str) -> N
 def load_model(spark: SparkSession, path: str) -> PipelineModel | None:
     """The model that was last saved to `path`."""
     saved = Revisions(spark, path)
-    if not saved.revisions():
+    if not saved.has_revision():
         raise FileNotFoundError(f"no model has been saved to {path}")
     if not saved.notes()["trained"]:
         return None
-    return PipelineModel.load(saved.folder(saved.revisions()[-1]))
+    return PipelineModel.load(saved.folder(saved.latest()))
 
 
 def quality_report(scored: DataFrame) -> DataFrame:

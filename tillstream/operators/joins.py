@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import all_of
-from tillstream.functions.time import period_number
+from tillstream.functions.time import period_number, shifted
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -47,12 +47,12 @@ def interval_join(
 ) -> DataFrame:
     """Pair rows of equal keys whose right time is from `before` earlier to `after` later.
 
-    Both bounds are included, and both sides may be streams. A time bucket is part of the join
-    key, so a hot key spreads over its buckets and only rows close in time are ever compared.
+    Both bounds are included. A time bucket is part of the join key, so a hot key spreads over its
+    buckets and only rows close in time are ever compared.
     """
     # At four times the interval, only a quarter of the left rows have to visit two buckets.
     width = 4 * max(before + after, 1)
-    earliest, latest = F.col(left_time) - before, F.col(left_time) + after
+    earliest, latest = shifted(left_time, -before), shifted(left_time, after)
     buckets = F.sequence(period_number(earliest, width), period_number(latest, width))
     return (
         left.withColumn("_bucket", F.explode(buckets))

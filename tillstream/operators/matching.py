@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import named
+from tillstream.functions.time import shifted
 from tillstream.operators.joins import join_on
-from tillstream.operators.ordered import in_order, rows_before
-from tillstream.operators.stepping import step_through_seconds
+from tillstream.operators.ordered import EVENT_ORDER, in_order, total_before
+from tillstream.operators.stepping import Recurrence, with_state_before
+from tillstream.workspace import materialize
+
+# Within a second, right rows come into reach, then left rows choose, then right rows expire.
+ENTERS, CHOOSES, EXPIRES = range(3)
 
 
 def match_one_to_one(
@@ -21,55 +27,58 @@ def match_one_to_one(
     No candidate pairs are formed. Right rows are taken in order, so it is enough to number both
     sides and to work out, second by second, which range of right numbers its left rows take.
     """
-    sides = rows.withColumn("_left", is_left)
-    numbered = in_order(sides, [*keys, "_left"]).add(_number=rows_before()).rows
-    record = F.struct(*rows.columns)
-    claim = F.col("_number") + F.col("_shift")
-    lefts = join_on(
-        numbered.where("_left"), _claims(sides, keys, tolerance), [*keys, "event_time"]
-    ).select(*keys, record.alias("left"), _claim_or_miss(claim).alias("_number"))
-    rights = numbered.where("NOT _left").select(*keys, record.alias("right"), "_number")
-    return join_on(lefts, rights, [*keys, "_number"], "full").select("left", "right")
-
-
-def _claim_or_miss(claim: Column) -> Column:
-    """A miss gets a negative number of its own, so that a key's misses spread out in the join."""
-    return F.when(claim < F.col("_reachable"), claim).otherwise(F.bitwise_not("_number"))
-
-
-def _claims(sides: DataFrame, keys: Sequence[str], tolerance: int) -> DataFrame:
-    """For each second with left rows: left number n takes right number n + `_shift`, provided
-    that this is below `_reachable`."""
-    in_time = Window.partitionBy(*keys).orderBy("event_time")
-
-    def total(name: str, up_to: int) -> Column:
-        frame = in_time.rangeBetween(Window.unboundedPreceding, up_to)
-        return F.coalesce(F.sum(name).over(frame), F.lit(0))
-
-    seconds = (
-        sides.groupBy(*keys, "event_time")
-        .agg(F.count_if("_left").alias("lefts"), F.count_if(~F.col("_left")).alias("rights"))
-        .withColumns(
-            {
-                "lefts_before": total("lefts", -1),
-                "expired": total("rights", -tolerance - 1),
-                "reachable": total("rights", tolerance),
-            }
-        )
-        .where("lefts > 0")
-        .withColumns(
-            {
-                "earlier_lefts": F.lag("lefts", default=0).over(in_time),
-                "earlier_reachable": F.lag("reachable", default=0).over(in_time),
-            }
-        )
+    numbered = materialize(_numbered(rows, keys, is_left, tolerance), "numbered-sides")
+    lefts = numbered.where(F.col("turn") == CHOOSES)
+    claim = F.col("chosen") + F.col("shift")
+    # A miss gets a negative number of its own, so that a key's misses spread out in the join.
+    number = F.when(claim < F.col("entered"), claim).otherwise(F.bitwise_not("chosen"))
+    claims = join_on(lefts, _shifts(lefts, keys), [*keys, "event_time"])
+    claims = claims.select(*keys, *named(left=F.col("record"), number=number))
+    rights = numbered.where(F.col("turn") == ENTERS)
+    rights = rights.selectExpr(*keys, "record AS right", "entered AS number")
+    return join_on(claims, rights, [*keys, "number"], "full").select("left", "right")
+
+
+def _numbered(rows: DataFrame, keys: Sequence[str], is_left: Column, tolerance: int) -> DataFrame:
+    """Each row with the numbers of rows that have `entered`, `chosen` and `expired` before it."""
+
+    def turn(kind: int, offset: int) -> Column:
+        return F.struct(*named(at=shifted("event_time", offset), turn=F.lit(kind)))
+
+    turns = F.when(is_left, F.array(turn(CHOOSES, 0))).otherwise(
+        F.array(turn(ENTERS, -tolerance), turn(EXPIRES, tolerance))
     )
+    events = rows.select(*keys, *EVENT_ORDER, F.struct("*").alias("record"), F.inline(turns))
+    kinds = {"entered": ENTERS, "chosen": CHOOSES, "expired": EXPIRES}
+    counts = {name: total_before((F.col("turn") == kind).cast("int")) for name, kind in kinds.items()}
+    ordered = in_order(events, keys, ["at", "turn", *EVENT_ORDER])
+    return ordered.add(**counts).rows.where(F.col("turn") != EXPIRES).drop("at", "seq")
+
 
-    def first_free(earlier: int | None, lefts: int, reachable: int, expired: int) -> int:
-        """Right rows are gone once the second before has taken them, or once they are too old."""
-        return max(min((earlier or 0) + lefts, reachable), expired)
+def _shifts(lefts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each second with left rows: left number n claims right number n + `shift`.
 
-    inputs = ["earlier_lefts", "earlier_reachable", "expired"]
-    return step_through_seconds(seconds, keys, "first_free", first_free, inputs).selectExpr(
-        *keys, "event_time", "first_free - lefts_before AS _shift", "reachable AS _reachable"
+    The state is the first right number that is not taken. A second raises it past the expired
+    rows and then by its own left rows, as far as right rows have entered.
+    """
+    count, expired, entered = F.count("*"), F.max("expired"), F.max("entered")
+    seconds = lefts.groupBy(*keys, "event_time").agg(
+        _step(count, F.least(expired + count, entered), entered).alias("step"),
+        *named(expired=expired, chosen=F.min("chosen")),
     )
+    return with_state_before(seconds, keys, Recurrence(_apply, _chain)).selectExpr(
+        *keys, "event_time", "greatest(state, expired) - chosen AS shift"
+    )
+
+
+def _step(add: Column, least: Column, most: Column) -> Column:
+    return F.struct(*named(add=add, least=least, most=most))
+
+
+def _apply(step: Column, state: Column) -> Column:
+    return F.least(F.greatest(state + step["add"], step["least"]), step["most"])
+
+
+def _chain(first: Column, then: Column) -> Column:
+    bounds = _apply(then, first["least"]), _apply(then, first["most"])
+    return _step(first["add"] + then["add"], *bounds)

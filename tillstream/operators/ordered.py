@@ -61,6 +61,16 @@ def greatest_before(value: Column | str) -> Running:
     return Running(column(value), F.max, lambda value, _: F.max(value), F.greatest)
 
 
+def least_before(value: Column | str) -> Running:
+    """The least value among the earlier rows."""
+    return Running(column(value), F.min, lambda value, _: F.min(value), F.least)
+
+
+def least_after(value: Column | str) -> Running:
+    """The least value among the later rows."""
+    return replace(least_before(value), from_later_rows=True)
+
+
 def last_before(value: Column | str) -> Running:
     """The value of the closest earlier row in which it is not null."""
     return _closest(column(value), F.max_by, from_later_rows=False)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import named
+from tillstream.functions.time import shifted
 from tillstream.operators.joins import join_on, union_all
 from tillstream.operators.ordered import EVENT_ORDER, first_after, in_order
 
@@ -44,13 +46,12 @@ def match_pattern(events: DataFrame, pattern: Pattern) -> DataFrame:
     if not pattern.strict:
         candidate = F.when(F.col("completes"), candidate)
     attempts = in_order(pattern.marked(events), pattern.keys).add(_next=first_after(candidate)).rows
-    matched = f"_next.completes AND _next.event_time < event_time + {pattern.within}"
-    return attempts.where("starts").selectExpr(
+    in_time = F.col("_next.event_time") <= shifted("event_time", pattern.within - 1)
+    match = F.when(F.col("_next.completes") & in_time, F.col("_next"))
+    return attempts.where("starts").select(
         *pattern.keys,
-        "seq AS first_seq",
-        "event_time AS first_time",
-        f"IF({matched}, _next.seq, NULL) AS then_seq",
-        f"IF({matched}, _next.event_time, NULL) AS then_time",
+        *named(first_seq=F.col("seq"), first_time=F.col("event_time")),
+        *named(then_seq=match["seq"], then_time=match["event_time"]),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import named
-from tillstream.functions.time import floor_to
+from tillstream.functions.time import floor_to, shifted
 
 BOUNDS = ("session_start", "session_end")
 
@@ -33,7 +33,7 @@ def merge_sessions(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataFram
     in_time = Window.partitionBy(*keys).orderBy(*BOUNDS)
     reach = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("_opens", F.col("session_start") > reach + gap)
+        pieces.withColumn("_opens", F.col("session_start") > shifted(reach, gap))
         .withColumn("_session", F.count_if("_opens").over(in_time))
         .groupBy(*keys, "_session")
         .agg(

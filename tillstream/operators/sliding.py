@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import named
-from tillstream.functions.time import floor_to, period_end
+from tillstream.functions.time import HOUR, LONG_MAX, period_end, period_number
 from tillstream.operators.ranking import top_n
 
 SPAN = ("first_end", "last_end")
@@ -47,13 +47,25 @@ class Sliding:
         """The distance from the first to the last of those windows."""
         return self.size - self.slide
 
+    @property
+    def greatest_time(self) -> int:
+        """The last time whose windows all have an end that fits a bigint."""
+        return self.greatest_end - self.reach - 1
+
+    @property
+    def greatest_end(self) -> int:
+        return LONG_MAX - LONG_MAX % self.slide
+
     def first_end(self, time: Column | str) -> Column:
         """The end of the first window that holds `time`."""
         return period_end(time, self.slide)
 
     def last_end(self, time: Column | str) -> Column:
         """The end of the last window that holds `time`."""
-        return floor_to(time, self.slide) + self.size
+        return self.first_end(time) + self.reach
+
+
+HOURLY = Sliding(size=HOUR, slide=HOUR)
 
 
 def pane_spans(
@@ -76,28 +88,29 @@ def add_spans(
     a task sees only one block of a key's pre-aggregated spans at a time.
     """
     block_length = BLOCK_WINDOWS * window.size
-    restart = period_end("first_end", block_length)
-    stop = F.col("last_end") + window.slide
+    crosses = period_number("first_end", block_length) < period_number("last_end", block_length)
+    stop = F.try_add("last_end", F.lit(window.slide))
 
     def step(at: Column, sign: int) -> Column:
         return F.struct(at.alias("_at"), F.lit(sign).alias("_sign"))
 
     steps = F.array(
         step(F.col("first_end"), 1),
-        step(F.when(restart < stop, restart), 1),
+        step(F.when(crosses, period_end("first_end", block_length)), 1),
         step(F.when(stop % block_length != 0, stop), -1),
     )
-    block = Window.partitionBy(*keys, "_block_end").orderBy("_at")
+    block = Window.partitionBy(*keys, "_block").orderBy("_at")
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    next_step = F.coalesce(F.lead("_at").over(block), "_block_end")
+    before_next_step = F.lead("_at").over(block) - window.slide
+    last_end = F.coalesce(before_next_step, _last_end_of_period(F.col("_at"), window, block_length))
     return (
         spans.select(*keys, *amounts, F.inline(steps))
         .where("_at IS NOT NULL")
-        .withColumn("_block_end", period_end("_at", block_length))
+        .withColumn("_block", period_number("_at", block_length))
         .select(
             *keys,
             F.col("_at").alias("first_end"),
-            (next_step - window.slide).alias("last_end"),
+            last_end.alias("last_end"),
             *[F.expr(f"sum({amount} * _sign)").over(so_far).alias(amount) for amount in amounts],
         )
         .where("first_end <= last_end")
@@ -119,7 +132,16 @@ def sliding_totals(
 
 
 def sliding_top(spans: DataFrame, window: Sliding, key: str, amount: str, size: int) -> DataFrame:
-    """Per `window_end`, rank the `size` keys with the greatest totals. Ties go to the smaller key.
+    """Per `window_end`, rank the `size` keys with the greatest totals. Smaller keys win ties."""
+    candidates = window_candidates(spans, window, key, amount, size)
+    ranked = top_n(candidates, ["window_end"], [F.desc(amount), key], size)
+    return ranked.select("window_end", "rank", key, amount)
+
+
+def window_candidates(
+    spans: DataFrame, window: Sliding, key: str, amount: str, size: int
+) -> DataFrame:
+    """The totals per `window_end` of some keys, among which are the `size` best.
 
     Of all keys whose totals are constant over the same span, only the best `size` can rank
     anywhere in it. Dropping the others before each cut into shorter spans keeps the long tail of
@@ -127,20 +149,24 @@ def sliding_top(spans: DataFrame, window: Sliding, key: str, amount: str, size:
     """
 
     def leaders(candidates: DataFrame) -> DataFrame:
-        return top_n(candidates, SPAN, [F.desc(amount), key], size)
+        return top_n(candidates, SPAN, [F.desc(amount), key], size).drop("rank")
 
     best = leaders(add_spans(spans, window, [key], [amount]))
     if window.overlap > LOW_OVERLAP:
         best = leaders(_cut(best, window, isqrt(window.overlap) * window.slide))
-    best = leaders(_cut(best, window, window.slide))
-    return best.select(F.col("first_end").alias("window_end"), "rank", key, amount)
+    return each_window(best, window)
 
 
 def _cut(spans: DataFrame, window: Sliding, length: int) -> DataFrame:
     """Cut spans at every multiple of `length`."""
-    starts = F.sequence(floor_to("first_end", length), "last_end", F.lit(length))
-    bounds = {
-        "first_end": F.greatest("first_end", "_start"),
-        "last_end": F.least("last_end", F.col("_start") + (length - window.slide)),
-    }
-    return spans.withColumn("_start", F.explode(starts)).withColumns(bounds).drop("_start")
+    periods = F.explode(F.sequence(*[period_number(end, length) for end in SPAN]))
+    first_end = F.greatest("first_end", F.try_multiply("_period", F.lit(length)))
+    last_end = F.least("last_end", _last_end_of_period(first_end, window, length))
+    bounds = {"first_end": first_end, "last_end": last_end}
+    return spans.withColumn("_period", periods).withColumns(bounds).drop("_period")
+
+
+def _last_end_of_period(end: Column, window: Sliding, length: int) -> Column:
+    """The last window end in the epoch-aligned period of `length` that holds `end`."""
+    last = F.try_add(end, length - window.slide - F.pmod(end, F.lit(length)))
+    return F.coalesce(last, F.lit(window.greatest_end))

@@ -1,39 +1,57 @@
-"""A recurrence over each key's seconds, for greedy rules that no window frame can express."""
+"""A state that is carried along each key's seconds, for greedy rules that no window frame expresses.
 
-from collections.abc import Callable, Iterator, Sequence
+Each second has a *step*, a value that describes how it changes the state, and steps can be chained
+into one. So every hour of a key is summed up on its own, only those summaries are gone through in
+order, and each hour then starts from the state that is carried into it. No task sees more of a key
+than an hour's seconds, or one row per hour.
+"""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-
-def step_through_seconds(
-    seconds: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    step: Callable[..., int],
-    inputs: Sequence[str],
-) -> DataFrame:
-    """Add the integer `name = step(previous value, *inputs)` along each key's `event_time`.
-
-    The previous value is None in a key's first row. `seconds` must already be aggregated to one
-    row per key and second. However hot a key is, it then has at most 86,400 rows a day, which is
-    little for one task. They stream through in Arrow batches and only that one integer is kept.
-    `step` must be a nested function, which is sent to the executors whole.
-    """
-    in_time = Window.partitionBy(*keys).orderBy("event_time")
-    ordered = seconds.withColumn("_first", F.row_number().over(in_time) == 1)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value = None
-        for batch in batches:
-            values = []
-            columns = [batch[field].to_numpy(zero_copy_only=False) for field in ("_first", *inputs)]
-            for first, *row in zip(*(column.tolist() for column in columns)):
-                value = step(None if first else value, *row)
-                values.append(value)
-            yield batch.append_column(name, pa.array(values, pa.int64()))
-
-    schema = StructType([*ordered.schema.fields, StructField(name, LongType())])
-    return ordered.sortWithinPartitions(*keys, "event_time").mapInArrow(walk, schema).drop("_first")
+
+from tillstream.functions.time import HOUR, period_number
+from tillstream.operators.joins import join_on
+
+
+@dataclass(frozen=True)
+class Recurrence:
+    """How steps work. The state is a bigint that starts at 0."""
+
+    apply: Callable[[Column, Column], Column]
+    """The state after a step, given the step and the state before it."""
+    chain: Callable[[Column, Column], Column]
+    """The one step that does the same as a first and then a second."""
+
+
+def with_state_before(seconds: DataFrame, keys: Sequence[str], recurrence: Recurrence) -> DataFrame:
+    """Add the `state` that each row's `step` starts from. A key has one row per `event_time`."""
+    details = [name for name in seconds.columns if name not in (*keys, "event_time")]
+    hours = seconds.groupBy(*keys, period_number("event_time", HOUR).alias("hour")).agg(
+        F.sort_array(F.collect_list(F.struct("event_time", *details))).alias("rows")
+    )
+
+    def walked(start: Column) -> Column:
+        """Each of `rows` with the state before it."""
+
+        def advance(states: Column, row: Column) -> Column:
+            return F.array_append(states, recurrence.apply(row["step"], F.element_at(states, -1)))
+
+        all_but_last = F.slice("rows", 1, F.size("rows") - 1)
+        states = F.aggregate(all_but_last, F.array(start.cast("bigint")), advance)
+        return F.inline(F.zip_with("rows", states, lambda row, state: row.withField("state", state)))
+
+    steps = F.col("rows.step")
+    whole_hour = F.aggregate(F.slice(steps, 2, F.size(steps)), steps[0], recurrence.chain)
+    carried = (
+        hours.select(*keys, F.struct("hour", whole_hour.alias("step")).alias("summary"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("summary")).alias("rows"))
+        .select(*keys, walked(F.lit(0)))
+        .where("state <> 0")
+        .drop("step")
+    )
+    started = join_on(hours, carried, [*keys, "hour"], "left")
+    return started.select(*keys, walked(F.coalesce("state", F.lit(0))))

@@ -1,11 +1,12 @@
 """Streaming jobs that enforce the daily click limit."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import DAY, HOUR, arrival_day, period_end
+from tillstream.functions.time import DAY, HOUR, LONG_MIN, arrival_day, period_end
 from tillstream.operators.joins import join_on, union_all
 from tillstream.operators.ordered import EVENT_ORDER, in_order, rows_before
 from tillstream.operators.sliding import Sliding, pane_spans, sliding_totals
@@ -17,9 +18,11 @@ from tillstream.plans.ads.rules import (
     first_blocked_clicks,
     first_clicks,
 )
-from tillstream.sinks.tables import Table
-from tillstream.sinks.time_ranges import TimeRanges
+from tillstream.sinks.tables import Log, Table
+from tillstream.sinks.time_ranges import day_of
 from tillstream.sources.tables import table_path
+from tillstream.sources.validation import time_range_reason
+from tillstream.streaming.arrival_order import SOURCE_FILE, ArrivalOrder, OutOfOrder
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.inputs import feed_stream, log_stream
@@ -32,9 +35,12 @@ from tillstream.workspace import cached, scratch_folder
 PROVINCE_WINDOW = Sliding(size=HOUR, slide=5)
 CLICK_COUNTS = ("all_clicks", "passed_clicks")
 
+# How far the collectors' clocks may disagree.
+CLOCK_SKEW = HOUR
+
 # As the time of a table, the start of the day makes each user's whole day on an ad one unit.
-CLICK_DAY = f"event_time - pmod(event_time, {DAY})"
-WARNING_DAY = f"warning_time - pmod(warning_time, {DAY})"
+CLICK_DAY = f"coalesce(try_subtract(event_time, pmod(event_time, {DAY})), {LONG_MIN})"
+WARNING_DAY = CLICK_DAY.replace("event_time", "warning_time")
 
 
 def early_clicks_view(
@@ -93,7 +99,7 @@ def count_clicks_by_province(
     day to `blacklist`. A late click that comes before others in its day takes the place of the
     last one that passed, and the windows of both are revised.
 
-    `source` is a table of feed lines, of which the 'ad_click' feed is read.
+    `source` holds the 'ad_click' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "clicks_by_province", output, options)
     # Three views in a chain: the early clicks show which of them are over the limit, and those
@@ -109,7 +115,7 @@ def count_clicks_by_province(
     counts = sliding_view(
         job,
         PROVINCE_WINDOW,
-        job.results("province_counts", ["window_end", "province"], "window_end", due="window_end"),
+        job.results("province_counts", ["window_end", "province"], "window_end", F.col("window_end")),
         lambda spans: sliding_totals(spans, PROVINCE_WINDOW, ["province"], CLICK_COUNTS),
     )
 
@@ -121,7 +127,8 @@ def count_clicks_by_province(
         kept = early.history.changes(batch.id)
         counts.add(_count_changes(batch.rows, kept, newly_blocked), batch)
 
-    clicks = feed_stream(job, source, "ad_click", ["seq", *CLICK_REQUIRED, "province"])
+    too_late = time_range_reason(greatest=PROVINCE_WINDOW.greatest_time)
+    clicks = feed_stream(job, source, "ad_click", ["seq", *CLICK_REQUIRED, "province"], too_late)
     job.each_batch("ad_click", clicks, count)
     job.run()
     return counts.results.read()
@@ -163,43 +170,51 @@ def limit_clicks_on_arrival(
 
     The collector's `arrived_at` is the clock, so a replay gives the same answer. A verdict is
     final at once: clicks that pass are appended to `passed_clicks`, and each user, ad and day with
-    blocked clicks has a row in `warnings`. A batch loads only the counts of its own arrival days,
-    so past days are forgotten at their midnight.
+    blocked clicks has a row in `warnings`. A day's counts leave the state once clicks have
+    arrived `CLOCK_SKEW` seconds after its midnight.
 
     `source` is the table `ad_click_log`.
     """
     job = Job(spark, "click_limit", output, options)
     key = [*CLICKER, "arrival_day", "reset_time"]
     counts = job.state("counts", time="reset_time - 1", key=key)
-    passed = Table(spark, job.path("passed_clicks"), time="unix_seconds(arrived_at)")
+    passed = Log(spark, job.path("passed_clicks"), time="unix_seconds(arrived_at)")
     warnings = job.results("warnings", [*CLICKER, "arrival_day"])
 
     def count(batch: Batch) -> None:
+        if batch.times.bounds and day_of(batch.times.bounds[0][0]) < _open_day(batch.clock_before):
+            raise OutOfOrder("clicks have come for a day of arrival whose counts are forgotten")
         midnight = period_end(F.unix_seconds("arrived_at"), DAY).alias("reset_time")
         clicks = batch.rows.select("*", arrival_day(), midnight)
-        with cached(_number_on(clicks, counts, batch.id)) as numbered:
+        with cached(_number_on(clicks, counts, batch)) as numbered:
             within = F.col("click_no") <= limit
             passed.write(numbered.where(within).select(*batch.rows.columns), batch.id)
             warning_seq = F.min(F.coalesce("warning_seq", F.when(~within, F.col("seq"))))
             totals = [F.max("click_no").alias("clicks"), warning_seq.alias("warning_seq")]
-            counts.write(numbered.groupBy(*key).agg(*totals), batch.id)
+            counts.write(numbered.groupBy(*key).agg(*totals), batch.id, _open_day(batch.clock))
         over = counts.changes(batch.id).where(F.col("clicks") > limit)
         blocked = (F.col("clicks") - limit).alias("blocked_clicks")
         columns = [*CLICKER, "arrival_day", "warning_seq", blocked, "reset_time"]
         warnings.publish(over.select(*columns), batch)
 
-    others = ["seq", "province", "city", "event_time", "arrived_at"]
+    others = ["seq", "province", "city", "event_time", "arrived_at", SOURCE_FILE]
     arrivals = log_stream(job, source, "ad_click_log", CLICKER, others)
-    job.each_batch("ad_click_log", arrivals, count, cache=False)
+    times = {"arrival": F.unix_seconds("arrived_at")}
+    job.each_batch("ad_click_log", arrivals, count, times, cache=False, order=ArrivalOrder())
     job.run()
     return warnings.read()
 
 
-def _number_on(clicks: DataFrame, counts: Table, batch_id: int) -> DataFrame:
+def _open_day(clock: int | None) -> date:
+    """The first day for which clicks can still arrive."""
+    return date.min if clock is None else day_of(clock - CLOCK_SKEW)
+
+
+def _number_on(clicks: DataFrame, counts: Table, batch: Batch) -> DataFrame:
     """Add `click_no`, going on from the stored counts, and the stored `warning_seq`."""
     numbered = in_order(clicks, counts.key, ["seq"]).add(ahead=rows_before()).rows
-    if counts.revisions(before=batch_id):
-        stored = counts.read(batch_id, TimeRanges.covering(clicks, counts.time))
+    if counts.has_revision(before=batch.id):
+        stored = counts.read(batch.id, batch.times.widened(0, DAY))
         numbered = join_on(numbered, stored, counts.key, "left")
     else:
         numbered = numbered.selectExpr("*", "0L AS clicks", "bigint(NULL) AS warning_seq")

@@ -21,7 +21,7 @@ from tillstream.sources.validation import missing_reason
 from tillstream.workspace import materialize, scratch_folder
 
 ATTRIBUTION_SECONDS = HOUR
-ROLLING_DAY = Sliding(size=DAY, slide=HOUR)
+ROLLING_DAY = Sliding(size=DAY, slide=1)
 
 
 def ad_clicks_within_limit(
@@ -57,7 +57,7 @@ def ad_fraud_impact_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_limit_evasion(spark: SparkSession, data_dir: str, limit: int = DAILY_LIMIT) -> DataFrame:
-    """Users with over `limit` clicks on one ad in any 24 hours that end on a full hour.
+    """Users with over `limit` clicks on one ad in any 24 hours.
 
     `evaded` marks those whom the daily limit never caught, because their clicks straddle midnight.
     """

@@ -56,11 +56,11 @@ FROM {NUMBERED_CLICKS} GROUP BY event_day, province, city
 """
 
 ROLLING_DAY_OFFENDERS = f"""
-SELECT user_id, ad_id, min(window_end) AS first_window_end, max(clicks) AS peak_clicks,
-       max(last_click_no) <= 100 AS evaded
-FROM (SELECT user_id, ad_id, window_end, count(*) AS clicks, max(click_no) AS last_click_no
-      FROM (SELECT user_id, ad_id, click_no, {window_ends(86400, 3600)} FROM {NUMBERED_CLICKS})
-      GROUP BY ALL)
+SELECT user_id, ad_id, min(event_time) + 1 AS first_window_end, max(clicks) AS peak_clicks,
+       max(click_no) <= 100 AS evaded
+FROM (SELECT *, count(*) OVER (PARTITION BY user_id, ad_id ORDER BY event_time
+                               RANGE BETWEEN 86399 PRECEDING AND CURRENT ROW) AS clicks
+      FROM {NUMBERED_CLICKS})
 WHERE clicks > 100 GROUP BY user_id, ad_id
 """
 

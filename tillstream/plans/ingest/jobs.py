@@ -5,15 +5,16 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.sinks.tables import Revisions, Table
+from tillstream.sinks.tables import Table
 from tillstream.sources.replay import replay
 from tillstream.sources.tables import LOG_FIELDS, load, table_path
-from tillstream.sources.text_files import number_lines, stream_text
+from tillstream.sources.text_files import stream_text
 from tillstream.sources.topics import MESSAGE_ID, open_topic
-from tillstream.streaming.inputs import log_stream, table_stream, topic_stream
+from tillstream.streaming.collector import collect_lines
+from tillstream.streaming.inputs import line_stream, log_stream, topic_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
-from tillstream.workspace import cached, scratch_folder
+from tillstream.workspace import scratch_folder
 
 
 def collect_text_files(
@@ -25,24 +26,16 @@ def collect_text_files(
 ) -> DataFrame:
     """Collect the lines of the text files that arrive in `source` into the table `lines`.
 
-    That table is the input of all jobs that read a feed or the web server log. Each line gets its
-    `seq`, by the arrival of its file and its place in it. Without `feed`, a file belongs to the
-    feed that its name starts with, as in `login-20250301-09.csv`.
+    Every job that reads a feed or the web server log takes that table, or the folder itself. Lines
+    are numbered by the arrival of their file and their place in it: `line_no` within the file,
+    `arrival_no` within the feed and `seq` over all. Without `feed`, a file belongs to the feed of
+    a folder such as `feed=login`, or to the one that its name starts with, as in `login-09.csv`.
     """
     job = Job(spark, "collect_text_files", output, options)
-    table = Table(spark, job.path("lines"))
-    totals = Revisions(spark, job.path("_state/totals"))
-    feed_name = F.lit(feed) if feed else F.regexp_extract("file_name", "^[^-.]*", 0)
-
-    def store(lines: DataFrame, batch_id: int) -> None:
-        earlier = totals.notes(before=batch_id).get("lines", 0)
-        with cached(lines):
-            numbered = number_lines(lines, first=earlier + 1).withColumn("feed", feed_name)
-            table.write(numbered.select("seq", "feed", "file_name", "line"), batch_id)
-            totals.commit(None, batch_id, lines=earlier + lines.count())
-
-    lines = stream_text(spark, source, job.options.files_per_batch)
-    job.add_query("lines", lines.writeStream.foreachBatch(store))
+    text = stream_text(spark, source, job.options.files_per_batch)
+    if feed:
+        text = text.withColumn("feed", F.lit(feed))
+    table = collect_lines(job, "lines", text, job.path("lines"))
     job.run()
     return table.read()
 
@@ -55,11 +48,11 @@ def publish_behavior(
     The job ends only when the topic has stored all messages; `output` keeps its read position.
     Returns the topic as read back: each distinct `payload` with its number of `copies`.
 
-    `source` is a table of feed lines, of which the 'behavior' feed is read.
+    `source` holds the 'behavior' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "publish_behavior", output, options)
     destination = open_topic(topic)
-    lines = table_stream(job, source, "feed_lines").where("feed = 'behavior'")
+    lines = line_stream(job, source, "feed_lines", "behavior")
     producer = f"producer-{hashlib.sha256(job.output.encode()).hexdigest()[:16]}"
     job.add_query("lines", destination.publisher(lines, producer))
     job.run()
@@ -77,10 +70,10 @@ def archive_topic(
     job = Job(spark, "archive_topic", output, options)
     archive = Table(spark, job.path("messages"), MESSAGE_ID, time="unix_seconds(arrived_at)")
 
-    def store(messages: DataFrame, batch_id: int) -> None:
-        archive.write_new(messages.distinct(), batch_id)
+    def store(messages: DataFrame, revision: int) -> None:
+        archive.write_new(messages.distinct(), revision)
 
-    job.add_query("messages", topic_stream(job, topic).writeStream.foreachBatch(store))
+    job.each_append("messages", topic_stream(job, topic), archive, store)
     job.run()
     return shard_summary(archive.read())
 

@@ -30,3 +30,10 @@ DISTINCT_EVENTS = """
 SELECT DISTINCT user_id, item_id, category_id, behavior, event_time
 FROM user_behavior WHERE event_time IS NOT NULL
 """
+
+FILE_FIGURES = f"""
+SELECT feed_lines.feed, file_name, count(*) AS total_lines,
+       count(*) FILTER (status <> 'ok') AS rejected_lines,
+       min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM feed_lines JOIN ({FEED_LINES_WITH_STATUS}) USING (seq) GROUP BY ALL
+"""

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.sliding import pane_spans
 from tillstream.plans.items.rules import HOT_WINDOW, RANKING_SIZE
-from tillstream.sinks.tables import Table
 from tillstream.sources.replay import replay
-from tillstream.sources.tables import load, table_path
+from tillstream.sources.tables import IS_VIEW, load, table_path
 from tillstream.sources.topics import MESSAGE_ID
+from tillstream.sources.validation import time_range_reason
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.inputs import message_stream, topic_stream
 from tillstream.streaming.job import Job
+from tillstream.streaming.messages import each_new_message
 from tillstream.streaming.options import RunOptions
-from tillstream.streaming.windows import ranking_view
+from tillstream.streaming.windows import RANKING_KEY, RankingView
 from tillstream.workspace import scratch_folder
 
 
@@ -52,19 +53,20 @@ def rank_hot_categories(
 
 
 def _rank_views(job: Job, topic: str, subject: str, size: int, from_latest: bool) -> DataFrame:
-    counted = Table(job.spark, job.path("_state/counted"), MESSAGE_ID, time="event_time")
-    rankings = ranking_view(job, HOT_WINDOW, subject, "views", size, due="window_end")
+    results = job.results("rankings", RANKING_KEY, time="window_end", due=F.col("window_end"))
+    rankings = RankingView(job, HOT_WINDOW, subject, "views", size, results)
+    rankings.write_reports()
 
     def count_views(batch: Batch) -> None:
-        counted.write_new(batch.rows.where("behavior = 'pv'").drop("behavior").distinct(), batch.id)
-        new_views = counted.changes(batch.id)
-        rankings.add(pane_spans(new_views, HOT_WINDOW, [subject], views=F.count("*")), batch)
+        views = batch.rows.where(IS_VIEW)
+        rankings.add(pane_spans(views, HOT_WINDOW, [subject], views=F.count("*")), batch)
 
     columns = [*MESSAGE_ID, subject, "behavior", "event_time"]
-    records = message_stream(topic_stream(job, topic, from_latest), columns)
-    job.each_batch("messages", records, count_views, identity=MESSAGE_ID)
+    too_late = time_range_reason(greatest=HOT_WINDOW.greatest_time, of=IS_VIEW)
+    records = message_stream(topic_stream(job, topic, from_latest), columns, too_late)
+    each_new_message(job, records, count_views)
     job.run()
-    return rankings.results.read()
+    return results.read()
 
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillstream.operators.sliding import pane_spans, sliding_top, sliding_totals
 from tillstream.plans.items.rules import HOT_WINDOW, RANKING_SIZE
 from tillstream.session import in_few_tasks
 from tillstream.sinks.reports import write_reports
+from tillstream.sinks.revisions import Revisions
 from tillstream.sinks.tables import replace_table
 from tillstream.sources.tables import load_views
 from tillstream.workspace import scratch_folder
@@ -39,7 +40,7 @@ def hot_items_report(spark: SparkSession, data_dir: str, output: str | None = No
     output = output or scratch_folder(spark, "item-reports")
     rankings = replace_table(_hot_items(spark, data_dir), f"{output}/rankings")
     reports = ranking_reports(rankings, "item_id", "views")
-    write_reports(reports, f"{output}/reports")
+    write_reports(reports, Revisions(spark, f"{output}/reports"))
     return reports
 
 

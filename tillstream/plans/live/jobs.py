@@ -1,20 +1,26 @@
 """Streaming jobs that run under a watermark.
 
 A result is appended once, when the watermark has passed it, and its state is then dropped. Rows
-behind the watermark are ignored, and what is undecided at the end of a run waits for the next.
+that come too late for that are kept in `late_records`. When the input ends, the results that are
+still open go to `unsettled`; a later run settles them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.bitmaps import bits_of, cardinality, word_of
-from tillstream.plans.logins.rules import DISORDER_SECONDS, FAIL_SECONDS, fail_pairs, quick_fails
-from tillstream.plans.orders.rules import PAY_LIMIT, create_then_pay, pattern_verdicts
-from tillstream.sources.tables import table_path
+from tillstream.functions.columns import each
+from tillstream.functions.time import HOUR, MINUTE, period_number
+from tillstream.operators.patterns import Pattern, match_pattern
+from tillstream.plans.logins.rules import DISORDER_SECONDS, FAIL_SECONDS, IS_FAIL, fail_pairs
+from tillstream.plans.orders.rules import IS_MILESTONE, PAY_LIMIT, pattern_verdicts
+from tillstream.sources.tables import IS_VIEW, table_path
 from tillstream.streaming.inputs import feed_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
-from tillstream.streaming.watermarks import allowing_disorder, match_pattern_live
+from tillstream.streaming.watermarks import LiveQuery, epoch_seconds, not_a_date
 from tillstream.workspace import scratch_folder
 
 
@@ -22,26 +28,23 @@ def close_traffic_hours(
     spark: SparkSession,
     source: str,
     output: str,
-    disorder: int = 0,
+    disorder: int = MINUTE,
     options: RunOptions | None = None,
 ) -> DataFrame:
     """Append each hour's page views and exact visitors to `hours`, once the hour is over.
 
-    `source` is a table of feed lines, of which the 'behavior' feed is read.
+    `source` holds the 'behavior' feed, as text files or in a table of feed lines.
     """
-    job = Job(spark, "closed_hours", output, options)
-    records = job.accepted("behavior", feed_stream(job, source, "behavior"))
-    hours = (
-        allowing_disorder(records.where("behavior = 'pv'"), disorder)
-        .groupBy(F.window("happened_at", "1 hour"), word_of("user_id"))
-        .agg(F.count("*").alias("views"), bits_of("user_id"))
-        .groupBy("window")
-        .agg(F.sum("views").alias("views"), cardinality().alias("visitors"))
-        .selectExpr("unix_seconds(window.end) AS window_end", "views", "visitors")
+    query = LiveQuery(
+        "hours",
+        key=["window_end"],
+        time="window_end",
+        disorder=disorder,
+        reach=HOUR,
+        prepare=lambda records: records.where(IS_VIEW).select("user_id", "event_time"),
+        settle=_hourly_traffic,
     )
-    table = job.append("hours", hours, time="window_end")
-    job.run()
-    return table.read()
+    return _run(query, Job(spark, "closed_hours", output, options), source, "behavior")
 
 
 def announce_login_fails(
@@ -54,14 +57,30 @@ def announce_login_fails(
 ) -> DataFrame:
     """Append each two failures of a user in a row, under `within` seconds apart, to `warnings`.
 
-    `source` is a table of feed lines, of which the 'login' feed is read.
+    Each record waits in the state store, under a key of its own, for two overlapping windows. The
+    watermark releases a window whole, and the pairs that start in its first half are then matched.
+
+    `source` holds the 'login' feed, as text files or in a table of feed lines.
     """
-    job = Job(spark, "live_login_fails", output, options)
-    logins = job.accepted("login", feed_stream(job, source, "login"))
-    attempts = match_pattern_live(logins, quick_fails(within), disorder, job.state_shares())
-    table = job.append("warnings", fail_pairs(attempts), time="first_fail_time")
-    job.run()
-    return table.read()
+    window = F.window("happened_at", f"{2 * within} seconds", f"{within} seconds")
+    starts = f"{IS_FAIL} AND event_time < window_start + {within}"
+    pattern = Pattern(("user_id", "window_start"), starts, IS_FAIL, within, strict=True)
+
+    def released(logins: DataFrame) -> DataFrame:
+        held = logins.groupBy(window, "seq").agg(*each(F.max, "user_id", "event_type", "event_time"))
+        return held.withColumn("window_start", epoch_seconds("window.start")).drop("window")
+
+    query = LiveQuery(
+        "warnings",
+        key=["first_seq"],
+        time="first_fail_time",
+        disorder=disorder,
+        reach=2 * within,
+        prepare=lambda logins: logins.drop("ip"),
+        settle=released,
+        finish=lambda logins: fail_pairs(match_pattern(logins, pattern)),
+    )
+    return _run(query, Job(spark, "live_login_fails", output, options), source, "login")
 
 
 def announce_order_timeouts(
@@ -69,34 +88,84 @@ def announce_order_timeouts(
     source: str,
     output: str,
     limit: int = PAY_LIMIT,
-    disorder: int = 0,
+    disorder: int = MINUTE,
     options: RunOptions | None = None,
 ) -> DataFrame:
-    """Append each creation of an order to `verdicts`, when it is paid or `limit` seconds are up.
+    """Append each creation of an order to `verdicts`, paid or not, once `limit` seconds are up.
 
-    `source` is a table of feed lines, of which the 'order' feed is read.
+    `source` holds the 'order' feed, as text files or in a table of feed lines.
     """
-    job = Job(spark, "live_order_timeouts", output, options)
-    events = job.accepted("order", feed_stream(job, source, "order"))
-    attempts = match_pattern_live(events, create_then_pay(limit), disorder, job.state_shares())
-    table = job.append("verdicts", pattern_verdicts(attempts), time="create_time")
-    job.run()
-    return table.read()
+    query = LiveQuery(
+        "verdicts",
+        key=["create_seq"],
+        time="create_time",
+        disorder=disorder,
+        reach=2 * limit,
+        prepare=_one_pay_per_second,
+        settle=partial(_first_payments, limit=limit),
+        finish=pattern_verdicts,
+    )
+    return _run(query, Job(spark, "live_order_timeouts", output, options), source, "order")
+
+
+def _run(query: LiveQuery, job: Job, source: str, feed: str) -> DataFrame:
+    return query.run(job, feed, feed_stream(job, source, feed, unusable=not_a_date()))
+
+
+def _hourly_traffic(views: DataFrame) -> DataFrame:
+    return (
+        views.groupBy(F.window("happened_at", "1 hour"), word_of("user_id"))
+        .agg(F.count("*").alias("views"), bits_of("user_id"))
+        .groupBy("window")
+        .agg(F.sum("views").alias("views"), cardinality().alias("visitors"))
+        .select(epoch_seconds("window.end").alias("window_end"), "views", "visitors")
+    )
+
+
+def _one_pay_per_second(events: DataFrame) -> DataFrame:
+    """Every creation, and an order's last payment of each second, so that floods make few pairs."""
+    creation = F.when(F.col("event_type") == "create", F.col("seq")).alias("creation")
+    seconds = events.where(IS_MILESTONE).groupBy("order_id", "event_type", "event_time", creation)
+    return seconds.agg(*each(F.max, "seq")).drop("creation")
+
+
+def _first_payments(events: DataFrame, limit: int) -> DataFrame:
+    """A left outer interval join of creations and payments, reduced to each creation's first.
+
+    A stretch of time is part of the join key, so a hot order is spread over the state store.
+    """
+
+    def side(event_type: str, name: str, stretch: Column) -> DataFrame:
+        columns = {"order_id": "order", "seq": "seq", "event_time": "time", "happened_at": "at"}
+        return events.where(F.col("event_type") == event_type).select(
+            *[F.col(old).alias(f"{name}_{new}") for old, new in columns.items()],
+            stretch.alias(f"{name}_stretch"),
+        )
+
+    stretch = period_number("event_time", limit)
+    follows = f"""first_order = then_order AND first_stretch = then_stretch
+        AND then_at >= first_at AND then_at < first_at + INTERVAL {limit} SECONDS
+        AND (then_time > first_time OR then_seq > first_seq)"""
+    pays = side("pay", "then", F.explode(F.array(stretch - 1, stretch)))
+    pairs = side("create", "first", stretch).join(pays, F.expr(follows), "left")
+    creation = [F.col("first_order").alias("order_id"), "first_seq", "first_time"]
+    attempts = pairs.drop("then_at").groupBy(F.window("first_at", "1 second"), *creation)
+    return attempts.agg(*each(F.min, "then_time")).drop("window")
 
 
 def traffic_closed_hours_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The finished hours of the behaviour feed, from `close_traffic_hours`."""
+    """The hours of the behaviour feed, from `close_traffic_hours`."""
     source = table_path(data_dir, "feed_lines")
     return close_traffic_hours(spark, source, scratch_folder(spark, "closed-hours"))
 
 
 def login_fail_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settled warnings for the login feed, from `announce_login_fails`."""
+    """The warnings for the login feed, from `announce_login_fails`."""
     source = table_path(data_dir, "feed_lines")
     return announce_login_fails(spark, source, scratch_folder(spark, "live-login-fails"))
 
 
 def order_timeout_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settled verdicts for the order feed, from `announce_order_timeouts`."""
+    """The verdicts for the order feed, from `announce_order_timeouts`."""
     source = table_path(data_dir, "feed_lines")
     return announce_order_timeouts(spark, source, scratch_folder(spark, "live-order-timeouts"))

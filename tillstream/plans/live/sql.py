@@ -1,28 +1,8 @@
-"""What the live jobs have emitted after reading their input in one micro-batch, as DuckDB SQL.
-
-Spark's watermark starts at the epoch, so whatever is not after it counts as late.
-"""
+"""The results of the live jobs as DuckDB SQL, for an input of one batch, in which no row is late."""
 
 from tillstream.plans.logins.sql import FAIL_PAIRS
-from tillstream.plans.orders.sql import CREATE_THEN_PAY
 from tillstream.plans.traffic.sql import HOURLY_PAGE_VIEWS, HOURLY_VISITORS
-from tillstream.sources.sql import FEED_RECORDS
-
-CLOSED_HOURS = f"""
-SELECT * FROM ({HOURLY_PAGE_VIEWS}) JOIN ({HOURLY_VISITORS}) USING (window_end)
-WHERE window_end > 0
-  AND window_end < (SELECT max(event_time) FROM {FEED_RECORDS["behavior"]} WHERE behavior = 'pv')
-"""
 
-SETTLED_FAIL_PAIRS = f"""
-SELECT * EXCLUDE (message) FROM ({FAIL_PAIRS})
-WHERE first_fail_time > 0
-  AND last_fail_time < (SELECT max(event_time) - 5 FROM {FEED_RECORDS["login"]})
-"""
+HOURLY_TRAFFIC = f"SELECT * FROM ({HOURLY_PAGE_VIEWS}) JOIN ({HOURLY_VISITORS}) USING (window_end)"
 
-SETTLED_ORDER_VERDICTS = f"""
-SELECT * FROM ({CREATE_THEN_PAY})
-WHERE create_time > 0
-  AND coalesce(pay_time, create_time + 899) < (
-      SELECT max(event_time) FROM {FEED_RECORDS["order"]} WHERE event_type IN ('create', 'pay'))
-"""
+BARE_FAIL_PAIRS = f"SELECT * EXCLUDE (message) FROM ({FAIL_PAIRS})"

@@ -1,10 +1,12 @@
 """Streaming detectors of failed logins."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import MINUTE, period_end
+from tillstream.functions.time import MINUTE, shifted
+from tillstream.operators.joins import join_on
 from tillstream.operators.lateness import with_clock
+from tillstream.operators.sliding import Sliding
 from tillstream.plans.logins.rules import (
     DISORDER_SECONDS,
     FAIL_COUNT,
@@ -17,18 +19,24 @@ from tillstream.plans.logins.rules import (
     fail_pairs,
     quick_fails,
 )
-from tillstream.sinks.tables import Table
+from tillstream.sinks.tables import Log
 from tillstream.sources.tables import table_path
+from tillstream.sources.validation import time_range_reason
+from tillstream.streaming.arrival_order import SOURCE_FILE, ArrivalOrder
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.inputs import feed_stream, log_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
 from tillstream.streaming.patterns import pattern_view
+from tillstream.streaming.results import Results
+from tillstream.streaming.scope import Scope
 from tillstream.streaming.sessions import SessionTable
 from tillstream.workspace import cached, scratch_folder
 
-SPRAYING_WINDOW = 10 * MINUTE
+LOGIN_COLUMNS = ("seq", "user_id", "event_type", "event_time")
+
+SPRAYING_WINDOW = Sliding(size=10 * MINUTE, slide=10 * MINUTE)
 SPRAYED_ACCOUNTS = 5
 
 
@@ -44,11 +52,11 @@ def warn_of_fail_pairs(
     A warning goes to the table `warnings` at once. If a late record falls between its two
     failures, it is replaced or withdrawn.
 
-    `source` is a table of feed lines, of which the 'login' feed is read.
+    `source` holds the 'login' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "fail_pairs", output, options)
     warnings = _pair_view(job, within, PAIR_MESSAGE.format(seconds=within), due=None)
-    job.each_batch("login", _login_stream(job, source), warnings)
+    job.each_batch("login", feed_stream(job, source, "login", LOGIN_COLUMNS), warnings)
     job.run()
     return warnings.results.read()
 
@@ -66,19 +74,20 @@ def match_fail_pattern(
     Records that are later than that go to the table `late_records` and take no part. A match goes
     to `warnings` once nothing can come between its failures any more.
 
-    `source` is a table of feed lines, of which the 'login' feed is read.
+    `source` holds the 'login' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "fail_pattern", output, options)
-    warnings = _pair_view(job, within, PATTERN_MESSAGE, due=f"last_fail_time + {disorder + 1}")
-    late_records = Table(spark, job.path("late_records"))
+    warnings = _pair_view(job, within, PATTERN_MESSAGE, shifted("last_fail_time", disorder + 1))
+    late_records = Log(spark, job.path("late_records"))
 
     def match(batch: Batch) -> None:
-        is_late = F.col("clock") > F.col("event_time") + disorder
+        is_late = F.col("clock") > shifted("event_time", disorder)
         with cached(with_clock(batch.rows, batch.clock_before)) as logins:
             late_records.write(logins.where(is_late), batch.id)
             warnings.add(logins.where(~is_late).drop("clock"), batch)
 
-    job.each_batch("login", _login_stream(job, source), match)
+    logins = feed_stream(job, source, "login", [*LOGIN_COLUMNS, SOURCE_FILE])
+    job.each_batch("login", logins, match, order=ArrivalOrder())
     job.run()
     return warnings.results.read()
 
@@ -95,15 +104,16 @@ def warn_of_fail_groups(
 
     A warning goes to the table `warnings` when its time is up. A late record can shift all later
     groups of its burst, the user's records with no longer pause than `span`. So the job tracks
-    the bursts, and groups those that change again.
+    the bursts, and groups those that change again, from their last unaffected warning on.
 
-    `source` is a table of feed lines, of which the 'login' feed is read.
+    `source` holds the 'login' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "fail_groups", output, options)
     bursts = SessionTable(spark, job.path("_state/bursts"), ["user_id"], gap=span)
+    time_is_up = shifted("first_fail_time", span + 1)
     warnings = IncrementalView(
         job.state("logins", time="event_time"),
-        job.results("warnings", ["first_seq"], "first_fail_time", f"first_fail_time + {span + 1}"),
+        job.results("warnings", ["first_seq"], "first_fail_time", time_is_up),
         lambda logins: fail_groups(logins, fails, span),
         keys=["user_id"],
     )
@@ -111,9 +121,10 @@ def warn_of_fail_groups(
     def regroup(batch: Batch) -> None:
         bursts.add(batch.rows, batch.id, records=F.count("*"))
         ends = {"session_start": "low", "session_end": "high"}
-        warnings.add(batch.rows, batch, units=bursts.changes(batch.id).withColumnsRenamed(ends))
+        changed = bursts.changes(batch.id).withColumnsRenamed(ends)
+        warnings.add(batch.rows, batch, _from_last_warning(changed, warnings.results, batch, span))
 
-    job.each_batch("login", _login_stream(job, source), regroup)
+    job.each_batch("login", feed_stream(job, source, "login", LOGIN_COLUMNS), regroup)
     job.run()
     return warnings.results.read()
 
@@ -141,7 +152,7 @@ def flag_spraying_addresses(
         )
 
     def failure_counts(logins: DataFrame) -> DataFrame:
-        window_end = period_end("event_time", SPRAYING_WINDOW).alias("window_end")
+        window_end = SPRAYING_WINDOW.first_end("event_time").alias("window_end")
         return logins.where(IS_FAIL).where(HAS_ADDRESS).groupBy(window_end, "ip", "user_id").count()
 
     alerts = IncrementalView(
@@ -151,17 +162,27 @@ def flag_spraying_addresses(
         keys=["ip"],
         summarize=failure_counts,
     )
-    logins = log_stream(job, source, "login_log", ["user_id", "event_time"], ["ip", "event_type"])
+    too_late = time_range_reason(greatest=SPRAYING_WINDOW.greatest_time, of=IS_FAIL)
+    required, optional = ["user_id", "event_time"], ["ip", "event_type"]
+    logins = log_stream(job, source, "login_log", required, optional, too_late)
     job.each_batch("login_log", logins, alerts, cache=False)
     job.run()
     return alerts.results.read()
 
 
-def _login_stream(job: Job, source: str) -> DataFrame:
-    return feed_stream(job, source, "login", ["seq", "user_id", "event_type", "event_time"])
+def _from_last_warning(bursts: DataFrame, warnings: Results, batch: Batch, span: int) -> DataFrame:
+    """Cut off what lies before a group that had opened ahead of all its user's new records."""
+    if not warnings.has_published(batch):
+        return bursts
+    new = batch.rows.groupBy("user_id").agg(F.min("event_time").alias("earliest"))
+    recent = warnings.before(batch, Scope(batch.times.widened(MINUTE + span, 0)))
+    unchanged = join_on(recent, new, ["user_id"], "semi", F.expr("first_fail_time < earliest"))
+    restarts = unchanged.groupBy("user_id").agg(F.max("first_fail_time").alias("restart"))
+    bursts = join_on(bursts, restarts, ["user_id"], "left")
+    return bursts.withColumn("low", F.greatest("low", "restart")).where("low <= high")
 
 
-def _pair_view(job: Job, within: int, message: str, due: str | None) -> IncrementalView:
+def _pair_view(job: Job, within: int, message: str, due: Column | None) -> IncrementalView:
     def warnings(attempts: DataFrame) -> DataFrame:
         return fail_pairs(attempts).withColumn("message", F.lit(message))
 

@@ -1,11 +1,13 @@
 """What makes failed logins suspicious. A user's attempts go by `event_time`, then `seq`."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.ordered import first_after, in_order
+from tillstream.functions.columns import named
+from tillstream.functions.time import shifted
+from tillstream.operators.ordered import first_after, in_order, last_before
 from tillstream.operators.patterns import Pattern
-from tillstream.operators.stepping import step_through_seconds
+from tillstream.operators.stepping import Recurrence, with_state_before
 
 FAIL_SECONDS = 2
 FAIL_COUNT = 2
@@ -43,27 +45,39 @@ def fail_groups(logins: DataFrame, fails: int = FAIL_COUNT, span: int = FAIL_SEC
 
     A failure opens a group if none is open, and those up to `span` seconds later join it. Any
     other event in that time discards the group. Where one group ends decides where the next
-    opens, so the failures are counted per second and the seconds are stepped through in order.
+    opens, so the failures are counted per second, and the age of the open group is carried along.
     """
-    other_time = F.when(~F.expr(IS_FAIL), F.col("event_time"))
+    time, is_fail = F.col("event_time"), F.expr(IS_FAIL)
+    neighbours = {
+        "run_end": first_after(F.when(~is_fail, time)),
+        "previous": last_before(F.struct(F.when(is_fail, time).alias("fail_time"))),
+    }
+    previous = F.col("previous.fail_time")
+    pause = F.when(previous >= shifted(time, -span), time - previous).otherwise(span + 1)
+
+    def aged(age: Column) -> Column:
+        return F.when(age + F.col("pause") <= span, age + F.col("pause")).otherwise(0)
+
     # A run is the failures before one other event. Those in that event's second are always
     # discarded, and without them each second belongs to one run.
     seconds = (
         in_order(logins, ["user_id"])
-        .add(run_end=first_after(other_time))
-        .rows.where(f"{IS_FAIL} AND run_end IS DISTINCT FROM event_time")
+        .add(**neighbours)
+        .rows.where(is_fail & ~F.col("run_end").eqNullSafe(time))
         .groupBy("user_id", "run_end", "event_time")
-        .agg(F.count("*").alias("fails"), F.min("seq").alias("first_seq"))
+        .agg(*named(fails=F.count("*"), first_seq=F.min("seq"), pause=F.max(pause)))
+        .withColumn("step", F.transform(F.sequence(F.lit(0), F.lit(span)), aged))
+    )
+    # A step lists the new age for each old one.
+    ages = Recurrence(
+        apply=lambda step, age: F.get(step, age.cast("int")),
+        chain=lambda first, then: F.transform(first, lambda age: F.get(then, age.cast("int"))),
     )
-
-    def group_start(opened: int | None, second: int) -> int:
-        return second if opened is None or second > opened + span else opened
-
-    run = ["user_id", "run_end"]
     message = F.format_string(GROUP_MESSAGE.format(seconds=span, fails="%d"), "fails")
     return (
-        step_through_seconds(seconds, run, "first_fail_time", group_start, ["event_time"])
-        .where(f"run_end IS NULL OR run_end > first_fail_time + {span}")
+        with_state_before(seconds, ["user_id"], ages)
+        .withColumn("first_fail_time", time - aged(F.col("state")))
+        .where(F.isnull("run_end") | (F.col("run_end") > shifted("first_fail_time", span)))
         .groupBy("user_id", "first_fail_time")
         .agg(
             F.min_by("first_seq", "event_time").alias("first_seq"),

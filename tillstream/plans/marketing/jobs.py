@@ -1,12 +1,15 @@
 """Streaming counts of app promotion events. Their times are epoch milliseconds."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import astuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import HOUR, MILLIS_PER_SECOND, period_number
+from tillstream.functions.time import HOUR, LONG_MIN, MILLIS_PER_SECOND, period_number
 from tillstream.operators.sliding import Sliding, pane_spans, sliding_totals
 from tillstream.plans.marketing.rules import IS_PROMOTION, TOTAL_BEHAVIOR, TOTAL_CHANNEL
 from tillstream.sources.tables import table_path
+from tillstream.sources.validation import time_range_reason
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.inputs import log_stream
 from tillstream.streaming.job import Job
@@ -46,7 +49,7 @@ def count_promotions(
 def _count_promotions(job: Job, source: str, **labels: str) -> DataFrame:
     """Count by channel and behaviour, with `labels` in place of the events' own."""
     end = f"window_end div {MILLIS_PER_SECOND}"
-    results = job.results("counts", ["window_end", *GROUP], time=end, due=end)
+    results = job.results("counts", ["window_end", *GROUP], time=end, due=F.expr(end))
     counts = sliding_view(job, PROMOTION_WINDOW, results, _window_counts)
 
     def count(batch: Batch) -> None:
@@ -54,13 +57,20 @@ def _count_promotions(job: Job, source: str, **labels: str) -> DataFrame:
         events = events.withColumns({name: F.lit(label) for name, label in labels.items()})
         counts.add(pane_spans(events, PROMOTION_WINDOW, GROUP, events=F.count("*")), batch)
 
-    events = log_stream(job, source, "marketing_log", ["event_time"], GROUP)
+    events = log_stream(job, source, "marketing_log", ["event_time"], GROUP, _window_overflows())
     in_seconds = events.withColumn("event_time", period_number("event_time", MILLIS_PER_SECOND))
     job.each_batch("marketing_log", in_seconds, count, cache=False)
     job.run()
     return results.read()
 
 
+def _window_overflows() -> Column:
+    """The reason to reject an event if the start or end of one of its windows fits no bigint."""
+    window = Sliding(*(MILLIS_PER_SECOND * length for length in astuple(PROMOTION_WINDOW)))
+    least_start = LONG_MIN + -LONG_MIN % window.slide
+    return time_range_reason(least_start + window.reach, window.greatest_time)
+
+
 def _window_counts(spans: DataFrame) -> DataFrame:
     return sliding_totals(spans, PROMOTION_WINDOW, GROUP, ["events"]).selectExpr(
         f"(window_end - {PROMOTION_WINDOW.size}) * {MILLIS_PER_SECOND} AS window_start",

@@ -1,12 +1,15 @@
 """Streaming jobs that follow orders from creation to payment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import named
-from tillstream.functions.time import HOUR, period_end
+from tillstream.functions.columns import each, named
+from tillstream.functions.time import LONG_MAX, hour_end, shifted
 from tillstream.operators.ordered import EVENT_ORDER
+from tillstream.operators.sliding import HOURLY
 from tillstream.plans.orders.rules import (
+    IS_MILESTONE,
+    MILESTONES,
     ORDER_REQUIRED,
     PAID,
     PAID_BY_DEADLINE,
@@ -22,14 +25,19 @@ from tillstream.plans.orders.rules import (
 )
 from tillstream.sources.replay import replay
 from tillstream.sources.tables import load, table_path
+from tillstream.sources.validation import time_range_reason
+from tillstream.streaming.aggregates import AggregateTable
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.inputs import feed_stream, log_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
 from tillstream.streaming.patterns import pattern_view
+from tillstream.streaming.scope import scope_of_keys
 from tillstream.workspace import scratch_folder
 
+IS_CREATE = "event_type = 'create'"
+OUTCOME_COUNTS = {"paid_in_time": PAID, "paid_late": PAID_LATE, "unpaid": UNPAID}
+
 
 def match_payment_pattern(
     spark: SparkSession,
@@ -43,14 +51,14 @@ def match_payment_pattern(
     Matches go to the table `paid` at once, and the other creations to `timeouts` when their time
     is up. A payment that was made in time but arrives late moves its order over.
 
-    `source` is a table of feed lines, of which the 'order' feed is read.
+    `source` holds the 'order' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "payment_pattern", output, options)
     results = job.results(
         {"paid": "pay_time IS NOT NULL", "timeouts": "pay_time IS NULL"},
         key=["create_seq"],
         time="create_time",
-        due=f"IF(pay_time IS NULL, create_time + {limit}, NULL)",
+        due=F.when(F.isnull("pay_time"), shifted("create_time", limit)),
     )
     view = pattern_view(job, "events", create_then_pay(limit), results, pattern_verdicts)
     events = feed_stream(job, source, "order", ["order_id", "event_type", *EVENT_ORDER])
@@ -70,10 +78,10 @@ def check_orders_at_deadline(
 
     A verdict goes to the table `verdicts` once its deadline has passed. Late events correct it.
 
-    `source` is a table of feed lines, of which the 'order' feed is read.
+    `source` holds the 'order' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "order_deadlines", output, options)
-    results = job.results("verdicts", ["order_id"], due="deadline + 1")
+    results = job.results("verdicts", ["order_id"], due=shifted("deadline", 1))
     deadline = F.col("create_time") + limit
     verdict = (
         F.when(deadline.isNull(), PAID_WITHOUT_CREATE)
@@ -82,12 +90,17 @@ def check_orders_at_deadline(
     )
 
     def decide(batch: Batch) -> None:
-        verdicts = batch.rows.select("order_id", *named(deadline=deadline, result=verdict))
-        results.publish(verdicts, batch)
-
-    job.each_update("orders", _creates_and_pays(job, source), ["order_id"], milestones(), decide)
+        results.accumulate(
+            _milestones(batch.rows),
+            batch,
+            each(F.min, *MILESTONES),
+            lambda orders: orders.withColumns({"deadline": deadline, "result": verdict}),
+        )
+
+    too_late = time_range_reason(greatest=LONG_MAX - limit, of=IS_CREATE)
+    job.each_batch("order", _order_feed(job, source, too_late), decide)
     job.run()
-    return results.read()
+    return results.read().drop(*MILESTONES)
 
 
 def match_orders_and_payments(
@@ -103,20 +116,26 @@ def match_orders_and_payments(
     late payments at once, unpaid orders at their deadline, and payments without a creation when
     the clock has passed them. Late events move an order from one table to the other.
 
-    `source` is a table of feed lines, of which the 'order' feed is read.
+    `source` holds the 'order' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "order_payments", output, options)
     results = job.results(
         {"paid": f"result = '{PAID}'", "exceptions": f"result <> '{PAID}'"},
         key=["order_id"],
-        due=f"""CASE WHEN pay_time IS NULL THEN create_time + {limit}
-                     WHEN create_time IS NULL THEN pay_time + 1 END""",
+        due=F.when(F.isnull("pay_time"), shifted("create_time", limit)).when(
+            F.isnull("create_time"), shifted("pay_time", 1)
+        ),
     )
 
     def decide(batch: Batch) -> None:
-        results.publish(batch.rows.withColumn("result", outcome(limit)), batch)
-
-    job.each_update("orders", _creates_and_pays(job, source), ["order_id"], milestones(), decide)
+        results.accumulate(
+            _milestones(batch.rows),
+            batch,
+            each(F.min, *MILESTONES),
+            lambda orders: orders.withColumn("result", outcome(limit)),
+        )
+
+    job.each_batch("order", _order_feed(job, source), decide)
     job.run()
     return results.read()
 
@@ -133,17 +152,25 @@ def maintain_order_states(
     """
     job = Job(spark, "order_states", output, options)
     results = job.results("orders", ["order_id"])
-    last = F.max(F.struct(*EVENT_ORDER, "event_type"))
-    state = [
-        *milestones(),
-        first_event("pay", "tx_id")["tx_id"].alias("tx_id"),
-        last["event_type"].alias("last_event_type"),
-        last["event_time"].alias("last_event_time"),
-        F.count("*").alias("events"),
-    ]
-    job.each_update("orders", order_log_stream(job, source), ["order_id"], state, results)
+    summary = named(
+        first_pay=first_event("pay", "tx_id"),
+        last_event=F.max(F.struct(*EVENT_ORDER, "event_type")),
+        events=F.count("*"),
+    )
+    merge = each(F.min, *MILESTONES, "first_pay") + each(F.max, "last_event") + each(F.sum, "events")
+    details = {
+        "tx_id": F.col("first_pay.tx_id"),
+        "last_event_type": F.col("last_event.event_type"),
+        "last_event_time": F.col("last_event.event_time"),
+    }
+
+    def upsert(batch: Batch) -> None:
+        orders = batch.rows.groupBy("order_id").agg(*milestones(), *summary)
+        results.accumulate(orders, batch, merge, lambda merged: merged.withColumns(details))
+
+    job.each_batch("order_log", order_log_stream(job, source), upsert, cache=False)
     job.run()
-    return results.read()
+    return results.read().select("order_id", *MILESTONES, *details, "events")
 
 
 def track_timeout_rate(
@@ -161,41 +188,43 @@ def track_timeout_rate(
     `source` is the table `order_log`.
     """
     job = Job(spark, "timeout_rate", output, options)
-    rates = IncrementalView(
-        job.state("outcomes", time="window_end", key=["window_end", "order_id"]),
-        job.results("hourly_orders", ["window_end"], time="window_end"),
-        _hourly_rates,
-    )
-    create_hour = F.when(F.col("event_type") == "create", period_end("event_time", HOUR))
-    state = [*milestones(), F.collect_set(create_hour).alias("create_hours")]
+    orders = AggregateTable(job, "orders", ["order_id"], each(F.min, *MILESTONES))
+    rates = job.results({"hourly_orders": "created > 0"}, ["window_end"])
+    totals = each(F.sum, "created", *OUTCOME_COUNTS)
+    rate = F.try_divide(F.col("paid_late") + F.col("unpaid"), "created")
 
-    def revise(batch: Batch) -> None:
-        entries = batch.rows.withColumn("window_end", F.explode("create_hours"))
-        has_left = F.col("window_end") != period_end("create_time", HOUR)
-        columns = [outcome(limit).alias("result"), has_left.alias("deleted")]
-        rates.add(entries.select("window_end", "order_id", *columns), batch)
+    def tallies(states: DataFrame, weight: int) -> DataFrame:
+        counts = {name: (outcome(limit) == text).cast("int") for name, text in OUTCOME_COUNTS.items()}
+        weighted = {name: count * weight for name, count in {"created": F.lit(1), **counts}.items()}
+        created = states.where("create_time IS NOT NULL")
+        return created.select(hour_end("create_time"), *named(**weighted))
 
-    job.each_update("orders", order_log_stream(job, source), ["order_id"], state, revise)
+    def revise(batch: Batch) -> None:
+        orders.write(_milestones(batch.rows), batch.id)
+        changed = orders.changes(batch.id)
+        with scope_of_keys(changed, ["order_id"]) as touched:
+            moves = tallies(changed, 1).union(tallies(touched.read(orders, batch.id), -1))
+            hours = moves.groupBy("window_end").agg(*totals)
+            rates.accumulate(hours, batch, totals, lambda sums: sums.withColumn("timeout_rate", rate))
+
+    too_late = time_range_reason(greatest=HOURLY.greatest_time, of=IS_CREATE)
+    job.each_batch("order_log", order_log_stream(job, source, too_late), revise, cache=False)
     job.run()
-    return rates.results.read()
+    return rates.read()
 
 
-def order_log_stream(job: Job, source: str) -> DataFrame:
-    """The order log as a stream. Rows without an order or a time are quarantined."""
-    events = log_stream(job, source, "order_log", ORDER_REQUIRED, ["seq", "event_type", "tx_id"])
-    return job.accepted("order_log", events)
+def order_log_stream(job: Job, source: str, unusable: Column | None = None) -> DataFrame:
+    """The order log as a checked stream. Rows without an order or a time are rejected."""
+    optional = ["seq", "event_type", "tx_id"]
+    return log_stream(job, source, "order_log", ORDER_REQUIRED, optional, unusable)
 
 
-def _creates_and_pays(job: Job, source: str) -> DataFrame:
-    events = job.accepted("order", feed_stream(job, source, "order"))
-    return events.where("event_type IN ('create', 'pay')")
+def _order_feed(job: Job, source: str, unusable: Column | None = None) -> DataFrame:
+    return feed_stream(job, source, "order", ["order_id", "event_type", "event_time"], unusable)
 
 
-def _hourly_rates(outcomes: DataFrame) -> DataFrame:
-    columns = {"paid_in_time": PAID, "paid_late": PAID_LATE, "unpaid": UNPAID}
-    counts = [F.count_if(F.col("result") == text).alias(name) for name, text in columns.items()]
-    hours = outcomes.groupBy("window_end").agg(F.count("*").alias("created"), *counts)
-    return hours.withColumn("timeout_rate", F.expr("(paid_late + unpaid) / created"))
+def _milestones(events: DataFrame) -> DataFrame:
+    return events.where(IS_MILESTONE).groupBy("order_id").agg(*milestones())
 
 
 def order_timeout_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:

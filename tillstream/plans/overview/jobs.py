@@ -3,22 +3,34 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import each
+from tillstream.functions.time import shifted
 from tillstream.operators.ordered import EVENT_ORDER
 from tillstream.operators.patterns import match_pattern
 from tillstream.plans.ads.jobs import CLICK_DAY, early_clicks_view
 from tillstream.plans.ads.rules import CLICK_REQUIRED, DAILY_LIMIT, first_blocked_clicks
 from tillstream.plans.logins.rules import fail_pairs, quick_fails
 from tillstream.plans.orders.jobs import order_log_stream
-from tillstream.plans.orders.rules import PAID, PAY_LIMIT, first_event, milestones, outcome
+from tillstream.plans.orders.rules import (
+    IS_MILESTONE,
+    MILESTONES,
+    PAID,
+    PAY_LIMIT,
+    first_event,
+    milestones,
+    outcome,
+)
 from tillstream.plans.payments.jobs import watch_transactions
 from tillstream.plans.payments.rules import HAS_TRANSACTION, TOLERANCE, both_sides, unmatched
 from tillstream.sinks.tables import read_table
 from tillstream.sources.tables import table_path
+from tillstream.streaming.aggregates import AggregateTable
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.inputs import log_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
+from tillstream.streaming.scope import scope_of_keys
 from tillstream.workspace import scratch_folder
 
 # What an alert can be about. Each kind fills its own columns and leaves the others null.
@@ -80,16 +92,19 @@ def _detect_click_floods(job: Job, source: str) -> None:
 
 
 def _detect_order_timeouts(job: Job, source: str) -> None:
-    due = f"IF(kind IS NULL, NULL, event_time + {PAY_LIMIT})"
+    orders = AggregateTable(job, "orders", ["order_id"], each(F.min, *MILESTONES, "created"))
+    due = shifted("event_time", PAY_LIMIT)
     results = job.results(_routes("order_timeout"), ["order_id"], due=due)
 
     def decide(batch: Batch) -> None:
-        created = batch.rows.where("create_time IS NOT NULL").select("*", "created.*")
-        # A paid order has no kind, so it is routed nowhere and any earlier alert is withdrawn.
-        results.publish(_alerts(created, F.when(outcome() != PAID, "order_timeout")), batch)
+        by_order = batch.rows.where(IS_MILESTONE).groupBy("order_id")
+        orders.write(by_order.agg(*milestones(), first_event("create").alias("created")), batch.id)
+        changed = orders.changes(batch.id)
+        unpaid = changed.where(F.isnotnull("created") & (outcome() != PAID)).select("*", "created.*")
+        with scope_of_keys(changed, ["order_id"]) as touched:
+            results.publish(_alerts(unpaid, F.lit("order_timeout")), batch, touched)
 
-    state = [*milestones(), first_event("create").alias("created")]
-    job.each_update("orders", order_log_stream(job, source), ["order_id"], state, decide)
+    job.each_batch("order_log", order_log_stream(job, source), decide, cache=False)
 
 
 def _detect_unmatched(job: Job, orders: str, receipts: str) -> None:
@@ -97,7 +112,7 @@ def _detect_unmatched(job: Job, orders: str, receipts: str) -> None:
         return _alerts(unmatched(records.where(HAS_TRANSACTION)), F.expr("'unmatched_' || side"))
 
     routes = _routes("unmatched_pay", "unmatched_receipt")
-    results = job.results(routes, ["seq"], time="event_time", due=f"event_time + {TOLERANCE + 1}")
+    results = job.results(routes, ["seq"], "event_time", shifted("event_time", TOLERANCE + 1))
     records = both_sides(
         log_stream(job, orders, "order_log", ["tx_id", *EVENT_ORDER]),
         log_stream(job, receipts, "receipt_log", ["tx_id", *EVENT_ORDER]),

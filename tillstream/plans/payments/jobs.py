@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.time import shifted
 from tillstream.plans.payments.rules import (
     HAS_TRANSACTION,
     IS_PAY,
@@ -19,7 +20,6 @@ from tillstream.streaming.inputs import feed_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
 from tillstream.streaming.results import Results
-from tillstream.streaming.watermarks import with_watermark
 from tillstream.workspace import scratch_folder
 
 
@@ -33,26 +33,23 @@ def pair_payments(
 ) -> DataFrame:
     """Pair each payment with its transaction's receipts at most `tolerance` seconds away.
 
-    This is a stream-stream join: a pair is appended to the table `pairs` when its second half
-    arrives. A state horizon follows the slower feed, so a feed that runs behind loses no pair.
+    A pair goes to the table `pairs` when its second half arrives, however much later that is. A
+    batch looks up only the stored records of its own transactions and times.
 
-    `orders` and `receipts` are tables of feed lines, and may be the same one.
+    `orders` and `receipts` hold the two feeds as text files or in tables, and may be the same.
     """
     job = Job(spark, "payment_pairs", output, options)
-    pays = job.accepted("order", feed_stream(job, orders, "order")).where(HAS_TRANSACTION)
-    received = job.accepted("receipt", feed_stream(job, receipts, "receipt"))
-    horizon = job.options.state_horizon
-    if horizon:
-        pays = with_watermark(pays, horizon, "paid_at")
-        received = with_watermark(received, horizon, "received_at")
-    pairs = matching_pairs(pays, received, tolerance)
-    if horizon:
-        # The same interval once more, in the form from which Spark works out what has expired.
-        margin = f"INTERVAL {tolerance} SECONDS"
-        pairs = pairs.where(f"received_at BETWEEN paid_at - {margin} AND paid_at + {margin}")
-    table = job.append("pairs", pairs.drop("paid_at", "received_at"), time="pay_time")
+    results = job.results("pairs", ["pay_seq", "receipt_seq"], time="pay_time")
+
+    def pairs(records: DataFrame) -> DataFrame:
+        pays = records.where(IS_PAY).select("seq", "order_id", "event_type", "tx_id", "event_time")
+        received = records.where(f"NOT {IS_PAY}").select("seq", "tx_id", "pay_channel", "event_time")
+        return matching_pairs(pays, received, tolerance)
+
+    records = both_sides(feed_stream(job, orders, "order"), feed_stream(job, receipts, "receipt"))
+    watch_transactions(job, records, results, pairs, tolerance)
     job.run()
-    return table.read()
+    return results.read()
 
 
 def reconcile_payments(
@@ -69,7 +66,7 @@ def reconcile_payments(
     `unmatched_receipts` when both feeds have passed its last chance, so a stalled feed raises no
     false alarms. It is withdrawn if its counterpart turns up after all.
 
-    `orders` and `receipts` are tables of feed lines, and may be the same one.
+    `orders` and `receipts` hold the two feeds as text files or in tables, and may be the same.
     """
     job = Job(spark, "reconciliation", output, options)
     time = "coalesce(pay_time, receipt_time)"
@@ -81,7 +78,7 @@ def reconcile_payments(
         },
         key=["pay_seq", "receipt_seq"],
         time=time,
-        due=f"IF(status = 'matched', NULL, {time} + {tolerance + 1})",
+        due=F.when(F.col("status") != "matched", shifted(F.expr(time), tolerance + 1)),
     )
     records = both_sides(feed_stream(job, orders, "order"), feed_stream(job, receipts, "receipt"))
     watch_transactions(job, records, results, lambda rows: reconcile(rows, tolerance), tolerance)

@@ -50,7 +50,7 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and watermark delay, the most rows that a job with that watermark would drop.
 
-    This is the price of each choice of `disorder` for the live jobs, or of a state horizon.
+    This is the price of each choice of `disorder` for the live jobs.
     """
     lateness = F.col("clock") - F.col("event_time")
     losses = [

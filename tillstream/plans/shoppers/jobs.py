@@ -1,7 +1,9 @@
 """Streaming detection of abandoned carts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillstream.functions.time import shifted
 from tillstream.operators.ordered import EVENT_ORDER
 from tillstream.operators.patterns import Pattern
 from tillstream.plans.shoppers.rules import CART_THEN_BUY
@@ -32,7 +34,7 @@ def watch_carts(
         {"bought": "buy_time IS NOT NULL", "abandoned": "buy_time IS NULL"},
         key=["cart_seq"],
         time="cart_time",
-        due=f"IF(buy_time IS NULL, cart_time + {pattern.within}, NULL)",
+        due=F.when(F.isnull("buy_time"), shifted("cart_time", pattern.within)),
     )
 
     def carts(attempts: DataFrame) -> DataFrame:

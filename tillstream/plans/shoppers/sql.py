@@ -1,5 +1,7 @@
 """The shopping patterns and reports as DuckDB SQL."""
 
+from tillstream.sources.sql import TOPIC_RECORDS
+
 _EVENTS = """(
     SELECT * FROM user_behavior
     WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND event_time IS NOT NULL)"""
@@ -44,3 +46,19 @@ SELECT own.item_id,
 FROM bought own JOIN bought other ON other.user_id = own.user_id AND other.item_id <> own.item_id
 GROUP BY own.item_id, other.item_id QUALIFY rank <= 3
 """
+
+PROFILES = f"""
+WITH records AS (
+    SELECT user_id, category_id, behavior, event_time FROM user_behavior
+    WHERE user_id IS NOT NULL AND event_time IS NOT NULL
+    UNION ALL
+    SELECT user_id, category_id, behavior, event_time FROM {TOPIC_RECORDS}),
+favourites AS (
+    SELECT user_id, category_id AS top_category_id FROM records
+    WHERE behavior = 'pv' AND category_id IS NOT NULL GROUP BY user_id, category_id
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, category_id) = 1)
+SELECT user_id, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'buy') AS buys,
+       top_category_id
+FROM records LEFT JOIN favourites USING (user_id) GROUP BY user_id, top_category_id
+"""

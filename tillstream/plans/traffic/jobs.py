@@ -1,20 +1,25 @@
 """Streaming counts of page views, visitors and visits."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.bitmaps import bits_of, cardinality, word_of
-from tillstream.functions.columns import named
+from tillstream.functions.columns import each, named
 from tillstream.functions.hashing import BITMAP_BITS, mixed_position
 from tillstream.functions.time import hour_end
-from tillstream.operators.sliding import each_window
+from tillstream.operators.sliding import HOURLY, each_window
 from tillstream.plans.traffic.rules import (
     SESSION_GAP,
     SKETCH_PRECISION,
     VISITOR_WINDOW,
     visit_counts,
 )
-from tillstream.sources.tables import table_path
+from tillstream.sources.tables import IS_VIEW, table_path
+from tillstream.sources.validation import time_range_reason
+from tillstream.streaming.aggregates import AggregateTable
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.inputs import feed_stream, log_stream
 from tillstream.streaming.job import Job
@@ -30,13 +35,16 @@ def count_page_views(
 
     Every micro-batch upserts the hours that it changed, open or long past, into `page_views`.
 
-    `source` is a table of feed lines, of which the 'behavior' feed is read.
+    `source` holds the 'behavior' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "page_views", output, options)
     results = job.results("page_views", ["window_end"])
-    views = _view_stream(job, source).select("*", hour_end())
-    count = F.count("*").alias("views")
-    job.each_update("hours", views, ["window_end"], [count], results, expires="window_end")
+
+    def count(batch: Batch) -> None:
+        hours = batch.rows.where(IS_VIEW).groupBy(hour_end()).agg(F.count("*").alias("views"))
+        results.accumulate(hours, batch, each(F.sum, "views"))
+
+    job.each_batch("behavior", _behavior_stream(job, source), count)
     job.run()
     return results.read()
 
@@ -48,9 +56,14 @@ def count_visitors(
 
     Each user id is its own bit in a sparse bitmap. The counts are upserted into `visitors`.
 
-    `source` is a table of feed lines, of which the 'behavior' feed is read.
+    `source` holds the 'behavior' feed, as text files or in a table of feed lines.
     """
-    return _count_bits(Job(spark, "visitors", output, options), source, F.col("user_id"))
+    job = Job(spark, "visitors", output, options)
+
+    def words(views: DataFrame) -> DataFrame:
+        return views.groupBy(hour_end(), word_of("user_id").alias("part")).agg(bits_of("user_id"))
+
+    return _count_bits(job, source, words, F.bit_or, cardinality())
 
 
 def estimate_visitors(
@@ -65,29 +78,44 @@ def estimate_visitors(
     The count is the number of set bits, so it is never too high and no replay raises it. At the
     default size it is 0.5% low at five million visitors. It is upserted into `visitors`.
 
-    `source` is a table of feed lines, of which the 'behavior' feed is read.
+    `source` holds the 'behavior' feed, as text files or in a table of feed lines.
     """
     job = Job(spark, "estimated_visitors", output, options)
-    return _count_bits(job, source, mixed_position("user_id", bits))
+    # Spark's bitmap functions count from 1, and keep 32,768 bits to a part.
+    position = mixed_position("user_id", bits) + 1
+    part, bit = F.bitmap_bucket_number(position).alias("part"), F.bitmap_bit_position(position)
+
+    def blocks(views: DataFrame) -> DataFrame:
+        # Shuffling the bits themselves is cheaper than shuffling every task's nearly empty parts.
+        distinct = views.select(hour_end(), part, bit.alias("bit")).distinct()
+        gathered = distinct.repartition("window_end", "part").groupBy("window_end", "part")
+        return gathered.agg(F.bitmap_construct_agg("bit").alias("bits"))
 
+    return _count_bits(job, source, blocks, F.bitmap_or_agg, F.sum(F.bitmap_count("bits")))
 
-def _count_bits(job: Job, source: str, position: Column) -> DataFrame:
-    """Keep an hour's bitmap word by word in the state store, so that no task holds all of it."""
-    key = ["window_end", "word"]
+
+def _count_bits(
+    job: Job,
+    source: str,
+    bitmaps: Callable[[DataFrame], DataFrame],
+    unite: Callable[[str], Column],
+    count: Column,
+) -> DataFrame:
+    """Keep each hour's bitmap as rows of `part` and `bits`, so that no task holds all of it."""
     counts = IncrementalView(
-        job.state("bitmaps", time="window_end", key=key),
+        AggregateTable(job, "bitmaps", ["window_end", "part"], each(unite, "bits"), "window_end"),
         job.results("visitors", ["window_end"], time="window_end"),
-        lambda words: words.groupBy("window_end").agg(cardinality().alias("visitors")),
+        lambda parts: parts.groupBy("window_end").agg(count.alias("visitors")),
+        summarize=lambda records: bitmaps(records.where(IS_VIEW)),
     )
-    views = _view_stream(job, source).select("*", hour_end(), word_of(position))
-    job.each_update("bitmaps", views, key, [bits_of(position)], counts, expires="window_end")
+    job.each_batch("behavior", _behavior_stream(job, source), counts)
     job.run()
     return counts.results.read()
 
 
-def _view_stream(job: Job, source: str) -> DataFrame:
-    records = feed_stream(job, source, "behavior", ["user_id", "behavior", "event_time"])
-    return job.accepted("behavior", records).where("behavior = 'pv'")
+def _behavior_stream(job: Job, source: str) -> DataFrame:
+    too_late = time_range_reason(greatest=HOURLY.greatest_time, of=IS_VIEW)
+    return feed_stream(job, source, "behavior", ["user_id", "behavior", "event_time"], too_late)
 
 
 def estimate_category_visitors(
@@ -102,18 +130,25 @@ def estimate_category_visitors(
     """
     job = Job(spark, "category_visitors", output, options)
     window, key = VISITOR_WINDOW, ["first_end", "category_id"]
+
+    def panes(events: DataFrame) -> DataFrame:
+        summary = named(views=F.count("*"), sketch=F.hll_sketch_agg("user_id", SKETCH_PRECISION))
+        views = events.where(IS_VIEW).withColumn("first_end", window.first_end("event_time"))
+        return views.groupBy(*key).agg(*summary)
+
+    merge = each(F.sum, "views") + each(F.hll_union_agg, "sketch")
     estimates = IncrementalView(
-        job.state("sketches", time="first_end", key=key),
+        AggregateTable(job, "sketches", key, merge, time="first_end"),
         job.results("category_visitors", ["window_end", "category_id"], time="window_end"),
         _merge_sketches,
+        keys=["category_id"],
         looks_back=window.reach,
+        summarize=panes,
     )
     required = ["user_id", "category_id", "event_time"]
-    events = log_stream(job, source, "user_behavior", required, ["behavior"])
-    views = job.accepted("user_behavior", events).where("behavior = 'pv'")
-    summary = named(views=F.count("*"), sketch=F.hll_sketch_agg("user_id", SKETCH_PRECISION))
-    panes = views.withColumn("first_end", window.first_end("event_time"))
-    job.each_update("sketches", panes, key, summary, estimates, expires="first_end")
+    too_late = time_range_reason(greatest=window.greatest_time, of=IS_VIEW)
+    events = log_stream(job, source, "user_behavior", required, ["behavior"], too_late)
+    job.each_batch("user_behavior", events, estimates, cache=False)
     job.run()
     return estimates.results.read()
 

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.bitmaps import bits_of, cardinality, word_of
 from tillstream.functions.time import arrival_day, hour_end
-from tillstream.sinks.tables import KeyedTable, Table
+from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.time_ranges import TimeRanges
 from tillstream.sources.tables import load_views
 from tillstream.workspace import scratch_folder
 
 
 def load_traffic_day(spark: SparkSession, data_dir: str, day: date, output: str) -> DataFrame:
-    """Merge the views that arrived on one finished UTC `day` into the table `hourly_traffic`.
+    """Merge the views that arrived on one UTC `day` into the table `hourly_traffic`.
 
-    The day's visitors are stored as bitmaps per hour, once, so that a user who is in two loads
-    counts once. Then the hours that the day touches are upserted. Each of the two steps is
-    atomic, so a stopped load can be run again. Days may come in any order, and repeating one
-    changes nothing.
+    The day's visitors are stored as bitmaps per hour, so that a user who is in two loads counts
+    once. Then the hours that the day touches are upserted. Each of the two steps is atomic, so a
+    stopped load can be run again. Days may come in any order. Loading one again replaces its
+    bitmaps, which takes in files that have come since and otherwise changes nothing.
     """
-    bitmaps = Table(spark, f"{output}/_state/bitmaps", time="window_end")
+    key = ["window_end", "word", "arrival_day"]
+    bitmaps = KeyedTable(spark, f"{output}/_state/bitmaps", key, time="window_end")
     traffic = KeyedTable(spark, f"{output}/hourly_traffic", ["window_end"])
-    bitmaps.write(_hourly_bitmaps(load_views(spark, data_dir), day), day.toordinal())
-    touched = TimeRanges.covering(bitmaps.changes(day.toordinal()), "window_end")
+    bitmaps.write(_hourly_bitmaps(load_views(spark, data_dir), day))
+    touched = TimeRanges.covering(bitmaps.changes(bitmaps.latest()), "window_end")
     traffic.write(_hourly_totals(bitmaps.read(times=touched), day))
     return traffic.read()
 

@@ -1,25 +1,30 @@
 """Streaming rankings of URLs from the web server log."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.operators.lateness import with_clock
-from tillstream.operators.sliding import SPAN, sliding_top
 from tillstream.plans.web.rules import (
+    ALLOWED_LATENESS,
     DISORDER_SECONDS,
     RANKING_SIZE,
     URL_WINDOW,
-    first_open_end,
-    first_revisable_end,
+    closing_time,
+    counted_spans,
+    stage,
 )
-from tillstream.sinks.tables import Table
+from tillstream.sinks.tables import Log
+from tillstream.sinks.time_ranges import TimeRanges
 from tillstream.sources.replay import replay
 from tillstream.sources.tables import load, table_path
+from tillstream.streaming.arrival_order import SOURCE_FILE, ArrivalOrder
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.inputs import request_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
-from tillstream.streaming.windows import ranking_view, sliding_view
+from tillstream.streaming.scope import Scope
+from tillstream.streaming.windows import RANKING_KEY, RankingView
 from tillstream.workspace import scratch_folder
 
 
@@ -37,18 +42,15 @@ def rank_hot_urls(
     and to the readable `reports` when its window closes. For a minute after that a late line has
     the window ranked again; later still, the line no longer counts in that window.
 
-    `source` is the table `access_log`.
+    `source` is the table `access_log`, or a folder of its text files.
     """
     job = Job(spark, "hot_urls", output, options)
-    closes = f"window_end + {DISORDER_SECONDS}"
-    rankings = ranking_view(job, URL_WINDOW, "url", "hits", size, due=closes)
-    job.each_batch(
-        "access_log",
-        request_stream(job, source, ["seq", "event_time", by]),
-        lambda batch: rankings.add(_hit_spans(batch, by), batch),
-    )
+    results = job.results("rankings", RANKING_KEY, time="window_end", due=closing_time())
+    rankings = RankingView(job, URL_WINDOW, "url", "hits", size, results)
+    rankings.write_reports()
+    _count_hits(job, source, by, rankings.add)
     job.run()
-    return rankings.results.read()
+    return results.read()
 
 
 def feed_url_dashboard(
@@ -62,47 +64,48 @@ def feed_url_dashboard(
     """Append every change of the referrer rankings to the table `dashboard`, without waiting.
 
     A row's `stage` is 'early' while its window is open, 'closing' while late lines may still
-    revise it, and 'final' after that. In the returned feed, `version` numbers the entries for
-    each window and rank; the last ones make up the rankings of `rank_hot_urls`.
+    revise it, and 'final' after that; each new stage is an entry too. In the returned feed,
+    `version` numbers the entries for each window and rank, and the last ones make up the rankings
+    of `rank_hot_urls`.
 
-    `source` is the table `access_log`.
+    `source` is the table `access_log`, or a folder of its text files.
     """
     job = Job(spark, label, output, options)
-    results = job.results("rankings", ["window_end", "rank"], time="window_end")
-    rankings = sliding_view(
-        job, URL_WINDOW, results, lambda spans: sliding_top(spans, URL_WINDOW, "url", "hits", size)
-    )
-    dashboard = Table(spark, job.path("dashboard"))
-    end = F.col("window_end")
-    stage = F.when(end >= first_open_end(), "early").when(end >= first_revisable_end(), "closing")
-
-    def show(batch: Batch) -> None:
-        rankings.add(_hit_spans(batch, "referrer"), batch)
-        stamp = {"label": F.lit(label), "clock": F.lit(batch.clock).cast("bigint")}
-        entries = results.changes(batch).drop("deleted").withColumns(stamp)
-        dashboard.write(entries.withColumn("stage", stage.otherwise("final")), batch.id)
-
-    requests = request_stream(job, source, ["seq", "event_time", "referrer"])
-    job.each_batch("access_log", requests, show)
+    results = job.results("rankings", RANKING_KEY, time="window_end")
+    rankings = RankingView(job, URL_WINDOW, "url", "hits", size, results)
+    dashboard = Log(spark, job.path("dashboard"))
+
+    def show(spans: DataFrame, batch: Batch) -> None:
+        rankings.add(spans, batch)
+        entries = results.changes(batch).drop("deleted")
+        if batch.clock_before is not None:
+            passed = TimeRanges(((batch.clock_before, batch.clock),))
+            older = results.before(batch, Scope(passed.widened(DISORDER_SECONDS + ALLOWED_LATENESS, 0)))
+            moved_on = older.where(stage(batch.clock) != stage(batch.clock_before))
+            entries = entries.unionByName(moved_on.join(entries, list(RANKING_KEY), "anti"))
+        stamp = {
+            "label": F.lit(label),
+            "batch": F.lit(batch.id).cast("bigint"),
+            "clock": F.lit(batch.clock).cast("bigint"),
+            "stage": stage(batch.clock),
+        }
+        dashboard.write(entries.withColumns(stamp), batch.id)
+
+    _count_hits(job, source, "referrer", show)
     job.run()
-    in_turn = Window.partitionBy("window_end", "rank").orderBy("revision")
-    return dashboard.scan().withColumn("version", F.row_number().over(in_turn)).drop("revision")
-
-
-def _hit_spans(batch: Batch, url: str) -> DataFrame:
-    """Count the lines of a batch by URL and by the span of windows that still take them."""
-    first_end = F.greatest(URL_WINDOW.first_end("event_time"), first_revisable_end())
-    return (
-        with_clock(batch.rows, batch.clock_before)
-        .select(
-            F.col(url).alias("url"),
-            first_end.alias("first_end"),
-            URL_WINDOW.last_end("event_time").alias("last_end"),
-        )
-        .where("first_end <= last_end")
-        .groupBy("url", *SPAN)
-        .agg(F.count("*").alias("hits"))
-    )
+    in_turn = Window.partitionBy(*RANKING_KEY).orderBy("batch")
+    return dashboard.read().withColumn("version", F.row_number().over(in_turn)).drop("batch")
+
+
+def _count_hits(job: Job, source: str, url: str, add: Callable[[DataFrame, Batch], None]) -> None:
+    """Add a query that hands on each batch's `hits` as spans per `url`."""
+
+    def count(batch: Batch) -> None:
+        requests = batch.rows.withColumnRenamed(url, "url")
+        add(counted_spans(requests, batch.clock_before, ["url"], hits=F.count("*")), batch)
+
+    requests = request_stream(job, source, ["seq", "event_time", url, SOURCE_FILE])
+    job.each_batch("access_log", requests, count, order=ArrivalOrder())
 
 
 def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:

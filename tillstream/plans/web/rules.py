@@ -1,10 +1,14 @@
 """How URLs are ranked, and how long a window waits for late lines."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import named
 from tillstream.functions.time import MINUTE
-from tillstream.operators.sliding import Sliding
+from tillstream.operators.lateness import with_clock
+from tillstream.operators.sliding import SPAN, Sliding
 
 # Every five seconds, the five commonest of the past ten minutes.
 URL_WINDOW = Sliding(size=10 * MINUTE, slide=5)
@@ -23,3 +27,28 @@ def first_open_end() -> Column:
 def first_revisable_end() -> Column:
     """The end of the earliest window that still takes lines at the row's `clock`."""
     return URL_WINDOW.first_end(F.col("clock") - (DISORDER_SECONDS + ALLOWED_LATENESS))
+
+
+def closing_time() -> Column:
+    """The clock at which the window of `window_end` closes."""
+    return F.col("window_end") + DISORDER_SECONDS
+
+
+def stage(clock: int | None) -> Column:
+    """Whether at this clock the window of `window_end` is 'early', 'closing' or 'final'."""
+    overdue = F.lit(clock) - closing_time()
+    return F.when(overdue >= ALLOWED_LATENESS, "final").when(overdue >= 0, "closing").otherwise("early")
+
+
+def counted_spans(
+    requests: DataFrame, clock: int | None, keys: Sequence[str], /, **aggregates: Column
+) -> DataFrame:
+    """Aggregate requests by the span of windows that still take them, going on from `clock`."""
+    first_end = F.greatest(URL_WINDOW.first_end("event_time"), first_revisable_end())
+    return (
+        with_clock(requests, clock)
+        .withColumns({"first_end": first_end, "last_end": URL_WINDOW.last_end("event_time")})
+        .where("first_end <= last_end")
+        .groupBy(*keys, *SPAN)
+        .agg(*named(**aggregates))
+    )

@@ -3,7 +3,7 @@
 from tillstream.sources.sql import HOUR_END, REQUESTS, window_ends
 
 _WINDOWED = f"""(
-    SELECT path, referrer AS url, clock, {window_ends(600, 5)}
+    SELECT path, referrer AS url, http_status, clock, {window_ends(600, 5)}
     FROM (SELECT *, max(event_time) OVER (ORDER BY seq) AS clock FROM {REQUESTS}))"""
 
 HOT_URLS = f"""
@@ -13,6 +13,16 @@ SELECT window_end,
 FROM {_WINDOWED} WHERE clock < window_end + 61 GROUP BY window_end, url QUALIFY rank <= 5
 """
 
+SERVER_ERROR_ALERTS = f"""
+WITH spikes AS (
+    SELECT window_end, count(*) AS requests,
+           count(*) FILTER (http_status BETWEEN 500 AND 599) AS errors,
+           window_end - 5 * row_number() OVER (ORDER BY window_end) AS run
+    FROM {_WINDOWED} WHERE clock < window_end + 61
+    GROUP BY window_end HAVING errors >= 2 AND 10 * errors >= requests)
+SELECT * EXCLUDE (run), min(window_end) OVER (PARTITION BY run) AS alert_since FROM spikes
+"""
+
 HOT_PATHS = f"""
 SELECT window_end,
        row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, path)::INT AS rank,

@@ -10,6 +10,8 @@ from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -65,6 +67,19 @@ def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
         return [future.result() for future in started]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], None]) -> None:
+    """Do a few independent things at once. All have ended when the first failure is raised."""
+    if len(actions) == 1:
+        actions[0]()
+    else:
+        concurrently(spark, lambda action: action(), actions)
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block only, those of `settings` that the session leaves unset."""

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-PREVIEW_ROWS = 100
 
-
-def print_labelled(label: str, rows: DataFrame, limit: int = PREVIEW_ROWS) -> None:
-    """Print up to `limit` rows as `label> name=value ...`, and say so if there are more."""
-    preview = rows.take(limit + 1)
-    for row in preview[:limit]:
+def print_labelled(label: str, rows: DataFrame) -> None:
+    """Print every row as `label> name=value ...`. Only one partition is fetched at a time."""
+    for row in rows.toLocalIterator():
         print(f"{label}>", *(f"{name}={value}" for name, value in row.asDict().items()))
-    if len(preview) > limit:
-        print(f"{label}> ... more rows are in the table")
+
+
+def print_lines(lines: DataFrame) -> None:
+    """Print every row of a single text column as it is."""
+    for (line,) in lines.toLocalIterator():
+        print(line)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-from tillstream.sinks.tables import Revisions
+from tillstream.sinks.revisions import Revisions
 
 
-def write_reports(reports: DataFrame, path: str, revision: int | None = None) -> str:
-    """Write `report` texts to a revision of `path`, by default the next, and return its folder.
+def write_reports(reports: DataFrame, folder: Revisions, revision: int | None = None) -> str:
+    """Write `report` texts to a revision of `folder`, by default the next, and return its path.
 
     Read in the order of their names, the files list the reports by `window_end`.
     """
     texts = reports.orderBy("window_end").select("report")
-    return Revisions(reports.sparkSession, path).commit(texts.write.text, revision)
+    return folder.commit(texts.write.text, revision)

@@ -6,73 +6,33 @@ Nothing is overwritten or deleted. Like Spark's streaming checkpoints, a table n
 writer and a file system with atomic renames.
 """
 
-import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.files import FileSystem
-from tillstream.functions.time import utc_day, within_calendar
+from tillstream.functions.time import HOUR, utc_day, within_calendar
 from tillstream.operators.joins import join_on, union_all
+from tillstream.sinks.revisions import Revisions
 from tillstream.sinks.time_ranges import TimeRanges
 
-NOTES_FILE = "_notes.json"
+# So many of a day's folders are merged into one, and so many of those into one again.
+MERGED_AT = 8
 
-
-class Revisions:
-    """A folder of numbered subfolders, each written once and completely.
-
-    The folder is listed once, so an object sees the revisions of that moment and its own.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._files = FileSystem(spark, self.path)
-        folders = self._files.glob(f"{self.path}/revision=*")
-        self._complete = {int(folder.rpartition("=")[2]) for folder in folders}
-
-    def folder(self, revision: int) -> str:
-        return f"{self.path}/revision={revision}"
-
-    def revisions(self, before: int | None = None) -> list[int]:
-        """The complete revisions in ascending order, all or those below `before`."""
-        return sorted(number for number in self._complete if before is None or number < before)
-
-    def next_revision(self) -> int:
-        return max(self._complete, default=-1) + 1
-
-    def notes(self, before: int | None = None) -> dict:
-        """What was noted with the latest revision; empty if there is none."""
-        revisions = self.revisions(before)
-        if not revisions:
-            return {}
-        return json.loads(self._files.read_text(f"{self.folder(revisions[-1])}/{NOTES_FILE}"))
-
-    def commit(
-        self, write: Callable[[str], None] | None, revision: int | None = None, **notes
-    ) -> str:
-        """Have `write` fill a revision, by default the next one, and return its folder."""
-        if revision is None:
-            revision = self.next_revision()
-        if revision not in self._complete:
-            unfinished = f"{self.path}/_unfinished-{uuid.uuid4().hex}"
-            if write:
-                write(unfinished)
-            self._files.write_text(f"{unfinished}/{NOTES_FILE}", json.dumps(notes))
-            self._files.rename(unfinished, self.folder(revision))
-            self._complete.add(revision)
-        return self.folder(revision)
+# For each day, the folders that hold its rows, oldest first, with how often each has been merged.
+Parts = dict[str, list[tuple[str, int]]]
 
 
 class Table(Revisions):
     """A table that grows: its rows are those of all revisions.
 
-    With `time`, a SQL expression in epoch seconds, every revision is divided by UTC day.
+    With `time`, a SQL expression in epoch seconds, every revision is divided by UTC day. A write
+    also merges the days that have piled up folders, and notes which folders make up the table. So
+    reading a day takes a few folders however many writes there have been.
     """
 
     kind = "append"
@@ -83,59 +43,102 @@ class Table(Revisions):
         super().__init__(spark, path)
         self.key = list(key)
         self.time = time
-        self._day_folders: dict[int, list[str]] = {}
-
-    def write(self, rows: DataFrame, revision: int | None = None) -> None:
-        """Store `rows` as a revision, by default the next one."""
-        writer = rows.write
-        if self.time:
-            day = utc_day(within_calendar(F.expr(self.time)))
-            writer = rows.withColumn("day", day).write.partitionBy("day")
+
+    def write(self, rows: DataFrame, revision: int | None = None, since: date = date.min) -> None:
+        """Store `rows` as a revision, by default the next. Days before `since` leave the table."""
         layout = {"kind": self.kind, "key": self.key, "time": self.time}
-        self.commit(writer.parquet, revision, schema=rows.schema.jsonValue(), **layout)
+        revision = self.next_revision() if revision is None else revision
+        fill = partial(self._fill, rows, revision, since.isoformat() if self.time else "")
+        self.commit(fill, revision, schema=rows.schema.jsonValue(), **layout)
 
     def write_new(self, rows: DataFrame, revision: int | None = None) -> None:
         """Store those of `rows` whose key no earlier revision has near their time."""
-        if self.revisions(revision):
+        if self.has_revision(before=revision):
             times = TimeRanges.covering(rows, self.time) if self.time else None
             rows = join_on(rows, self.read(revision, times).select(*self.key), self.key, "anti")
         self.write(rows, revision)
 
     def read(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
         """The table as it is, or as it was before a revision; whole, or at some `times` only."""
-        return self.scan(before, times).drop("revision")
+        return self._stored(self.folders(before, times), times).drop("written_in")
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that one revision stored."""
-        return self._parquet([self.folder(revision)]).drop("revision")
+        return self._stored([f"revision={revision}"]).drop("written_in")
 
-    def scan(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
-        """Every stored row with its `revision`. Files of days outside `times` are not listed."""
-        return self._scan(self.revisions(before), times)
-
-    def _scan(self, revisions: list[int], times: TimeRanges | None) -> DataFrame:
-        folders = [folder for revision in revisions for folder in self._folders(revision, times)]
-        rows = self._parquet(folders)
-        return rows.where(times.contain(self.time)) if times else rows
-
-    def _folders(self, revision: int, times: TimeRanges | None) -> list[str]:
-        if times is None:
-            return [self.folder(revision)]
-        if revision not in self._day_folders:
-            self._day_folders[revision] = self._files.glob(f"{self.folder(revision)}/day=*")
+    def folders(self, before: int | None = None, times: TimeRanges | None = None) -> list[str]:
+        """The folders, under the table's own, that `read` opens. All others are superseded."""
         return [
             folder
-            for folder in self._day_folders[revision]
-            if times.touch(date.fromisoformat(folder.rpartition("=")[2]))
+            for day, parts in self._parts(before).items()
+            if times is None or times.touch(date.fromisoformat(day))
+            for folder, _ in parts
         ]
 
-    def _parquet(self, folders: list[str]) -> DataFrame:
+    def _parts(self, before: int | None) -> Parts:
+        return self.notes(before).get("parts", {})
+
+    def _fill(self, rows: DataFrame, revision: int, since: str, folder: str) -> dict:
+        added = self._store(rows.withColumn("written_in", F.lit(revision).cast("bigint")), folder)
+        parts = self._carry_over(revision, folder)
+        for day, name in added.items():
+            parts[day] = [*parts.get(day, []), (f"revision={revision}{name}", 0)]
+        return {"parts": {day: parts[day] for day in parts if parts[day] and day >= since}}
+
+    def _carry_over(self, revision: int, folder: str) -> Parts:
+        """The earlier revisions' folders, of which any that have piled up are merged."""
+        parts, piles = dict(self._parts(revision)), {}
+        for day, stack in parts.items():
+            level = 0
+            while len(stack) >= MERGED_AT and stack[-MERGED_AT][1] == level:
+                stack, level = [*stack[:-MERGED_AT], ("", level + 1)], level + 1
+            if level:
+                piles[day] = level, [name for name, _ in parts[day][len(stack) - 1 :]]
+                parts[day] = stack[:-1]
+        if piles:
+            rows = self._stored([name for _, names in piles.values() for name in names])
+            merged = self._merged(rows, whole_days=[day for day in piles if not parts[day]])
+            for day, name in self._store(merged, f"{folder}/_merged/rows").items():
+                parts[day].append((f"revision={revision}/_merged/rows{name}", piles[day][0]))
+        return parts
+
+    def _merged(self, rows: DataFrame, whole_days: list[str]) -> DataFrame:
+        return rows
+
+    def _store(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write `rows`, and give the subfolder of each day that they have."""
+        if not self.time:
+            rows.write.parquet(folder)
+            return {"": ""}
+        # Gathering each hour's rows keeps every task from writing a small file for every day.
+        dated = rows.withColumns({"day": self._day(), "_hour": F.expr(f"({self.time}) div {HOUR}")})
+        dated.hint("rebalance", "_hour").drop("_hour").write.partitionBy("day").parquet(folder)
+        days = [path.rpartition("=")[2] for path in self.files.glob(f"{folder}/day=*")]
+        return {day: f"/day={day}" for day in days}
+
+    def _day(self) -> Column:
+        return utc_day(within_calendar(F.expr(self.time))).cast("string") if self.time else F.lit("")
+
+    def _stored(self, folders: list[str], times: TimeRanges | None = None) -> DataFrame:
         notes = self.notes()
         if not notes:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = StructType.fromJson(notes["schema"]).add("revision", "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*schema.names)
+        schema = StructType.fromJson(notes["schema"]).add("written_in", "long")
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
+        return rows.where(times.contain(self.time)) if times else rows
+
+
+class Log(Table):
+    """A table that grows and that its job does not read again, so it is never merged."""
+
+    kind = "log"
+
+    def folders(self, before: int | None = None, times: TimeRanges | None = None) -> list[str]:
+        return [f"revision={revision}" for revision in self.revisions(before)]
+
+    def _carry_over(self, revision: int, folder: str) -> Parts:
+        return {}
 
 
 class SnapshotTable(Table):
@@ -143,8 +146,8 @@ class SnapshotTable(Table):
 
     kind = "snapshot"
 
-    def read(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
-        return self._scan(self.revisions(before)[-1:], times).drop("revision")
+    def _carry_over(self, revision: int, folder: str) -> Parts:
+        return {}
 
 
 class KeyedTable(Table):
@@ -156,28 +159,40 @@ class KeyedTable(Table):
 
     kind = "keyed"
 
-    def write(self, rows: DataFrame, revision: int | None = None) -> None:
+    def write(self, rows: DataFrame, revision: int | None = None, since: date = date.min) -> None:
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(False))
-        super().write(rows, revision)
+        super().write(rows, revision, since)
 
     def replace(self, old: DataFrame, new: DataFrame, revision: int | None = None) -> None:
         """Put `new` in the place of `old`, a part of the table. Only differences are stored."""
-        was = old.select(*self.key, F.struct(*new.columns).alias("was"))
-        now = new.select(*self.key, F.struct(*new.columns).alias("now"))
-        changed = (
-            join_on(now, was, self.key, "full")
-            .where("now IS DISTINCT FROM was")
-            .select(F.coalesce("now", "was").alias("row"), F.isnull("now").alias("deleted"))
-        )
-        self.write(changed.select("row.*", "deleted"), revision)
+        self.write(differences(old, new, self.key), revision)
 
     def read(self, before: int | None = None, times: TimeRanges | None = None) -> DataFrame:
-        rows = self.scan(before, times)
-        if len(self.revisions(before)) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where("NOT deleted").drop("revision", "deleted", "_age")
+        rows = self._stored(self.folders(before, times), times)
+        if any(len(parts) > 1 for parts in self._parts(before).values()):
+            rows = self._latest(rows)
+        return rows.where("NOT deleted").drop("written_in", "deleted")
+
+    def _merged(self, rows: DataFrame, whole_days: list[str]) -> DataFrame:
+        """A deletion must stay as long as an older folder may hold the row."""
+        return self._latest(rows).where(~(F.col("deleted") & self._day().isin(whole_days)))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("written_in")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of `new` that `old` lacks, and, as `deleted`, those of keys that only `old` has."""
+    was = old.select(*key, F.struct(*new.columns).alias("was"))
+    now = new.select(*key, F.struct(*new.columns).alias("now"))
+    return (
+        join_on(now, was, key, "full")
+        .where("now IS DISTINCT FROM was")
+        .select(F.coalesce("now", "was").alias("row"), F.isnull("now").alias("deleted"))
+        .select("row.*", "deleted")
+    )
 
 
 def open_table(spark: SparkSession, path: str) -> Table:
@@ -185,7 +200,7 @@ def open_table(spark: SparkSession, path: str) -> Table:
     notes = Revisions(spark, path).notes()
     if "kind" not in notes:
         raise FileNotFoundError(f"there is no table at {path}")
-    kinds = {kind.kind: kind for kind in (Table, SnapshotTable, KeyedTable)}
+    kinds = {kind.kind: kind for kind in (Table, Log, SnapshotTable, KeyedTable)}
     return kinds[notes["kind"]](spark, path, notes["key"], notes["time"])
 
 
@@ -205,11 +220,11 @@ def replace_table(rows: DataFrame, path: str, time: str | None = None) -> DataFr
 def compact_table(spark: SparkSession, path: str, output: str) -> DataFrame:
     """Copy a table's current rows into a new table that has a single revision.
 
-    After a run has finished, the copy can take the place of a table with many small revisions.
+    After a run has finished, the copy can take the place of a table with many superseded folders.
     """
     table = open_table(spark, path)
     copy = type(table)(spark, output, table.key, table.time)
-    if copy.revisions():
+    if copy.has_revision():
         raise FileExistsError(f"there already is a table at {output}")
-    copy.write(table.read(), table.revisions()[-1])
+    copy.write(table.read(), table.latest())
     return copy.read()

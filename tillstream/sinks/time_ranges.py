@@ -1,17 +1,18 @@
 """A short list of time ranges, for reading only the part of a table that some rows touch."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import CALENDAR_END, CALENDAR_START, DAY, HOUR
+from tillstream.functions.time import CALENDAR_END, CALENDAR_START, DAY, HOUR, LONG_MAX, LONG_MIN
 
 # Beyond these sizes the ranges get coarser. They then cover more than they must, never less.
 MAX_HOURS = 10_000
 MAX_RANGES = 32
+COARSENING = 1024
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,12 @@ class TimeRanges:
     @classmethod
     def covering(cls, rows: DataFrame, low: str, high: str | None = None) -> "TimeRanges":
         """Cover the time `low` of all `rows`, or their spans up to `high` (SQL expressions)."""
-        ends = F.expr(f"min({low}) AS low"), F.expr(f"max({high or low}) AS high")
-        hours = rows.groupBy(F.expr(f"({low}) div {HOUR}")).agg(*ends).take(MAX_HOURS + 1)
-        if len(hours) > MAX_HOURS:
-            hours = rows.agg(*ends).collect()
-        return cls.merging((hour.low, hour.high) for hour in hours)
+        return cls.merging((part.low, part.high) for part in stretches(rows, low, high))
 
     def widened(self, back: int, ahead: int) -> "TimeRanges":
-        return self.merging((low - back, high + ahead) for low, high in self.bounds)
+        return self.merging(
+            (max(low - back, LONG_MIN), min(high + ahead, LONG_MAX)) for low, high in self.bounds
+        )
 
     def contain(self, time: str) -> Column:
         """A condition of constants, which Parquet's statistics can skip files with."""
@@ -54,8 +53,24 @@ class TimeRanges:
 
     def touch(self, day: date) -> bool:
         """Whether a range reaches into a UTC day. Times beyond the calendar belong to its ends."""
-        return any(_day_of(low) <= day <= _day_of(high) for low, high in self.bounds)
+        return any(day_of(low) <= day <= day_of(high) for low, high in self.bounds)
 
 
-def _day_of(seconds: int) -> date:
+def stretches(
+    rows: DataFrame, low: str, high: str | None = None, aggregates: Sequence[Column] = ()
+) -> list[Row]:
+    """The least `low`, greatest `high` and `aggregates` per hour, or per longer stretch if need be."""
+    ends = F.expr(f"min({low}) AS low"), F.expr(f"max({high or low}) AS high")
+    length = HOUR
+    while True:
+        groups = rows.groupBy(F.expr(f"({low}) div {length}")).agg(*ends, *aggregates)
+        # A sorted limit is one job, while a plain one tries a few partitions at a time.
+        found = groups.orderBy("low").take(MAX_HOURS + 1)
+        if len(found) <= MAX_HOURS:
+            return found
+        length *= COARSENING
+
+
+def day_of(seconds: int) -> date:
+    """The UTC day of an epoch second, or the nearest one of the calendar."""
     return date(1970, 1, 1) + timedelta(min(max(seconds, CALENDAR_START), CALENDAR_END) // DAY)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import all_of, column
-from tillstream.sinks.tables import Table
+from tillstream.sinks.tables import Log
 
 
 def replay(log: DataFrame, arrival: Column | str, folder: str, parts: int) -> Iterator[int]:
@@ -17,7 +17,7 @@ def replay(log: DataFrame, arrival: Column | str, folder: str, parts: int) -> It
     arrival = column(arrival)
     first, last = (end or 0 for end in log.agg(F.min(arrival), F.max(arrival)).first())
     starts = [first + (last - first + 1) * part // parts for part in range(parts)]
-    deliveries = Table(log.sparkSession, folder)
+    deliveries = Log(log.sparkSession, folder)
     for part, start in enumerate(starts):
         before_next = [arrival < end for end in starts[part + 1 : part + 2]]
         deliveries.write(log.where(all_of([arrival >= start, *before_next])), part)

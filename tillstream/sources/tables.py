@@ -5,7 +5,6 @@ collector's clock and `event_time` the sender's. Any other column may be null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillstream.functions.columns import filled
@@ -51,6 +50,8 @@ LOG_FIELDS = {
     },
 }
 
+IS_VIEW = "behavior = 'pv'"
+
 
 def _log_schema(fields: dict[str, str]) -> str:
     columns = {"seq": "bigint", **fields, "arrived_at": "timestamp"}
@@ -85,7 +86,7 @@ def load(spark: SparkSession, data_dir: str, table: str, *required: str) -> Data
 def load_views(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
     """The page views of the behaviour log that have a time and all `required` columns."""
     events = load(spark, data_dir, "user_behavior", "event_time", *required)
-    return events.where(F.col("behavior") == "pv")
+    return events.where(IS_VIEW)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

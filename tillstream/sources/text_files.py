@@ -1,33 +1,67 @@
 """Plain text files as a stream of lines in a definite order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.files import FileSystem
 from tillstream.sources.tables import file_stream
 
 # A block is a file, or the part of a large file that one task reads. This is their order.
 BLOCK = ("file_modification_time", "file_path", "file_block_start")
 
 
+def holds_text(spark: SparkSession, path: str) -> bool:
+    """Whether the first file at or under `path` is anything but Parquet."""
+    name = FileSystem(spark, path).first_file(path)
+    return name is not None and not name.endswith(".parquet")
+
+
 def stream_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Each `line` of the UTF-8 files under `path`, with its `file_name` and its block."""
+    """Each `line` of the UTF-8 files under `path`, with its `feed`, `file_name` and block.
+
+    A line feed ends a line. One carriage return before it is dropped, as is a byte order mark that
+    opens a file. A file belongs to the feed of a folder such as `feed=login` that it lies in, or
+    else to the one that its name starts with, as in `login-20250301-09.csv`.
+    """
     lines = file_stream(spark, files_per_batch).text(path, lineSep="\n")
-    origin = [f"_metadata.{name}" for name in ("file_name", *BLOCK)]
-    return lines.selectExpr("value AS line", *origin)
+    name = _decoded(F.col("_metadata.file_name"))
+    folders = F.regexp_extract_all("_metadata.file_path", F.lit("/feed=([^/]*)(?=/)"))
+    feed = F.coalesce(
+        _decoded(F.try_element_at(folders, F.lit(-1))), F.regexp_extract(name, "^[^-.]*", 0)
+    )
+    return lines.select(
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        feed.alias("feed"),
+        name.alias("file_name"),
+        *[f"_metadata.{part}" for part in BLOCK],
+    )
 
 
-def number_lines(lines: DataFrame, first: int) -> DataFrame:
-    """Give the lines of one micro-batch of `stream_text` a `seq`, counting up from `first`.
+def number_lines(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Number the lines of one micro-batch of `stream_text`, which must be cached.
 
-    Only the blocks are put in order, one row each. A line's place is its block's start plus its
-    own place in the block, which is the order in which it is read.
+    `line_no` counts from 1 in each file. `arrival_no` counts on in each feed, and `seq` over all
+    feeds, from the `lines` that each `feed` has had `earlier`. Only the blocks are put in order,
+    one row each. A line's place is its block's start plus the order in which it is read.
     """
     read = lines.withColumn("_read", F.monotonically_increasing_id())
-    earlier = Window.orderBy(*BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + first
-    shifts = (
-        read.groupBy(*BLOCK)
-        .agg(F.count("*").alias("_lines"), F.min("_read").alias("_first_read"))
-        .select(*BLOCK, (start - F.col("_first_read")).alias("_shift"))
+    blocks = read.groupBy("feed", *BLOCK).agg(
+        F.count("*").alias("lines"), F.min("_read").alias("_first_read")
     )
-    return read.join(shifts, list(BLOCK)).selectExpr("_read + _shift AS seq", "file_name", "line")
+    counters = {"seq": [], "arrival_no": ["feed"], "line_no": ["file_path"]}
+
+    def shift(within: list[str]) -> Column:
+        before = Window.partitionBy(*within).orderBy(*BLOCK)
+        total = F.sum("lines").over(before.rowsBetween(Window.unboundedPreceding, -1))
+        return F.coalesce(total, F.lit(0)) + 1 - F.col("_first_read")
+
+    shifts = blocks.unionByName(earlier, allowMissingColumns=True).select(
+        *BLOCK, *[shift(within).alias(name) for name, within in counters.items()]
+    )
+    return read.join(shifts, list(BLOCK)).selectExpr(
+        *[f"_read + {name} AS {name}" for name in counters], "feed", "file_name", "line"
+    )
+
+
+def _decoded(part_of_uri: Column) -> Column:
+    return F.url_decode(F.replace(part_of_uri, F.lit("+"), F.lit("%2B")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstream.sinks.tables import Table
+from tillstream.sinks.tables import Log
 from tillstream.sources.tables import read_files, stream_files
 
 MESSAGE_ID = ("shard", "msg_offset")
@@ -79,7 +79,7 @@ class FolderTopic:
         messages = stream_files(spark, self.path, "behavior_topic", subscription.files_per_batch)
         if not subscription.from_latest:
             return messages
-        joined_at = Table(spark, subscription.state_path)
+        joined_at = Log(spark, subscription.state_path)
         ends = self.read(spark).groupBy("shard").agg(F.max("msg_offset").alias("_end"))
         joined_at.write(ends, revision=0)
         newer = messages.join(joined_at.read(), "shard", "left")
@@ -93,7 +93,8 @@ class FolderTopic:
             F.col("line").alias("payload"),
             F.current_timestamp().alias("arrived_at"),
         )
-        segments = Table(lines.sparkSession, f"{self.path}/{producer}")
+        segments = Log(lines.sparkSession, f"{self.path}/{producer}")
+        segments.files.make_folder(segments.path)
         return messages.writeStream.foreachBatch(segments.write)
 
 

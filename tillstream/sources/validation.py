@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Beyond this, the difference of two times or the end of a window may not fit in 64 bits.
-GREATEST_TIME = 2**62 - 1
+from tillstream.functions.time import LONG_MAX, LONG_MIN
 
 
 def missing_reason(required: Sequence[str]) -> Column:
@@ -14,7 +13,9 @@ def missing_reason(required: Sequence[str]) -> Column:
     return F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in required])
 
 
-def time_range_reason() -> Column:
-    """'time_out_of_range' for a time so absurd that it would stop a job on every restart."""
-    usable = F.col("event_time").between(-GREATEST_TIME, GREATEST_TIME)
-    return F.when(~usable, "time_out_of_range")
+def time_range_reason(least: int = LONG_MIN, greatest: int = LONG_MAX, of: str = "true") -> Column:
+    """'time_out_of_range' for a time from which a job cannot work out a value that it must write.
+
+    `of` is the SQL condition of the records that need such a value.
+    """
+    return F.when(F.expr(of) & ~F.col("event_time").between(least, greatest), "time_out_of_range")

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.sinks.tables import Revisions
+from tillstream.sinks.revisions import Revisions
+from tillstream.sinks.time_ranges import TimeRanges, stretches
 
 
 @dataclass(frozen=True)
@@ -22,24 +23,43 @@ class Batch:
     clock: int | None
     is_last: bool
     """Whether the input is known to end with this batch."""
+    times: TimeRanges = TimeRanges(())
+    """Covers the times of the rows."""
+    rejects: int = 0
+    """The number of further rows that were not accepted."""
 
 
 def open_batch(
     progress: Revisions, batch_id: int, rows: DataFrame, times: Mapping[str, Column], is_last: bool
 ) -> Batch:
-    """Advance each input's clock by its `times` in `rows`, and record that in `progress`.
+    """Survey checked `rows` in one pass, and record each input's clock in `progress`.
 
     A replay gets what was recorded first, so it finishes the batch just as that was begun.
     """
+    accepted = F.isnull("rejected")
+    timed = rows.select(
+        *[F.when(accepted, time).alias(name) for name, time in times.items()],
+        (~accepted).alias("rejected"),
+    )
+    summary = [*(F.max(name).alias(name) for name in times), F.count_if("rejected").alias("rejects")]
+    found = stretches(timed, f"coalesce({', '.join(times)})", aggregates=summary)
+
     earlier = progress.notes(before=batch_id).get("clocks", dict.fromkeys(times))
-    latest = [
-        F.greatest(F.max(time), F.lit(earlier[name]).cast("bigint")).alias(name)
-        for name, time in times.items()
-    ]
-    progress.commit(None, batch_id, clocks=rows.agg(*latest).first().asDict(), is_last=is_last)
-    recorded = progress.notes(before=batch_id + 1)
-    clocks = _slowest(earlier), _slowest(recorded["clocks"])
-    return Batch(batch_id, rows, *clocks, recorded["is_last"])
+    clocks = {name: _latest(earlier[name], *(part[name] for part in found)) for name in times}
+    recorded = progress.settle(batch_id, clocks=clocks, is_last=is_last)
+    return Batch(
+        batch_id,
+        rows.where(accepted).drop("rejected"),
+        _slowest(earlier),
+        _slowest(recorded["clocks"]),
+        recorded["is_last"],
+        TimeRanges.merging((part.low, part.high) for part in found if part.low is not None),
+        sum(part.rejects for part in found),
+    )
+
+
+def _latest(*times: int | None) -> int | None:
+    return max((time for time in times if time is not None), default=None)
 
 
 def _slowest(clocks: Mapping[str, int | None]) -> int | None:

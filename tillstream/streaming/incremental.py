@@ -39,7 +39,7 @@ class IncrementalView:
         rows of the keys, `low` and `high`.
         """
         self.history.write(rows, batch.id)
-        if not self.history.revisions(before=batch.id):
+        if not self.history.has_revision(before=batch.id):
             self.results.publish(self.transform(self.history.read()), batch)
             return
         if units is None:
@@ -48,4 +48,5 @@ class IncrementalView:
         with scope_of(units, self.keys, "low", "high") as touched:
             affected = touched.widened(self.looks_ahead, self.looks_back)
             needed = affected.widened(self.looks_back, self.looks_ahead)
-            self.results.publish(self.transform(needed.read(self.history)), batch, affected)
+            revised = affected.inside(self.transform(needed.read(self.history)), self.results.time)
+            self.results.publish(revised, batch, affected)

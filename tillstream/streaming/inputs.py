@@ -1,7 +1,10 @@
 """Checked input streams.
 
 A checked stream has the columns that its job asked for and a struct `rejected`, which is null for
-good rows. For bad rows it holds the raw row and the `reason`, and the job quarantines it.
+good rows. For bad rows it holds the raw row and the `reason`, and the job quarantines it. A job
+can give a reason of its own as `unusable`.
+
+A stream that is asked for `SOURCE_FILE` is one for an `ArrivalOrder`, and takes all files at once.
 """
 
 from collections.abc import Sequence
@@ -10,15 +13,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.sources.parsing import FEED_FIELDS, is_ok, parse_feed, parse_requests
-from tillstream.sources.tables import stream_files
+from tillstream.sources.tables import SCHEMAS, stream_files
+from tillstream.sources.text_files import holds_text, stream_text
 from tillstream.sources.topics import Subscription, open_topic
-from tillstream.sources.validation import missing_reason, time_range_reason
+from tillstream.sources.validation import missing_reason
+from tillstream.streaming.arrival_order import SOURCE_FILE
+from tillstream.streaming.collector import collect_lines
 from tillstream.streaming.job import Job
 
 
-def table_stream(job: Job, source: str, table: str) -> DataFrame:
+def table_stream(job: Job, source: str, table: str, columns: Sequence[str] = ()) -> DataFrame:
     """The files of a table as a stream, unchecked."""
-    return stream_files(job.spark, source, table, job.options.files_per_batch)
+    files_per_batch = None if SOURCE_FILE in columns else job.options.files_per_batch
+    return _with_source(stream_files(job.spark, source, table, files_per_batch), columns)
+
+
+def line_stream(
+    job: Job, source: str, table: str, feed: str | None = None, columns: Sequence[str] = ()
+) -> DataFrame:
+    """The lines in a table, or in a folder of plain text files; all, or those of one `feed`.
+
+    Text files are first collected into the job's state, which numbers their lines. They count as
+    the wanted feed's unless they are named after another.
+    """
+    if not (job.options.text_files or holds_text(job.spark, source)):
+        lines = table_stream(job, source, table, columns)
+        return lines.where(F.col("feed") == feed) if feed else lines
+    text = stream_text(job.spark, source, job.options.files_per_batch)
+    if feed:
+        others = sorted(FEED_FIELDS.keys() - {feed})
+        text = text.where(~F.col("feed").isin(others)).withColumn("feed", F.lit(feed))
+    name = f"{feed or table}_text"
+    collected = collect_lines(job, name, text, job.path(f"_state/{name}"))
+    return _with_source(job.relay(collected, SCHEMAS[table]), columns)
 
 
 def topic_stream(job: Job, topic: str, from_latest: bool = False) -> DataFrame:
@@ -28,42 +55,60 @@ def topic_stream(job: Job, topic: str, from_latest: bool = False) -> DataFrame:
     return open_topic(topic).stream(job.spark, subscription)
 
 
-def feed_stream(job: Job, source: str, feed: str, columns: Sequence[str] = ()) -> DataFrame:
+def feed_stream(
+    job: Job, source: str, feed: str, columns: Sequence[str] = (), unusable: Column | None = None
+) -> DataFrame:
     """The records in the text lines of one feed: `seq` and all fields, or just `columns`."""
-    lines = table_stream(job, source, "feed_lines").where(F.col("feed") == feed)
+    lines = line_stream(job, source, "feed_lines", feed, columns)
     columns = columns or ["seq", *FEED_FIELDS[feed]]
-    return _checked(parse_feed(lines, feed), _parse_reason(), lines.columns, columns)
+    return _checked(parse_feed(lines, feed), lines, columns, _parse_reason(), unusable)
 
 
 def request_stream(job: Job, source: str, columns: Sequence[str]) -> DataFrame:
     """The requests in the text lines of the web server log."""
-    lines = table_stream(job, source, "access_log")
-    return _checked(parse_requests(lines), _parse_reason(), lines.columns, columns)
+    lines = line_stream(job, source, "access_log", columns=columns)
+    return _checked(parse_requests(lines), lines, columns, _parse_reason())
 
 
-def message_stream(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+def message_stream(
+    messages: DataFrame, columns: Sequence[str], unusable: Column | None = None
+) -> DataFrame:
     """The behaviour records in the payloads of a topic's messages."""
     records = parse_feed(messages, "behavior", text="payload")
-    return _checked(records, _parse_reason(), messages.columns, columns)
+    return _checked(records, messages, columns, _parse_reason(), unusable)
 
 
 def log_stream(
-    job: Job, source: str, log: str, required: Sequence[str], optional: Sequence[str] = ()
+    job: Job,
+    source: str,
+    log: str,
+    required: Sequence[str],
+    optional: Sequence[str] = (),
+    unusable: Column | None = None,
 ) -> DataFrame:
     """The named columns of a record log. Rows that lack a `required` one are rejected."""
-    rows = table_stream(job, source, log)
-    reason = missing_reason(required)
-    if "event_time" in required:
-        reason = F.coalesce(reason, time_range_reason())
-    return _checked(rows, reason, rows.columns, [*required, *optional])
+    columns = [*required, *optional]
+    rows = table_stream(job, source, log, columns)
+    return _checked(rows, rows, columns, missing_reason(required), unusable)
+
+
+def _with_source(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    wanted = SOURCE_FILE in columns
+    return files.withColumn(SOURCE_FILE, F.xxhash64("_metadata.file_path")) if wanted else files
 
 
 def _parse_reason() -> Column:
-    return F.when(is_ok(), time_range_reason()).otherwise(F.col("status"))
+    return F.when(~is_ok(), F.col("status"))
 
 
 def _checked(
-    rows: DataFrame, reason: Column, raw: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    raw: DataFrame,
+    columns: Sequence[str],
+    reason: Column,
+    unusable: Column | None = None,
 ) -> DataFrame:
-    rejected = F.when(reason.isNotNull(), F.struct(*raw, reason.alias("reason")))
-    return rows.select(*columns, rejected.alias("rejected"))
+    if unusable is not None:
+        reason = F.coalesce(reason, unusable)
+    details = F.struct(*raw.drop(SOURCE_FILE).columns, reason.alias("reason"))
+    return rows.select(*columns, F.when(reason.isNotNull(), details).alias("rejected"))

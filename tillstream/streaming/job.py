@@ -2,28 +2,32 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillstream.session import default_settings, is_local, parallelism
+from tillstream.session import default_settings, is_local, no_rows, side_by_side
 from tillstream.sinks.console import print_labelled
-from tillstream.sinks.tables import KeyedTable, Revisions, Table
+from tillstream.sinks.revisions import Revisions
+from tillstream.sinks.tables import KeyedTable, Log, Table
+from tillstream.sources.tables import file_stream
+from tillstream.streaming.arrival_order import SOURCE_FILE, ArrivalOrder
 from tillstream.streaming.batch import Batch, open_batch
 from tillstream.streaming.options import RunOptions
 from tillstream.streaming.results import Results
-from tillstream.streaming.watermarks import with_watermark
 from tillstream.workspace import cached
 
-# State lives off the heap, and a micro-batch uploads only what it changed.
 STATE_SETTINGS = {
+    # State lives off the heap, and a micro-batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The sides of a join are parts of one feed, so either may move the watermark.
+    "spark.sql.streaming.multipleWatermarkPolicy": "max",
 }
 
 FAILURE_CHECK_SECONDS = 1
@@ -33,8 +37,10 @@ class Job:
     """Collects the queries and outputs of a job, and runs them.
 
     Besides the result tables, the output folder holds `quarantine/` with the rejected input and
-    `_state/` with all that a restart needs. Every write is tied to the number of its micro-batch,
-    so a job can be stopped at any point without losing or doubling a result.
+    `_state/` with all that a restart needs. Every write is tied to the number of its batch, so a
+    job can be stopped at any point without losing or doubling a result.
+
+    Batches count from 1. A job that has had no input gets an empty batch 0, to make its tables.
     """
 
     def __init__(self, spark: SparkSession, name: str, output: str, options: RunOptions | None):
@@ -42,37 +48,35 @@ class Job:
         self.name = name
         self.output = output.rstrip("/")
         self.options = options or RunOptions()
-        self._writers: list[DataStreamWriter] = []
+        self._stages: list[list[DataStreamWriter]] = [[]]
+        self._after_run: list[Callable[[], None]] = []
         self._results: list[Results] = []
 
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
-    def state(self, name: str, time: str, key: Sequence[str] = ()) -> Table:
+    def state(self, name: str, time: str | None, key: Sequence[str] = ()) -> Table:
         """A table of state, divided by the day of `time`. With a `key` it is upserted."""
         kind = KeyedTable if key else Table
         return kind(self.spark, self.path(f"_state/{name}"), key, time)
 
-    def state_shares(self) -> int:
-        """The parallelism at the job's first start. Like Spark's state partitions, it stays."""
-        settled = Revisions(self.spark, self.path("_state/shares"))
-        settled.commit(None, 0, shares=parallelism(self.spark))
-        return settled.notes()["shares"]
+    def notes(self, name: str) -> Revisions:
+        """A place for the few numbers that a batch hands to the next."""
+        return Revisions(self.spark, self.path(f"_state/{name}"))
 
     def results(
         self,
         tables: str | Mapping[str, str],
         key: Sequence[str],
         time: str | None = None,
-        due: str | None = None,
+        due: Column | None = None,
     ) -> Results:
         """Declare one output table, or several with the SQL condition of each. See `Results`."""
         rules = {tables: "true"} if isinstance(tables, str) else tables
         routes = {self.path(name): rule for name, rule in rules.items()}
         waiting = self.path(f"_state/waiting/{next(iter(rules))}")
         results = Results(self.spark, routes, waiting, key, time, due)
-        if self.options.console:
-            results.listeners.append(self._print_changes)
+        results.listeners.append(self.show_changes)
         self._results.append(results)
         return results
 
@@ -81,133 +85,112 @@ class Job:
         name: str,
         stream: DataFrame,
         handle: Callable[[Batch], None],
-        mode: str = "append",
         times: Mapping[str, Column] | None = None,
         identity: Sequence[str] = (),
         cache: bool = True,
+        order: ArrivalOrder | None = None,
     ) -> None:
-        """Add a query that hands its micro-batches to `handle`, less the rows that it quarantines.
+        """Add a query that quarantines a checked stream's rejects, and hands the rest to `handle`.
 
         `times` gives the event time of each input of the stream, by default `event_time`. If
         the source may deliver a row twice, its `identity` has it quarantined only once. Turn
         `cache` off for a plain scan of Parquet, which is cheaper to read again than to keep.
         """
         times = times or {"event_time": F.col("event_time")}
-        progress = Revisions(self.spark, self.path(f"_state/progress/{name}"))
+        progress, plans = self.notes(f"progress/{name}"), self.notes(f"steps/{name}")
+        quarantine = (Table if identity else Log)(self.spark, self.path(f"quarantine/{name}"), identity)
+        options = self.options
+
+        def step(number: int, rows: DataFrame, is_last: bool) -> None:
+            batch = open_batch(progress, number, rows, times, is_last and options.input_ends)
+            set_aside = partial(_quarantine, quarantine, rows, batch)
+            side_by_side(self.spark, set_aside, partial(handle, batch))
 
         def process(rows: DataFrame, batch_id: int) -> None:
-            if mode == "update":
-                rows = _without_ordering(rows)
-            with cached(rows) if cache else nullcontext():
-                if "rejected" in rows.columns:
-                    self._quarantine(name, _rejected(rows), batch_id, identity)
-                    rows = _accepted(rows)
-                # This also reads the whole batch, as the state store requires even of a replay.
-                handle(open_batch(progress, batch_id, rows, times, self.options.ends_in_one_batch))
-
-        self.add_query(name, stream.writeStream.outputMode(mode).foreachBatch(process))
-
-    def each_update(
-        self,
-        name: str,
-        stream: DataFrame,
-        key: Sequence[str],
-        aggregates: Sequence[Column],
-        handle: Callable[[Batch], None],
-        expires: str | None = None,
+            is_backlog = order and options.files_per_batch
+            with cached(rows) if cache and not is_backlog else nullcontext():
+                if not order:
+                    return step(batch_id + 1, rows, not options.files_per_batch)
+                for number, *rest in order.steps(plans, batch_id, rows, options.files_per_batch):
+                    # A replay skips the steps after which another has begun.
+                    if number + 1 >= progress.next_revision():
+                        step(number, *rest)
+
+        def make_tables() -> None:
+            if progress.next_revision() <= 1:
+                step(0, no_rows(self.spark, stream.drop(SOURCE_FILE).schema), is_last=False)
+
+        self.add_query(name, stream.writeStream.foreachBatch(process))
+        self._after_run.append(make_tables)
+
+    def each_append(
+        self, name: str, stream: DataFrame, table: Table, store: Callable[[DataFrame, int], None]
     ) -> None:
-        """Add a query that aggregates by `key` in the state store, and hands on the changed groups.
-
-        `expires` names a window's end in the key. The state horizon, if set, applies to it.
-        """
-        if expires and self.options.state_horizon:
-            stream = with_watermark(stream, self.options.state_horizon, "_expiry", seconds=expires)
-            key = [*key, "_expiry"]
-        groups = stream.groupBy(*key).agg(*aggregates, F.max("event_time").alias("event_time"))
-
-        def hand_on(batch: Batch) -> None:
-            handle(replace(batch, rows=batch.rows.drop("event_time")))
-
-        self.each_batch(name, groups.drop("_expiry"), hand_on, mode="update")
-
-    def append(self, name: str, stream: DataFrame, time: str) -> Table:
-        """Add a query that appends a stream of final rows to a table, divided by day of `time`."""
-        table = Table(self.spark, self.path(name), time=time)
-
-        def store(batch: Batch) -> None:
-            table.write(batch.rows, batch.id)
-            if self.options.console:
-                self._print_changes(table, batch.id)
+        """Add a query whose micro-batches `store` puts into `table`, given rows and revision."""
 
-        self.each_batch(name, stream, store, times={name: F.expr(time)})
-        return table
+        def make_table() -> None:
+            if not table.has_revision():
+                store(no_rows(self.spark, stream.schema), 0)
 
-    def accepted(self, name: str, stream: DataFrame) -> DataFrame:
-        """The good rows of a checked stream, for Spark's stateful operators to work on.
-
-        A query of its own quarantines the others.
-        """
-        writer = _rejected(stream).writeStream.foreachBatch(partial(self._quarantine, name))
-        self.add_query(f"{name}_rejects", writer)
-        return _accepted(stream)
+        writer = stream.writeStream.foreachBatch(lambda rows, batch_id: store(rows, batch_id + 1))
+        self.add_query(name, writer)
+        self._after_run.append(make_table)
 
     def add_query(self, name: str, writer: DataStreamWriter) -> None:
         """Add any query. Its checkpoint is kept under `name`."""
         checkpoint = self.path(f"_state/queries/{name}")
-        self._writers.append(writer.option("checkpointLocation", checkpoint))
+        self._stages[-1].append(writer.option("checkpointLocation", checkpoint))
+
+    def relay(self, log: Log, schema: StructType | str) -> DataFrame:
+        """What the queries so far append to `log`, as a stream for the queries that follow."""
+        log.files.make_folder(log.path)
+        self._stages.append([])
+        return file_stream(self.spark).schema(schema).parquet(log.path)
+
+    def show_changes(self, table: Table, revision: int) -> None:
+        """Print what a revision of a table changed, if the job is run with a console."""
+        if self.options.console:
+            label = f"{self.name}:{table.path.removeprefix(self.output + '/')}"
+            print_labelled(label, table.changes(revision).orderBy(table.key or F.expr(table.time)))
 
     def run(self) -> None:
         """Run all queries to the end of the input, or until stopped. If one fails, all stop."""
-        interval = self.options.interval
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        if self.options.interval:
+            writers = [writer for stage in self._stages for writer in stage]
+            self._run(writers, until=any, processingTime=self.options.interval)
+        else:
+            for writers in self._stages:
+                self._run(writers, until=all, availableNow=True)
+        for finish in self._after_run:
+            finish()
+        if self.options.input_ends:
+            for results in self._results:
+                results.deliver_waiting()
+
+    def _run(self, writers: list[DataStreamWriter], until: Callable, **trigger) -> None:
+        """Start queries and wait until `any` or `all` have ended. Raises the first failure."""
         queries: list[StreamingQuery] = []
         try:
             with default_settings(self.spark, _stream_settings(self.spark)):
-                for writer in self._writers:
+                for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
-            _await(queries, until=any if interval else all)
+            while not until([query.awaitTermination(FAILURE_CHECK_SECONDS) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
-        if not interval and not self.options.more_to_come:
-            for results in self._results:
-                results.deliver_waiting()
 
-    def _quarantine(
-        self, name: str, rows: DataFrame, batch_id: int, identity: Sequence[str] = ()
-    ) -> None:
-        table = Table(self.spark, self.path(f"quarantine/{name}"), identity)
-        if identity:
-            table.write_new(rows.distinct(), batch_id)
-        else:
-            table.write(rows, batch_id)
 
-    def _print_changes(self, table: Table, revision: int) -> None:
-        label = f"{self.name}:{table.path.removeprefix(self.output + '/')}"
-        print_labelled(label, table.changes(revision).orderBy(table.key or F.expr(table.time)))
+def _quarantine(table: Table, rows: DataFrame, batch: Batch) -> None:
+    if batch.rejects or not table.has_revision():
+        rejected = rows.where("rejected IS NOT NULL").select("rejected.*")
+        if table.key:
+            table.write_new(rejected.distinct(), batch.id)
+        else:
+            table.write(rejected, batch.id)
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     """State partitions are never merged, so one machine gets one per core rather than 200."""
     per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return STATE_SETTINGS | per_core if is_local(spark) else STATE_SETTINGS
-
-
-def _without_ordering(rows: DataFrame) -> DataFrame:
-    """The same rows. A micro-batch from a sort-based aggregate claims to be ordered by columns
-    that it no longer has, and Spark 4.1 fails to cache it until a generator drops that claim."""
-    return rows.select(F.inline(F.array(F.struct("*"))))
-
-
-def _rejected(rows: DataFrame) -> DataFrame:
-    return rows.where("rejected IS NOT NULL").select("rejected.*")
-
-
-def _accepted(rows: DataFrame) -> DataFrame:
-    return rows.where("rejected IS NULL").drop("rejected")
-
-
-def _await(queries: Sequence[StreamingQuery], until: Callable) -> None:
-    """Wait until `any` or `all` of the queries have ended. Raises the first failure."""
-    while not until([query.awaitTermination(FAILURE_CHECK_SECONDS) for query in queries]):
-        continue

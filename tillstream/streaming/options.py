@@ -14,19 +14,19 @@ class RunOptions:
     """Keep running, with a micro-batch at this interval, such as '1 minute'."""
 
     files_per_batch: int | None = None
-    """Take at most this many input files per micro-batch."""
+    """Take at most this many input files per micro-batch. A job that depends on arrival order
+    cuts its backlog into as many ranges of that order instead."""
 
     more_to_come: bool = False
     """The input goes on after this run, so results that are not yet due are kept back."""
 
-    state_horizon: str | None = None
-    """Let Spark's state store forget time windows older than this, such as '7 days', and drop
-    rows that come for them. Without it every row counts, however late."""
+    text_files: bool = False
+    """Feeds and web server logs come as plain text. Needed only while their folder is empty."""
 
     console: bool = False
     """Also print each change of the results, labelled with the job's name."""
 
     @property
-    def ends_in_one_batch(self) -> bool:
-        """Whether the first micro-batch already reaches the end of the input."""
-        return not (self.interval or self.files_per_batch or self.more_to_come)
+    def input_ends(self) -> bool:
+        """Whether the input ends with this run."""
+        return not (self.interval or self.more_to_come)

@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import join_on, union_all
+from tillstream.session import side_by_side
 from tillstream.sinks.tables import KeyedTable, SnapshotTable
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.scope import Scope
+from tillstream.streaming.scope import Scope, scope_of_keys
 from tillstream.workspace import cached
 
 Listener = Callable[[KeyedTable, int], None]
@@ -21,8 +23,8 @@ class Results:
     `routes` maps each table's path to the SQL condition of the rows that it gets. A row that a
     late event changes is replaced, moved to another table or withdrawn.
 
-    `due`, a SQL expression, does the work of an event-time timer: the row waits in the table at
-    `waiting` until the job's clock reaches that second, or until the input ends. Null means now.
+    `due` does the work of an event-time timer: the row waits in the table at `waiting` until the
+    job's clock reaches that second, or until the input ends. Null means now.
 
     Batch n writes revision 2n, which leaves 2n + 1 for the end of the input.
     """
@@ -34,34 +36,58 @@ class Results:
         waiting: str,
         key: Sequence[str],
         time: str | None = None,
-        due: str | None = None,
+        due: Column | None = None,
     ):
         self.listeners: list[Listener] = []
+        self.key, self.time = list(key), time
+        self._spark, self._due = spark, due
         self._routes = {KeyedTable(spark, path, key, time): rule for path, rule in routes.items()}
         self._waiting = SnapshotTable(spark, waiting)
-        self._key, self._time, self._due = list(key), time, due
-
-    def __call__(self, batch: Batch) -> None:
-        """Publish the rows of a micro-batch as they are."""
-        self.publish(batch.rows, batch)
 
     def publish(self, rows: DataFrame, batch: Batch, scope: Scope | None = None) -> None:
-        """Upsert `rows`. With a `scope`, those inside it replace all that was there before."""
+        """Upsert `rows`. With a `scope`, in which they must lie, they replace all that was there.
+
+        Without one nothing is withdrawn, so a key's table and due time must not have changed.
+        """
         revision = 2 * batch.id
-        if scope:
-            rows = scope.inside(rows, self._time)
-        has_waited = bool(self._waiting.revisions(before=revision))
+        has_waited = self._waiting.has_revision(before=revision)
         if has_waited:
             rows = rows.unionByName(self._untouched(self._waiting.read(revision), rows, scope))
         holds_back = self._due is not None and not batch.is_last
         is_due = self._is_due(batch.clock) if holds_back else F.lit(True)
+
+        def store(table: KeyedTable) -> None:
+            wanted = rows.where(F.expr(self._routes[table]) & is_due)
+            if scope and table.has_revision(before=revision):
+                table.replace(scope.read(table, before=revision), wanted, revision)
+            else:
+                table.write(wanted, revision)
+            self._announce(table, revision)
+
         writes = len(self._routes) + (holds_back or has_waited)
         with cached(rows) if writes > 1 else nullcontext():
-            for table, rule in self._routes.items():
-                self._store(table, rows, F.expr(rule) & is_due, revision, scope)
+            side_by_side(self._spark, *[partial(store, table) for table in self._routes])
             if holds_back or has_waited:
                 self._waiting.write(rows.where(~is_due), revision)
 
+    def accumulate(
+        self,
+        partials: DataFrame,
+        batch: Batch,
+        merge: Sequence[Column],
+        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge a batch's aggregates with the results of the same keys, and publish `finish` of it.
+
+        The results are thus their own state. `finish` may only add columns, and every row must
+        have a route.
+        """
+        if not self.has_published(batch):
+            return self.publish(finish(partials), batch)
+        with scope_of_keys(partials, self.key) as scope:
+            both = self.before(batch, scope).select(*partials.columns).unionByName(partials)
+            self.publish(finish(both.groupBy(*self.key).agg(*merge)), batch, scope)
+
     def deliver_waiting(self) -> None:
         """Publish the rows that are still waiting, because the input has ended."""
         revision = self._waiting.next_revision()
@@ -79,29 +105,29 @@ class Results:
         """The published rows of all tables together."""
         return union_all(table.read() for table in self._routes)
 
+    def has_published(self, before: Batch | None = None) -> bool:
+        """Whether any batch has been published, or any before the given one."""
+        return all(table.has_revision(before and 2 * before.id) for table in self._routes)
+
+    def before(self, batch: Batch, scope: Scope) -> DataFrame:
+        """The rows in `scope`, published or waiting, that earlier batches have left."""
+        revision = 2 * batch.id
+        parts = [scope.read(table, before=revision) for table in self._routes]
+        if self._waiting.has_revision(before=revision):
+            parts.append(scope.inside(self._waiting.read(revision), self.time))
+        return union_all(parts)
+
     def changes(self, batch: Batch) -> DataFrame:
         """The rows that a batch has added, changed or (marked `deleted`) withdrawn."""
         return union_all(table.changes(2 * batch.id) for table in self._routes)
 
     def _untouched(self, waiting: DataFrame, rows: DataFrame, scope: Scope | None) -> DataFrame:
         if scope:
-            return scope.outside(waiting, self._time)
-        return join_on(waiting, rows.select(*self._key), self._key, "anti")
+            return scope.outside(waiting, self.time)
+        return join_on(waiting, rows.select(*self.key), self.key, "anti")
 
     def _is_due(self, clock: int | None) -> Column:
-        due = F.expr(self._due)
-        return due.isNull() if clock is None else due.isNull() | (due <= clock)
-
-    def _store(
-        self, table: KeyedTable, rows: DataFrame, wanted: Column, revision: int, scope: Scope | None
-    ) -> None:
-        if not table.revisions(before=revision):
-            table.write(rows.where(wanted), revision)
-        elif scope:
-            table.replace(scope.read(table, before=revision), rows.where(wanted), revision)
-        else:
-            table.write(rows.withColumn("deleted", ~wanted), revision)
-        self._announce(table, revision)
+        return self._due.isNull() if clock is None else self._due.isNull() | (self._due <= clock)
 
     def _announce(self, table: KeyedTable, revision: int) -> None:
         for listener in self.listeners:

@@ -6,8 +6,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from tillstream.functions.time import HOUR
+from tillstream.functions.time import HOUR, shifted
 from tillstream.operators.joins import join_on
 from tillstream.sinks.tables import Table
 from tillstream.sinks.time_ranges import TimeRanges
@@ -35,7 +36,7 @@ class Scope:
 
 
 @dataclass(frozen=True)
-class KeyedScope(Scope):
+class KeyedRanges(Scope):
     """Each key's own ranges, as rows of the `keys`, `_low` and `_high`. `times` covers them all.
 
     A key has at most a few ranges in any hour, and rows are looked up by key and hour. So a hot
@@ -46,8 +47,8 @@ class KeyedScope(Scope):
     ranges: DataFrame
 
     def widened(self, back: int, ahead: int) -> Scope:
-        ends = f"_low - {back} AS _low", f"_high + {ahead} AS _high"
-        ranges = self.ranges.selectExpr(*self.keys, *ends)
+        ends = {"_low": shifted("_low", -back), "_high": shifted("_high", ahead)}
+        ranges = self.ranges.withColumns(ends)
         return replace(super().widened(back, ahead), ranges=ranges)
 
     def inside(self, rows: DataFrame, time: str) -> DataFrame:
@@ -67,6 +68,38 @@ class KeyedScope(Scope):
         ).drop("_hour")
 
 
+@dataclass(frozen=True)
+class KeyScope(Scope):
+    """The rows that have one of some `keys`, at any time.
+
+    If the first key is an integer, `times` covers its values, and files without them are skipped.
+    In a table that is divided by day, it must be the table's time.
+    """
+
+    times: TimeRanges | None
+    keys: DataFrame
+
+    def read(self, table: Table, before: int | None = None) -> DataFrame:
+        rows = table.read(before, self.times if table.time else None)
+        if self.times and not table.time:
+            rows = rows.where(self.times.contain(self.keys.columns[0]))
+        return self.inside(rows, table.time)
+
+    def inside(self, rows: DataFrame, time: str | None) -> DataFrame:
+        return join_on(rows, self.keys, self.keys.columns, "semi")
+
+    def outside(self, rows: DataFrame, time: str | None) -> DataFrame:
+        return join_on(rows, self.keys, self.keys.columns, "anti")
+
+
+@contextmanager
+def scope_of_keys(rows: DataFrame, keys: Sequence[str]) -> Iterator[KeyScope]:
+    """Inside the block, the scope of the `keys` that `rows` have. `rows` are cached meanwhile."""
+    is_integer = isinstance(rows.schema[keys[0]].dataType, IntegralType)
+    with cached(rows):
+        yield KeyScope(TimeRanges.covering(rows, keys[0]) if is_integer else None, rows.select(*keys))
+
+
 @contextmanager
 def scope_of(
     rows: DataFrame, keys: Sequence[str], low: str, high: str | None = None
@@ -81,4 +114,4 @@ def scope_of(
     hours = rows.groupBy(*keys, F.expr(f"({low}) div {HOUR} AS _hour"))
     ends = F.expr(f"min({low}) AS _low"), F.expr(f"max({high or low}) AS _high")
     with cached(hours.agg(*ends).drop("_hour")) as ranges:
-        yield KeyedScope(TimeRanges.covering(ranges, "_low", "_high"), keys, ranges)
+        yield KeyedRanges(TimeRanges.covering(ranges, "_low", "_high"), keys, ranges)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.time import shifted
 from tillstream.operators.joins import join_on
 from tillstream.operators.sessions import BOUNDS, merge_sessions, session_pieces
 from tillstream.sinks.tables import KeyedTable
@@ -25,7 +26,7 @@ class SessionTable(KeyedTable):
     def add(self, events: DataFrame, revision: int, /, **counts: Column) -> None:
         """Merge `events` with the stored sessions that they reach. `counts` must add up."""
         pieces = session_pieces(events, self._keys, self._gap, **counts)
-        if not self.revisions(before=revision):
+        if not self.has_revision(before=revision):
             self.write(merge_sessions(pieces, self._keys, self._gap), revision)
             return
         reached = self._within_reach(events, revision)
@@ -33,7 +34,8 @@ class SessionTable(KeyedTable):
         self.replace(reached, merged, revision)
 
     def _within_reach(self, events: DataFrame, revision: int) -> DataFrame:
-        low, high = F.min("event_time") - self._gap, F.max("event_time") + self._gap
+        gap = self._gap
+        low, high = shifted(F.min("event_time"), -gap), shifted(F.max("event_time"), gap)
         reach = events.groupBy(*self._keys).agg(low.alias("_low"), high.alias("_high"))
         # As a constant, the earliest reach lets the scan skip the files of older sessions.
         earliest = F.lit(events.agg(low).first()[0])

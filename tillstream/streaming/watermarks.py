@@ -1,107 +1,124 @@
-"""Streams under Spark's own watermark: small state and final results, but late rows are dropped.
+"""Streams under Spark's own watermark: small state and final results, but late rows take no part.
 
 The revising jobs count every row however late it is, and pay with tables of state. The live jobs
 built on this module never take a result back, and keep only what the watermark has not passed.
+
+Spark drops late rows silently, and one wrong time would move its watermark for good. So a first
+query admits the rows and keeps a record of the others, and a second runs on the admitted ones.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from statistics import median_low
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField, StructType
 
-from tillstream.functions.time import MILLIS_PER_SECOND, MINUTE, period_number, within_calendar
-from tillstream.operators.ordered import EVENT_ORDER
-from tillstream.operators.patterns import Pattern
+from tillstream.functions.time import CALENDAR_END, CALENDAR_START, DAY, MINUTE
+from tillstream.sinks.tables import Log, SnapshotTable, replace_table
+from tillstream.sinks.time_ranges import TimeRanges
+from tillstream.sources.validation import time_range_reason
+from tillstream.streaming.batch import Batch
+from tillstream.streaming.job import Job
+from tillstream.workspace import materialize
 
-ATTEMPT = ("first_seq", "first_time", "then_seq", "then_time")
+Transform = Callable[[DataFrame], DataFrame]
 
-# A state group holds at most this many seconds of one share of the keys, plus the pattern's limit.
-GROUP_SECONDS = 15 * MINUTE
+# Spark's watermark starts at 1970, so times are counted from before the calendar's first day.
+ORIGIN = CALENDAR_START - DAY
 
+# A time is believed once it is at most so far beyond the median of the latest rows.
+GREATEST_LEAP = 15 * MINUTE
+WITNESSES = 11
 
-def with_watermark(
-    stream: DataFrame, delay: str, name: str = "happened_at", seconds: str = "event_time"
-) -> DataFrame:
-    """Add the epoch `seconds` as the timestamp `name`, with a watermark `delay` behind it."""
-    timestamp = F.timestamp_seconds(within_calendar(seconds))
-    return stream.withColumn(name, timestamp).withWatermark(name, delay)
 
+def not_a_date() -> Column:
+    """The reason to quarantine a time outside the years 1 to 9999, such as one in milliseconds."""
+    return time_range_reason(CALENDAR_START, CALENDAR_END)
 
-def allowing_disorder(stream: DataFrame, disorder: int) -> DataFrame:
-    """Add a watermark that keeps every row that is at most `disorder` seconds out of order."""
-    # Spark drops the rows that are exactly on the watermark too.
-    return with_watermark(stream, f"{disorder + 1} seconds")
 
+def epoch_seconds(happened_at: str) -> Column:
+    """The epoch second that a timestamp of a watermarked stream stands for."""
+    return F.unix_seconds(happened_at) + ORIGIN
 
-def match_pattern_live(
-    events: DataFrame, pattern: Pattern, disorder: int, shares: int
-) -> DataFrame:
-    """The rows of `match_pattern` as an append-only stream. The keys must not be null.
 
-    Events wait in the state store until the watermark has passed them, so they are matched in
-    order. An event-time timer emits the attempts that time out, and clears their state.
+@dataclass(frozen=True)
+class LiveQuery:
+    """A result that is appended to `table` once the watermark has settled it.
 
-    State is grouped by one of `shares` shares of the keys and by a stretch of time, not by key.
-    So a hot key's backlog is spread over the tasks, and the others are matched many at a time.
-    `shares` should grow with the traffic, and must stay the same across restarts.
+    The other tables of the job are `late_records`, with the rows that came more than `disorder`
+    seconds behind an earlier batch, and `early_records`, where rows wait while they are too far
+    ahead of the rest. When the input ends, what is not settled yet is put into `unsettled`.
     """
-    marked = pattern.marked(events)
-    own = period_number("event_time", GROUP_SECONDS)
-    earliest = period_number(F.col("event_time") - (pattern.within - 1), GROUP_SECONDS)
-    # An event also visits the earlier stretches whose attempts it can end, but starts none there.
-    visits = (
-        allowing_disorder(marked, disorder)
-        .withColumn("stretch", F.explode(F.sequence(earliest, own)))
-        .withColumn("starts", F.col("starts") & (F.col("stretch") == own))
-        .withColumn("share", F.pmod(F.xxhash64(*pattern.keys), F.lit(shares)))
-    )
-    attempts = marked.select(*pattern.keys, *[F.expr(f"bigint(NULL) AS {n}") for n in ATTEMPT])
-    waiting = StructType([StructField(f.name, ArrayType(f.dataType)) for f in marked.schema])
-    return visits.groupBy("share", "stretch").applyInPandasWithState(
-        _matcher(pattern.keys, pattern.within, pattern.strict),
-        attempts.schema,
-        waiting,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-
-
-def _matcher(keys: Sequence[str], within: int, strict: bool) -> Callable:
-    """The state function. It is nested so that it reaches the executors without this package."""
-    columns = [*keys, *EVENT_ORDER, "starts", "completes"]
-
-    def decide(events: list[tuple], settled: int) -> tuple[list[tuple], dict[tuple, int]]:
-        """The attempts that are decided by the second `settled`, and the events that must wait,
-        each with the second that it waits for."""
-        decided, waiting, following = [], {}, {}
-        for event in sorted(events, reverse=True):
-            key, (time, seq, starts, completes) = event[:-4], event[-4:]
-            then_time, then_seq, matches = following.get(key, (time + within, None, False))
-            needed_until = min(then_time, time + within - 1) if starts else time
-            if needed_until > settled:
-                waiting[event] = needed_until
-            elif starts and matches and then_time < time + within:
-                decided.append((*key, seq, time, then_seq, then_time))
-            elif starts:
-                decided.append((*key, seq, time, None, None))
-            if strict or completes:
-                following[key] = time, seq, completes
-        return decided, waiting
-
-    def match(_, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        events = list(zip(*state.get)) if state.exists else []
-        for part in [] if state.hasTimedOut else arrivals:
-            events += zip(*(part[name].tolist() for name in columns))
-        decided, waiting = decide(events, state.getCurrentWatermarkMs() // MILLIS_PER_SECOND)
-        if waiting:
-            state.update(tuple(map(list, zip(*waiting))))
-            state.setTimeoutTimestamp(min(waiting.values()) * MILLIS_PER_SECOND - 1)
-        else:
-            state.remove()
-        if decided:
-            yield pd.DataFrame(decided, columns=[*keys, *ATTEMPT], dtype=object)
-
-    return match
+
+    table: str
+    key: Sequence[str]
+    time: str
+    disorder: int
+    reach: int
+    """How far the watermark must be past a row until its results are certainly out."""
+    settle: Transform
+    """Spark's stateful operators, on rows that have the watermarked timestamp `happened_at`."""
+    prepare: Transform = lambda rows: rows
+    """Reduces each batch of admitted rows to what `settle` needs."""
+    finish: Transform = lambda rows: rows
+    """Makes the results of each batch that `settle` emits."""
+
+    def run(self, job: Job, name: str, records: DataFrame) -> DataFrame:
+        """Run `job` on a checked stream, and return the settled and any unsettled results."""
+        gate = _Gate(job, self.disorder, self.prepare)
+        job.each_batch(name, records, gate.admit)
+        admitted = job.relay(gate.admitted, self.prepare(records.drop("rejected")).schema)
+        table = Log(job.spark, job.path(self.table), time=self.time)
+
+        def store(rows: DataFrame, revision: int) -> None:
+            # The state store needs each micro-batch to be read once and in full, even in a replay.
+            table.write(self.finish(materialize(rows, "settled")), revision)
+            job.show_changes(table, revision)
+
+        job.each_append(self.table, self._settled(admitted), table, store)
+        job.run()
+        if not job.options.input_ends:
+            return table.read()
+        recent = TimeRanges(((gate.clock() - self.disorder - self.reach - 1, CALENDAR_END + DAY),))
+        results = self.finish(self._settled(gate.usable(recent)))
+        unsettled = results.join(table.read(times=recent), list(self.key), "anti")
+        return table.read().unionByName(replace_table(unsettled, job.path("unsettled")))
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        timed = rows.withColumn("happened_at", F.timestamp_seconds(F.col("event_time") - ORIGIN))
+        # Spark drops the rows that are exactly on the watermark too.
+        return self.settle(timed.withWatermark("happened_at", f"{self.disorder + 1} seconds"))
+
+
+class _Gate:
+    """Sorts rows into admitted, late and early ones, by a clock that only the admitted move."""
+
+    def __init__(self, job: Job, disorder: int, prepare: Transform):
+        self.admitted = Log(job.spark, job.path("_state/admitted"), time="event_time")
+        self._late = Log(job.spark, job.path("late_records"))
+        self._early = SnapshotTable(job.spark, job.path("early_records"))
+        self._marks = job.notes("admission")
+        self._disorder, self._prepare = disorder, prepare
+
+    def clock(self, before: int | None = None) -> int:
+        return self._marks.notes(before).get("clock", CALENDAR_START)
+
+    def admit(self, batch: Batch) -> None:
+        clock, time = self.clock(batch.id), F.col("event_time")
+        latest = [row.event_time for row in batch.rows.orderBy(F.desc("seq")).take(WITNESSES)]
+        latest = (latest + self._marks.notes(batch.id).get("latest", []))[:WITNESSES]
+        earliest, horizon = clock - self._disorder, median_low(latest or [clock]) + GREATEST_LEAP
+        believed = time <= max(horizon, clock)
+        rows = batch.rows
+        if self._early.has_revision(before=batch.id):
+            rows = rows.unionByName(self._early.read(batch.id))
+        self._late.write(rows.where(time < earliest), batch.id)
+        self._early.write(rows.where(~believed), batch.id)
+        self.admitted.write(self._prepare(rows.where((time >= earliest) & believed)), batch.id)
+        reached = self.admitted.changes(batch.id).agg(F.greatest(F.max(time), F.lit(clock)))
+        self._marks.commit(None, batch.id, clock=reached.first()[0], latest=latest)
+
+    def usable(self, times: TimeRanges) -> DataFrame:
+        """The admitted rows at some times, and the early ones."""
+        return self.admitted.read(times=times).unionByName(self._prepare(self._early.read()))

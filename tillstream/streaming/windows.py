@@ -1,17 +1,29 @@
 """Sliding-window totals and rankings, kept up to date from spans of partial counts."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillstream.operators.ranking import ranking_reports
-from tillstream.operators.sliding import Sliding, sliding_top
+from tillstream.functions.time import period_number
+from tillstream.operators.joins import join_on, union_all
+from tillstream.operators.ranking import ranking_reports, top_n
+from tillstream.operators.sliding import Sliding, sliding_top, window_candidates
+from tillstream.session import side_by_side
 from tillstream.sinks.reports import write_reports
+from tillstream.sinks.revisions import Revisions
 from tillstream.sinks.tables import KeyedTable
 from tillstream.sinks.time_ranges import TimeRanges
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.job import Job
 from tillstream.streaming.results import Results
+from tillstream.streaming.scope import Scope
+from tillstream.workspace import cached
+
+RANKING_KEY = ("window_end", "rank")
 
 
 def sliding_view(
@@ -22,23 +34,69 @@ def sliding_view(
     return IncrementalView(spans, results, transform, looks_back=window.reach)
 
 
-def ranking_view(
-    job: Job, window: Sliding, subject: str, measure: str, size: int, due: str | None
-) -> IncrementalView:
-    """A view that keeps the table `rankings`, and writes each new ranking as text to `reports`.
+@dataclass
+class RankingView:
+    """Keeps in `results` the `size` values of `subject` with the greatest `measure` per window.
 
-    A late span has its windows ranked again as a whole, and reported again if that changes them.
+    Counts only rise, so a window's new leaders are among its old ones and the subjects that a
+    batch touches. Only those subjects are summed again, and only around the times that are touched.
     """
-    results = job.results("rankings", ["window_end", "rank"], time="window_end", due=due)
-
-    def report(table: KeyedTable, revision: int) -> None:
-        rankings = changed = table.changes(revision)
-        if table.revisions(before=revision):
-            nearby = table.read(times=TimeRanges.covering(changed, "window_end"))
-            rankings = nearby.join(changed.select("window_end"), "window_end", "semi")
-        write_reports(ranking_reports(rankings, subject, measure), job.path("reports"), revision)
-
-    results.listeners.append(report)
-    return sliding_view(
-        job, window, results, lambda spans: sliding_top(spans, window, subject, measure, size)
-    )
+
+    job: Job
+    window: Sliding
+    subject: str
+    measure: str
+    size: int
+    results: Results
+
+    def __post_init__(self):
+        self._spans = self.job.state("spans", time="first_end")
+
+    def add(self, spans: DataFrame, batch: Batch) -> None:
+        """Count in the spans that are made of a batch's rows."""
+        if not self._spans.has_revision(before=batch.id):
+            self._spans.write(spans, batch.id)
+            ranked = sliding_top(self._spans.read(), self.window, *self._ranking)
+            return self.results.publish(ranked, batch)
+        with cached(spans):
+            remember = partial(self._spans.write, spans, batch.id)
+            side_by_side(self.job.spark, remember, partial(self._revise, spans, batch))
+
+    def spans_to_sum(self, spans: DataFrame, batch: Batch) -> DataFrame:
+        """New `spans`, and the stored ones of the same subjects that may overlap them."""
+        size = self.window.size
+        stretch = period_number("first_end", size)
+        touched = spans.select(self.subject, F.explode(F.sequence(stretch - 1, stretch + 1)))
+        stored = self._spans.read(batch.id, batch.times.widened(size, size))
+        keys = [self.subject, "stretch"]
+        nearby = join_on(stored.withColumn("stretch", stretch), touched.toDF(*keys), keys, "semi")
+        return nearby.drop("stretch").unionByName(spans)
+
+    def write_reports(self) -> None:
+        """From now on, write each new or changed ranking as text to the job's `reports`."""
+        reports = Revisions(self.job.spark, self.job.path("reports"))
+
+        def report(table: KeyedTable, revision: int) -> None:
+            rankings = changed = table.changes(revision)
+            if table.has_revision(before=revision):
+                nearby = table.read(times=TimeRanges.covering(changed, "window_end"))
+                rankings = nearby.join(changed.select("window_end"), "window_end", "semi")
+            write_reports(ranking_reports(rankings, self.subject, self.measure), reports, revision)
+
+        self.results.listeners.append(report)
+
+    @property
+    def _ranking(self) -> tuple[str, str, int]:
+        return self.subject, self.measure, self.size
+
+    def _revise(self, spans: DataFrame, batch: Batch) -> None:
+        scope = Scope(batch.times.widened(0, self.window.size))
+        risen = window_candidates(self.spans_to_sum(spans, batch), self.window, *self._ranking)
+        # In a window that a subject's new spans miss, its sum may be short. The old one then holds.
+        contenders = (
+            union_all([self.results.before(batch, scope), scope.inside(risen, "window_end")])
+            .groupBy("window_end", self.subject)
+            .agg(F.max(self.measure).alias(self.measure))
+        )
+        ranked = top_n(contenders, ["window_end"], [F.desc(self.measure), self.subject], self.size)
+        self.results.publish(ranked.select(*RANKING_KEY, self.subject, self.measure), batch, scope)
