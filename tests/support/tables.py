@@ -47,3 +47,9 @@ def deliver_lines(data_dir, feed: str, lines: list[str], first_seq: int = 1) ->
         for seq, line in enumerate(lines, first_seq)
     ]
     return deliver(data_dir, "feed_lines", rows)
+
+
+def request_line(second: int, status: int = 200, path: str = "/", referrer: str = "-") -> str:
+    """A made-up line of the web server log, for a time in January 1970."""
+    time = datetime.fromtimestamp(second, UTC).strftime("%d/Jan/%Y:%H:%M:%S +0000")
+    return f'10.0.0.1 - - [{time}] "GET {path} HTTP/1.1" {status} 10 "shop.example" "{referrer}" -'

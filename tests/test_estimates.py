@@ -15,6 +15,7 @@ from tillstream.plans.quality.sql import TIMED_ROWS
 from tillstream.plans.traffic.jobs import category_visitors_sliding_approx, estimate_visitors
 from tillstream.plans.traffic.reports import uv_sketch_rollup
 from tillstream.plans.traffic.sql import EXACT_CATEGORY_VISITORS, EXACT_VISITOR_LEVELS
+from tillstream.sinks.tables import open_table
 from tillstream.sources.sql import EVENT_DAY, VIEWS, utc_day
 from tillstream.sources.tables import table_path
 
@@ -120,3 +121,6 @@ def test_a_bloom_filter_counts_a_little_low_and_ignores_replays(spark, tmp_path)
     assert 0.99 * visitors <= first.visitors < visitors
     deliver_lines(tmp_path, "behavior", lines, first_seq=visitors + 1)
     assert estimate_visitors(spark, source, str(tmp_path / "job"), bits).collect() == [first]
+    memory = open_table(spark, f"{tmp_path}/job/_state/bitmaps")
+    assert sum(8 * len(row.bits) for row in memory.read().collect()) <= bits
+    assert memory.changes(memory.latest()).isEmpty()

@@ -3,22 +3,33 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.tables import deliver, deliver_lines, deliver_records
+from tests.support.tables import deliver, deliver_lines, deliver_records, request_line
 from tillstream import RunOptions, read_table
+from tillstream.operators.sliding import Sliding, pane_spans
 from tillstream.plans.ads import jobs as ads
+from tillstream.plans.ingest.monitor import monitor_feeds
 from tillstream.plans.items import jobs as items
 from tillstream.plans.logins import jobs as logins
 from tillstream.plans.orders import jobs as orders
+from tillstream.plans.overview.unfinished import track_unfinished
 from tillstream.plans.payments import jobs as payments
+from tillstream.plans.shoppers.profiles import maintain_profiles
 from tillstream.plans.traffic import jobs as traffic
 from tillstream.plans.web import jobs as web
+from tillstream.plans.web.alerts import alert_on_server_errors
 from tillstream.plans.web.sql import HOT_URLS
 from tillstream.sinks.tables import open_table
+from tillstream.sinks.time_ranges import TimeRanges
+from tillstream.sources.tables import table_path
+from tillstream.streaming.batch import Batch
+from tillstream.streaming.job import Job
+from tillstream.streaming.windows import RANKING_KEY, RankingView
 
 GOING_ON = RunOptions(more_to_come=True)
 
@@ -33,6 +44,12 @@ def written(spark, output):
     return lambda table, *columns: rows_of(read_table(spark, f"{output}/{table}"), *columns)
 
 
+def stored_rows(spark, path: str) -> int:
+    """The rows and deletions that all writes have put into a table."""
+    table = open_table(spark, path)
+    return sum(table.changes(revision).count() for revision in table.revisions())
+
+
 def test_paid_orders_come_at_once_and_timeouts_when_due(spark, tmp_path, output, written):
     source = deliver_lines(tmp_path, "order", ["1,create,,0", "2,create,,0", "1,pay,a,59"])
     orders.match_orders_and_payments(spark, source, output, limit=60, options=GOING_ON)
@@ -50,6 +67,7 @@ def test_paid_orders_come_at_once_and_timeouts_when_due(spark, tmp_path, output,
 
     orders.match_orders_and_payments(spark, source, output, limit=60)
     assert written("exceptions") == [(3, 60, None, "order timeout")]
+    assert [stored_rows(spark, f"{output}/{name}") for name in ("paid", "exceptions")] == [2, 3]
 
 
 def test_a_stalled_feed_raises_no_false_alarms(spark, tmp_path, output, written):
@@ -73,7 +91,7 @@ def test_a_late_click_displaces_one_but_warns_no_second_time(spark, tmp_path, ou
     counts = ads.count_clicks_by_province(spark, source, output, limit=2)
     assert rows_of(counts.where("window_end = 15")) == [(15, "north", 2, 1), (15, "south", 2, 1)]
     assert written("blacklist", "warning_time", "message") == [(11, "Click over 2 time today.")]
-    assert open_table(spark, f"{output}/blacklist").scan().count() == 1
+    assert stored_rows(spark, f"{output}/blacklist") == 1
 
 
 def test_clicks_pass_in_arrival_order(spark, tmp_path, output, written):
@@ -107,28 +125,86 @@ def test_bad_lines_are_quarantined_and_counts_are_printed(spark, tmp_path, outpu
     ]
 
 
-def test_a_state_horizon_drops_only_the_rows_beyond_it(spark, tmp_path, output):
-    options = RunOptions(state_horizon="3 hours")
-    views = [f"1,1,1,pv,{hour * 3600}" for hour in (1, 8, 9)]
-    source = deliver_lines(tmp_path, "behavior", views)
-    traffic.count_page_views(spark, source, output, options)
-    deliver_lines(tmp_path, "behavior", views, first_seq=4)
-    counts = traffic.count_page_views(spark, source, output, options)
-    assert rows_of(counts) == [(2 * 3600, 1), (9 * 3600, 2), (10 * 3600, 2)]
+def test_the_console_prints_every_change(spark, tmp_path, output, capsys):
+    source = deliver_lines(tmp_path, "behavior", [f"1,1,1,pv,{3600 * hour}" for hour in range(500)])
+    traffic.count_page_views(spark, source, output, RunOptions(console=True))
+    assert capsys.readouterr().out.count("page_views:page_views> window_end=") == 500
+
+
+def test_a_job_on_an_empty_folder_gives_an_empty_typed_result(spark, tmp_path, output):
+    (tmp_path / "inbox").mkdir()
+    counts = traffic.count_page_views(spark, str(tmp_path / "inbox"), output)
+    assert (counts.dtypes, counts.collect()) == ([("window_end", "bigint"), ("views", "bigint")], [])
+
+
+def test_closed_days_leave_the_click_counts(spark, sample_dir, output, written):
+    ads.limit_clicks_on_arrival(spark, table_path(sample_dir, "ad_click_log"), output)
+    days = sorted(set(written("warnings", "arrival_day")))
+    assert len(days) > 2 and min(written("_state/counts", "arrival_day")) >= days[-1]
+
+
+def test_the_monitor_prints_each_changed_file_under_its_feed(spark, tmp_path, output, capsys):
+    lines = [
+        {"seq": seq, "feed": "receipt", "file_name": f"{seq}.csv", "line": f"a,card,{seq}"}
+        for seq in range(300)
+    ]
+    source = deliver(tmp_path, "feed_lines", lines)
+    monitor_feeds(spark, source, output)
+    assert capsys.readouterr().out.count("receipt> {") == 300
+    deliver(tmp_path, "feed_lines", [{**lines[7], "seq": 300, "line": ""}])
+    files = monitor_feeds(spark, source, output)
+    assert capsys.readouterr().out.count("receipt> {") == 1
+    assert rows_of(files.where("total_lines > 1")) == [("receipt", "7.csv", 2, 1, 7, 7)]
+
+
+def test_error_alerts_come_at_closing_and_are_revised_for_a_minute(spark, tmp_path, output, written):
+    positions = count()
+
+    def run(*requests: tuple[int, int]):
+        lines = [{"seq": next(positions), "line": request_line(*request)} for request in requests]
+        source = deliver(tmp_path, "access_log", lines)
+        return rows_of(alert_on_server_errors(spark, source, output, 2, 50, GOING_ON))
+
+    assert run((0, 500), (1, 599), (5, 200)) == []
+    assert run((6, 200)) == [(5, 2, 2, 5)]
+    assert run((11, 503), (2, 200), (3, 499)) == [(5, 4, 2, 5)]
+    assert run((65, 200), (4, 600)) == []
+    assert run((66, 200), (4, 500), (4, 500)) == [(end, 10, 5, 15) for end in range(15, 66, 5)]
+    assert min(written("_state/windows", "window_end")) == (10,)
+
+
+def test_finished_entries_leave_the_state(spark, sample_dir, output, written):
+    logs = [table_path(sample_dir, log) for log in ("order_log", "receipt_log", "ad_click_log")]
+    opened = track_unfinished(spark, *logs, output).where("kind <> 'click_count'").agg(F.sum("opened"))
+    held = [role for (role,) in written("_state/held", "role") if role != "click_count"]
+    assert len(held) < opened.first()[0] / 20
+
+
+def test_the_history_is_loaded_once(spark, tmp_path, output):
+    history = deliver_records(tmp_path, "user_behavior", [(1, 5, 9, "pv", 20), (1, 5, None, "pv", 30)])
+    message = {"shard": 0, "msg_offset": 0, "payload": "1,5,8,pv,10", "arrived_at": datetime.now(UTC)}
+    topic = deliver(tmp_path, "behavior_topic", [message])
+    maintain_profiles(spark, history, topic, output)
+    deliver(tmp_path, "behavior_topic", [message, {**message, "msg_offset": 64, "payload": "2,5,8,buy,4"}])
+    profiles = maintain_profiles(spark, "no such folder", topic, output)
+    assert rows_of(profiles) == [(1, 10, 30, 3, 0, 8), (2, 4, 4, 0, 1, None)]
+
+
+def test_a_late_view_has_only_its_own_item_summed_again(spark, output):
+    job, window = Job(spark, "ranking", output, None), Sliding(60, 20)
+    view = RankingView(job, window, "item", "views", 2, job.results("top", RANKING_KEY, "window_end"))
 
+    def spans_and_batch(number: int, views: list[tuple[int, int]]):
+        rows = spark.createDataFrame(views, "item bigint, event_time bigint")
+        times = TimeRanges.merging((time, time) for _, time in views)
+        spans = pane_spans(rows, window, ["item"], views=F.count("*"))
+        return spans, Batch(number, rows, None, None, False, times)
 
-def test_a_state_horizon_waits_for_the_slower_feed(spark, tmp_path, output):
-    options = RunOptions(state_horizon="1 minute")
-    pays = deliver_lines(tmp_path / "a", "order", ["1,pay,a,1000", "2,pay,b,90000"])
-    receipts = deliver_lines(tmp_path / "b", "receipt", ["z,card,900"])
-    payments.pair_payments(spark, pays, receipts, output, options=options)
-    deliver_lines(tmp_path / "a", "order", ["3,pay,c,90001"], first_seq=3)
-    deliver_lines(tmp_path / "b", "receipt", ["a,card,1005", "b,card,90000"], first_seq=2)
-    pairs = payments.pair_payments(spark, pays, receipts, output, options=options)
-    assert rows_of(pairs, "tx_id") == [("a",), ("b",)]
-    state = spark.read.format("statestore").option("joinSide", "left")
-    kept = state.load(f"{output}/_state/queries/pairs").select("value.tx_id").distinct()
-    assert rows_of(kept) == [("b",), ("c",)]
+    view.add(*spans_and_batch(1, [(item, 0) for item in range(50)]))
+    late = spans_and_batch(2, [(7, 1), (8, 9000)])
+    assert rows_of(view.spans_to_sum(*late), "item", "first_end") == [(7, 20), (7, 20), (8, 9020)]
+    view.add(*late)
+    assert rows_of(view.results.read().where("window_end = 60")) == [(60, 1, 7, 2), (60, 2, 0, 1)]
 
 
 def test_rankings_are_reported_as_windows_close_and_at_the_end(spark, tmp_path, output, written):
@@ -164,7 +240,7 @@ def test_the_dashboard_revises_early_rankings_into_the_final_ones(spark, awkward
 def test_a_running_job_takes_new_files_and_stops_as_a_whole(spark, tmp_path, output):
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
-        while not (tmp_path / f"output/_state/queries/hours/commits/{number}").exists():
+        while not (tmp_path / f"output/_state/queries/behavior/commits/{number}").exists():
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 

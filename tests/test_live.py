@@ -1,19 +1,23 @@
 """The jobs that run under a watermark. All log lines here are made up for the test."""
 
 import random
+from functools import partial
+from itertools import count
 
 import pytest
 
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.tables import deliver_lines
+from tillstream import RunOptions, read_table
 from tillstream.plans.live import jobs, sql
+from tillstream.plans.orders.sql import CREATE_THEN_PAY
 
 START = 1740787200
 BIG_ID = 2**62 + 1
 
 
 def disordered(seconds: int, line) -> list[str]:
-    """600 lines over so many seconds around a state group's edge, up to five out of order."""
+    """600 lines over so many seconds around midnight, up to five out of order."""
     draw = random.Random(11)
     times = [START + draw.randint(-seconds // 2, seconds // 2) for _ in range(600)]
     times.sort(key=lambda time: time + draw.randint(0, 5))
@@ -31,13 +35,8 @@ def order_event(draw, time):
 @pytest.mark.parametrize(
     ("job", "feed", "lines", "expected"),
     [
-        (jobs.announce_login_fails, "login", disordered(120, login), sql.SETTLED_FAIL_PAIRS),
-        (
-            jobs.announce_order_timeouts,
-            "order",
-            [*disordered(4000, order_event), f"0,pay,,{START + 9000}"],
-            sql.SETTLED_ORDER_VERDICTS,
-        ),
+        (jobs.announce_login_fails, "login", disordered(120, login), sql.BARE_FAIL_PAIRS),
+        (jobs.announce_order_timeouts, "order", disordered(4000, order_event), CREATE_THEN_PAY),
     ],
     ids=["strict", "relaxed"],
 )
@@ -49,26 +48,49 @@ def test_disorder_and_restarts_do_not_change_matches(spark, tmp_path, job, feed,
     assert_matches_sql(result, expected, tmp_path)
 
 
-def test_a_timer_emits_the_timeout_and_clears_the_state(spark, tmp_path):
-    output = str(tmp_path / "output")
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def run(spark, tmp_path, output):
+    """Deliver lines, run a job whose input goes on, and give its settled results."""
+    positions = count(1, 100)
+
+    def run_job(job, feed, *lines):
+        source = deliver_lines(tmp_path, feed, list(lines), first_seq=next(positions))
+        return rows_of(job(spark, source, output, disorder=5, options=RunOptions(more_to_come=True)))
+
+    return run_job
+
+
+def test_the_watermark_emits_a_timeout_and_clears_its_state(spark, output, run):
+    orders = partial(run, jobs.announce_order_timeouts, "order")
+    others = [f"{order},create,,{START + 2000}" for order in (2, 3, 4)]
+    timeout = (1, 1, START, None, "timeout")
+    assert orders(f"1,create,,{START}", f"9,create,,{1000 * START}", *others) == [timeout]
+    assert orders(f"1,pay,a,{START + 10}") == [timeout]
+    assert rows_of(read_table(spark, f"{output}/late_records"), "tx_id") == [("a",)]
+    assert rows_of(read_table(spark, f"{output}/quarantine/order"), "seq") == [(2,)]
+    state = spark.read.format("statestore").option("joinSide", "left").option("operatorId", 1)
+    kept = state.load(f"{output}/_state/queries/verdicts").select("value.first_order")
+    assert rows_of(kept) == [(2,), (3,), (4,)]
 
-    def run(line, seq):
-        source = deliver_lines(tmp_path, "order", [line], first_seq=seq)
-        return rows_of(jobs.announce_order_timeouts(spark, source, output), "order_id", "result")
 
-    assert run(f"1,create,,{START}", 1) == []
-    assert run(f"2,pay,b,{START + 5000}", 2) == [(1, "timeout")]
-    assert run(f"1,pay,a,{START + 10}", 3) == [(1, "timeout")]
-    state = spark.read.format("statestore").load(f"{output}/_state/queries/verdicts")
-    assert rows_of(state.selectExpr("explode(value.groupState.order_id)").distinct()) == [(2,)]
+def test_a_view_far_ahead_waits_without_silencing_the_others(spark, output, run):
+    def views(*seconds):
+        return run(jobs.close_traffic_hours, "behavior", *[f"1,1,1,pv,{time}" for time in seconds])
 
+    next_year = 365 * 86400
+    assert views(-3600, -1, next_year) == []
+    assert views(-2, 0, 7) == [(0, 3, 1)]
+    assert views(-10) == [(0, 3, 1)]
+    assert rows_of(read_table(spark, f"{output}/early_records"), "event_time") == [(next_year,)]
+    assert rows_of(read_table(spark, f"{output}/late_records"), "event_time") == [(-10,)]
 
-def test_an_hour_is_appended_once_and_later_views_are_ignored(spark, tmp_path):
-    def run(views, seq):
-        lines = [f"{user},1,1,pv,{START + second}" for user, second in views]
-        source = deliver_lines(tmp_path, "behavior", lines, first_seq=seq)
-        return rows_of(jobs.close_traffic_hours(spark, source, str(tmp_path / "output")))
 
-    assert run([(1, 0), (1, 5)], 1) == []
-    assert run([(1000, 3599), (1, 3601)], 3) == [(START + 3600, 3, 2)]
-    assert run([(3, 10)], 5) == [(START + 3600, 3, 2)]
+def test_a_time_in_milliseconds_does_not_stop_the_login_job(run):
+    times = [1000 * START, START, START + 1, START + 20]
+    warnings = run(jobs.announce_login_fails, "login", *[f"9,ip,fail,{time}" for time in times])
+    assert warnings == [(9, 2, 3, START, START + 1)]

@@ -63,6 +63,15 @@ def test_daily_loads_survive_stops_repeats_and_any_order(spark, awkward_dir, tmp
     assert_matches_sql(load(second), MERGED_HOURLY_TRAFFIC, awkward_dir)
 
 
+def test_loading_a_day_again_takes_in_its_further_files(spark, awkward_rows, tmp_path):
+    output, days = str(tmp_path / "output"), [date(2025, 2, 28), date(2025, 3, 1)]
+    for half in range(2):
+        deliver(tmp_path, "user_behavior", awkward_rows["user_behavior"][half::2])
+        for day in days[: half + 1]:
+            traffic = load_traffic_day(spark, str(tmp_path), day, output)
+    assert_matches_sql(traffic, MERGED_HOURLY_TRAFFIC, tmp_path)
+
+
 def test_a_backfill_replaces_its_earlier_counts(spark, sample_dir, awkward_dir, tmp_path):
     item_view_counts_sliding(spark, sample_dir, str(tmp_path))
     item_view_counts_sliding(spark, awkward_dir, str(tmp_path))

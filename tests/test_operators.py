@@ -1,8 +1,9 @@
 """Windows, joins, graphs and co-occurrence, on shapes that the shop's tables do not have."""
 
 import random
+from bisect import bisect_left
 from collections import Counter
-from itertools import permutations
+from itertools import accumulate, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from tests.support.compare import rows_of
 from tillstream.operators import cooccurrence, graph
 from tillstream.operators.joins import interval_join, join_on
+from tillstream.operators.matching import match_one_to_one
 from tillstream.operators.ranking import top_n
 from tillstream.operators.sliding import Sliding, pane_spans, sliding_top, sliding_totals
+from tillstream.plans.logins.rules import fail_groups
 
 
 @pytest.mark.parametrize("window", [Sliding(60, 60), Sliding(21, 7), Sliding(100, 2)], ids=str)
@@ -77,11 +80,10 @@ def test_a_long_chain_and_a_hub_are_connected_in_few_iterations(spark, monkeypat
     assert len(iterations) <= 25
 
 
-@pytest.mark.parametrize("mask_bits", [2, cooccurrence.MASK_BITS])
-def test_companions_are_exact_with_giant_baskets(spark, monkeypatch, mask_bits):
-    monkeypatch.setattr(cooccurrence, "MASK_BITS", mask_bits)
+@pytest.mark.parametrize("large", [[300, 150, 90, 70, 66], range(65, 165)], ids=["few", "many"])
+def test_companions_are_exact_with_giant_baskets(spark, large):
     draw = random.Random(5)
-    sizes = [300, 150, 90, 70, 66, *[draw.randint(1, 6) for _ in range(150)]]
+    sizes = [*large, *[draw.randint(1, 6) for _ in range(150)]]
     baskets = [draw.sample(range(-50, 450), size) for size in sizes]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     ranks, expected = Counter(), []
@@ -104,3 +106,51 @@ def test_a_basket_of_everything_is_not_paired(spark):
         (2, 199_999),
         (3, 3),
     ]
+
+
+def test_hundreds_of_large_baskets_are_not_paired(spark, monkeypatch):
+    paired = []
+    count_pairs = cooccurrence._count_pairs
+
+    def counting(contents, large):
+        paired.append(contents.count())
+        return count_pairs(contents, large)
+
+    monkeypatch.setattr(cooccurrence, "_count_pairs", counting)
+    contents = spark.range(200 * 400).selectExpr("id div 400 AS basket", "id % 800 AS item")
+    assert rows_of(cooccurrence.top_companions(contents, 1).groupBy("shared").count()) == [(100, 800)]
+
+
+def unbroken_times(draw: random.Random, steps: list[int]) -> list[int]:
+    """Some hours of times, around 1970, that never pause for longer than the greatest step."""
+    return list(accumulate(draw.choices(steps, k=9000), initial=-5000))
+
+
+def test_a_burst_of_failures_is_grouped_across_hours_without_python(spark, capsys):
+    times, groups = unbroken_times(random.Random(6), [0, 1, 1, 1, 2]), []
+    for time in times:
+        if groups and time <= groups[-1][0] + 2:
+            groups[-1].append(time)
+        else:
+            groups.append([time])
+    logins = spark.createDataFrame(list(enumerate(times)), "seq bigint, event_time bigint")
+    warnings = fail_groups(logins.selectExpr("*", "1L AS user_id", "'fail' AS event_type"))
+    expected = [(group[0], len(group)) for group in groups if len(group) > 1]
+    assert rows_of(warnings, "first_fail_time", "fails") == expected
+    warnings.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+
+
+def test_a_hot_key_is_matched_one_to_one_across_hours(spark):
+    lefts, rights = (unbroken_times(random.Random(seed), [0, 1, 3]) for seed in (7, 8))
+    expected, free = [], 0
+    for seq, time in enumerate(lefts):
+        free = max(free, bisect_left(rights, time - 5))
+        if free < len(rights) and rights[free] <= time + 5:
+            expected.append((seq, free))
+            free += 1
+    sides = [(0, times is lefts, *row) for times in (lefts, rights) for row in enumerate(times)]
+    rows = spark.createDataFrame(sides, "key int, is_left boolean, seq bigint, event_time bigint")
+    pairs = rows_of(match_one_to_one(rows, ["key"], F.col("is_left"), 5), "left.seq", "right.seq")
+    assert [pair for pair in pairs if None not in pair] == expected
+    assert len(pairs) == len(sides) - len(expected)

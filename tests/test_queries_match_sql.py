@@ -9,6 +9,7 @@ from tillstream.plans.ads import reports as ads_reports
 from tillstream.plans.ads import sql as ads_sql
 from tillstream.plans.ingest import jobs as ingest_jobs
 from tillstream.plans.ingest import loads as ingest_loads
+from tillstream.plans.ingest import monitor as ingest_monitor
 from tillstream.plans.ingest import sql as ingest_sql
 from tillstream.plans.items import jobs as items_jobs
 from tillstream.plans.items import reports as items_reports
@@ -27,18 +28,22 @@ from tillstream.plans.orders import sql as orders_sql
 from tillstream.plans.overview import jobs as overview_jobs
 from tillstream.plans.overview import reports as overview_reports
 from tillstream.plans.overview import sql as overview_sql
+from tillstream.plans.overview import unfinished as overview_unfinished
+from tillstream.plans.overview import withdrawals as overview_withdrawals
 from tillstream.plans.payments import jobs as payments_jobs
 from tillstream.plans.payments import reports as payments_reports
 from tillstream.plans.payments import sql as payments_sql
 from tillstream.plans.quality import reports as quality_reports
 from tillstream.plans.quality import sql as quality_sql
 from tillstream.plans.shoppers import jobs as shoppers_jobs
+from tillstream.plans.shoppers import profiles as shoppers_profiles
 from tillstream.plans.shoppers import reports as shoppers_reports
 from tillstream.plans.shoppers import sql as shoppers_sql
 from tillstream.plans.traffic import jobs as traffic_jobs
 from tillstream.plans.traffic import loads as traffic_loads
 from tillstream.plans.traffic import reports as traffic_reports
 from tillstream.plans.traffic import sql as traffic_sql
+from tillstream.plans.web import alerts as web_alerts
 from tillstream.plans.web import jobs as web_jobs
 from tillstream.plans.web import reports as web_reports
 from tillstream.plans.web import sql as web_sql
@@ -57,6 +62,7 @@ SQL_OF = {
     ingest_jobs.behavior_dedup_stream: ingest_sql.DISTINCT_EVENTS,
     ingest_loads.feed_ingest: ingest_sql.FEED_LINES_WITH_STATUS,
     ingest_loads.access_log_ingest: ingest_sql.REQUEST_LINES_WITH_STATUS,
+    ingest_monitor.feed_monitor_job: ingest_sql.FILE_FIGURES,
     items_jobs.hot_items_job: items_sql.HOT_ITEMS,
     items_jobs.hot_categories_job: items_sql.HOT_CATEGORIES,
     items_jobs.topic_tail_from_latest: items_sql.HOT_ITEMS_AFTER_JOINING,
@@ -66,9 +72,9 @@ SQL_OF = {
     items_reports.item_mean_event_time: items_sql.MEAN_VIEW_TIMES,
     items_reports.top_items_per_category: items_sql.TOP_ITEMS_PER_CATEGORY,
     items_reports.trending_items: items_sql.TRENDING_ITEMS,
-    live_jobs.traffic_closed_hours_live: live_sql.CLOSED_HOURS,
-    live_jobs.login_fail_live: live_sql.SETTLED_FAIL_PAIRS,
-    live_jobs.order_timeout_live: live_sql.SETTLED_ORDER_VERDICTS,
+    live_jobs.traffic_closed_hours_live: live_sql.HOURLY_TRAFFIC,
+    live_jobs.login_fail_live: live_sql.BARE_FAIL_PAIRS,
+    live_jobs.order_timeout_live: orders_sql.CREATE_THEN_PAY,
     logins_jobs.login_fail_pairs_job: logins_sql.FAIL_PAIRS,
     logins_jobs.login_fail_pattern_job: logins_sql.PUNCTUAL_FAIL_PAIRS,
     logins_jobs.login_fail_timer_job: logins_sql.FAIL_GROUPS,
@@ -90,6 +96,8 @@ SQL_OF = {
     overview_jobs.alert_feed_stream: overview_sql.ALERTS,
     overview_reports.shop_overview_hourly: overview_sql.HOURLY_OVERVIEW,
     overview_reports.user_risk_daily: overview_sql.DAILY_USER_RISK,
+    overview_unfinished.state_clearing_job: overview_sql.HOURLY_UNFINISHED,
+    overview_withdrawals.alert_withdrawals: overview_sql.WITHDRAWN_ALERTS,
     payments_jobs.tx_interval_join_job: payments_sql.MATCHING_PAIRS,
     payments_jobs.tx_reconcile_job: payments_sql.RECONCILIATION,
     payments_reports.unmatched_tx_reasons: payments_sql.UNMATCHED_REASONS,
@@ -102,6 +110,7 @@ SQL_OF = {
     quality_reports.log_silences: quality_sql.LOG_SILENCES,
     quality_reports.log_quality_report: quality_sql.LOG_QUALITY,
     shoppers_jobs.cart_abandonment_stream: shoppers_sql.CART_OUTCOMES,
+    shoppers_profiles.shopper_profiles_job: shoppers_sql.PROFILES,
     shoppers_reports.direct_buys_strict_sequence: shoppers_sql.DIRECT_BUYS,
     shoppers_reports.purchase_funnel: shoppers_sql.PURCHASE_FUNNEL,
     shoppers_reports.items_bought_together: shoppers_sql.BOUGHT_TOGETHER,
@@ -115,6 +124,7 @@ SQL_OF = {
     traffic_reports.uv_exact_rollup: traffic_sql.VISITOR_ROLLUP,
     traffic_reports.visits_daily: traffic_sql.DAILY_VISITS,
     traffic_reports.visitor_retention: traffic_sql.VISITOR_RETENTION,
+    web_alerts.server_error_alerts_job: web_sql.SERVER_ERROR_ALERTS,
     web_jobs.hot_urls_job: web_sql.HOT_URLS,
     web_reports.hot_paths_topn: web_sql.HOT_PATHS,
     web_reports.url_window_late_updates: web_sql.LATE_URL_HITS,

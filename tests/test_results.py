@@ -1,6 +1,7 @@
 """Holding results back, and delivering them at the end of the input."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
 from tillstream.streaming.batch import Batch
@@ -10,13 +11,13 @@ from tillstream.streaming.results import Results
 @pytest.fixture
 def restart(spark, tmp_path):
     routes = {f"{tmp_path}/alarms": "NOT solved", f"{tmp_path}/solved": "solved"}
-    due = "IF(solved, NULL, 100)"
+    due = F.expr("IF(solved, NULL, 100)")
     return lambda: Results(spark, routes, f"{tmp_path}/waiting", key=["id"], due=due)
 
 
-def batch(spark, number, solved):
+def publish(spark, results, number, solved):
     rows = spark.range(1).selectExpr("id", f"{solved} AS solved")
-    return Batch(number, rows, clock_before=None, clock=0, is_last=False)
+    results.publish(rows, Batch(number, rows, clock_before=None, clock=0, is_last=False))
 
 
 def stop(*_):
@@ -25,7 +26,7 @@ def stop(*_):
 
 def test_a_delivery_that_is_cut_short_is_finished_once(spark, restart):
     results = restart()
-    results(batch(spark, 0, solved=False))
+    publish(spark, results, 0, solved=False)
     assert rows_of(results.read()) == []
     results.listeners.append(stop)
     with pytest.raises(KeyboardInterrupt):
@@ -37,13 +38,13 @@ def test_a_delivery_that_is_cut_short_is_finished_once(spark, restart):
 
 def test_nothing_is_delivered_behind_a_half_written_batch(spark, restart):
     results = restart()
-    results(batch(spark, 0, solved=False))
+    publish(spark, results, 0, solved=False)
     results.listeners.append(stop)
     with pytest.raises(KeyboardInterrupt):
-        results(batch(spark, 1, solved=True))
+        publish(spark, results, 1, solved=True)
 
     results = restart()
     results.listeners.append(lambda *_: pytest.fail("an outdated alarm was delivered"))
     results.deliver_waiting()
-    restart()(batch(spark, 1, solved=True))
+    publish(spark, restart(), 1, solved=True)
     assert rows_of(restart().read()) == [(0, True)]

@@ -5,8 +5,10 @@ import os
 import pytest
 
 from tests.support.compare import rows_of
-from tillstream import cli
+from tests.support.tables import request_line
+from tillstream import cli, read_table
 from tillstream.plans.ingest.jobs import collect_text_files
+from tillstream.plans.web.jobs import rank_hot_urls
 from tillstream.sources.topics import KafkaTopic, Subscription, kafka_messages, open_topic
 
 
@@ -15,17 +17,39 @@ def test_lines_are_numbered_by_file_arrival_and_position(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    files = {"order-2.csv": [f"line {n}" for n in range(900)], "login-1.csv": ["", "é\r", " x "]}
-    for arrival, (name, lines) in enumerate(files.items(), start=1):
-        (inbox / name).write_bytes("\n".join(lines).encode())
+    orders = [f"line {number}" for number in range(900)]
+    files = {"order-2.csv": "\n".join(orders), "login-1 +%.csv": "\ufeff\ufeff\né\r\r\n x\r \n"}
+    for arrival, (name, text) in enumerate(files.items(), start=1):
+        (inbox / name).write_bytes(text.encode())
         os.utime(inbox / name, (arrival, arrival))
     collect_text_files(session, str(inbox), str(tmp_path / "output"))
-    (inbox / "ad_click.csv").write_text("last\n")
+    (inbox / "feed=order").mkdir()
+    (inbox / "feed=order" / "late.csv").write_text("last\n")
 
     collected = collect_text_files(session, str(inbox), str(tmp_path / "output"))
-    lines = [(name[:5], name, line) for name, lines in files.items() for line in lines]
-    lines.append(("ad_click", "ad_click.csv", "last"))
-    assert rows_of(collected) == [(seq, *line) for seq, line in enumerate(lines, start=1)]
+    logins = ["\ufeff", "é\r", " x\r "]
+    assert rows_of(collected) == [
+        *((no, no, no, "order", "order-2.csv", line) for no, line in enumerate(orders, 1)),
+        *((900 + no, no, no, "login", "login-1 +%.csv", line) for no, line in enumerate(logins, 1)),
+        (904, 901, 1, "order", "late.csv", "last"),
+    ]
+
+
+def test_a_folder_of_text_files_reaches_a_job_in_one_command(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "login-1.csv").write_text("1,7,1,pv,0\n")
+    for name, views in (("behavior-1.csv", 2), ("more.csv", 4)):
+        (inbox / name).write_text("1,7,1,pv,0\r\n2,7,1,pv,1\n")
+        cli.main(f"count-page-views --source {inbox} --output {tmp_path}/out".split())
+        assert rows_of(read_table(spark, f"{tmp_path}/out/page_views")) == [(3600, views)]
+
+
+def test_the_web_server_log_can_be_a_text_file(spark, tmp_path):
+    (tmp_path / "access.log").write_text(f"{request_line(0)}\n{request_line(1)}\n")
+    rankings = rank_hot_urls(spark, str(tmp_path / "access.log"), str(tmp_path / "out"))
+    assert rows_of(rankings) == [(end, 1, '"-"', 2) for end in range(5, 601, 5)]
 
 
 def test_a_csv_file_reaches_the_ranking_through_the_topic(spark, tmp_path, monkeypatch):

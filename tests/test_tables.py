@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 
 from tests.support.compare import rows_of
 from tillstream import read_table
-from tillstream.sinks import time_ranges
+from tillstream.sinks import tables, time_ranges
 from tillstream.sinks.tables import KeyedTable, Table, compact_table, replace_table
 from tillstream.sinks.time_ranges import MAX_RANGES, TimeRanges
 from tillstream.workspace import scratch_folder
@@ -56,6 +56,19 @@ def test_replacing_stores_only_the_differences(spark, tmp_path):
     assert KeyedTable(spark, str(tmp_path / "copy")).revisions() == [1]
 
 
+def test_reads_stay_small_as_revisions_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED_AT", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], time="key"), {}
+    for number in range(11):
+        keys, gone = [number % 5, DAY + number % 2], (number + 3) % 5
+        rows = pairs(spark, *[(key, number) for key in [*keys, gone]])
+        table.write(rows.selectExpr("*", f"key = {gone} AS deleted"))
+        expected |= dict.fromkeys(keys, str(number))
+        expected.pop(gone, None)
+        assert len(table.folders(times=TimeRanges(((0, 9),)))) <= number.bit_count() + 1
+        assert rows_of(read_table(spark, str(tmp_path))) == sorted(expected.items())
+
+
 def test_reading_some_times_opens_only_their_days(spark, tmp_path):
     table = Table(spark, str(tmp_path), time="key")
     table.write(pairs(spark, (-1, "a"), (5, "b"), (9, "c"), (DAY, "d"), (2**61, "broken clock")))
@@ -77,10 +90,10 @@ def test_time_ranges_cover_what_they_are_given_and_stay_few(spans):
         assert any(start <= low and low + length <= end for start, end in bounds)
 
 
-def test_too_many_hours_are_covered_by_one_range(spark, monkeypatch):
+def test_too_many_hours_are_covered_by_coarser_ranges(spark, monkeypatch):
     monkeypatch.setattr(time_ranges, "MAX_HOURS", 3)
-    rows = spark.range(10).selectExpr(f"id * {DAY} AS time")
-    assert TimeRanges.covering(rows, "time").bounds == ((0, 9 * DAY),)
+    rows = spark.range(10).selectExpr(f"IF(id = 9, {2**50}, id * {DAY}) AS time")
+    assert TimeRanges.covering(rows, "time").bounds == ((0, 8 * DAY), (2**50, 2**50))
 
 
 def test_scratch_space_is_in_the_folder_that_the_session_names(spark):
@@ -96,3 +109,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(session, "edges")
+
+
+def test_a_local_session_keeps_its_own_checkpoint_setting():
+    session = Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "local[2]"
+    assert Path(scratch_folder(session, "edges")).parents[1].is_dir()
+    session.sparkContext.setCheckpointDir.assert_not_called()
