@@ -19,6 +19,7 @@ def cleaned(spark, texts: list[str | None]) -> list[str | None]:
 
 
 def clean_plainly(documents: list[list[str]]) -> list[str]:
+    """Try every run of sentences that is long enough, not only the shortest."""
     seen, texts = set(), []
     for sentences in documents:
         gone = set()
@@ -28,7 +29,6 @@ def clean_plainly(documents: list[list[str]]) -> list[str]:
                 if len(words) >= 24 or len(words) >= 16 and stop - first >= 3:
                     gone |= set(range(first, stop)) if words in seen else set()
                     seen.add(words)
-                    break
         texts.append("".join(text for at, text in enumerate(sentences) if at not in gone))
     return texts
 

@@ -5,7 +5,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +39,11 @@ class SpanSize:
 def remove_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     """Cut out every sentence that lies in a span which has occurred before.
 
-    A span starts at every sentence. Spans are equal if their words are, whatever the white space,
-    and come in the order of `doc_id`, then of position. So the first copy of a passage stays, also
-    within one document. `text` is replaced by what is left, and `removed` lists the byte ranges
-    that were cut. Only 128-bit hashes are compared; a span in a third of all documents shrinks in
-    partial aggregates, and adaptive execution splits its join partition.
+    A span starts and one ends at every sentence. Spans are equal if their words are, whatever the
+    white space, and come in the order of `doc_id`, then of position. So the first copy of a passage
+    stays, also within one document. `text` is replaced by what is left, and `removed` lists the
+    byte ranges that were cut. Only 128-bit hashes are compared; a span in a third of all documents
+    shrinks in partial aggregates, and adaptive execution splits its join partition.
 
     Every row is returned, whatever its length, and no rows give no rows. Null and empty texts stay
     as they are. A null `doc_id` comes last, rows that share an id are ordered by a hash of their
@@ -76,17 +76,20 @@ def _hash_spans(chunk: pa.RecordBatch, size: SpanSize) -> Iterator[pa.RecordBatc
 
 
 def _spans(text: bytes, size: SpanSize) -> Iterator[tuple[int, int, bytes]]:
-    """The start, end and hash of the span that begins at each sentence."""
+    """The start, end and hash of the shortest span that begins, or ends, at each sentence."""
     bounds, sentences = _sentences(text, size.run_on_words)
     words_before = list(accumulate(map(len, sentences), initial=0))
     joined = list(map(b" ".join, sentences))
-    for first, before in enumerate(words_before):
-        shortest = bisect_left(words_before, before + size.min_words)
-        longest = bisect_left(words_before, before + size.enough_words)
-        stop = max(shortest, min(first + size.sentences, longest))
-        if stop > len(sentences):
-            return
-        yield bounds[first], bounds[stop], xxh3_128_digest(b" ".join(joined[first:stop]))
+    stops = [
+        max(
+            bisect_left(words_before, before + size.min_words),
+            min(first + size.sentences, bisect_left(words_before, before + size.enough_words)),
+        )
+        for first, before in enumerate(words_before)
+    ]
+    for first, (shortest, next_stop) in enumerate(pairwise(stops)):
+        for stop in range(shortest, min(max(shortest + 1, next_stop), len(bounds))):
+            yield bounds[first], bounds[stop], xxh3_128_digest(b" ".join(joined[first:stop]))
 
 
 def _sentences(text: bytes, run_on_words: int) -> tuple[list[int], list[list[bytes]]]:
