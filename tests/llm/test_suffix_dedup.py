@@ -82,7 +82,10 @@ def grown(spark, tmp_path_factory):
 
 
 def test_levels_merge_like_a_binary_counter(grown):
-    assert grown[2] == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1], [4, 1, 1]]
+    index, _, sizes = grown
+    assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1], [4, 1, 1]]
+    prefixes = [bytes(row.prefix) for row in index.levels()[0].collect()]
+    assert len(prefixes) == len(set(prefixes))
 
 
 def test_batches_find_all_repeats_among_each_other(grown):

@@ -75,6 +75,10 @@ class SuffixIndex:
             matches.write.parquet(f"{self._folder}/{found}")
         self._commit(replace(known, levels={**levels, newest: 1}, matches=[*known.matches, found]))
 
+    def levels(self) -> list[DataFrame]:
+        """The suffix arrays, oldest first: each distinct `prefix`, its first `context` and `copies`."""
+        return list(map(self._read_level, self.manifest.levels))
+
     def matches(self) -> DataFrame:
         """The `context` of each sampled suffix that shares its prefix, hashed as `seed`.
 
@@ -93,7 +97,9 @@ class SuffixIndex:
             batches += older.pop(name)
         if len(merging) < 2:
             return levels
-        merged = self._write_level(reduce(DataFrame.union, map(self._read_level, merging)))
+        # Spark 4.1 lines up the buckets of a union only if its parts are more than bare scans.
+        arrays = [self._read_level(name).where("copies > 0") for name in merging]
+        merged = self._write_level(reduce(DataFrame.union, arrays))
         return {**older, merged: batches}
 
     def _write_level(self, suffixes: DataFrame) -> str:
