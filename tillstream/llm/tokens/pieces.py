@@ -1,11 +1,10 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
-from array import array
 from functools import lru_cache, partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +14,8 @@ from tillstream.llm.documents import text_or_empty
 from tillstream.llm.tasks import map_text_chunks
 
 ID_BYTES = 4
-CACHED_WORDS = 600_000
+CACHE_BYTES = 64 << 20
+WORDS_AT_ONCE = 512
 CHUNK_BYTES = 4 << 20
 # A tokenizer that splits this like its separate words is taken to ignore ASCII white space.
 PROBE = " It's  one\tof the\n2 (two) tests,\r\nisn't\x0bit\x0c? "
@@ -68,27 +68,40 @@ class _WordwiseTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ignores_space = self._ask([PROBE]) == [b"".join(self._ask(PROBE.split()))]
-        self._known: dict[str, bytes] = {}
+        apart = self._ask_words(PROBE.split())
+        self._ignores_space = self._ask_text(PROBE) == b"".join(apart.to_pylist())
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all texts' ids, and the bounds of each text's in them."""
         if not self._ignores_space:
-            return flat_bytes(pa.array(self._ask(texts.to_pylist()), pa.binary()))
+            return flat_bytes(pa.array(map(self._ask_text, texts.to_pylist()), pa.binary()))
         words = split_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(encoded, None))
-        encoded[new] = np.array(self._ask(distinct[new].tolist()), object)
-        # Common words come early, so a full cache is simply left as it is.
-        room = CACHED_WORDS - len(self._known)
-        self._known.update(islice(zip(distinct[new], encoded[new]), room))
-        data, bounds = flat_bytes(pa.array(encoded, pa.binary()).take(words.ids))
+        data, bounds = flat_bytes(self._ids_of(words.vocabulary).take(words.ids))
         return data, bounds[bounds_of(words.counts)]
 
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        distinct = distinct.cast(self._words.type)
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        texts = new.to_numpy(zero_copy_only=False).tolist()
+        lots = (texts[first : first + WORDS_AT_ONCE] for first in range(0, len(texts), WORDS_AT_ONCE))
+        ids = pa.concat_arrays([self._ids, *map(self._ask_words, lots)])
+        # Common words come early, so a full cache is simply left as it is.
+        if self._words.nbytes + new.nbytes + ids.nbytes <= CACHE_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _ask_words(self, words: list[str]) -> pa.Array:
+        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
+        return binary_array(np.array(found.ids, np.uint32), bounds * ID_BYTES)
+
+    def _ask_text(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
 
 
 @lru_cache(maxsize=1)
