@@ -58,6 +58,7 @@ def remove_repeated_sentences(docs: DataFrame, size: SpanSize = SpanSize()) -> D
     firsts = spans.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
     repeated = save_step(firsts.where("copies > 1"), "repeated-spans")
     later = spans.join(repeated, "digest").where(place != F.col("first"))
+    later = save_step(later.select(*IDENTITY, "start", "end"), "later-spans")
     text = F.when(F.isnotnull("text"), kept_bytes().cast("string"))
     return with_removed(docs, later).withColumn("text", text)
 
