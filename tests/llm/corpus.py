@@ -1,4 +1,4 @@
-"""Small corpora for the tests. Every text here is made up, including the deliberately broken ones."""
+"""Small corpora for the tests. Every text is made up, including the deliberately broken ones."""
 
 import random
 
@@ -14,7 +14,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "no break wide \x1c \x00 nul",
+    "no\u00a0break\u2003wide \x1c \x00 nul",
     "émoji 🙂🙂 İSTANBUL ǅ 漢字。かな！",
     "it's <|endoftext|> #$% a\n\na\na\r\n \n ",
     "a" * 3000,

@@ -16,7 +16,7 @@ from tillstream.llm.tokens.codec import codec_for
 from tillstream.llm.tokens.files import read_tokenizer
 
 TRICKY_PARTS = [
-    *" \n\t\r  \x85\x1c'stmdSé漢🙂1½!.́࢏\x00",
+    *" \n\t\r\u00a0\u2003\x85\x1c'stmdSé漢🙂1½!.\u0301\u088f\x00",
     *["re", "ve", "ll", " the", "ing", "<|endoftext|>", "<|", "|>", "aaa", "  "],
 ]
 
@@ -72,7 +72,8 @@ def test_odd_long_and_repeated_rows_go_there_and_back(spark, definition, library
     docs = with_clashes(frame(spark, [(None, text) for text in texts]))
     result = decode_ids(encode_texts(docs, definition), definition)
     rows = result.select("text", "ids", "decoded").toArrow().to_pydict()
-    assert rows["decoded"] == [text or "" for text in rows["text"]] and len(rows["ids"]) == len(texts)
+    assert rows["decoded"] == [text or "" for text in rows["text"]]
+    assert len(rows["ids"]) == len(texts)
     assert rows["ids"] == library_ids(library, rows["decoded"])
     assert_extras_survive(result.where("text = 'one'"), "ids", "decoded")
 

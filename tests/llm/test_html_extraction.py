@@ -67,7 +67,10 @@ def test_copies_and_near_copies_of_an_article_are_not_taken_for_template():
     "html, text",
     [
         ("<p> a &amp; b&#33;\n\t&lt;c&gt; </p><p> </p><p>x<b>y</b><br>z", "a & b! <c>\n\nxy z"),
-        ("<article><p><b>one<br><p>two<ul><li>3<li>4</ul>five</article>", "one\n\ntwo\n\n3\n\n4\n\nfive"),
+        (
+            "<article><p><b>one<br><p>two<ul><li>3<li>4</ul>five</article>",
+            "one\n\ntwo\n\n3\n\n4\n\nfive",
+        ),
         ("<form><main><p>inside</p></main></form>", "inside"),
         ("<p>a<span hidden><span>b</span>c</span>d<![if x]><noscript>e</noscript>", "ad"),
         ("just text", "just text"),
@@ -80,10 +83,8 @@ def test_markup(html, text):
     assert main_texts([html]) == [text]
 
 
-MARKUP = st.sampled_from(
-    "<p> </p> <div> </div> <li> <td> <tr> <h1> <a\thref=x> </a> <article> <svg> <script> <![ <!-- < &# x"
-    .split(" ")
-)
+TAGS = "p|/p|div|/div|li|td|tr|h1|a href=x|/a|article|svg|script".split("|")
+MARKUP = st.sampled_from([*(f"<{tag}>" for tag in TAGS), "<![", "<!--", "<", "&#", "x"])
 
 
 @settings(deadline=None)

@@ -51,7 +51,7 @@ def test_a_piece_that_cannot_fit_is_refused():
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 def test_pieces_are_the_librarys_ids_in_order(spark, name):
     definition, rng = read_tokenizer(name), random.Random(1)
-    parts = [*" \n ́'sΣİe1.", "<|endoftext|>", "the"]
+    parts = [*" \n\u00a0\u0301'sΣİe1.", "<|endoftext|>", "the"]
     tricky = ["".join(rng.choices(parts, k=30)) for _ in range(200)]
     texts = [*ODD_TEXTS, *tricky, "x " * 63, "x " * 64, prose(rng, 4000)]
     pieces = cut_into_pieces(with_clashes(numbered(spark, texts)), definition, 64, end_id=0)
@@ -66,7 +66,8 @@ def test_pieces_are_the_librarys_ids_in_order(spark, name):
 
 def test_sequences_hold_every_piece_of_repeated_rows_and_null_ids(spark):
     rng = random.Random(2)
-    rows = [(rng.choice([None, number]), prose(rng, rng.randint(0, 6))) for number in range(150)] * 2
+    rows = [(rng.choice([None, number]), prose(rng, rng.randint(0, 6))) for number in range(150)]
+    rows += rows
     pieces = cut_into_pieces(frame(spark, rows), read_tokenizer(WORD_TOKENIZER), 128, end_id=0)
     packed = pack_pieces(pieces, 128, lot_size=100)
     assert rows_of(packed, *pieces.columns) == rows_of(pieces)

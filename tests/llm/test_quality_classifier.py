@@ -60,7 +60,9 @@ def test_unusable_and_repeated_labels_and_rows_change_nothing(spark):
     docs, labels = labelled_corpus(spark)
     plain = train_quality_model(docs, spark.createDataFrame(labels[2:], LABELS))
     noisy = [*labels[2:] * 2, (0, 0), (0, 1), (1, None), (None, 1), (999, 0), (5, 7)]
-    model = train_quality_model(with_clashes(docs.union(docs)), spark.createDataFrame(noisy, LABELS))
+    model = train_quality_model(
+        with_clashes(docs.union(docs)), spark.createDataFrame(noisy, LABELS)
+    )
     np.testing.assert_array_equal(model.leaves, plain.leaves)
 
 

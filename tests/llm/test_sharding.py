@@ -12,7 +12,9 @@ from tillstream.llm.sharding import assign_shards, permuted, write_shards
 
 
 def places(spark, count: int, seed: int = 0) -> list[int]:
-    return [row[0] for row in spark.range(count).select(permuted(F.col("id"), count, seed)).collect()]
+    return [
+        row[0] for row in spark.range(count).select(permuted(F.col("id"), count, seed)).collect()
+    ]
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 5, 16, 17, 1000, 1025])

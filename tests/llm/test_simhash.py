@@ -64,7 +64,15 @@ def test_groups_equal_those_of_plain_fingerprints(spark):
 
 def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     text, other = prose(random.Random(3), 9), prose(random.Random(4), 9)
-    rows = [(None, text), (5, text), (5, text), (6, f" {text}\n"), (None, other), (8, None), (9, "")]
+    rows = [
+        (None, text),
+        (5, text),
+        (5, text),
+        (6, f" {text}\n"),
+        (None, other),
+        (8, None),
+        (9, ""),
+    ]
     kept = drop_near_duplicates(with_clashes(frame(spark, rows)))
     assert rows_of(kept, "doc_id", "text") == [(None, other), (5, text), (8, None)]
     assert_extras_survive(kept)

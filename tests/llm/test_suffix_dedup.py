@@ -50,8 +50,16 @@ def test_odd_and_long_texts_repeated_rows_null_ids_and_extra_columns(spark):
     rng = random.Random(1)
     passage, long, twice = prose(rng, 30), prose(rng, 9000), prose(rng, 12)
     exactly, just_short = rng.randbytes(200).hex(), rng.randbytes(200).hex()[1:]
-    texts = [*ODD_TEXTS, f"{long} {passage}", long[200_000:300_000], passage[:300], passage[300:600]]
-    texts += [f"{mark}{part}{mark}" for part in (exactly, just_short, passage[700:]) for mark in "<>"]
+    texts = [
+        *ODD_TEXTS,
+        f"{long} {passage}",
+        long[200_000:300_000],
+        passage[:300],
+        passage[300:600],
+    ]
+    texts += [
+        f"{mark}{part}{mark}" for part in (exactly, just_short, passage[700:]) for mark in "<>"
+    ]
     rows = [*enumerate(texts), (99, twice), (99, twice), (99, prose(rng, 9)), (None, passage[900:])]
     result = remove_repeated_substrings(with_clashes(frame(spark, rows))).cache()
     assert result.count() == len(rows)

@@ -22,7 +22,9 @@ def search_plainly(rows: list[tuple], spacing: int, k: int = 5) -> list[tuple]:
     for query_id, query in dict(vectors).items():
         if query_id % spacing == 0:
             others = (row for row in vectors if row[0] != query_id)
-            best = sorted((-sum(a * b for a, b in zip(query, vector)), id_) for id_, vector in others)
+            best = sorted(
+                (-sum(a * b for a, b in zip(query, vector)), id_) for id_, vector in others
+            )
             found += [(query_id, rank, id_, -loss) for rank, (loss, id_) in enumerate(best[:k], 1)]
     return sorted(found)
 
@@ -44,7 +46,9 @@ def test_bitmap_arithmetic_finds_the_exact_best_rows(vectors, query, k):
 
 def test_blocks_ties_repeated_rows_and_unusable_vectors(spark):
     rng = random.Random(1)
-    rows = [(id_, [rng.uniform(-1, 1) for _ in range(rng.randint(0, 6))]) for id_ in range(-20, 200)]
+    rows = [
+        (id_, [rng.uniform(-1, 1) for _ in range(rng.randint(0, 6))]) for id_ in range(-20, 200)
+    ]
     rows += [(id_, [0.9, -0.9, 0.5]) for id_ in range(200, 300)] + rows[20:25]
     unusable = [None, [1.0, None], [math.nan], [math.inf, 1.0], [1e300]]
     odd = [(None, [9.0]), *((1000 + 10 * at, vector) for at, vector in enumerate(unusable))]
@@ -58,5 +62,7 @@ def test_few_candidates_huge_scores_and_no_rows(spark):
 
 
 def test_the_sample_equals_brute_force(spark, sample_dir):
-    rows = read_corpus_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect()
+    rows = read_corpus_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect(
+        
+    )
     assert rows_of(nearest_embeddings(spark, sample_dir)) == search_plainly(rows, 50)

@@ -26,7 +26,7 @@ from tillstream.llm.documents import IDENTITY
 from tillstream.llm.tasks import STEP_SETTINGS, save_step
 from tillstream.session import default_settings, parallelism
 
-CONTEXT = "struct<batch:int, doc_id:bigint, version:bigint, start:bigint, end:bigint, digest:binary>"
+CONTEXT = "struct<batch:int, doc_id:long, version:long, start:long, end:long, digest:binary>"
 LEVEL_SCHEMA = f"prefix binary, context {CONTEXT}, copies bigint"
 MATCH_SCHEMA = f"seed bigint, context {CONTEXT}, copies bigint, recalled boolean"
 
@@ -76,7 +76,7 @@ class SuffixIndex:
         self._commit(replace(known, levels={**levels, newest: 1}, matches=[*known.matches, found]))
 
     def levels(self) -> list[DataFrame]:
-        """The suffix arrays, oldest first: each distinct `prefix`, its first `context` and `copies`."""
+        """The suffix arrays, oldest first: each `prefix`, its first `context` and `copies`."""
         return list(map(self._read_level, self.manifest.levels))
 
     def matches(self) -> DataFrame:

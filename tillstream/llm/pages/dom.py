@@ -94,7 +94,8 @@ class _TreeBuilder(HTMLParser):
         if tag in VOID_TAGS or tag in ("html", "head", "body"):
             return
         if tag in BLOCK_TAGS:
-            while (inner := self._stack[-1].element.tag) == "p" or inner in IMPLIED_ENDS.get(tag, ()):
+            ended = IMPLIED_ENDS.get(tag, ())
+            while (inner := self._stack[-1].element.tag) == "p" or inner in ended:
                 self.handle_endtag(inner)
         attributes = {name: value or "" for name, value in attrs}
         _, element, unseen, linked = self._stack[-1]

@@ -97,8 +97,8 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
     for batch in batches:
         for row in batch.to_struct_array():
             ids, lowest = row["ids"].values.to_numpy(), row["lowest"].values.to_numpy()
-            slices = np.frombuffer(row["slices"].as_py(), "<u8")
-            block = SlicedBlock(ids, lowest, slices.reshape(-1, len(lowest), parts_for(len(ids), 64)))
+            slices, words = np.frombuffer(row["slices"].as_py(), "<u8"), parts_for(len(ids), 64)
+            block = SlicedBlock(ids, lowest, slices.reshape(-1, len(lowest), words))
             hits = []
             for query in row["queries"].values:
                 query_id = query["vec_id"].as_py()

@@ -91,7 +91,9 @@ def save_step(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
-def save_counted(rows: DataFrame, purpose: str, each: Column | None = None) -> tuple[DataFrame, int]:
+def save_counted(
+    rows: DataFrame, purpose: str, each: Column | None = None
+) -> tuple[DataFrame, int]:
     """Like `save_step`, but also give the number of rows, or the sum of `each` over them."""
     with default_settings(rows.sparkSession, STEP_SETTINGS):
         return materialize_measured(rows, purpose, F.count("*") if each is None else F.sum(each))

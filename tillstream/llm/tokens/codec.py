@@ -68,7 +68,8 @@ class ByteCodec:
         """The text of each list of ids. Unknown ids are skipped; broken characters are U+FFFD."""
         unknown = len(self._tokens) - 1
         ids = sequences.flatten().fill_null(unknown).to_numpy()
-        data, bounds = flat_bytes(self._tokens.take(np.where(ids < 0, unknown, ids.clip(0, unknown))))
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, bounds = flat_bytes(self._tokens.take(ids))
         counts = pc.list_value_length(sequences).fill_null(0).to_numpy()
         return _valid_text(binary_array(data, bounds[bounds_of(counts)]))
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.llm.tasks import parts_for, save_counted, ship_package
 
+LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 NO_ROOM = np.iinfo(np.int64).max
 
 
@@ -38,7 +39,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, lot_size: int = 10_000) -> Dat
     )
 
     def pack(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        lot = lot.sort_by(LONGEST_FIRST)
         sequences, offsets = place_by_squares(lot["length"].to_pylist(), capacity)
         ids = sequences * lots + lot["lot"].to_numpy()
         return pa.table({"row": lot["row"], "sequence_id": ids, "offset": offsets})

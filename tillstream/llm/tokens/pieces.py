@@ -88,7 +88,7 @@ class _WordwiseTokenizer:
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
         texts = new.to_numpy(zero_copy_only=False).tolist()
-        lots = (texts[first : first + WORDS_AT_ONCE] for first in range(0, len(texts), WORDS_AT_ONCE))
+        lots = (texts[at : at + WORDS_AT_ONCE] for at in range(0, len(texts), WORDS_AT_ONCE))
         ids = pa.concat_arrays([self._ids, *map(self._ask_words, lots)])
         # Common words come early, so a full cache is simply left as it is.
         if self._words.nbytes + new.nbytes + ids.nbytes <= CACHE_BYTES:
@@ -101,7 +101,8 @@ class _WordwiseTokenizer:
         return binary_array(np.array(found.ids, np.uint32), bounds * ID_BYTES)
 
     def _ask_text(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        found = self._tokenizer.encode(text, add_special_tokens=False)
+        return np.array(found.ids, np.uint32).tobytes()
 
 
 @lru_cache(maxsize=1)
