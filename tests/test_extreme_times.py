@@ -27,8 +27,8 @@ EVENTS = [(1, 1, 1, "pv", time) for time in (BOTTOM, TOP, TOP, TOP - 1)]
 
 
 def reconcile(spark, source, output):
-    deliver_lines(output, "receipt", [f"a,card,{TOP - 5}"])
-    return reconcile_payments(spark, source, f"{output}/feed_lines.parquet", f"{output}/job").distinct()
+    receipts = deliver_lines(output, "receipt", [f"a,card,{TOP - 5}"])
+    return reconcile_payments(spark, source, receipts, f"{output}/job")
 
 
 def click_windows(spark, source, output):
@@ -69,11 +69,19 @@ CASES = {
     ),
     promotion_windows: (
         "marketing_log",
-        [("a", "CLICK", "store", time) for time in (BOTTOM, TOP, TOP - 3_600_000, BOTTOM + 3_600_000)],
+        [
+            ("a", "CLICK", "store", time)
+            for time in (BOTTOM, TOP, TOP - 3_600_000, BOTTOM + 3_600_000)
+        ],
         ["events", "count"],
         [(1, 720)],
     ),
-    deduplicate_behavior: ("user_behavior", EVENTS, ["event_time"], [(BOTTOM,), (TOP - 1,), (TOP,)]),
+    deduplicate_behavior: (
+        "user_behavior",
+        EVENTS,
+        ["event_time"],
+        [(BOTTOM,), (TOP - 1,), (TOP,)],
+    ),
     track_sessions: ("user_behavior", EVENTS, ["session_end", "events"], [(BOTTOM, 1), (TOP, 3)]),
 }
 

@@ -134,7 +134,8 @@ def test_the_console_prints_every_change(spark, tmp_path, output, capsys):
 def test_a_job_on_an_empty_folder_gives_an_empty_typed_result(spark, tmp_path, output):
     (tmp_path / "inbox").mkdir()
     counts = traffic.count_page_views(spark, str(tmp_path / "inbox"), output)
-    assert (counts.dtypes, counts.collect()) == ([("window_end", "bigint"), ("views", "bigint")], [])
+    assert counts.dtypes == [("window_end", "bigint"), ("views", "bigint")]
+    assert counts.isEmpty()
 
 
 def test_closed_days_leave_the_click_counts(spark, sample_dir, output, written):
@@ -157,7 +158,7 @@ def test_the_monitor_prints_each_changed_file_under_its_feed(spark, tmp_path, ou
     assert rows_of(files.where("total_lines > 1")) == [("receipt", "7.csv", 2, 1, 7, 7)]
 
 
-def test_error_alerts_come_at_closing_and_are_revised_for_a_minute(spark, tmp_path, output, written):
+def test_error_alerts_come_at_closing_and_change_for_a_minute(spark, tmp_path, output, written):
     positions = count()
 
     def run(*requests: tuple[int, int]):
@@ -175,24 +176,38 @@ def test_error_alerts_come_at_closing_and_are_revised_for_a_minute(spark, tmp_pa
 
 def test_finished_entries_leave_the_state(spark, sample_dir, output, written):
     logs = [table_path(sample_dir, log) for log in ("order_log", "receipt_log", "ad_click_log")]
-    opened = track_unfinished(spark, *logs, output).where("kind <> 'click_count'").agg(F.sum("opened"))
+    hours = track_unfinished(spark, *logs, output)
+    opened = hours.where("kind <> 'click_count'").agg(F.sum("opened"))
     held = [role for (role,) in written("_state/held", "role") if role != "click_count"]
     assert len(held) < opened.first()[0] / 20
 
 
 def test_the_history_is_loaded_once(spark, tmp_path, output):
-    history = deliver_records(tmp_path, "user_behavior", [(1, 5, 9, "pv", 20), (1, 5, None, "pv", 30)])
-    message = {"shard": 0, "msg_offset": 0, "payload": "1,5,8,pv,10", "arrived_at": datetime.now(UTC)}
+    history = deliver_records(
+        tmp_path, "user_behavior", [(1, 5, 9, "pv", 20), (1, 5, None, "pv", 30)]
+    )
+    message = {
+        "shard": 0,
+        "msg_offset": 0,
+        "payload": "1,5,8,pv,10",
+        "arrived_at": datetime.now(UTC),
+    }
     topic = deliver(tmp_path, "behavior_topic", [message])
     maintain_profiles(spark, history, topic, output)
-    deliver(tmp_path, "behavior_topic", [message, {**message, "msg_offset": 64, "payload": "2,5,8,buy,4"}])
+    deliver(
+        tmp_path,
+        "behavior_topic",
+        [message, {**message, "msg_offset": 64, "payload": "2,5,8,buy,4"}],
+    )
     profiles = maintain_profiles(spark, "no such folder", topic, output)
     assert rows_of(profiles) == [(1, 10, 30, 3, 0, 8), (2, 4, 4, 0, 1, None)]
 
 
 def test_a_late_view_has_only_its_own_item_summed_again(spark, output):
     job, window = Job(spark, "ranking", output, None), Sliding(60, 20)
-    view = RankingView(job, window, "item", "views", 2, job.results("top", RANKING_KEY, "window_end"))
+    view = RankingView(
+        job, window, "item", "views", 2, job.results("top", RANKING_KEY, "window_end")
+    )
 
     def spans_and_batch(number: int, views: list[tuple[int, int]]):
         rows = spark.createDataFrame(views, "item bigint, event_time bigint")

@@ -60,7 +60,9 @@ def run(spark, tmp_path, output):
 
     def run_job(job, feed, *lines):
         source = deliver_lines(tmp_path, feed, list(lines), first_seq=next(positions))
-        return rows_of(job(spark, source, output, disorder=5, options=RunOptions(more_to_come=True)))
+        return rows_of(
+            job(spark, source, output, disorder=5, options=RunOptions(more_to_come=True))
+        )
 
     return run_job
 

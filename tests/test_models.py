@@ -158,7 +158,9 @@ def test_few_distinct_users_get_a_segment_each(spark, tmp_path, distinct):
 
 
 def test_a_user_who_knows_a_categorys_leaders_gets_its_next_items(spark, tmp_path):
-    niche = [(user, item, 1, "pv", 0) for item in range(12) for user in (1, 2) if user == 2 or item < 10]
+    niche = [
+        (user, item, 1, "pv", 0) for item in range(12) for user in (1, 2) if user == 2 or item < 10
+    ]
     popular = [(user, item, 2, "pv", 0) for item in range(100, 200) for user in (3, 4, 5)]
     deliver_records(tmp_path, "user_behavior", [*niche, *popular, (1, 0, 1, "pv", DAY)])
     suggestions = item_recommendations(spark, str(tmp_path)).where("user_id = 1 AND rank <= 3")

@@ -118,7 +118,8 @@ def test_hundreds_of_large_baskets_are_not_paired(spark, monkeypatch):
 
     monkeypatch.setattr(cooccurrence, "_count_pairs", counting)
     contents = spark.range(200 * 400).selectExpr("id div 400 AS basket", "id % 800 AS item")
-    assert rows_of(cooccurrence.top_companions(contents, 1).groupBy("shared").count()) == [(100, 800)]
+    companions = cooccurrence.top_companions(contents, 1)
+    assert rows_of(companions.groupBy("shared").count()) == [(100, 800)]
 
 
 def unbroken_times(draw: random.Random, steps: list[int]) -> list[int]:

@@ -50,7 +50,7 @@ def _numbered(rows: DataFrame, keys: Sequence[str], is_left: Column, tolerance:
     )
     events = rows.select(*keys, *EVENT_ORDER, F.struct("*").alias("record"), F.inline(turns))
     kinds = {"entered": ENTERS, "chosen": CHOOSES, "expired": EXPIRES}
-    counts = {name: total_before((F.col("turn") == kind).cast("int")) for name, kind in kinds.items()}
+    counts = {name: total_before(F.expr(f"int(turn = {kind})")) for name, kind in kinds.items()}
     ordered = in_order(events, keys, ["at", "turn", *EVENT_ORDER])
     return ordered.add(**counts).rows.where(F.col("turn") != EXPIRES).drop("at", "seq")
 

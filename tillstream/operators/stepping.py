@@ -1,4 +1,4 @@
-"""A state that is carried along each key's seconds, for greedy rules that no window frame expresses.
+"""A state carried along each key's seconds, for greedy rules that no window frame expresses.
 
 Each second has a *step*, a value that describes how it changes the state, and steps can be chained
 into one. So every hour of a key is summed up on its own, only those summaries are gone through in
@@ -41,7 +41,7 @@ def with_state_before(seconds: DataFrame, keys: Sequence[str], recurrence: Recur
 
         all_but_last = F.slice("rows", 1, F.size("rows") - 1)
         states = F.aggregate(all_but_last, F.array(start.cast("bigint")), advance)
-        return F.inline(F.zip_with("rows", states, lambda row, state: row.withField("state", state)))
+        return F.inline(F.zip_with("rows", states, lambda row, at: row.withField("state", at)))
 
     steps = F.col("rows.step")
     whole_hour = F.aggregate(F.slice(steps, 2, F.size(steps)), steps[0], recurrence.chain)

@@ -112,10 +112,11 @@ def count_clicks_by_province(
         lambda blocked: blacklist_warnings(blocked, limit),
         CLICKER,
     )
+    closes = F.col("window_end")
     counts = sliding_view(
         job,
         PROVINCE_WINDOW,
-        job.results("province_counts", ["window_end", "province"], "window_end", F.col("window_end")),
+        job.results("province_counts", ["window_end", "province"], "window_end", due=closes),
         lambda spans: sliding_totals(spans, PROVINCE_WINDOW, ["province"], CLICK_COUNTS),
     )
 

@@ -67,7 +67,8 @@ def announce_login_fails(
     pattern = Pattern(("user_id", "window_start"), starts, IS_FAIL, within, strict=True)
 
     def released(logins: DataFrame) -> DataFrame:
-        held = logins.groupBy(window, "seq").agg(*each(F.max, "user_id", "event_type", "event_time"))
+        fields = each(F.max, "user_id", "event_type", "event_time")
+        held = logins.groupBy(window, "seq").agg(*fields)
         return held.withColumn("window_start", epoch_seconds("window.start")).drop("window")
 
     query = LiveQuery(

@@ -1,4 +1,4 @@
-"""The results of the live jobs as DuckDB SQL, for an input of one batch, in which no row is late."""
+"""The live jobs as DuckDB SQL, for an input of one batch, in which no row is late."""
 
 from tillstream.plans.logins.sql import FAIL_PAIRS
 from tillstream.plans.traffic.sql import HOURLY_PAGE_VIEWS, HOURLY_VISITORS

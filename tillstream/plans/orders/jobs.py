@@ -157,7 +157,8 @@ def maintain_order_states(
         last_event=F.max(F.struct(*EVENT_ORDER, "event_type")),
         events=F.count("*"),
     )
-    merge = each(F.min, *MILESTONES, "first_pay") + each(F.max, "last_event") + each(F.sum, "events")
+    merge = each(F.min, *MILESTONES, "first_pay") + each(F.max, "last_event")
+    merge += each(F.sum, "events")
     details = {
         "tx_id": F.col("first_pay.tx_id"),
         "last_event_type": F.col("last_event.event_type"),
@@ -191,13 +192,17 @@ def track_timeout_rate(
     orders = AggregateTable(job, "orders", ["order_id"], each(F.min, *MILESTONES))
     rates = job.results({"hourly_orders": "created > 0"}, ["window_end"])
     totals = each(F.sum, "created", *OUTCOME_COUNTS)
-    rate = F.try_divide(F.col("paid_late") + F.col("unpaid"), "created")
 
     def tallies(states: DataFrame, weight: int) -> DataFrame:
-        counts = {name: (outcome(limit) == text).cast("int") for name, text in OUTCOME_COUNTS.items()}
-        weighted = {name: count * weight for name, count in {"created": F.lit(1), **counts}.items()}
+        counts = {
+            name: F.when(outcome(limit) == text, weight).otherwise(0)
+            for name, text in OUTCOME_COUNTS.items()
+        }
         created = states.where("create_time IS NOT NULL")
-        return created.select(hour_end("create_time"), *named(**weighted))
+        return created.select(hour_end("create_time"), *named(created=F.lit(weight), **counts))
+
+    def with_rate(hours: DataFrame) -> DataFrame:
+        return hours.withColumn("timeout_rate", F.expr("try_divide(paid_late + unpaid, created)"))
 
     def revise(batch: Batch) -> None:
         orders.write(_milestones(batch.rows), batch.id)
@@ -205,7 +210,7 @@ def track_timeout_rate(
         with scope_of_keys(changed, ["order_id"]) as touched:
             moves = tallies(changed, 1).union(tallies(touched.read(orders, batch.id), -1))
             hours = moves.groupBy("window_end").agg(*totals)
-            rates.accumulate(hours, batch, totals, lambda sums: sums.withColumn("timeout_rate", rate))
+            rates.accumulate(hours, batch, totals, with_rate)
 
     too_late = time_range_reason(greatest=HOURLY.greatest_time, of=IS_CREATE)
     job.each_batch("order_log", order_log_stream(job, source, too_late), revise, cache=False)

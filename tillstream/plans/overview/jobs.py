@@ -100,9 +100,10 @@ def _detect_order_timeouts(job: Job, source: str) -> None:
         by_order = batch.rows.where(IS_MILESTONE).groupBy("order_id")
         orders.write(by_order.agg(*milestones(), first_event("create").alias("created")), batch.id)
         changed = orders.changes(batch.id)
-        unpaid = changed.where(F.isnotnull("created") & (outcome() != PAID)).select("*", "created.*")
+        unpaid = changed.where(F.isnotnull("created") & (outcome() != PAID))
+        alerts = _alerts(unpaid.select("order_id", "created.*"), F.lit("order_timeout"))
         with scope_of_keys(changed, ["order_id"]) as touched:
-            results.publish(_alerts(unpaid, F.lit("order_timeout")), batch, touched)
+            results.publish(alerts, batch, touched)
 
     job.each_batch("order_log", order_log_stream(job, source), decide, cache=False)
 

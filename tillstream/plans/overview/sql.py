@@ -67,7 +67,8 @@ hours AS MATERIALIZED (
     SELECT hour_end,
            (SELECT max(event_time) FROM orders WHERE came < hour_end) AS order_clock,
            (SELECT max(event_time) FROM sides WHERE side = 'pay' AND came < hour_end) AS pay_clock,
-           (SELECT max(event_time) FROM sides WHERE side <> 'pay' AND came < hour_end) AS other_clock
+           (SELECT max(event_time) FROM sides WHERE side <> 'pay' AND came < hour_end)
+               AS other_clock
     FROM (SELECT DISTINCT {period_end(ARRIVAL_SECOND, 3600)} AS hour_end
           FROM (SELECT arrived_at FROM order_log UNION SELECT arrived_at FROM receipt_log
                 UNION SELECT arrived_at FROM ad_click_log))),
@@ -79,7 +80,8 @@ entries AS (
     FROM hours JOIN orders own ON came < hour_end WHERE event_type = 'create'
     UNION ALL
     SELECT hour_end, side, came,
-           (pay_clock > event_time + 5 AND other_clock > event_time + 5) IS NOT TRUE AND NOT EXISTS (
+           (pay_clock > event_time + 5 AND other_clock > event_time + 5) IS NOT TRUE
+           AND NOT EXISTS (
         SELECT 1 FROM sides other
         WHERE other.tx_id = own.tx_id AND other.side <> own.side AND other.came < hour_end
           AND abs(other.event_time - own.event_time) <= 5)
@@ -102,7 +104,8 @@ def _judged(rows: str, logs: list[str], delay: int, alerts: str, kind: str) -> s
     """For each row and wait, whether `alerts` holds for the rows `known` then, and for all."""
     passing = ", ".join(
         f"""coalesce((SELECT min(arrived_at) FROM {log} tick
-                      WHERE tick.event_time > own.event_time + wait_seconds + {delay}), 'infinity')"""
+                      WHERE tick.event_time > own.event_time + wait_seconds + {delay}),
+                     'infinity')"""
         for log in logs
     )
     return f"""

@@ -86,7 +86,8 @@ def _order_timeouts(events: DataFrame) -> DataFrame:
     )
     ordered = in_order(placed, ["order_id"], ["at", "creates", "seq"])
     creations = ordered.add(refuted=least_before("arrival")).rows.where("creates = 1")
-    return _unless_refuted(creations, [events], PAY_LIMIT).withColumn("kind", F.lit("order_timeout"))
+    alerts = _unless_refuted(creations, [events], PAY_LIMIT)
+    return alerts.withColumn("kind", F.lit("order_timeout"))
 
 
 def _second_fails(logins: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def _second_fails(logins: DataFrame) -> DataFrame:
     record = F.struct(*EVENT_ORDER, "arrival", "failed")
     is_quick = F.col("previous.event_time") >= shifted("event_time", 1 - FAIL_SECONDS)
     followers = in_order(logins, ["user_id"]).add(previous=last_before(record)).rows
-    suspects = followers.where(F.col("failed") & is_quick).withColumn("stands", F.col("previous.failed"))
+    suspects = followers.where(F.col("failed") & is_quick)
+    suspects = suspects.withColumn("stands", F.col("previous.failed"))
     judged = materialize(_judged(suspects, [logins]), "judged-fails")
 
     others = logins.select("user_id", *named(other_time=F.col("event_time"), other=record))
@@ -117,7 +119,8 @@ def _clicks_over_limit(clicks: DataFrame) -> DataFrame:
     neither alert nor change another's verdict. That leaves little more than the limit of any flood.
     """
     day = [*CLICKER, "day"]
-    clicks = clicks.select(*CLICKER, *EVENT_ORDER, "arrival", *named(day=period_number("event_time", DAY)))
+    clicks = clicks.select(*CLICKER, *EVENT_ORDER, "arrival")
+    clicks = clicks.withColumn("day", period_number("event_time", DAY))
     position = F.struct(*EVENT_ORDER)
 
     def not_behind_first(rows: DataFrame, order: Sequence[str]) -> DataFrame:

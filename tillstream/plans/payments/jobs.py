@@ -42,9 +42,12 @@ def pair_payments(
     results = job.results("pairs", ["pay_seq", "receipt_seq"], time="pay_time")
 
     def pairs(records: DataFrame) -> DataFrame:
-        pays = records.where(IS_PAY).select("seq", "order_id", "event_type", "tx_id", "event_time")
-        received = records.where(f"NOT {IS_PAY}").select("seq", "tx_id", "pay_channel", "event_time")
-        return matching_pairs(pays, received, tolerance)
+        pays, received = records.where(IS_PAY), records.where(f"NOT {IS_PAY}")
+        return matching_pairs(
+            pays.select("seq", "order_id", "event_type", "tx_id", "event_time"),
+            received.select("seq", "tx_id", "pay_channel", "event_time"),
+            tolerance,
+        )
 
     records = both_sides(feed_stream(job, orders, "order"), feed_stream(job, receipts, "receipt"))
     watch_transactions(job, records, results, pairs, tolerance)

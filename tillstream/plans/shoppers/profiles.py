@@ -35,7 +35,8 @@ def maintain_profiles(
     top = F.min(F.when(is_candidate, F.struct(-F.col("views"), "category_id")))["category_id"]
 
     def publish(of_users: DataFrame, batch: Batch) -> None:
-        results.publish(of_users.groupBy("user_id").agg(*totals, top.alias("top_category_id")), batch)
+        profiles = of_users.groupBy("user_id").agg(*totals, top.alias("top_category_id"))
+        results.publish(profiles, batch)
 
     def update(batch: Batch) -> None:
         tallies.write(_tally(batch.rows), batch.id)

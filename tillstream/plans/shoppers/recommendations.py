@@ -59,7 +59,8 @@ class TasteModel:
 
     def popular_candidates(self, count: int) -> DataFrame:
         """For each user, the `count` items with the most users among those new to them."""
-        return self._leading_new_items(self._known, [], count).select("user_id", *self._items.columns)
+        leaders = self._leading_new_items(self._known, [], count)
+        return leaders.select("user_id", *self._items.columns)
 
     def suggest(self, popular: DataFrame, count: int) -> DataFrame:
         """Rank each user's `popular` candidates and the best new items of all their categories.

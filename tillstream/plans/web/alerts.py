@@ -50,7 +50,8 @@ def alert_on_server_errors(
     results = job.results("alerts", ["window_end"], time="window_end", due=closing_time())
     remembered = SnapshotTable(spark, job.path("_state/windows"))
     is_spike = (F.col("errors") >= errors) & (100 * F.col("errors") >= percent * F.col("requests"))
-    counts = {"requests": F.count("*"), "errors": F.expr("count_if(http_status BETWEEN 500 AND 599)")}
+    is_error = F.col("http_status").between(500, 599)
+    counts = {"requests": F.count("*"), "errors": F.count_if(is_error)}
 
     def check(batch: Batch) -> None:
         spans = counted_spans(batch.rows, batch.clock_before, [], **counts)
@@ -84,9 +85,8 @@ def _still_needed(windows: DataFrame, alerts: DataFrame, clock: int | None) -> D
     """The counts of the revisable windows, and the start of any run that leads into them."""
     end, final = F.col("window_end"), _last_final_time(clock)
     leading_in = alerts.where((end <= final) & (end + URL_WINDOW.slide > final))
-    return union_all(
-        [windows.where(end > final), leading_in.selectExpr("window_end", "alert_since AS carried_since")]
-    )
+    carried = leading_in.selectExpr("window_end", "alert_since AS carried_since")
+    return union_all([windows.where(end > final), carried])
 
 
 def _last_final_time(clock: int | None) -> int:

@@ -80,7 +80,8 @@ def feed_url_dashboard(
         entries = results.changes(batch).drop("deleted")
         if batch.clock_before is not None:
             passed = TimeRanges(((batch.clock_before, batch.clock),))
-            older = results.before(batch, Scope(passed.widened(DISORDER_SECONDS + ALLOWED_LATENESS, 0)))
+            passed = passed.widened(DISORDER_SECONDS + ALLOWED_LATENESS, 0)
+            older = results.before(batch, Scope(passed))
             moved_on = older.where(stage(batch.clock) != stage(batch.clock_before))
             entries = entries.unionByName(moved_on.join(entries, list(RANKING_KEY), "anti"))
         stamp = {

@@ -37,7 +37,8 @@ def closing_time() -> Column:
 def stage(clock: int | None) -> Column:
     """Whether at this clock the window of `window_end` is 'early', 'closing' or 'final'."""
     overdue = F.lit(clock) - closing_time()
-    return F.when(overdue >= ALLOWED_LATENESS, "final").when(overdue >= 0, "closing").otherwise("early")
+    closed = F.when(overdue >= ALLOWED_LATENESS, "final").when(overdue >= 0, "closing")
+    return closed.otherwise("early")
 
 
 def counted_spans(

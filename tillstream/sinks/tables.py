@@ -117,7 +117,9 @@ class Table(Revisions):
         return {day: f"/day={day}" for day in days}
 
     def _day(self) -> Column:
-        return utc_day(within_calendar(F.expr(self.time))).cast("string") if self.time else F.lit("")
+        if not self.time:
+            return F.lit("")
+        return utc_day(within_calendar(F.expr(self.time))).cast("string")
 
     def _stored(self, folders: list[str], times: TimeRanges | None = None) -> DataFrame:
         notes = self.notes()

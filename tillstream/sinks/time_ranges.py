@@ -59,7 +59,7 @@ class TimeRanges:
 def stretches(
     rows: DataFrame, low: str, high: str | None = None, aggregates: Sequence[Column] = ()
 ) -> list[Row]:
-    """The least `low`, greatest `high` and `aggregates` per hour, or per longer stretch if need be."""
+    """The least `low`, greatest `high` and `aggregates` per hour, or per longer stretch."""
     ends = F.expr(f"min({low}) AS low"), F.expr(f"max({high or low}) AS high")
     length = HOUR
     while True:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import each
 from tillstream.sinks.revisions import Revisions
 from tillstream.sinks.time_ranges import TimeRanges, stretches
 
@@ -41,7 +42,7 @@ def open_batch(
         *[F.when(accepted, time).alias(name) for name, time in times.items()],
         (~accepted).alias("rejected"),
     )
-    summary = [*(F.max(name).alias(name) for name in times), F.count_if("rejected").alias("rejects")]
+    summary = [*each(F.max, *times), F.count_if("rejected").alias("rejects")]
     found = stretches(timed, f"coalesce({', '.join(times)})", aggregates=summary)
 
     earlier = progress.notes(before=batch_id).get("clocks", dict.fromkeys(times))

@@ -98,7 +98,8 @@ class Job:
         """
         times = times or {"event_time": F.col("event_time")}
         progress, plans = self.notes(f"progress/{name}"), self.notes(f"steps/{name}")
-        quarantine = (Table if identity else Log)(self.spark, self.path(f"quarantine/{name}"), identity)
+        kind = Table if identity else Log
+        quarantine = kind(self.spark, self.path(f"quarantine/{name}"), identity)
         options = self.options
 
         def step(number: int, rows: DataFrame, is_last: bool) -> None:

@@ -97,7 +97,8 @@ def scope_of_keys(rows: DataFrame, keys: Sequence[str]) -> Iterator[KeyScope]:
     """Inside the block, the scope of the `keys` that `rows` have. `rows` are cached meanwhile."""
     is_integer = isinstance(rows.schema[keys[0]].dataType, IntegralType)
     with cached(rows):
-        yield KeyScope(TimeRanges.covering(rows, keys[0]) if is_integer else None, rows.select(*keys))
+        ranges = TimeRanges.covering(rows, keys[0]) if is_integer else None
+        yield KeyScope(ranges, rows.select(*keys))
 
 
 @contextmanager
