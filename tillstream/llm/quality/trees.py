@@ -9,12 +9,15 @@ import numpy as np
 class Boosting:
     """How a forest is grown."""
 
-    trees: int = 50
+    trees: int = 80
     depth: int = 4
     bins: int = 128
-    learning_rate: float = 0.25
+    learning_rate: float = 0.15
     damping: float = 1.0
     """The L2 penalty on leaf values."""
+    split_share: float = 0.02
+    """The chance that a node may try a split. Trying few favours features with a wide margin."""
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -55,14 +58,15 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosti
         return forest
     edges = _bin_edges(rows, boosting.bins)
     binned = np.stack([np.searchsorted(*feature) for feature in zip(edges, rows.T)])
-    margins = np.full(len(rows), forest.prior)
+    margins, draw = np.full(len(rows), forest.prior), np.random.default_rng(boosting.seed)
     for tree in range(trees):
         chances = _logistic(margins)
         slopes, curvatures = labels - chances, chances * (1 - chances)
         place = np.zeros(len(rows), np.int64)
         for level in range(boosting.depth):
             nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-            feature, last_bin = _best_splits(binned, place, 2**level, slopes, curvatures, boosting)
+            gains = _split_gains(binned, place, 2**level, slopes, curvatures, boosting)
+            feature, last_bin = _best_splits(gains, boosting.split_share, draw)
             forest.features[tree, nodes] = feature
             forest.thresholds[tree, nodes] = edges[feature, last_bin]
             place = 2 * place + (binned[feature[place], np.arange(len(rows))] > last_bin[place])
@@ -84,15 +88,15 @@ def _bin_edges(rows: np.ndarray, bins: int) -> np.ndarray:
     return np.sort(np.concatenate([quantiles, even]), axis=0).T
 
 
-def _best_splits(
+def _split_gains(
     binned: np.ndarray,
     place: np.ndarray,
     nodes: int,
     slopes: np.ndarray,
     curvatures: np.ndarray,
     boosting: Boosting,
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node of a level, the feature to split on and the last bin of its first child."""
+) -> np.ndarray:
+    """By node of a level, feature and bin: how much a split after that bin lowers the loss."""
     bins = boosting.bins
     cells = place * bins + binned
 
@@ -105,7 +109,15 @@ def _best_splits(
 
     first = np.stack([running_sums(slopes), running_sums(curvatures)])
     whole = first[..., -1:]
-    gains = (worth(*first) + worth(*(whole - first)) - worth(*whole)).reshape(nodes, -1)
+    return worth(*first) + worth(*(whole - first)) - worth(*whole)
+
+
+def _best_splits(
+    gains: np.ndarray, split_share: float, draw: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best of some random splits: a feature, and its first child's last bin."""
+    nodes, _, bins = gains.shape
+    gains = (gains * (draw.random(gains.shape) < split_share)).reshape(nodes, -1)
     return np.divmod(np.where(gains.max(axis=1) > 0, gains.argmax(axis=1), bins - 1), bins)
 
 
