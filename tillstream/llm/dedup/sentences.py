@@ -32,7 +32,7 @@ class SpanSize:
     """A span takes in further sentences until it has this many words: "No. Yes. No." is chance."""
     enough_words: int = 24
     """It ends early once it has this many, so that a passage of few, long sentences has a span."""
-    run_on_words: int = 32
+    run_on_words: int = 24
     """In a sentence of more words than this, each clause counts as a sentence."""
 
 
