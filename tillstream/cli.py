@@ -11,6 +11,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from types import ModuleType
 from typing import get_args
 
 from tillstream import plans
@@ -33,10 +34,10 @@ OPTION_HELP = {
 }
 
 
-def commands() -> dict[str, Callable]:
+def commands(package: ModuleType = plans) -> dict[str, Callable]:
     """The functions that can be run, by command name."""
     functions = []
-    for found in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+    for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
         if not found.name.endswith((".rules", ".sql")):
             members = vars(importlib.import_module(found.name)).values()
             functions += [member for member in members if _is_command(member, found.name)]
@@ -46,11 +47,11 @@ def commands() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(package: ModuleType = plans) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream", description="Run a job or a report.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives one")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands().items():
+    for name, function in commands(package).items():
         text = inspect.getdoc(function)
         command = choices.add_parser(
             name,
@@ -64,9 +65,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and save its result or show the first rows."""
-    given = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, package: ModuleType = plans) -> None:
+    """Run one command of a package, and save its result or show the first rows."""
+    given = build_parser(package).parse_args(argv)
     spark = build_session(given.function.__name__, given.master)
     result = given.function(spark, **_arguments(given.function, given))
     if given.save:
