@@ -3,10 +3,11 @@
 Any other session works too: no result depends on the session's time zone or ANSI mode.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from threading import RLock
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_SETTINGS_LOCK = RLock()
+WAVES = 4
+
+_SETTINGS_LOCK = Lock()
+_USERS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(
@@ -52,12 +56,12 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Have one wave of tasks read all of `rows`, without a shuffle.
+    """Have a few waves of tasks read all of `rows`, without a shuffle.
 
     For an aggregate to which every task adds a large summary, the summaries to merge then grow
     with the cluster and not with the number of input files.
     """
-    return rows.coalesce(parallelism(rows.sparkSession))
+    return rows.coalesce(WAVES * parallelism(rows.sparkSession))
 
 
 def concurrently(spark: SparkSession, work: Callable, items: Sequence) -> list:
@@ -82,13 +86,24 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block only, those of `settings` that the session leaves unset."""
+    """Apply, inside the block only, those of `settings` that the session leaves unset.
+
+    Blocks in several threads may overlap. A setting then stays until the last of them has ended.
+    """
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
+        ours = [(spark, key) for key in settings if _USERS[spark, key] or _is_unset(spark, key)]
+        _USERS.update(ours)
+        for _, key in ours:
             spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            _USERS.subtract(ours)
+            for use in (use for use in ours if not _USERS[use]):
+                del _USERS[use]
+                spark.conf.unset(use[1])
+
+
+def _is_unset(spark: SparkSession, key: str) -> bool:
+    return spark.conf.get(key, None) is None
