@@ -19,14 +19,15 @@ class FileSystem:
         return [match.getPath().toString() for match in matches or ()]
 
     def first_file(self, path: str) -> str | None:
-        """The name of some file at or under `path` that Spark would read, if there is any."""
+        """Some file at or under `path` that Spark would read, if there is any."""
         entries = self._system.listStatusIterator(self._path(path)) if self.exists(path) else None
         while entries and entries.hasNext():
             entry = entries.next()
-            name = entry.getPath().getName()
-            if not name.startswith(("_", ".")):
-                found = name if entry.isFile() else self.first_file(entry.getPath().toString())
-                if found:
+            if not entry.getPath().getName().startswith(("_", ".")):
+                inner = entry.getPath().toString()
+                if entry.isFile() and entry.getLen():
+                    return inner
+                if entry.isDirectory() and (found := self.first_file(inner)):
                     return found
         return None
 
@@ -37,9 +38,12 @@ class FileSystem:
         self._system.setTimes(self._path(path), epoch_millis, -1)
 
     def read_text(self, path: str) -> str:
+        return self.read_start(path, 2**31 - 1).decode()
+
+    def read_start(self, path: str, most_bytes: int) -> bytes:
         stream = self._system.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(most_bytes))
         finally:
             stream.close()
 

@@ -9,11 +9,14 @@ from tillstream.sources.tables import file_stream
 # A block is a file, or the part of a large file that one task reads. This is their order.
 BLOCK = ("file_modification_time", "file_path", "file_block_start")
 
+PARQUET_MAGIC = b"PAR1"
+
 
 def holds_text(spark: SparkSession, path: str) -> bool:
     """Whether the first file at or under `path` is anything but Parquet."""
-    name = FileSystem(spark, path).first_file(path)
-    return name is not None and not name.endswith(".parquet")
+    files = FileSystem(spark, path)
+    first = files.first_file(path)
+    return first is not None and files.read_start(first, len(PARQUET_MAGIC)) != PARQUET_MAGIC
 
 
 def stream_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
