@@ -20,7 +20,7 @@ from tillstream.sinks.time_ranges import TimeRanges
 from tillstream.sources.validation import time_range_reason
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.job import Job
-from tillstream.workspace import materialize
+from tillstream.workspace import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -72,8 +72,10 @@ class LiveQuery:
         table = Log(job.spark, job.path(self.table), time=self.time)
 
         def store(rows: DataFrame, revision: int) -> None:
-            # The state store needs each micro-batch to be read once and in full, even in a replay.
-            table.write(self.finish(materialize(rows, "settled")), revision)
+            with cached(_without_ordering(rows)) as settled:
+                # The state store needs each micro-batch to be read in full, even in a replay.
+                settled.count()
+                table.write(self.finish(settled), revision)
             job.show_changes(table, revision)
 
         job.each_append(self.table, self._settled(admitted), table, store)
@@ -91,6 +93,12 @@ class LiveQuery:
         return self.settle(timed.withWatermark("happened_at", f"{self.disorder + 1} seconds"))
 
 
+def _without_ordering(rows: DataFrame) -> DataFrame:
+    """The same rows. A micro-batch from a sort-based aggregate claims to be ordered by columns
+    that it no longer has, and Spark 4.1 fails to cache it until a generator drops that claim."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 class _Gate:
     """Sorts rows into admitted, late and early ones, by a clock that only the admitted move."""
 
