@@ -248,8 +248,11 @@ def test_the_dashboard_revises_early_rankings_into_the_final_ones(spark, awkward
     feed = web.live_ranking_revisions(spark, awkward_dir)
     assert feed.where("stage = 'early' AND label = 'hot_urls'").count() > 0
     assert feed.where("stage = 'final' AND version > 1").count() > 0
-    latest = [F.max_by(name, "version").alias(name) for name in ("url", "hits")]
-    assert_matches_sql(feed.groupBy("window_end", "rank").agg(*latest), HOT_URLS, awkward_dir)
+    newest = [F.max_by(name, "version").alias(name) for name in ("url", "hits", "stage")]
+    latest = feed.groupBy("window_end", "rank").agg(*newest)
+    assert_matches_sql(latest.drop("stage"), HOT_URLS, awkward_dir)
+    is_over = F.col("window_end") + 61 <= feed.agg(F.max("clock")).first()[0]
+    assert latest.where(is_over != (F.col("stage") == "final")).isEmpty()
 
 
 def test_a_running_job_takes_new_files_and_stops_as_a_whole(spark, tmp_path, output):

@@ -2,7 +2,11 @@
 
 import pytest
 
-from tillstream.plans.items.reports import item_mean_event_time, trending_items
+from tillstream.plans.items.reports import (
+    item_mean_event_time,
+    top_items_per_category,
+    trending_items,
+)
 from tillstream.plans.marketing.reports import install_attribution
 from tillstream.plans.payments.reports import unmatched_tx_reasons
 from tillstream.plans.shoppers.reports import direct_buys_strict_sequence
@@ -28,6 +32,13 @@ def test_rankings_are_cut_before_their_shuffle(plan, sample_dir):
     assert "row_number(), 3, Partial" in plan(trending_items, sample_dir)
 
 
+def test_category_totals_reuse_the_item_counts(spark, sample_dir, capsys):
+    ranked = top_items_per_category(spark, sample_dir)
+    ranked.collect()
+    ranked.explain()
+    assert capsys.readouterr().out.partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_a_line_is_split_only_once(plan, sample_dir):
     assert plan(access_traffic_by_section, sample_dir).count("split(") == 1
 

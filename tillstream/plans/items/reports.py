@@ -88,7 +88,7 @@ def top_items_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["window_end", "category_id"]
     views = load_views(spark, data_dir, "item_id", "category_id").select("*", hour_end())
     counts = views.groupBy(*group, "item_id").agg(F.count("*").alias("views"))
-    totals = views.groupBy(*group).agg(F.count("*").alias("category_views"))
+    totals = counts.groupBy(*group).agg(F.sum("views").alias("category_views"))
     return (
         top_n(counts, group, [F.desc("views"), "item_id"], RANKING_SIZE)
         .join(totals, group)
