@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return documents with the columns that they were given.
+
+Every stage works on whole texts of any length, and gives no rows for no rows. Columns other than
+`doc_id` and `text` may be null or have any name, and pass through unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,32 +19,51 @@ from tillstream.llm.tasks import save_step
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short or repeat themselves too much."""
+    """Drop the documents that are too short or repeat themselves too much.
+
+    Null and empty texts are too short. Repeated rows and null ids are judged like any other.
+    """
     return _restored(apply_quality_rules(_shielded(docs)).where("kept"))
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents that are left, and drop those predicted to be junk."""
+    """Learn from the labelled documents that are left, and drop those predicted to be junk.
+
+    A null text is judged as the empty one, and repeated rows alike. A score on the threshold keeps
+    its document, and so does the lack of any usable label.
+    """
     model = train_quality_model(docs, training_labels(spark, sf_dir))
     return _restored(score_quality(_shielded(docs), model).where("predicted = 1"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    Null and empty texts are one group. A null id comes last, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that have occurred before, and drop documents that were nothing else."""
+    """Cut out the passages that have occurred before, and drop documents that were nothing else.
+
+    A shortened document's `n_chars` is corrected. Null and empty texts stay, a null id comes last,
+    and repeated rows get equal results.
+    """
     cleaned = remove_repeated_sentences(_shielded(docs))
-    remaining = _restored(cleaned.where((F.size("removed") == 0) | (F.col("text") != "")))
-    if "n_chars" not in docs.columns:
-        return remaining
-    return remaining.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    was_cut = F.size("removed") > 0
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(was_cut, length).otherwise(F.col("row.n_chars"))
+        cleaned = cleaned.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return _restored(cleaned.where(~was_cut | (F.col("text") != "")))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and place their pieces in sequences of 2,048 tokens."""
+    """Tokenize the documents, and place their pieces in sequences of 2,048 tokens.
+
+    A null or empty text is a piece of one token. Repeated rows and null ids are placed too.
+    """
     return packing_plan(docs)
 
 
