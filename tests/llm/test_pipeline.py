@@ -46,6 +46,17 @@ def test_each_stage_removes_its_own_kind_of_fault_and_nothing_else(spark, tmp_pa
     assert {row.doc_id for row in pack(spark, docs, data_dir).collect()} == set(clean)
 
 
+@pytest.mark.parametrize(
+    "name, rows_left", list(zip(dict(corpus_pipeline.STAGES), [3, 6, 3, 5, 6], strict=True))
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, rows_left):
+    text = prose(random.Random(2), 9)
+    rows = [(1, text), (1, text), (None, text), (2, None), (3, ""), (4, "short")]
+    data_dir = write_tables(spark, tmp_path, rows, [(1, None)])
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert len(stage(spark, read_corpus_table(spark, data_dir), data_dir).collect()) == rows_left
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "none kept"])
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [])).collect() == []
