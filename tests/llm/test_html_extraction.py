@@ -1,6 +1,8 @@
 """All sites and pages here are made up, and the broken markup is deliberate."""
 
 import random
+import re
+from html import unescape
 
 import pytest
 from hypothesis import given, settings
@@ -10,6 +12,7 @@ from tests.llm.corpus import prose, sentence, with_clashes
 from tests.support.compare import nulls_first, rows_of
 from tillstream.llm.pages.extraction import extract_main_text
 from tillstream.llm.pages.wrappers import main_texts
+from tillstream.llm.queries import page_texts, read_corpus_table
 
 PAGES = "page_id bigint, url string, html string"
 TERMS = prose(random.Random(0), 25)
@@ -47,7 +50,27 @@ def unmarked_page(rng: random.Random, blocks: list[str]) -> str:
     )
 
 
-@pytest.mark.parametrize("layout, count", [(marked_page, 1), (marked_page, 9), (unmarked_page, 30)])
+def table_page(rng: random.Random, blocks: list[str]) -> str:
+    """A layout table with paragraphs of <div>s, and readers' posts that outweigh the article."""
+    body = "".join(f"<div>{block}</div>" for block in blocks[1:])
+    posts = paragraphs([prose(rng, 3) for _ in range(12)])
+    return (
+        f"<table><tr><td><a href=/>{prose(rng, 1)}</a><td><div class='with-sidebar'>"
+        f"<h1>{blocks[0]}</h1>{body}</div><div class=x7>{posts}</div><tr><td>{TERMS}</table>"
+    )
+
+
+def flat_page(rng: random.Random, blocks: list[str]) -> str:
+    """Meaningless class names side by side, with a teaser that varies but little."""
+    body = "".join(f"<div class=b>{block}</div>" for block in blocks[1:])
+    teaser = f"<div class=a>{sentence(rng, 4)}</div>"
+    return f"{teaser}<h1>{blocks[0]}</h1>{body}<div class=c>{TERMS}</div>"
+
+
+@pytest.mark.parametrize(
+    "layout, count",
+    [(marked_page, 1), (marked_page, 9), (unmarked_page, 30), (table_page, 9), (flat_page, 9)],
+)
 def test_only_the_articles_are_left(layout, count):
     rng = random.Random(1)
     articles = [article(rng) for _ in range(count)]
@@ -110,3 +133,14 @@ def test_a_hot_host_odd_rows_extra_columns_and_no_rows(spark):
     pages = with_clashes(spark.createDataFrame(rows + rows[:2], PAGES))
     assert rows_of(extract_main_text(pages)) == sorted(expected + expected[:2], key=nulls_first)
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
+
+
+def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
+    def plainly(page: str) -> str:
+        parts = re.split("<p>", re.search("(?s)<article>(.*)</article>", page)[1])
+        blocks = (" ".join(unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
+        return "\n\n".join(filter(None, blocks))
+
+    pages = rows_of(read_corpus_table(spark, sample_dir, "pages"), "page_id", "html")
+    expected = [(page_id, plainly(page), len(plainly(page))) for page_id, page in pages]
+    assert rows_of(page_texts(spark, sample_dir), "page_id", "text", "n_chars") == expected

@@ -3,8 +3,9 @@
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from tillstream.llm.pages.dom import PROSE_TAGS, Block, Element
+from tillstream.llm.pages.dom import Block, Element
 
 # More equal siblings than this are a list of records, and more different ones are told apart by
 # tag alone. That bounds the cost of matching; their text is all kept.
@@ -12,13 +13,27 @@ MAX_EQUAL_SIBLINGS = 8
 MAX_SIBLINGS = 64
 
 
+class Label(NamedTuple):
+    """What two nodes must have in common to be matched."""
+
+    tag: str
+    furniture: bool = False
+    prose: bool = False
+    name: str = ""
+
+    @classmethod
+    def of(cls, element: Element) -> "Label":
+        return cls(element.tag, element.furniture, element.is_prose, element.name)
+
+
 @dataclass(slots=True, eq=False)
 class Slot:
     """A node of the wrapper: the same place on many pages."""
 
-    label: tuple
+    label: Label
     children: list["Slot"] = field(default_factory=list)
     texts: set[str] = field(default_factory=set)
+    pages: int = 0
     variety: float = 0
     """Its characters outside links on all pages, per record, counting each distinct text once."""
 
@@ -27,9 +42,7 @@ class Slot:
 class Node:
     """A node of a page: one element, or all those that repeat in one place, like paragraphs."""
 
-    tag: str
-    name: str
-    furniture: bool
+    label: Label
     records: int
     """How often the container that it is, or lies in, is repeated."""
     blocks: list[Block]
@@ -37,8 +50,8 @@ class Node:
     slot: Slot | None = None
 
     @property
-    def label(self) -> tuple:
-        return self.tag, self.name, self.furniture
+    def tag(self) -> str:
+        return self.label.tag
 
     def walk(self) -> Iterator["Node"]:
         """This node and all below it."""
@@ -51,22 +64,22 @@ class Node:
 def fold(elements: list[Element], records: int = 1) -> Node:
     """The node for elements that stand in one place, so that any article has about one shape."""
     places = defaultdict(list)
-    for element in elements:
-        labels = [(child.tag, child.furniture, child.name) for child in element.children]
+    for element in filter(lambda parent: parent.children, elements):
+        labels = list(map(Label.of, element.children))
         equal, earlier = Counter(labels), Counter()
         for child, label in zip(element.children, labels):
             places[label, earlier[label]].append(child)
-            if child.tag not in PROSE_TAGS and equal[label] <= MAX_EQUAL_SIBLINGS:
+            if not label.prose and equal[label] <= MAX_EQUAL_SIBLINGS:
                 earlier[label] += 1
     if len(places) > MAX_SIBLINGS:
         apart, places = places, defaultdict(list)
         for (label, _), children in apart.items():
-            places[label[:2]] += children
-    first = elements[0]
-    records = records if first.tag in PROSE_TAGS else len(elements)
+            places[label._replace(name="")] += children
+    label = Label.of(elements[0])
+    records = records if label.prose else len(elements)
     blocks = [block for element in elements for block in element.blocks]
     children = [fold(group, records) for group in places.values()]
-    return Node(first.tag, first.name, first.furniture, records, blocks, children)
+    return Node(label, records, blocks, children)
 
 
 def align(page: Node, wrapper: Slot) -> None:
@@ -97,6 +110,7 @@ def match_trees(node: Node, slot: Slot) -> tuple[int, tuple]:
 
 def _absorb(node: Node, slot: Slot, pairs: tuple) -> None:
     node.slot = slot
+    slot.pages += 1
     for block in node.blocks:
         if block.text not in slot.texts:
             slot.texts.add(block.text)

@@ -10,9 +10,10 @@ from typing import NamedTuple
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that running text is made of, in any number and order.
 PROSE_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption caption".split())
+LANDMARK_TAGS = {"article", "main"}
 FURNITURE_TAGS = set("nav header footer aside form menu dialog search".split())
-CONTAINER_TAGS = set(
-    "main article section div center address details summary fieldset hgroup table tr td th".split()
+CONTAINER_TAGS = LANDMARK_TAGS | set(
+    "section div center address details summary fieldset hgroup table tr td th".split()
 )
 BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | CONTAINER_TAGS
 UNSEEN_TAGS = set(
@@ -60,6 +61,12 @@ class Element:
     blocks: list[Block] = field(default_factory=list)
     children: list["Element"] = field(default_factory=list)
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether it is a piece of running text. Some sites make paragraphs of plain <div>s."""
+        is_just_text = bool(self.blocks) and not self.children
+        return self.tag in PROSE_TAGS or self.tag == "div" and is_just_text
+
 
 def parse_page(html: str) -> Element:
     """The page's root element. Character references are decoded."""
@@ -131,7 +138,7 @@ class _TreeBuilder(HTMLParser):
     def _begin_element(self, tag: str, attributes: dict[str, str]) -> Element:
         self._end_block()
         name, marked = _read_names(*(attributes.get(key, "") for key in ("class", "id", "role")))
-        heads_article = tag == "header" and self._open_tags["article"] > 0
+        heads_article = tag == "header" and any(map(self._open_tags.get, LANDMARK_TAGS))
         parent = self._stack[-1].element
         if parent.depth == MAX_DEPTH:
             parent = next(at.element for at in self._stack if at.element.depth == MAX_DEPTH - 1)

@@ -6,14 +6,14 @@ advert is believed too, since those can differ on every page, and a lone page ha
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from tillstream.llm.pages.alignment import Node, Slot, align, fold
-from tillstream.llm.pages.dom import HEADINGS, PROSE_TAGS, Block, parse_page
+from tillstream.llm.pages.alignment import Label, Node, Slot, align, fold
+from tillstream.llm.pages.dom import HEADINGS, LANDMARK_TAGS, Block, parse_page
 
-# An <article> or <main> is taken for the article unless something else varies this much more.
-LANDMARK_TAGS, LANDMARK_WEIGHT = {"article", "main"}, 5
-# A like-named sibling continues the article if it varies at least this much in comparison.
+# What lies in an <article> or a <main>, or beside an <h1>, counts as varying this much more.
+LANDMARK_WEIGHT = 5
+# A like-named sibling of the body, or a box of text in it, is article if it varies this much too.
 SEQUEL_SHARE = 0.25
 # A block among varying ones is template if it is in this share of the articles, and this many.
 CONSTANT_SHARE, CONSTANT_ARTICLES = 0.8, 4
@@ -22,10 +22,10 @@ CONSTANT_SHARE, CONSTANT_ARTICLES = 0.8, 4
 def main_texts(pages: Sequence[str]) -> list[str]:
     """The main text of each page, by a wrapper that is induced from all of them."""
     trees = [fold([parse_page(html)]) for html in pages]
-    wrapper = Slot(())
+    wrapper = Slot(Label("body"))
     for tree in trees:
         align(tree, wrapper)
-        _drop_furniture(tree, _size(tree.walk()))
+        _drop_furniture(tree, _size(tree))
     paths = [_path_to_body(tree)[1] for tree in trees]
     template = _Template(_one_page_per_article(paths))
     texts = []
@@ -46,34 +46,37 @@ class _Template:
         for slot, filled in fillings.items():
             # A slot that rotates through a few texts, like an advert, is as good as constant.
             recurring = sum(pages for pages in filled.values() if pages > 1)
-            if 2 * recurring > filled.total() and slot.label[:1] != ("h1",):
+            if 2 * recurring > filled.total() and slot.label.tag != "h1":
                 self._slots.add(slot)
             needed = max(CONSTANT_SHARE * filled.total(), CONSTANT_ARTICLES)
             uses = Counter(text for texts in filled.elements() for text in texts)
             self._blocks |= {(slot, text) for text, pages in uses.items() if pages >= needed}
 
     def content_of(self, node: Node) -> list[Block]:
-        mostly_links = 2 * sum(block.unlinked for block in node.blocks) < _size([node])
-        if node.slot in self._slots or mostly_links and node.tag not in {"p", *HEADINGS}:
+        if node.slot in self._slots:
             return []
-        return [block for block in node.blocks if (node.slot, block.text) not in self._blocks]
+        blocks = [block for block in node.blocks if (node.slot, block.text) not in self._blocks]
+        is_menu = 2 * sum(block.unlinked for block in blocks) < _length(blocks)
+        return [] if is_menu and node.tag not in {"p", *HEADINGS} else blocks
 
 
 def _drop_furniture(node: Node, page_size: int) -> None:
     """Prune what is marked as furniture, unless it is a frame around the page, like some forms."""
 
     def is_frame(child: Node) -> bool:
-        tags = {inner.tag for inner in child.walk()}
-        return "main" in tags or {"h1", "p"} <= tags and 2 * _size(child.walk()) > page_size
+        prose = {inner.tag for inner in child.walk() if inner.label.prose}
+        may_be = child.tag in {"div", "form", *LANDMARK_TAGS} or 2 * _size(child) > page_size
+        return may_be and prose > {"h1"} or any(inner.tag == "main" for inner in child.walk())
 
-    node.children = [child for child in node.children if not child.furniture or is_frame(child)]
+    node.children = [each for each in node.children if not each.label.furniture or is_frame(each)]
     for child in node.children:
         _drop_furniture(child, page_size)
 
 
 def _path_to_body(node: Node, weight: int = 1) -> tuple[float, list[Node]]:
     """The variety of the container whose own prose varies most, and the nodes down to it."""
-    weight = LANDMARK_WEIGHT if node.tag in LANDMARK_TAGS else weight
+    if node.tag in LANDMARK_TAGS or any(child.tag == "h1" for child in node.children):
+        weight *= LANDMARK_WEIGHT
     best, path = weight * _prose_variety(node.slot), []
     for child in node.children:
         variety, below = _path_to_body(child, weight)
@@ -83,7 +86,7 @@ def _path_to_body(node: Node, weight: int = 1) -> tuple[float, list[Node]]:
 
 
 def _prose_variety(slot: Slot) -> float:
-    prose = (child for child in slot.children if child.label[0] in PROSE_TAGS)
+    prose = (child for child in slot.children if child.label.prose)
     return slot.variety + sum(map(_prose_variety, prose))
 
 
@@ -93,12 +96,18 @@ def _article(path: list[Node]) -> list[Node]:
         if node.tag == "article":
             return list(node.walk())
     body = path[-1]
+
+    def varies_enough(node: Node) -> bool:
+        per_page, in_body = (_prose_variety(each.slot) / each.slot.pages for each in (node, body))
+        return per_page >= SEQUEL_SHARE * in_body
+
     parts = [body]
-    if len(path) > 1 and (body.name or body.tag == "section"):
-        least = SEQUEL_SHARE * _prose_variety(body.slot)
+    if len(path) > 1 and (body.label.name or body.tag == "section"):
         alike = (node for node in path[-2].children if node.label == body.label)
-        parts = [node for node in alike if _prose_variety(node.slot) >= least]
-    nodes = [node for part in parts for node in part.walk()]
+        parts = list(filter(varies_enough, alike))
+    boxes = [node for node in body.children if node.tag == "div" and node.label.prose]
+    asides = {box for box in boxes if not varies_enough(box)}
+    nodes = [node for part in parts for node in part.walk() if node not in asides]
     if any(node.tag == "h1" for node in nodes):
         return nodes
     everything = list(path[0].walk())
@@ -118,5 +127,9 @@ def _one_page_per_article(paths: list[list[Node]]) -> list[Node]:
     return trees
 
 
-def _size(nodes: Iterable[Node]) -> int:
-    return sum(len(block.text) for node in nodes for block in node.blocks)
+def _size(tree: Node) -> int:
+    return sum(_length(node.blocks) for node in tree.walk())
+
+
+def _length(blocks: list[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
