@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, assert_extras_survive, frame, numbered, prose, with_clashes
 from tests.support.compare import rows_of
 from tillstream.llm.quality.rules import apply_quality_rules
-from tillstream.llm.suffix_arrays import common_prefixes, suffix_array
+from tillstream.llm.quality.suffix_arrays import common_prefixes, suffix_array
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

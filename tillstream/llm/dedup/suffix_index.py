@@ -26,7 +26,9 @@ from tillstream.llm.documents import IDENTITY
 from tillstream.llm.tasks import STEP_SETTINGS, save_step
 from tillstream.session import default_settings, parallelism
 
-CONTEXT = "struct<batch:int, doc_id:long, version:long, start:long, end:long, digest:binary>"
+CONTEXT = (
+    "struct<batch:int, doc_id:long, version:long, start:long, end:long, lead:long, digest:binary>"
+)
 LEVEL_SCHEMA = f"prefix binary, context {CONTEXT}, copies bigint"
 MATCH_SCHEMA = f"seed bigint, context {CONTEXT}, copies bigint, recalled boolean"
 
@@ -63,7 +65,7 @@ class SuffixIndex:
         known = self.manifest
         batch = len(known.matches)
         levels = self._merge_equal_levels(known.levels)
-        context = F.struct(F.lit(batch).alias("batch"), *IDENTITY, "start", "end", "digest")
+        context = F.struct(F.lit(batch).alias("batch"), *IDENTITY, "start", "end", "lead", "digest")
         sampled = sample_suffixes(docs, known.length, known.prefix_bytes)
         sampled = sampled.select("prefix", context.alias("context"), "copies")
         suffixes = save_step(sampled, "suffixes")

@@ -11,18 +11,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import binary_array, flat_bytes, opens_run
+from tillstream.llm.arrays import flat_bytes
 from tillstream.llm.dedup.spans import SPAN_SCHEMA, byte_range, using
-from tillstream.llm.dedup.suffix_sampling import DIGEST, digests_of
+from tillstream.llm.dedup.suffix_contexts import (
+    PARCELLED,
+    PLACE,
+    parcels_of_block,
+    repeats_in_block,
+)
 from tillstream.llm.documents import IDENTITY, identified_texts
-from tillstream.llm.suffix_arrays import maximal_repeats
 from tillstream.llm.tasks import parts_for, save_counted, save_step, ship_package
 
 CONTEXTS_PER_BLOCK = 200
 BLOCKS_PER_ROUTE = 8
 
-WINDOW = np.dtype([("digest", DIGEST), ("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4")])
-
 
 def repeated_spans(
     matches: DataFrame, docs: DataFrame, length: int, block_size: int = CONTEXTS_PER_BLOCK
@@ -53,15 +55,16 @@ def repeated_spans(
         seeds.where("variants > 1 AND NOT settled"), "unsettled-prefixes", F.col("variants")
     )
     share = F.pmod(F.xxhash64("digest"), F.ceil(F.col("variants") / block_size))
+    blocks = F.lit(parts_for(count, block_size))
     wanted = variants.join(seeds, "seed").withColumns(
         {
-            "block": F.pmod(F.xxhash64("seed", share), F.lit(parts_for(count, block_size))),
+            "block": (F.pmod("seed", blocks) + share) % blocks,
             "spread": F.col("variants") > block_size,
         }
     )
     texts, spread = save_counted(_fetch(wanted, docs), "contexts", F.col("spread").cast("int"))
     within = texts.groupBy("block").applyInArrow(
-        lambda block: _repeats_in_block(block, length), SPAN_SCHEMA
+        lambda block: repeats_in_block(block, length), SPAN_SCHEMA
     )
     routes = parts_for(spread, block_size * BLOCKS_PER_ROUTE)
     across = _repeats_across_blocks(texts.where("spread"), length, routes)
@@ -70,7 +73,7 @@ def repeated_spans(
 
 def _fetch(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """The `text` of each wanted context. A document is joined once, however many lie in it."""
-    request = F.struct("block", "spread", "start", "end")
+    request = F.struct("block", "spread", "start", "end", "lead")
     requests = wanted.groupBy(*IDENTITY).agg(F.collect_list(request).alias("requests"))
 
     def answered(text: Column) -> Column:
@@ -82,53 +85,20 @@ def _fetch(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return joined.select(*IDENTITY, F.inline(using(F.col("text"), answered)))
 
 
-def _repeats_in_block(block: pa.Table, length: int) -> pa.Table:
-    data, bounds = flat_bytes(block["text"].combine_chunks())
-    owners, starts, ends = maximal_repeats(data, bounds)
-    long = ends - starts >= length
-    places = _places(block, bounds, owners[long], starts[long])
-    return pa.table({**places, "end": places["start"] + (ends - starts)[long]})
-
-
 def _repeats_across_blocks(texts: DataFrame, length: int, routes: int) -> DataFrame:
     """Send each block's distinct windows down the route of their hash, where equal ones meet."""
 
     def meet(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        distinct = np.empty(0, WINDOW)
+        distinct = np.empty(0, PARCELLED)
         for batch in parcels:
-            windows = np.concatenate([distinct, flat_bytes(batch["windows"])[0].view(WINDOW)])
+            windows = np.concatenate([distinct, flat_bytes(batch["windows"])[0].view(PARCELLED)])
             found = np.unique_all(windows["digest"])
             distinct = windows[found.indices]
             repeated = windows[found.counts[found.inverse_indices] > 1]
-            places = {name: repeated[name].astype(np.int64) for name in [*IDENTITY, "start"]}
+            places = {name: repeated[name].astype(np.int64) for name in PLACE}
             yield pa.record_batch({**places, "end": places["start"] + length})
 
     parcels = texts.groupBy("block").applyInArrow(
-        lambda block: _parcels(block, length, routes), "route bigint, windows binary"
+        lambda block: parcels_of_block(block, length, routes), "route bigint, windows binary"
     )
     return parcels.groupBy("route").applyInArrow(meet, SPAN_SCHEMA)
-
-
-def _parcels(block: pa.Table, length: int, routes: int) -> pa.Table:
-    """The distinct windows of a block, packed into one row per route."""
-    data, bounds = flat_bytes(block["text"].combine_chunks())
-    owners = np.repeat(np.arange(len(block)), np.diff(bounds))
-    starts = np.flatnonzero(np.arange(len(data)) + length <= bounds[owners + 1])
-    digests, first = np.unique(digests_of(data, starts, starts + length), return_index=True)
-    windows = np.empty(len(digests), WINDOW)
-    windows["digest"] = digests
-    for name, values in _places(block, bounds, owners[starts[first]], starts[first]).items():
-        windows[name] = values
-    route = digests.view("<i8")[::2] % routes
-    by_route = np.argsort(route)
-    opens = np.flatnonzero(opens_run(route[by_route]))
-    packed = binary_array(
-        windows[by_route].view(np.uint8), np.append(opens, len(route)) * WINDOW.itemsize
-    )
-    return pa.table({"route": route[by_route][opens], "windows": packed})
-
-
-def _places(block: pa.Table, bounds: np.ndarray, owners: np.ndarray, starts: np.ndarray) -> dict:
-    """Where positions in a block's contexts, laid end to end, are in their documents."""
-    places = {name: block[name].to_numpy()[owners] for name in [*IDENTITY, "start"]}
-    return {**places, "start": places["start"] + starts - bounds[owners]}

@@ -27,13 +27,14 @@ GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 POSITION_BITS = np.uint64(2**32 - 1)
 WINDOWS_AT_ONCE = 1 << 18
 
-SUFFIX_SCHEMA = f"{SPAN_SCHEMA}, prefix binary, digest binary, copies bigint"
+SUFFIX_SCHEMA = f"{SPAN_SCHEMA}, lead bigint, prefix binary, digest binary, copies bigint"
 
 
 def sample_suffixes(docs: DataFrame, length: int, prefix_bytes: int) -> DataFrame:
     """One row per anchor: the `prefix` of its suffix, and the range and `digest` of its context.
 
-    Periodic text has an anchor in every period. Their equal contexts are one row, with `copies`.
+    `lead` is the number of the context's bytes before the anchor. Periodic text has an anchor in
+    every period; their equal contexts are one row, with the number of `copies`.
     """
     if not HASHED_BYTES <= prefix_bytes <= length:
         raise ValueError(f"the prefix must have between {HASHED_BYTES} and {length} bytes")
@@ -72,6 +73,7 @@ def _sample_chunk(
                 **{name: chunk[name].take(owners[new]) for name in IDENTITY},
                 "start": starts[new] - bounds[owners[new]],
                 "end": ends[new] - bounds[owners[new]],
+                "lead": anchors[new] - starts[new],
                 "prefix": binary_array(prefixes.ravel(), rows * prefix_bytes),
                 "digest": binary_array(digests[new].view(np.uint8), rows * DIGEST.itemsize),
                 "copies": np.diff(new, append=len(digests)),

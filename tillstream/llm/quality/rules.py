@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import bounds_of, split_words
 from tillstream.llm.documents import text_or_empty
-from tillstream.llm.suffix_arrays import maximal_repeats
+from tillstream.llm.quality.suffix_arrays import maximal_repeats
 from tillstream.llm.tasks import with_text_results
 
 SYMBOL = r"[#*$%&|<>]"
