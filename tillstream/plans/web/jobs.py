@@ -81,7 +81,7 @@ def feed_url_dashboard(
         if batch.clock_before is not None:
             passed = TimeRanges(((batch.clock_before, batch.clock),))
             passed = passed.widened(DISORDER_SECONDS + ALLOWED_LATENESS, 0)
-            older = results.before(batch, Scope(passed))
+            older = results.before(batch, Scope(passed)).drop("published")
             moved_on = older.where(stage(batch.clock) != stage(batch.clock_before))
             entries = entries.unionByName(moved_on.join(entries, list(RANKING_KEY), "anti"))
         stamp = {

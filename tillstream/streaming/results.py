@@ -14,7 +14,10 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.scope import Scope, scope_of_keys
 from tillstream.workspace import cached
 
+# Is told of each revision of a table once it is written.
 Listener = Callable[[KeyedTable, int], None]
+# Is given the due rows and the revision, while the tables are being written.
+Companion = Callable[[DataFrame, int], None]
 
 
 class Results:
@@ -39,6 +42,7 @@ class Results:
         due: Column | None = None,
     ):
         self.listeners: list[Listener] = []
+        self.companions: list[Companion] = []
         self.key, self.time = list(key), time
         self._spark, self._due = spark, due
         self._routes = {KeyedTable(spark, path, key, time): rule for path, rule in routes.items()}
@@ -47,28 +51,20 @@ class Results:
     def publish(self, rows: DataFrame, batch: Batch, scope: Scope | None = None) -> None:
         """Upsert `rows`. With a `scope`, in which they must lie, they replace all that was there.
 
-        Without one nothing is withdrawn, so a key's table and due time must not have changed.
+        Without one nothing is withdrawn, so a key's table and due time must not have changed. The
+        same goes for rows with the flag `published`, which spares comparing them with the table.
         """
         revision = 2 * batch.id
         has_waited = self._waiting.has_revision(before=revision)
         if has_waited:
-            rows = rows.unionByName(self._untouched(self._waiting.read(revision), rows, scope))
+            rows = union_all([rows, self._untouched(self._waiting.read(revision), rows, scope)])
         holds_back = self._due is not None and not batch.is_last
         is_due = self._is_due(batch.clock) if holds_back else F.lit(True)
-
-        def store(table: KeyedTable) -> None:
-            wanted = rows.where(F.expr(self._routes[table]) & is_due)
-            if scope and table.has_revision(before=revision):
-                table.replace(scope.read(table, before=revision), wanted, revision)
-            else:
-                table.write(wanted, revision)
-            self._announce(table, revision)
-
-        writes = len(self._routes) + (holds_back or has_waited)
+        writes = len(self._routes) + len(self.companions) + (holds_back or has_waited)
         with cached(rows) if writes > 1 else nullcontext():
-            side_by_side(self._spark, *[partial(store, table) for table in self._routes])
+            self._deliver(rows.where(is_due), revision, scope)
             if holds_back or has_waited:
-                self._waiting.write(rows.where(~is_due), revision)
+                self._waiting.write(rows.where(~is_due).drop("published"), revision)
 
     def accumulate(
         self,
@@ -96,9 +92,7 @@ class Results:
         if nothing_waits or batch_unfinished:
             return
         rows = self._waiting.read(revision)
-        for table, rule in self._routes.items():
-            table.write(rows.where(rule), revision)
-            self._announce(table, revision)
+        self._deliver(rows, revision)
         self._waiting.write(rows.limit(0), revision)
 
     def read(self) -> DataFrame:
@@ -110,9 +104,10 @@ class Results:
         return all(table.has_revision(before and 2 * before.id) for table in self._routes)
 
     def before(self, batch: Batch, scope: Scope) -> DataFrame:
-        """The rows in `scope`, published or waiting, that earlier batches have left."""
+        """The rows in `scope` that earlier batches have left, `published` or else waiting."""
         revision = 2 * batch.id
-        parts = [scope.read(table, before=revision) for table in self._routes]
+        stored = union_all(scope.read(table, before=revision) for table in self._routes)
+        parts = [stored.withColumn("published", F.lit(True))]
         if self._waiting.has_revision(before=revision):
             parts.append(scope.inside(self._waiting.read(revision), self.time))
         return union_all(parts)
@@ -129,6 +124,19 @@ class Results:
     def _is_due(self, clock: int | None) -> Column:
         return self._due.isNull() if clock is None else self._due.isNull() | (self._due <= clock)
 
-    def _announce(self, table: KeyedTable, revision: int) -> None:
-        for listener in self.listeners:
-            listener(table, revision)
+    def _deliver(self, rows: DataFrame, revision: int, scope: Scope | None = None) -> None:
+        def store(table: KeyedTable, wanted: DataFrame) -> None:
+            if "published" in wanted.columns:
+                table.write(wanted.where("published IS NOT TRUE").drop("published"), revision)
+            elif scope and table.has_revision(before=revision):
+                table.replace(scope.read(table, before=revision), wanted, revision)
+            else:
+                table.write(wanted, revision)
+            for listener in self.listeners:
+                listener(table, revision)
+
+        side_by_side(
+            self._spark,
+            *[partial(store, table, rows.where(rule)) for table, rule in self._routes.items()],
+            *[partial(companion, rows, revision) for companion in self.companions],
+        )

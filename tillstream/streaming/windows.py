@@ -14,8 +14,6 @@ from tillstream.operators.sliding import Sliding, sliding_top, window_candidates
 from tillstream.session import side_by_side
 from tillstream.sinks.reports import write_reports
 from tillstream.sinks.revisions import Revisions
-from tillstream.sinks.tables import KeyedTable
-from tillstream.sinks.time_ranges import TimeRanges
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.incremental import IncrementalView
 from tillstream.streaming.job import Job
@@ -76,14 +74,13 @@ class RankingView:
         """From now on, write each new or changed ranking as text to the job's `reports`."""
         reports = Revisions(self.job.spark, self.job.path("reports"))
 
-        def report(table: KeyedTable, revision: int) -> None:
-            rankings = changed = table.changes(revision)
-            if table.has_revision(before=revision):
-                nearby = table.read(times=TimeRanges.covering(changed, "window_end"))
-                rankings = nearby.join(changed.select("window_end"), "window_end", "semi")
+        def report(rankings: DataFrame, revision: int) -> None:
+            if "published" in rankings.columns:
+                changed = F.expr("bool_or(published IS NOT TRUE) OVER (PARTITION BY window_end)")
+                rankings = rankings.withColumn("changed", changed).where("changed")
             write_reports(ranking_reports(rankings, self.subject, self.measure), reports, revision)
 
-        self.results.listeners.append(report)
+        self.results.companions.append(report)
 
     @property
     def _ranking(self) -> tuple[str, str, int]:
@@ -93,10 +90,16 @@ class RankingView:
         scope = Scope(batch.times.widened(0, self.window.size))
         risen = window_candidates(self.spans_to_sum(spans, batch), self.window, *self._ranking)
         # In a window that a subject's new spans miss, its sum may be short. The old one then holds.
+        best = f"max({self.measure})"
         contenders = (
             union_all([self.results.before(batch, scope), scope.inside(risen, "window_end")])
+            .repartition("window_end")
             .groupBy("window_end", self.subject)
-            .agg(F.max(self.measure).alias(self.measure))
+            .agg(
+                F.expr(f"{best} AS {self.measure}"),
+                F.expr(f"IF({best} = {best} FILTER (WHERE published), max(rank), NULL) AS as_rank"),
+            )
         )
         ranked = top_n(contenders, ["window_end"], [F.desc(self.measure), self.subject], self.size)
-        self.results.publish(ranked.select(*RANKING_KEY, self.subject, self.measure), batch, scope)
+        columns = [*RANKING_KEY, self.subject, self.measure, "rank = as_rank AS published"]
+        self.results.publish(ranked.selectExpr(*columns), batch, scope)
