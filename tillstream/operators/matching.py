@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import named
 from tillstream.functions.time import shifted
-from tillstream.operators.joins import join_on
-from tillstream.operators.ordered import EVENT_ORDER, in_order, total_before
+from tillstream.operators.joins import join_on, union_all
+from tillstream.operators.ordered import (
+    EVENT_ORDER,
+    greatest_before,
+    in_order,
+    least_after,
+    total_before,
+)
 from tillstream.operators.stepping import Recurrence, with_state_before
 from tillstream.workspace import materialize
 
@@ -26,13 +32,16 @@ def match_one_to_one(
 
     No candidate pairs are formed. Right rows are taken in order, so it is enough to number both
     sides and to work out, second by second, which range of right numbers its left rows take.
+    The usual left row has no rival nearby, and simply claims the first that has not expired.
     """
     numbered = materialize(_numbered(rows, keys, is_left, tolerance), "numbered-sides")
     lefts = numbered.where(F.col("turn") == CHOOSES)
-    claim = F.col("chosen") + F.col("shift")
+    rivals = lefts.where("has_rival")
+    contested = join_on(rivals, _shifts(rivals, keys), [*keys, "event_time"])
+    claim = F.coalesce(F.col("chosen") + F.col("shift"), "expired")
     # A miss gets a negative number of its own, so that a key's misses spread out in the join.
     number = F.when(claim < F.col("entered"), claim).otherwise(F.bitwise_not("chosen"))
-    claims = join_on(lefts, _shifts(lefts, keys), [*keys, "event_time"])
+    claims = union_all([contested, lefts.where("NOT has_rival")])
     claims = claims.select(*keys, *named(left=F.col("record"), number=number))
     rights = numbered.where(F.col("turn") == ENTERS)
     rights = rights.selectExpr(*keys, "record AS right", "entered AS number")
@@ -51,8 +60,15 @@ def _numbered(rows: DataFrame, keys: Sequence[str], is_left: Column, tolerance:
     events = rows.select(*keys, *EVENT_ORDER, F.struct("*").alias("record"), F.inline(turns))
     kinds = {"entered": ENTERS, "chosen": CHOOSES, "expired": EXPIRES}
     counts = {name: total_before(F.expr(f"int(turn = {kind})")) for name, kind in kinds.items()}
-    ordered = in_order(events, keys, ["at", "turn", *EVENT_ORDER])
-    return ordered.add(**counts).rows.where(F.col("turn") != EXPIRES).drop("at", "seq")
+    left_time = F.when(F.col("turn") == CHOOSES, F.col("event_time"))
+    ordered = in_order(events, keys, ["at", "turn", *EVENT_ORDER]).add(
+        **counts, previous=greatest_before(left_time), following=least_after(left_time)
+    )
+    reach = shifted("event_time", -2 * tolerance), shifted("event_time", 2 * tolerance)
+    is_near = F.col("previous").between(*reach) | F.col("following").between(*reach)
+    sides = ordered.rows.where(F.col("turn") != EXPIRES)
+    has_rival = is_near.eqNullSafe(True).alias("has_rival")
+    return sides.select(*keys, "event_time", "record", "turn", *counts, has_rival)
 
 
 def _shifts(lefts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -51,9 +51,11 @@ def fail_groups(logins: DataFrame, fails: int = FAIL_COUNT, span: int = FAIL_SEC
     neighbours = {
         "run_end": first_after(F.when(~is_fail, time)),
         "previous": last_before(F.struct(F.when(is_fail, time).alias("fail_time"))),
+        "next_time": first_after(time),
     }
     previous = F.col("previous.fail_time")
     pause = F.when(previous >= shifted(time, -span), time - previous).otherwise(span + 1)
+    is_alone = (pause > span) & F.coalesce(F.col("next_time") > shifted(time, span), F.lit(True))
 
     def aged(age: Column) -> Column:
         return F.when(age + F.col("pause") <= span, age + F.col("pause")).otherwise(0)
@@ -64,6 +66,7 @@ def fail_groups(logins: DataFrame, fails: int = FAIL_COUNT, span: int = FAIL_SEC
         in_order(logins, ["user_id"])
         .add(**neighbours)
         .rows.where(is_fail & ~F.col("run_end").eqNullSafe(time))
+        .where(~is_alone | F.lit(fails < 2))
         .groupBy("user_id", "run_end", "event_time")
         .agg(*named(fails=F.count("*"), first_seq=F.min("seq"), pause=F.max(pause)))
         .withColumn("step", F.transform(F.sequence(F.lit(0), F.lit(span)), aged))
