@@ -108,7 +108,8 @@ class Table(Revisions):
     def _store(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write `rows`, and give the subfolder of each day that they have."""
         if not self.time:
-            rows.write.parquet(folder)
+            # In the order of the key, a look-up can skip most of a file by its statistics.
+            (rows.sortWithinPartitions(self.key) if self.key else rows).write.parquet(folder)
             return {"": ""}
         # Gathering each hour's rows keeps every task from writing a small file for every day.
         dated = rows.withColumns({"day": self._day(), "_hour": F.expr(f"({self.time}) div {HOUR}")})

@@ -33,7 +33,7 @@ class Batch:
 def open_batch(
     progress: Revisions, batch_id: int, rows: DataFrame, times: Mapping[str, Column], is_last: bool
 ) -> Batch:
-    """Survey checked `rows` in one pass, and record each input's clock in `progress`.
+    """Sum up checked `rows` in one pass, and record each input's clock in `progress`.
 
     A replay gets what was recorded first, so it finishes the batch just as that was begun.
     """

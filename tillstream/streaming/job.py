@@ -86,20 +86,19 @@ class Job:
         stream: DataFrame,
         handle: Callable[[Batch], None],
         times: Mapping[str, Column] | None = None,
-        identity: Sequence[str] = (),
+        quarantine: Table | None = None,
         cache: bool = True,
         order: ArrivalOrder | None = None,
     ) -> None:
         """Add a query that quarantines a checked stream's rejects, and hands the rest to `handle`.
 
-        `times` gives the event time of each input of the stream, by default `event_time`. If
-        the source may deliver a row twice, its `identity` has it quarantined only once. Turn
-        `cache` off for a plain scan of Parquet, which is cheaper to read again than to keep.
+        `times` gives the event time of each input of the stream, by default `event_time`. If the
+        source may deliver a row twice, a `quarantine` with a key takes it only once. Turn `cache`
+        off for a plain scan of Parquet, which is cheaper to read again than to keep.
         """
         times = times or {"event_time": F.col("event_time")}
         progress, plans = self.notes(f"progress/{name}"), self.notes(f"steps/{name}")
-        kind = Table if identity else Log
-        quarantine = kind(self.spark, self.path(f"quarantine/{name}"), identity)
+        quarantine = quarantine or Log(self.spark, self.path(f"quarantine/{name}"))
         options = self.options
 
         def step(number: int, rows: DataFrame, is_last: bool) -> None:

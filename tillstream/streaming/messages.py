@@ -11,6 +11,7 @@ from tillstream.functions.bitmaps import bits_of, holds, word_of
 from tillstream.functions.time import HOUR, period_number
 from tillstream.operators.joins import join_on
 from tillstream.session import side_by_side
+from tillstream.sinks.tables import Table
 from tillstream.sources.topics import MESSAGE_ID
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.job import Job
@@ -39,4 +40,6 @@ def each_new_message(job: Job, records: DataFrame, handle: Callable[[Batch], Non
         remember = partial(delivered.write, offsets, batch.id)
         side_by_side(job.spark, remember, partial(handle, replace(batch, rows=new)))
 
-    job.each_batch("messages", records, sift, identity=MESSAGE_ID)
+    arrival = "unix_seconds(arrived_at)"
+    quarantine = Table(job.spark, job.path("quarantine/messages"), MESSAGE_ID, time=arrival)
+    job.each_batch("messages", records, sift, quarantine=quarantine)
