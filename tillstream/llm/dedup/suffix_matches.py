@@ -21,9 +21,11 @@ from tillstream.llm.dedup.suffix_contexts import (
 )
 from tillstream.llm.documents import IDENTITY, identified_texts
 from tillstream.llm.tasks import parts_for, save_counted, save_step, ship_package
+from tillstream.session import parallelism
 
 CONTEXTS_PER_BLOCK = 200
 BLOCKS_PER_ROUTE = 8
+ROUTES_PER_TASK = 2
 
 
 def repeated_spans(
@@ -67,6 +69,7 @@ def repeated_spans(
         lambda block: repeats_in_block(block, length), SPAN_SCHEMA
     )
     routes = parts_for(spread, block_size * BLOCKS_PER_ROUTE)
+    routes = max(routes, ROUTES_PER_TASK * parallelism(docs.sparkSession))
     across = _repeats_across_blocks(texts.where("spread"), length, routes)
     return whole.unionByName(within).unionByName(across)
 
