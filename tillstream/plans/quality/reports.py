@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import filled
+from tillstream.functions.columns import each, filled, named
 from tillstream.functions.time import DAY, HOUR, MILLIS_PER_SECOND, MINUTE, arrival_day
 from tillstream.operators.joins import union_all
 from tillstream.operators.lateness import with_clock
@@ -106,28 +106,25 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A row is resent if an earlier row of the log, on any day, is equal to it in all fields.
     """
     tallies = union_all(_tallies(load(spark, data_dir, log), log) for log in LOG_FIELDS)
-    return tallies.groupBy("log_name", "arrival_day").agg(
-        F.count("is_complete").alias("total_rows"),
-        F.count_if(~F.col("is_complete")).alias("incomplete_rows"),
-        F.count_if("has_unknown_label").alias("unknown_label_rows"),
-        (F.count("is_complete") - F.count("is_original")).alias("resent_rows"),
-    )
+    counts = each(F.sum, "total_rows", "incomplete_rows", "unknown_label_rows", "resent_rows")
+    return tallies.groupBy("log_name", "arrival_day").agg(*counts)
 
 
 def _tallies(rows: DataFrame, log: str) -> DataFrame:
-    """One row with the checks for each row of a log, and one more for each distinct record."""
+    """In one scan: each day's counts as if all rows were resent, less one per distinct record."""
     fields = list(LOG_FIELDS[log])
-    checks = rows.select(
-        arrival_day(),
-        filled(*fields).alias("is_complete"),
-        _has_unknown_label(log).alias("has_unknown_label"),
-    )
-    originals = (
-        rows.groupBy(*fields)
-        .agg(F.min_by(arrival_day(), "seq").alias("arrival_day"))
-        .selectExpr("arrival_day", "true AS is_original")
+    checks = {
+        "total_rows": F.count("*"),
+        "incomplete_rows": F.count_if(~filled(*fields)),
+        "unknown_label_rows": F.count_if(_has_unknown_label(log)),
+    }
+    groups = rows.withColumn("day", arrival_day()).groupingSets([fields, ["day"]], *fields, "day")
+    return groups.agg(*named(arrival_day=F.min_by(arrival_day(), "seq"), **checks)).selectExpr(
+        f"'{log}' AS log_name",
+        "arrival_day",
+        *[f"IF(day IS NULL, 0, {name}) AS {name}" for name in checks],
+        "IF(day IS NULL, -1, total_rows) AS resent_rows",
     )
-    return union_all([checks, originals]).withColumn("log_name", F.lit(log))
 
 
 def _has_unknown_label(log: str) -> Column:
