@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.time import CALENDAR_END, CALENDAR_START, DAY, MINUTE
-from tillstream.sinks.tables import Log, SnapshotTable, replace_table
+from tillstream.sinks.tables import Log, SnapshotTable
 from tillstream.sinks.time_ranges import TimeRanges
 from tillstream.sources.validation import time_range_reason
 from tillstream.streaming.batch import Batch
@@ -79,13 +79,16 @@ class LiveQuery:
             job.show_changes(table, revision)
 
         job.each_append(self.table, self._settled(admitted), table, store)
+        unsettled = SnapshotTable(job.spark, job.path("unsettled"))
+        if unsettled.has_revision():
+            unsettled.write(unsettled.read().limit(0))
         job.run()
         if not job.options.input_ends:
             return table.read()
         recent = TimeRanges(((gate.clock() - self.disorder - self.reach - 1, CALENDAR_END + DAY),))
         results = self.finish(self._settled(gate.usable(recent)))
-        unsettled = results.join(table.read(times=recent), list(self.key), "anti")
-        return table.read().unionByName(replace_table(unsettled, job.path("unsettled")))
+        unsettled.write(results.join(table.read(times=recent), list(self.key), "anti"))
+        return table.read().unionByName(unsettled.read())
 
     def _settled(self, rows: DataFrame) -> DataFrame:
         timed = rows.withColumn("happened_at", F.timestamp_seconds(F.col("event_time") - ORIGIN))
