@@ -138,6 +138,14 @@ def test_a_job_on_an_empty_folder_gives_an_empty_typed_result(spark, tmp_path, o
     assert counts.isEmpty()
 
 
+def test_a_large_backlog_is_cut_into_batches(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("tillstream.streaming.job.BATCH_BYTES_PER_TASK", 1)
+    for seq in (1, 2):
+        source = deliver_lines(tmp_path, "behavior", ["1,1,1,pv,10"], first_seq=seq)
+    assert rows_of(traffic.count_page_views(spark, source, output)) == [(3600, 2)]
+    assert len(open_table(spark, f"{output}/page_views").revisions()) == 2
+
+
 def test_closed_days_leave_the_click_counts(spark, sample_dir, output, written):
     ads.limit_clicks_on_arrival(spark, table_path(sample_dir, "ad_click_log"), output)
     days = sorted(set(written("warnings", "arrival_day")))

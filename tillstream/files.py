@@ -31,6 +31,11 @@ class FileSystem:
                     return found
         return None
 
+    def usage(self, path: str) -> tuple[int, int]:
+        """The bytes and the number of files at or under `path`."""
+        summary = self._system.getContentSummary(self._path(path))
+        return summary.getLength(), summary.getFileCount()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 

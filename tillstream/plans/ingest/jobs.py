@@ -32,7 +32,7 @@ def collect_text_files(
     a folder such as `feed=login`, or to the one that its name starts with, as in `login-09.csv`.
     """
     job = Job(spark, "collect_text_files", output, options)
-    text = stream_text(spark, source, job.options.files_per_batch)
+    text = stream_text(spark, source, job.files_per_batch(source))
     if feed:
         text = text.withColumn("feed", F.lit(feed))
     table = collect_lines(job, "lines", text, job.path("lines"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstream.sources.parsing import FEED_FIELDS, is_ok, parse_feed, parse_requests
 from tillstream.sources.tables import SCHEMAS, stream_files
 from tillstream.sources.text_files import holds_text, stream_text
-from tillstream.sources.topics import Subscription, open_topic
+from tillstream.sources.topics import FolderTopic, Subscription, open_topic
 from tillstream.sources.validation import missing_reason
 from tillstream.streaming.arrival_order import SOURCE_FILE
 from tillstream.streaming.collector import collect_lines
@@ -24,8 +24,9 @@ from tillstream.streaming.job import Job
 
 def table_stream(job: Job, source: str, table: str, columns: Sequence[str] = ()) -> DataFrame:
     """The files of a table as a stream, unchecked."""
-    files_per_batch = None if SOURCE_FILE in columns else job.options.files_per_batch
-    return _with_source(stream_files(job.spark, source, table, files_per_batch), columns)
+    files_per_batch = job.files_per_batch(source)
+    limit = None if SOURCE_FILE in columns else files_per_batch
+    return _with_source(stream_files(job.spark, source, table, limit), columns)
 
 
 def line_stream(
@@ -39,7 +40,7 @@ def line_stream(
     if not (job.options.text_files or holds_text(job.spark, source)):
         lines = table_stream(job, source, table, columns)
         return lines.where(F.col("feed") == feed) if feed else lines
-    text = stream_text(job.spark, source, job.options.files_per_batch)
+    text = stream_text(job.spark, source, job.files_per_batch(source))
     if feed:
         others = sorted(FEED_FIELDS.keys() - {feed})
         text = text.where(~F.col("feed").isin(others)).withColumn("feed", F.lit(feed))
@@ -50,9 +51,9 @@ def line_stream(
 
 def topic_stream(job: Job, topic: str, from_latest: bool = False) -> DataFrame:
     """The messages of a topic, unchecked. The job's name is its consumer group."""
-    joined_at = job.path("_state/start_offsets")
-    subscription = Subscription(job.name, joined_at, from_latest, job.options.files_per_batch)
-    return open_topic(topic).stream(job.spark, subscription)
+    opened, joined_at = open_topic(topic), job.path("_state/start_offsets")
+    files_per_batch = job.files_per_batch(topic) if isinstance(opened, FolderTopic) else None
+    return opened.stream(job.spark, Subscription(job.name, joined_at, from_latest, files_per_batch))
 
 
 def feed_stream(

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillstream.session import default_settings, is_local, no_rows, side_by_side
+from tillstream.files import FileSystem
+from tillstream.session import default_settings, is_local, no_rows, parallelism, side_by_side
 from tillstream.sinks.console import print_labelled
 from tillstream.sinks.revisions import Revisions
 from tillstream.sinks.tables import KeyedTable, Log, Table
@@ -30,6 +32,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "max",
 }
 
+BATCH_BYTES_PER_TASK = 256 << 20
 FAILURE_CHECK_SECONDS = 1
 
 
@@ -55,6 +58,16 @@ class Job:
     def path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
+    def files_per_batch(self, source: str) -> int | None:
+        """As the options say. If they do not, a large `source` is taken in cacheable batches."""
+        files = FileSystem(self.spark, source)
+        if self.options.files_per_batch is None and files.exists(source):
+            size, count = files.usage(source)
+            budget = BATCH_BYTES_PER_TASK * parallelism(self.spark)
+            if size > budget:
+                self.options = replace(self.options, files_per_batch=max(count * budget // size, 1))
+        return self.options.files_per_batch
+
     def state(self, name: str, time: str | None, key: Sequence[str] = ()) -> Table:
         """A table of state, divided by the day of `time`. With a `key` it is upserted."""
         kind = KeyedTable if key else Table

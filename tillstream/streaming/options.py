@@ -14,8 +14,8 @@ class RunOptions:
     """Keep running, with a micro-batch at this interval, such as '1 minute'."""
 
     files_per_batch: int | None = None
-    """Take at most this many input files per micro-batch. A job that depends on arrival order
-    cuts its backlog into as many ranges of that order instead."""
+    """Take at most this many input files per micro-batch; by default about 256 MB per task. A
+    job that depends on arrival order cuts its backlog into as many ranges of that order instead."""
 
     more_to_come: bool = False
     """The input goes on after this run, so results that are not yet due are kept back."""
