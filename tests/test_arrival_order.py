@@ -11,14 +11,19 @@ from tillstream.plans.ads.jobs import limit_clicks_on_arrival
 from tillstream.plans.ads.sql import ARRIVAL_DAY_WARNINGS
 from tillstream.plans.logins.jobs import match_fail_pattern
 from tillstream.plans.logins.sql import PUNCTUAL_FAIL_PAIRS
+from tillstream.plans.overview.sql import HOURLY_UNFINISHED
+from tillstream.plans.overview.unfinished import track_unfinished
+from tillstream.plans.web.alerts import alert_on_server_errors
 from tillstream.plans.web.jobs import rank_hot_urls
-from tillstream.plans.web.sql import HOT_URLS
+from tillstream.plans.web.sql import HOT_URLS, SERVER_ERROR_ALERTS
 from tillstream.sources.tables import table_path
 
 JOBS = {
-    rank_hot_urls: ("access_log", HOT_URLS),
-    match_fail_pattern: ("feed_lines", PUNCTUAL_FAIL_PAIRS),
-    limit_clicks_on_arrival: ("ad_click_log", ARRIVAL_DAY_WARNINGS),
+    rank_hot_urls: (["access_log"], HOT_URLS),
+    alert_on_server_errors: (["access_log"], SERVER_ERROR_ALERTS),
+    match_fail_pattern: (["feed_lines"], PUNCTUAL_FAIL_PAIRS),
+    limit_clicks_on_arrival: (["ad_click_log"], ARRIVAL_DAY_WARNINGS),
+    track_unfinished: (["order_log", "receipt_log", "ad_click_log"], HOURLY_UNFINISHED),
 }
 
 
@@ -27,17 +32,17 @@ def file_by_file(request, spark, awkward_dir, tmp_path_factory):
     root = tmp_path_factory.mktemp("interleaved")
 
     def compare(job):
-        table, sql = JOBS[job]
-        source, output = table_path(awkward_dir, table), root / job.__name__
-        result = job(spark, source, str(output), options=RunOptions(files_per_batch=1))
+        tables, sql = JOBS[job]
+        sources, output = [table_path(awkward_dir, table) for table in tables], root / job.__name__
+        result = job(spark, *sources, str(output), options=RunOptions(files_per_batch=1))
         assert_matches_sql(result, sql, awkward_dir)
-        assert len(list(output.glob("_state/progress/*/revision=*"))) == 2
+        assert len(list(output.glob("_state/progress/*/revision=*"))) == 2 * len(tables)
 
     yield from run_cases_ahead(request, compare)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_interleaved_files_are_taken_in_ranges_of_seq(file_by_file, job):
+def test_interleaved_files_are_taken_in_ranges_of_arrival(file_by_file, job):
     file_by_file(job=job)
 
 
