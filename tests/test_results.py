@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
+from tillstream.sinks.tables import KeyedTable, SnapshotTable
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.results import Results
 
@@ -48,3 +49,16 @@ def test_nothing_is_delivered_behind_a_half_written_batch(spark, restart):
     results.deliver_waiting()
     publish(spark, restart(), 1, solved=True)
     assert rows_of(restart().read()) == [(0, True)]
+
+
+@pytest.mark.parametrize("kind", [KeyedTable, SnapshotTable], ids=["tables", "waiting rows"])
+def test_nothing_is_delivered_while_a_batch_lacks_one_write(spark, restart, monkeypatch, kind):
+    publish(spark, restart(), 0, solved=False)
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(kind, "write", stop)
+        publish(spark, restart(), 1, solved=False)
+    restart().deliver_waiting()
+    assert rows_of(restart().read()) == []
+    publish(spark, restart(), 1, solved=False)
+    restart().deliver_waiting()
+    assert rows_of(restart().read()) == [(0, False)]

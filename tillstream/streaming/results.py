@@ -60,11 +60,12 @@ class Results:
             rows = union_all([rows, self._untouched(self._waiting.read(revision), rows, scope)])
         holds_back = self._due is not None and not batch.is_last
         is_due = self._is_due(batch.clock) if holds_back else F.lit(True)
-        writes = len(self._routes) + len(self.companions) + (holds_back or has_waited)
-        with cached(rows) if writes > 1 else nullcontext():
-            self._deliver(rows.where(is_due), revision, scope)
-            if holds_back or has_waited:
-                self._waiting.write(rows.where(~is_due).drop("published"), revision)
+        writes = self._deliveries(rows.where(is_due), revision, scope)
+        if holds_back or has_waited:
+            held = rows.where(~is_due).drop("published")
+            writes.append(partial(self._waiting.write, held, revision))
+        with cached(rows) if len(writes) > 1 else nullcontext():
+            side_by_side(self._spark, *writes)
 
     def accumulate(
         self,
@@ -87,13 +88,11 @@ class Results:
     def deliver_waiting(self) -> None:
         """Publish the rows that are still waiting, because the input has ended."""
         revision = self._waiting.next_revision()
-        nothing_waits = revision % 2 == 0
-        batch_unfinished = any(table.next_revision() > revision + 1 for table in self._routes)
-        if nothing_waits or batch_unfinished:
-            return
-        rows = self._waiting.read(revision)
-        self._deliver(rows, revision)
-        self._waiting.write(rows.limit(0), revision)
+        # Batch n is complete if all tables have revision 2n, and none has a later batch's.
+        in_step = all(table.next_revision() in (revision, revision + 1) for table in self._routes)
+        if revision % 2 and in_step and not (rows := self._waiting.read(revision)).isEmpty():
+            side_by_side(self._spark, *self._deliveries(rows, revision))
+            self._waiting.write(rows.limit(0), revision)
 
     def read(self) -> DataFrame:
         """The published rows of all tables together."""
@@ -124,7 +123,11 @@ class Results:
     def _is_due(self, clock: int | None) -> Column:
         return self._due.isNull() if clock is None else self._due.isNull() | (self._due <= clock)
 
-    def _deliver(self, rows: DataFrame, revision: int, scope: Scope | None = None) -> None:
+    def _deliveries(
+        self, rows: DataFrame, revision: int, scope: Scope | None = None
+    ) -> list[Callable[[], None]]:
+        """The writes that publish `rows`, which can be done in any order."""
+
         def store(table: KeyedTable, wanted: DataFrame) -> None:
             if "published" in wanted.columns:
                 table.write(wanted.where("published IS NOT TRUE").drop("published"), revision)
@@ -135,8 +138,7 @@ class Results:
             for listener in self.listeners:
                 listener(table, revision)
 
-        side_by_side(
-            self._spark,
-            *[partial(store, table, rows.where(rule)) for table, rule in self._routes.items()],
-            *[partial(companion, rows, revision) for companion in self.companions],
-        )
+        return [
+            *(partial(store, table, rows.where(rule)) for table, rule in self._routes.items()),
+            *(partial(companion, rows, revision) for companion in self.companions),
+        ]
