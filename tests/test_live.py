@@ -11,6 +11,7 @@ from tests.support.tables import deliver_lines
 from tillstream import RunOptions, read_table
 from tillstream.plans.live import jobs, sql
 from tillstream.plans.orders.sql import CREATE_THEN_PAY
+from tillstream.sources.tables import table_path
 
 START = 1740787200
 BIG_ID = 2**62 + 1
@@ -53,6 +54,26 @@ def output(tmp_path):
     return str(tmp_path / "output")
 
 
+@pytest.mark.parametrize(
+    ("job", "expected", "files_per_batch"),
+    [
+        (jobs.close_traffic_hours, sql.HOURLY_TRAFFIC, None),
+        (jobs.announce_login_fails, sql.BARE_FAIL_PAIRS, None),
+        (jobs.announce_order_timeouts, CREATE_THEN_PAY, None),
+        (jobs.announce_login_fails, sql.BARE_FAIL_PAIRS, 1),
+    ],
+    ids=["hours", "logins", "orders", "logins with a file limit"],
+)
+def test_no_row_of_a_large_backlog_of_interleaved_files_is_late(
+    spark, awkward_dir, output, monkeypatch, job, expected, files_per_batch
+):
+    monkeypatch.setattr("tillstream.streaming.job.BATCH_BYTES_PER_TASK", 1)
+    source = table_path(awkward_dir, "feed_lines")
+    result = job(spark, source, output, options=RunOptions(files_per_batch=files_per_batch))
+    assert_matches_sql(result, expected, awkward_dir)
+    assert read_table(spark, f"{output}/late_records").isEmpty()
+
+
 @pytest.fixture
 def run(spark, tmp_path, output):
     """Deliver lines, run a job whose input goes on, and give its settled results."""

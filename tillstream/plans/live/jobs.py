@@ -18,9 +18,8 @@ from tillstream.plans.logins.rules import DISORDER_SECONDS, FAIL_SECONDS, IS_FAI
 from tillstream.plans.orders.rules import IS_MILESTONE, PAY_LIMIT, pattern_verdicts
 from tillstream.sources.tables import IS_VIEW, table_path
 from tillstream.streaming.inputs import feed_stream
-from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
-from tillstream.streaming.watermarks import LiveQuery, epoch_seconds, not_a_date
+from tillstream.streaming.watermarks import LiveJob, LiveQuery, epoch_seconds, not_a_date
 from tillstream.workspace import scratch_folder
 
 
@@ -44,7 +43,7 @@ def close_traffic_hours(
         prepare=lambda records: records.where(IS_VIEW).select("user_id", "event_time"),
         settle=_hourly_traffic,
     )
-    return _run(query, Job(spark, "closed_hours", output, options), source, "behavior")
+    return _run(query, LiveJob(spark, "closed_hours", output, options), source, "behavior")
 
 
 def announce_login_fails(
@@ -81,7 +80,7 @@ def announce_login_fails(
         settle=released,
         finish=lambda logins: fail_pairs(match_pattern(logins, pattern)),
     )
-    return _run(query, Job(spark, "live_login_fails", output, options), source, "login")
+    return _run(query, LiveJob(spark, "live_login_fails", output, options), source, "login")
 
 
 def announce_order_timeouts(
@@ -106,10 +105,10 @@ def announce_order_timeouts(
         settle=partial(_first_payments, limit=limit),
         finish=pattern_verdicts,
     )
-    return _run(query, Job(spark, "live_order_timeouts", output, options), source, "order")
+    return _run(query, LiveJob(spark, "live_order_timeouts", output, options), source, "order")
 
 
-def _run(query: LiveQuery, job: Job, source: str, feed: str) -> DataFrame:
+def _run(query: LiveQuery, job: LiveJob, source: str, feed: str) -> DataFrame:
     return query.run(job, feed, feed_stream(job, source, feed, unusable=not_a_date()))
 
 

@@ -15,7 +15,8 @@ class RunOptions:
 
     files_per_batch: int | None = None
     """Take at most this many input files per micro-batch; by default about 256 MB per task. A
-    job that depends on arrival order cuts its backlog into as many ranges of that order instead."""
+    job that depends on arrival order cuts its backlog into as many ranges of that order instead.
+    A job under a watermark always takes all files at once, since a cut would make rows late."""
 
     more_to_come: bool = False
     """The input goes on after this run, so results that are not yet due are kept back."""

@@ -42,6 +42,16 @@ def epoch_seconds(happened_at: str) -> Column:
     return F.unix_seconds(happened_at) + ORIGIN
 
 
+class LiveJob(Job):
+    """A job that takes all files that are there as one batch, whatever their size or its options.
+
+    A row can be late only for an earlier batch, so cutting a backlog would change the results.
+    """
+
+    def files_per_batch(self, source: str) -> None:
+        return None
+
+
 @dataclass(frozen=True)
 class LiveQuery:
     """A result that is appended to `table` once the watermark has settled it.
@@ -64,10 +74,11 @@ class LiveQuery:
     finish: Transform = lambda rows: rows
     """Makes the results of each batch that `settle` emits."""
 
-    def run(self, job: Job, name: str, records: DataFrame) -> DataFrame:
+    def run(self, job: LiveJob, name: str, records: DataFrame) -> DataFrame:
         """Run `job` on a checked stream, and return the settled and any unsettled results."""
         gate = _Gate(job, self.disorder, self.prepare)
-        job.each_batch(name, records, gate.admit)
+        # A whole backlog may be too large to cache.
+        job.each_batch(name, records, gate.admit, cache=False)
         admitted = job.relay(gate.admitted, self.prepare(records.drop("rejected")).schema)
         table = Log(job.spark, job.path(self.table), time=self.time)
 
