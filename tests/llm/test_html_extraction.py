@@ -78,6 +78,15 @@ def test_only_the_articles_are_left(layout, count):
     assert texts == ["\n\n".join(blocks) for blocks in articles]
 
 
+@pytest.mark.parametrize("layout", [marked_page, unmarked_page, table_page, flat_page])
+def test_pages_that_wait_on_disk_give_the_same_texts(monkeypatch, layout):
+    rng = random.Random(5)
+    pages = [layout(rng, article(rng)) for _ in range(30)] + ["<article>" + "<div>x" * 3000, ""]
+    in_memory = main_texts(pages)
+    monkeypatch.setattr("tillstream.llm.pages.spool.MEMORY_CHARACTERS", len(pages[0]))
+    assert main_texts(pages) == in_memory
+
+
 def test_copies_and_near_copies_of_an_article_are_not_taken_for_template():
     rng = random.Random(2)
     copied = article(rng)
@@ -135,6 +144,20 @@ def test_a_hot_host_odd_rows_extra_columns_and_no_rows(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+@pytest.mark.parametrize("sizes", [[3 << 20] * 8, [9 << 20] + [0] * 4], ids=["all", "one"])
+def test_a_constant_paragraph_is_removed_among_large_pages(spark, sizes):
+    rng = random.Random(4)
+    rows, expected = [], []
+    for number, size in enumerate(sizes):
+        blocks = article(rng)
+        body = paragraphs([*blocks, "Write to the editors."])
+        html = f"<script>{'x' * size}</script><article>{body}</article>"
+        rows.append((number, f"https://large.example/{number}", html))
+        expected.append((number, "\n\n".join(blocks)))
+    texts = extract_main_text(spark.createDataFrame(rows, PAGES))
+    assert rows_of(texts, "page_id", "text") == expected
+
+
 def test_the_sample_pages_give_their_article_elements(spark, sample_dir):
     def plainly(page: str) -> str:
         parts = re.split("<p>", re.search("(?s)<article>(.*)</article>", page)[1])

@@ -32,7 +32,7 @@ class Slot:
 
     label: Label
     children: list["Slot"] = field(default_factory=list)
-    texts: set[str] = field(default_factory=set)
+    digests: set[bytes] = field(default_factory=set)
     pages: int = 0
     variety: float = 0
     """Its characters outside links on all pages, per record, counting each distinct text once."""
@@ -104,7 +104,7 @@ def match_trees(node: Node, slot: Slot) -> tuple[int, tuple]:
                 if above[column][0] + weight > best[0]:
                     best = above[column][0] + weight, (*above[column][1], (child, place, pairs))
             row.append(best)
-    familiar = bool(node.blocks) and node.blocks[0].text in slot.texts
+    familiar = bool(node.blocks) and node.blocks[0].digest in slot.digests
     return row[-1][0] + 1 + familiar, row[-1][1]
 
 
@@ -112,8 +112,8 @@ def _absorb(node: Node, slot: Slot, pairs: tuple) -> None:
     node.slot = slot
     slot.pages += 1
     for block in node.blocks:
-        if block.text not in slot.texts:
-            slot.texts.add(block.text)
+        if block.digest not in slot.digests:
+            slot.digests.add(block.digest)
             slot.variety += block.unlinked / node.records
     matched = {child: (place, below) for child, place, below in pairs}
     position = 0

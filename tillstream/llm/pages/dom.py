@@ -7,6 +7,8 @@ from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from xxhash import xxh3_128_digest
+
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that running text is made of, in any number and order.
 PROSE_TAGS = HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcaption caption".split())
@@ -48,6 +50,8 @@ class Block(NamedTuple):
     text: str
     unlinked: int
     """The number of its characters that are not in links."""
+    digest: bytes
+    """Stands for its text where pages are compared, so that the text need not stay in memory."""
 
 
 @dataclass(slots=True)
@@ -149,7 +153,8 @@ class _TreeBuilder(HTMLParser):
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             unlinked = max(len(text) - self._linked_size, 0)
-            self._stack[-1].element.blocks.append(Block(self._blocks, text, unlinked))
+            digest = xxh3_128_digest(text.encode(errors="surrogatepass"))
+            self._stack[-1].element.blocks.append(Block(self._blocks, text, unlinked, digest))
             self._blocks += 1
         self._parts, self._linked_size = [], 0
 

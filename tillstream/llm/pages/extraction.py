@@ -1,7 +1,7 @@
 """Extracting the main text of crawled pages, by comparing pages of the same host."""
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import chunks
-from tillstream.llm.pages.wrappers import main_texts
+from tillstream.llm.pages.spool import Spool
+from tillstream.llm.pages.wrappers import each_main_text
 from tillstream.llm.tasks import CHUNK_BYTES, parts_for, ship_package
 
 HOST = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 COHORT_PAGES = 48
-COHORT_CHARACTERS = 4 << 20
 # Only hosts with over one part in so many of all pages are split, which bounds their broadcast.
 MAX_SPLIT_HOSTS = 200_000
 
@@ -27,6 +27,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     decoded and white space made single spaces. Pages are shuffled once, by host. A large host is
     split among tasks, and each wrapper is induced from a cohort of a few dozen of its pages. Every
     page is in one cohort, chosen by hashes, so the result does not depend on how rows are stored.
+    Large pages get cohorts as large as small ones do, and wait on the executor's disk meanwhile.
 
     Whole pages are read, however long or malformed. Null or empty HTML gives the empty text. Pages
     without a host count as one site, a null `page_id` stays null, repeated rows are repeated in the
@@ -63,19 +64,28 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
     for _, share in groupby(pages, itemgetter("share")):
         for cohort in _cohorts(share):
-            texts = main_texts([page["html"] for page in cohort])
-            rows = [{**page, "text": text} for page, text in zip(cohort, texts)]
+            texts = each_main_text(page["html"] for page in chain(*cohort))
+            rows, characters = [], 0
+            for text, page in zip(texts, chain(*cohort)):
+                if characters > CHUNK_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, characters = [], 0
+                rows.append({"page_id": page["page_id"], "url": page["url"], "text": text})
+                characters += len(text)
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _cohorts(pages: Iterator[dict]) -> Iterator[list[dict]]:
-    """Consecutive pages. Two cohorts' worth are held, so that the last is never a small rest."""
-    held, characters = [], 0
-    for page in pages:
-        held.append(page)
-        characters += len(page["html"])
-        if len(held) >= 2 * COHORT_PAGES or characters > 2 * COHORT_CHARACTERS and len(held) > 3:
-            yield held[: len(held) // 2]
-            held = held[len(held) // 2 :]
-            characters = sum(len(page["html"]) for page in held)
-    yield held
+def _cohorts(pages: Iterator[dict]) -> Iterator[list[Spool]]:
+    """Consecutive pages. Two cohorts' worth are held, so that a small rest joins the last."""
+
+    def take() -> Spool:
+        taken = Spool()
+        for page in islice(pages, COHORT_PAGES):
+            taken.append(page, len(page["html"]))
+        return taken
+
+    held = take()
+    while len(following := take()) == COHORT_PAGES:
+        yield [held]
+        held = following
+    yield [held, following]

@@ -6,10 +6,11 @@ advert is believed too, since those can differ on every page, and a lone page ha
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
 
 from tillstream.llm.pages.alignment import Label, Node, Slot, align, fold
 from tillstream.llm.pages.dom import HEADINGS, LANDMARK_TAGS, Block, parse_page
+from tillstream.llm.pages.spool import Spool
 
 # What lies in an <article> or a <main>, or beside an <h1>, counts as varying this much more.
 LANDMARK_WEIGHT = 5
@@ -19,29 +20,36 @@ SEQUEL_SHARE = 0.25
 CONSTANT_SHARE, CONSTANT_ARTICLES = 0.8, 4
 
 
-def main_texts(pages: Sequence[str]) -> list[str]:
+def main_texts(pages: Iterable[str]) -> list[str]:
     """The main text of each page, by a wrapper that is induced from all of them."""
-    trees = [fold([parse_page(html)]) for html in pages]
-    wrapper = Slot(Label("body"))
-    for tree in trees:
+    return list(each_main_text(pages))
+
+
+def each_main_text(pages: Iterable[str]) -> Iterator[str]:
+    """`main_texts` one by one, for pages that may not fit in memory together."""
+    wrapper, trees = Slot(Label("body")), Spool()
+    for html in pages:
+        tree = fold([parse_page(html)])
         align(tree, wrapper)
         _drop_furniture(tree, _size(tree))
-    paths = [_path_to_body(tree)[1] for tree in trees]
-    template = _Template(_one_page_per_article(paths))
-    texts = []
-    for path in paths:
+        trees.append(tree, len(html))
+
+    def paths() -> Iterator[list[Node]]:
+        return (_path_to_body(tree)[1] for tree in trees)
+
+    template = _Template(_one_page_per_article(paths()))
+    for path in paths():
         blocks = [block for node in _article(path) for block in template.content_of(node)]
-        texts.append("\n\n".join(block.text for block in sorted(blocks)))
-    return texts
+        yield "\n\n".join(block.text for block in sorted(blocks))
 
 
 class _Template:
     """The slots and blocks that recur on pages with different articles."""
 
-    def __init__(self, trees: list[Node]):
+    def __init__(self, trees: Iterable[Node]):
         fillings = defaultdict(Counter)
         for node in (node for tree in trees for node in tree.walk() if node.blocks):
-            fillings[node.slot][frozenset(block.text for block in node.blocks)] += 1
+            fillings[node.slot][frozenset(block.digest for block in node.blocks)] += 1
         self._slots, self._blocks = set(), set()
         for slot, filled in fillings.items():
             # A slot that rotates through a few texts, like an advert, is as good as constant.
@@ -49,13 +57,13 @@ class _Template:
             if 2 * recurring > filled.total() and slot.label.tag != "h1":
                 self._slots.add(slot)
             needed = max(CONSTANT_SHARE * filled.total(), CONSTANT_ARTICLES)
-            uses = Counter(text for texts in filled.elements() for text in texts)
-            self._blocks |= {(slot, text) for text, pages in uses.items() if pages >= needed}
+            uses = Counter(digest for digests in filled.elements() for digest in digests)
+            self._blocks |= {(slot, digest) for digest, pages in uses.items() if pages >= needed}
 
     def content_of(self, node: Node) -> list[Block]:
         if node.slot in self._slots:
             return []
-        blocks = [block for block in node.blocks if (node.slot, block.text) not in self._blocks]
+        blocks = [block for block in node.blocks if (node.slot, block.digest) not in self._blocks]
         is_menu = 2 * sum(block.unlinked for block in blocks) < _length(blocks)
         return [] if is_menu and node.tag not in {"p", *HEADINGS} else blocks
 
@@ -115,16 +123,15 @@ def _article(path: list[Node]) -> list[Node]:
     return titles[-1:] + nodes
 
 
-def _one_page_per_article(paths: list[list[Node]]) -> list[Node]:
+def _one_page_per_article(paths: Iterable[list[Node]]) -> Iterator[Node]:
     """The pages whose body is not mostly an earlier one's. Copies must not pass for a template."""
-    trees, bodies = [], []
+    bodies = []
     for path in paths:
-        texts = {block.text for node in path[-1].walk() for block in node.blocks}
-        size = sum(map(len, texts))
-        if not any(2 * sum(map(len, texts & earlier)) > size for earlier in bodies):
-            trees.append(path[0])
-            bodies.append(texts)
-    return trees
+        sizes = {block.digest: len(block.text) for node in path[-1].walk() for block in node.blocks}
+        body, size = set(sizes), sum(sizes.values())
+        if not any(2 * sum(map(sizes.get, body & earlier)) > size for earlier in bodies):
+            bodies.append(body)
+            yield path[0]
 
 
 def _size(tree: Node) -> int:
