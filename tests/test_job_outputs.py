@@ -1,5 +1,6 @@
 """What the streaming jobs write where, and when. All log lines here are made up for the test."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -166,6 +167,14 @@ def test_the_monitor_prints_each_changed_file_under_its_feed(spark, tmp_path, ou
     assert rows_of(files.where("total_lines > 1")) == [("receipt", "7.csv", 2, 1, 7, 7)]
 
 
+def test_the_monitor_keeps_its_figures_in_the_state_store_alone(spark, tmp_path, output):
+    source = deliver_lines(tmp_path, "receipt", ["a,card,7", "", "b,card,9"])
+    monitor_feeds(spark, source, output)
+    state = spark.read.format("statestore").load(f"{output}/_state/queries/feeds")
+    assert rows_of(state, "key", "value") == [(("receipt", "receipt-1.csv"), (3, 1, 7, 9))]
+    assert os.listdir(f"{output}/_state") == ["queries"]
+
+
 def test_error_alerts_come_at_closing_and_change_for_a_minute(spark, tmp_path, output, written):
     positions = count()
 

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import each, named
 from tillstream.sinks.console import print_lines
-from tillstream.sinks.tables import KeyedTable, Log
+from tillstream.sinks.tables import Log
 from tillstream.sources.parsing import is_ok, parse_feeds
 from tillstream.sources.tables import table_path
-from tillstream.streaming.aggregates import AggregateTable
 from tillstream.streaming.inputs import line_stream
 from tillstream.streaming.job import Job
 from tillstream.streaming.options import RunOptions
-from tillstream.workspace import scratch_folder
+from tillstream.workspace import cached, scratch_folder
 
 FILE = ("feed", "file_name")
 FIGURES = ("total_lines", "rejected_lines", "first_event_time", "last_event_time")
@@ -32,17 +31,19 @@ def monitor_feeds(
     `source` holds the feeds, as text files or in a table of feed lines.
     """
     job = Job(spark, "feed_monitor", output, options)
-    merge = each(F.sum, *FIGURES[:2]) + each(F.min, FIGURES[2]) + each(F.max, FIGURES[3])
-    files = AggregateTable(job, "files", FILE, merge)
     transcript = Log(spark, job.path("transcript"))
     figures = F.count("*"), F.count_if(~is_ok()), F.min("event_time"), F.max("event_time")
+    lines = parse_feeds(line_stream(job, source, "feed_lines"))
+    files = lines.groupBy(*FILE).agg(*figures).toDF(*FILE, *FIGURES)
 
-    def report(lines: DataFrame, batch: int) -> None:
-        files.write(parse_feeds(lines).groupBy(*FILE).agg(*figures).toDF(*FILE, *FIGURES), batch)
-        transcript.write(_entries(files, batch), batch)
+    def report(changed: DataFrame, batch: int) -> None:
+        with cached(changed):
+            # The state store needs each micro-batch to be read in full, even in a replay.
+            changed.count()
+            transcript.write(_entries(changed, batch), batch)
         print_lines(transcript.changes(batch).orderBy("entry"))
 
-    job.each_append("feeds", line_stream(job, source, "feed_lines"), transcript, report)
+    job.each_append("feeds", files, transcript, report, mode="update")
     job.run()
     return last_entries(transcript.read())
 
@@ -54,10 +55,10 @@ def last_entries(printed: DataFrame) -> DataFrame:
     return entries.groupBy(*FILE).agg(*each(lambda name: F.max_by(name, "batch"), *FIGURES))
 
 
-def _entries(files: KeyedTable, batch: int) -> DataFrame:
+def _entries(files: DataFrame, batch: int) -> DataFrame:
     label = F.regexp_replace("feed", r"\W", "?")
     details = F.to_json(F.struct(*named(batch=F.lit(batch)), *FILE, *FIGURES))
-    return files.changes(batch).select(F.concat(label, F.lit("> "), details).alias("entry"))
+    return files.select(F.concat(label, F.lit("> "), details).alias("entry"))
 
 
 def feed_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:

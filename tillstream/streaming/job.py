@@ -137,16 +137,24 @@ class Job:
         self._after_run.append(make_tables)
 
     def each_append(
-        self, name: str, stream: DataFrame, table: Table, store: Callable[[DataFrame, int], None]
+        self,
+        name: str,
+        stream: DataFrame,
+        table: Table,
+        store: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> None:
-        """Add a query whose micro-batches `store` puts into `table`, given rows and revision."""
+        """Add a query whose micro-batches `store` puts into `table`, given rows and revision.
+
+        With the output `mode` 'update', those of an aggregate hold the groups that have changed.
+        """
 
         def make_table() -> None:
             if not table.has_revision():
                 store(no_rows(self.spark, stream.schema), 0)
 
         writer = stream.writeStream.foreachBatch(lambda rows, batch_id: store(rows, batch_id + 1))
-        self.add_query(name, writer)
+        self.add_query(name, writer.outputMode(mode))
         self._after_run.append(make_table)
 
     def add_query(self, name: str, writer: DataStreamWriter) -> None:
