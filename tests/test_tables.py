@@ -1,5 +1,8 @@
 """Output tables, and the folders for intermediate results."""
 
+import json
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests.support.compare import rows_of
-from tillstream import read_table
+from tillstream import build_session, read_table
 from tillstream.sinks import tables, time_ranges
 from tillstream.sinks.tables import KeyedTable, Table, compact_table, replace_table
 from tillstream.sinks.time_ranges import MAX_RANGES, TimeRanges
@@ -80,6 +83,38 @@ def test_reading_some_times_opens_only_their_days(spark, tmp_path):
     assert table.read(times=TimeRanges(((0, 9999 * DAY),))).count() == 3
 
 
+def write_every_second_of_a_week(table: str, events: str) -> int:
+    """For a process of its own, since only a new Spark application can be given an event log."""
+    logging = {
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": events,
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+    }
+    with build_session("dated-write", "local[1]", logging) as spark:
+        return replace_table(spark.range(7 * DAY), table, time="id").count()
+
+
+def test_dividing_rows_by_day_does_not_pile_them_up_in_a_task(tmp_path_factory):
+    table, events = tmp_path_factory.mktemp("table"), tmp_path_factory.mktemp("events")
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        written = pool.submit(write_every_second_of_a_week, str(table), str(events)).result()
+    assert written == 7 * DAY
+    logged = map(json.loads, next(events.glob("local-*")).read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in logged if "Task Metrics" in event]
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert max(task["Peak Execution Memory"] for task in writers) < 2**20
+
+
+def test_a_task_may_meet_more_days_than_it_keeps_files_open(spark, tmp_path):
+    ((setting, open_files),) = tables.DATED_WRITE_SETTINGS.items()
+    days = int(open_files) + 6
+    rows = spark.range(3 * days).selectExpr(f"id % {days} * {DAY} + id AS time")
+    assert rows_of(replace_table(rows, str(tmp_path), time="time")) == rows_of(rows)
+    assert len(list(tmp_path.glob("revision=0/day=*/part-*"))) == days
+    assert spark.conf.get(setting, None) is None
+
+
 @settings(database=None, deadline=None)
 @given(st.lists(st.tuples(st.integers(-5000, 5000), st.integers(0, 30)), max_size=99))
 def test_time_ranges_cover_what_they_are_given_and_stay_few(spans):
