@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import pytest
@@ -9,6 +10,7 @@ from tillstream.llm.dedup.spans import with_removed
 from tillstream.llm.dedup.substrings import remove_indexed_repeats, remove_repeated_substrings
 from tillstream.llm.dedup.suffix_index import SuffixIndex
 from tillstream.llm.dedup.suffix_matches import repeated_spans
+from tillstream.llm.queries import repeated_substring_losses
 
 
 def removed_plainly(texts: list[str | None], length: int) -> list[list[tuple[int, int]]]:
@@ -112,3 +114,57 @@ def test_a_prefix_spread_over_blocks_loses_no_repeat(grown):
 def test_nothing_to_index(spark, texts):
     result = remove_repeated_substrings(numbered(spark, texts), batches=1).orderBy("doc_id")
     assert [row.kept for row in result.collect()] == [(text or "").encode() for text in texts]
+
+
+def test_a_passage_of_over_50_words_is_reported_even_if_too_short_to_cut(spark, tmp_path):
+    def words(stem: str, count: int, gap: str = " ") -> str:
+        return gap.join(f"{stem}{number:02}" for number in range(count))
+
+    kept_and_reported = {
+        f"one {words('a', 51)} two": 51,
+        words("a", 51, gap=" \n"): 51,
+        f"three {words('b', 50)} four": 0,
+        f"five {words('b', 50)} six": 0,
+        words("alone", 200): 0,
+        "": 0,
+    }
+    long = words("lengthy", 60)
+    docs = numbered(spark, [*kept_and_reported, long, long])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    report = repeated_substring_losses(spark, str(tmp_path))
+    expected = [
+        (len(text), 0, 0, sha256(text.encode()).hexdigest(), reported)
+        for text, reported in kept_and_reported.items()
+    ]
+    expected += [(599, 599, 1, sha256().hexdigest(), 60)] * 2
+    assert [row[1:] for row in sorted(report.collect())] == expected
+    assert report.columns == "doc_id n_bytes n_removed n_spans kept_sha256 n_passage_words".split()
+
+
+@pytest.mark.parametrize("size", [3, 51])
+def test_passages_are_exactly_the_words_of_repeated_windows(spark, size):
+    rng = random.Random(4)
+    source, twice = prose(rng, 40).split(), prose(rng, 12)
+    notice, long = " ".join(prose(rng, 9).split()[: size - 1]), prose(rng, 5000)
+    texts = [*ODD_TEXTS, long, long[200_000:300_000], "x y z " * 17 + "x", "u v w " * 18]
+    for _ in range(20):
+        start = rng.randrange(len(source))
+        excerpt = rng.choice([" ", "\t\n"]).join(source[start : start + rng.randint(45, 70)])
+        texts.append(f"{prose(rng, 2)} {excerpt} {prose(rng, 1)}")
+    texts += [f"{prose(rng, 1)} {notice} {rng.randrange(600)} {prose(rng, 1)}" for _ in range(600)]
+    rows = [*enumerate(texts), (-1, twice), (-1, twice), (-1, prose(rng, 9)), (None, long[:900])]
+    docs = with_clashes(frame(spark, rows))
+    result = remove_repeated_substrings(docs, batches=1, passage_words=size).cache()
+
+    def windows(text: str | None) -> list[bytes]:
+        words = (text or "").encode().split()
+        return [b" ".join(words[at : at + size]) for at in range(len(words) - size + 1)]
+
+    uses = Counter(window for _, text in rows for window in windows(text))
+    assert result.count() == len(rows)
+    for row in result.collect():
+        starts = [at for at, window in enumerate(windows(row.text)) if uses[window] > 1]
+        covered = sorted({at for start in starts for at in range(start, start + size)})
+        assert [at for start, end in row.passages for at in range(start, end)] == covered
+    assert_exact(result, 400)
+    assert_extras_survive(result, "removed", "kept")

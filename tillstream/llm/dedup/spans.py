@@ -15,6 +15,18 @@ def with_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     It is an array of maximal ranges in order, as (start, end) with the end excluded.
     """
+    return with_ranges(docs, removed=spans)
+
+
+def with_ranges(docs: DataFrame, **spans: DataFrame) -> DataFrame:
+    """Like `with_removed`, with a column for each keyword. The texts are shuffled only once."""
+    joined = wrapped(docs.drop(*spans))
+    for name, ranges in spans.items():
+        joined = joined.join(_united(ranges, name), IDENTITY, "left")
+    return joined.select("doc.*", *[F.coalesce(name, F.array()).alias(name) for name in spans])
+
+
+def _united(spans: DataFrame, column: str) -> DataFrame:
     earlier = Window.partitionBy(*IDENTITY).orderBy("start")
     reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("start") > F.coalesce("reach", F.lit(-1))
@@ -22,19 +34,14 @@ def with_removed(docs: DataFrame, spans: DataFrame) -> DataFrame:
     def at_openings(name: str) -> Column:
         return F.sort_array(F.collect_list(F.when(opens, F.col(name))))
 
-    merged = (
+    return (
         spans.withColumn("reach", reach)
         .groupBy(*IDENTITY)
         .agg(
             at_openings("start").alias("start"),
             F.array_append(at_openings("reach"), F.max("end")).alias("end"),
         )
-        .select(*IDENTITY, F.arrays_zip("start", "end").alias("removed"))
-    )
-    return (
-        wrapped(docs.drop("removed"))
-        .join(merged, IDENTITY, "left")
-        .select("doc.*", F.coalesce("removed", F.array()).alias("removed"))
+        .select(*IDENTITY, F.arrays_zip("start", "end").alias(column))
     )
 
 

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.dedup.spans import kept_bytes, with_removed
+from tillstream.llm.dedup.spans import kept_bytes, with_ranges
 from tillstream.llm.dedup.suffix_index import SuffixIndex
 from tillstream.llm.dedup.suffix_matches import repeated_spans
+from tillstream.llm.dedup.suffix_words import repeated_passages
 from tillstream.llm.tasks import save_step
 from tillstream.workspace import scratch_folder
 
 QUANTILE_ERROR = 0.001
 
 
-def remove_repeated_substrings(docs: DataFrame, length: int = 400, batches: int = 4) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, length: int = 400, batches: int = 4, passage_words: int | None = None
+) -> DataFrame:
     """Cut out each byte within `length` consecutive bytes that also start anywhere else.
 
     All copies go, including the first, overlapping ones and those in the same document. No match
@@ -21,6 +24,10 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, batches: int
     `doc_id`, which does not affect the result. To add later batches, keep a `SuffixIndex` and call
     `remove_indexed_repeats`.
 
+    A repeated passage stays if its words are short or its copies are spaced differently. With
+    `passage_words`, `passages` shows these too: the maximal ranges of word numbers within that many
+    consecutive words that also start anywhere else. It is judged on the input and cuts nothing.
+
     Every row is returned, whatever its length, and no rows give no rows. A null text is empty. A
     repeated row is a copy like any other, and ids may be null or shared. Other columns pass
     through; those named like a result are replaced.
@@ -29,13 +36,18 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 400, batches: int
     index = SuffixIndex(spark, scratch_folder(spark, "suffix-index"), length)
     for batch in _id_ranges(docs, batches):
         index.add(batch)
-    return remove_indexed_repeats(docs, index)
+    return remove_indexed_repeats(docs, index, passage_words)
 
 
-def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex) -> DataFrame:
+def remove_indexed_repeats(
+    docs: DataFrame, index: SuffixIndex, passage_words: int | None = None
+) -> DataFrame:
     """Do the same for `docs`, which must be all the batches that were added to `index`."""
     spans = repeated_spans(index.matches(), docs, index.manifest.length)
-    return with_removed(docs, save_step(spans, "repeated-bytes")).withColumn("kept", kept_bytes())
+    found = {"removed": save_step(spans, "repeated-bytes")}
+    if passage_words is not None:
+        found["passages"] = save_step(repeated_passages(docs, passage_words), "repeated-words")
+    return with_ranges(docs, **found).withColumn("kept", kept_bytes())
 
 
 def _id_ranges(docs: DataFrame, count: int) -> list[DataFrame]:

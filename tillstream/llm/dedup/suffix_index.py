@@ -17,7 +17,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.files import FileSystem
@@ -65,9 +65,8 @@ class SuffixIndex:
         known = self.manifest
         batch = len(known.matches)
         levels = self._merge_equal_levels(known.levels)
-        context = F.struct(F.lit(batch).alias("batch"), *IDENTITY, "start", "end", "lead", "digest")
         sampled = sample_suffixes(docs, known.length, known.prefix_bytes)
-        sampled = sampled.select("prefix", context.alias("context"), "copies")
+        sampled = sampled.select("prefix", _context(batch), "copies")
         suffixes = save_step(sampled, "suffixes")
         newest = self._write_level(suffixes)
 
@@ -139,6 +138,21 @@ class SuffixIndex:
         self.manifest = manifest
 
 
+def matches_among(sampled: DataFrame) -> DataFrame:
+    """The matches of the `sampled` suffixes of a whole corpus. No level is kept for later ones."""
+    seeded = sampled.select(F.xxhash64("prefix").alias("seed"), _context(0), "copies")
+    suffixes = save_step(seeded, "suffixes")
+    seeds = suffixes.groupBy("seed").agg(F.sum("copies").alias("copies"))
+    shared = save_step(seeds.where("copies > 1"), "shared-prefixes")
+    matches = suffixes.join(shared, "seed", "left_semi").withColumn("recalled", F.lit(False))
+    return save_step(matches, "matches")
+
+
+def _context(batch: int) -> Column:
+    fields = [*IDENTITY, "start", "end", "lead", "digest"]
+    return F.struct(F.lit(batch).alias("batch"), *fields).alias("context")
+
+
 def _scan(suffixes: DataFrame, array: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """The matches of a batch's `suffixes`, whose suffix array is `array`."""
     met = [level.join(array.hint("merge"), "prefix", "left_semi") for level in levels]

@@ -19,8 +19,9 @@ from tillstream.llm.dedup.suffix_contexts import (
     parcels_of_block,
     repeats_in_block,
 )
+from tillstream.llm.dedup.suffix_sampling import Recode
 from tillstream.llm.documents import IDENTITY, identified_texts
-from tillstream.llm.tasks import parts_for, save_counted, save_step, ship_package
+from tillstream.llm.tasks import map_text_chunks, parts_for, save_counted, save_step, ship_package
 from tillstream.session import parallelism
 
 CONTEXTS_PER_BLOCK = 200
@@ -29,12 +30,17 @@ ROUTES_PER_TASK = 2
 
 
 def repeated_spans(
-    matches: DataFrame, docs: DataFrame, length: int, block_size: int = CONTEXTS_PER_BLOCK
+    matches: DataFrame,
+    docs: DataFrame,
+    length: int,
+    block_size: int = CONTEXTS_PER_BLOCK,
+    recode: Recode | None = None,
 ) -> DataFrame:
     """Byte ranges of `docs` whose union is that of all repeated windows of `length` bytes.
 
     Contexts are compared in blocks of about `block_size`. A prefix with more of them is spread
-    over several blocks, which then exchange the hashes of their distinct windows.
+    over several blocks, which then exchange the hashes of their distinct windows. `recode` must be
+    the one with which the `matches` were sampled.
     """
     ship_package(docs.sparkSession)
     arrived = F.sum(F.when(F.col("recalled"), 0).otherwise(F.col("copies")))
@@ -64,7 +70,8 @@ def repeated_spans(
             "spread": F.col("variants") > block_size,
         }
     )
-    texts, spread = save_counted(_fetch(wanted, docs), "contexts", F.col("spread").cast("int"))
+    fetched = _fetch(wanted, docs, recode)
+    texts, spread = save_counted(fetched, "contexts", F.col("spread").cast("int"))
     within = texts.groupBy("block").applyInArrow(
         lambda block: repeats_in_block(block, length), SPAN_SCHEMA
     )
@@ -74,7 +81,7 @@ def repeated_spans(
     return whole.unionByName(within).unionByName(across)
 
 
-def _fetch(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+def _fetch(wanted: DataFrame, docs: DataFrame, recode: Recode | None) -> DataFrame:
     """The `text` of each wanted context. A document is joined once, however many lie in it."""
     request = F.struct("block", "spread", "start", "end", "lead")
     requests = wanted.groupBy(*IDENTITY).agg(F.collect_list(request).alias("requests"))
@@ -84,7 +91,12 @@ def _fetch(wanted: DataFrame, docs: DataFrame) -> DataFrame:
             "requests", lambda at: at.withField("text", byte_range(text, at["start"], at["end"]))
         )
 
+    def recoded(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield chunk.set_column(chunk.schema.get_field_index("text"), "text", recode(chunk["text"]))
+
     joined = requests.join(identified_texts(docs), IDENTITY)
+    if recode:
+        joined = map_text_chunks(joined, recoded, joined.schema.toDDL())
     return joined.select(*IDENTITY, F.inline(using(F.col("text"), answered)))
 
 

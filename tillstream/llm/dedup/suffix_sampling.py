@@ -8,7 +8,7 @@ anchors at the same offset, and the suffixes that start there have a common pref
 Consecutive windows mostly share their anchor. Together they are its context.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -29,8 +29,13 @@ WINDOWS_AT_ONCE = 1 << 18
 
 SUFFIX_SCHEMA = f"{SPAN_SCHEMA}, lead bigint, prefix binary, digest binary, copies bigint"
 
+Recode = Callable[[pa.Array], pa.Array]
+"""Gives the bytes to match in place of each text. All sizes and ranges then refer to those."""
 
-def sample_suffixes(docs: DataFrame, length: int, prefix_bytes: int) -> DataFrame:
+
+def sample_suffixes(
+    docs: DataFrame, length: int, prefix_bytes: int, recode: Recode | None = None
+) -> DataFrame:
     """One row per anchor: the `prefix` of its suffix, and the range and `digest` of its context.
 
     `lead` is the number of the context's bytes before the anchor. Periodic text has an anchor in
@@ -38,7 +43,7 @@ def sample_suffixes(docs: DataFrame, length: int, prefix_bytes: int) -> DataFram
     """
     if not HASHED_BYTES <= prefix_bytes <= length:
         raise ValueError(f"the prefix must have between {HASHED_BYTES} and {length} bytes")
-    sample = partial(_sample_chunk, length=length, prefix_bytes=prefix_bytes)
+    sample = partial(_sample_chunk, length=length, prefix_bytes=prefix_bytes, recode=recode)
     return map_text_chunks(identified_texts(docs), sample, SUFFIX_SCHEMA, WINDOWS_AT_ONCE)
 
 
@@ -49,9 +54,9 @@ def digests_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 
 def _sample_chunk(
-    chunk: pa.RecordBatch, length: int, prefix_bytes: int
+    chunk: pa.RecordBatch, length: int, prefix_bytes: int, recode: Recode | None
 ) -> Iterator[pa.RecordBatch]:
-    data, bounds = flat_bytes(chunk["text"])
+    data, bounds = flat_bytes(recode(chunk["text"]) if recode else chunk["text"])
     for first in range(0, len(data) - length + 1, WINDOWS_AT_ONCE):
         chosen = _anchors(data[first : first + WINDOWS_AT_ONCE + length - 1], length, prefix_bytes)
         changes = np.flatnonzero(opens_run(chosen))

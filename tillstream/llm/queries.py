@@ -24,6 +24,7 @@ from tillstream.sources.tables import table_path
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 2048, 0
 SHARDS = 24
+PASSAGE_WORDS = 51
 NEIGHBOURS, QUERY_SPACING = 5, 50
 
 
@@ -73,13 +74,21 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substring_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes go."""
-    return remove_repeated_substrings(read_corpus_table(spark, data_dir)).select(
+    """What each document loses when all repeated strings of 400 bytes go.
+
+    `n_passage_words` counts its words in repeated passages of over 50 words, cut or not.
+    """
+    docs = read_corpus_table(spark, data_dir)
+    in_passages = F.aggregate(
+        "passages", F.lit(0).cast("bigint"), lambda words, span: words + span["end"] - span["start"]
+    )
+    return remove_repeated_substrings(docs, passage_words=PASSAGE_WORDS).select(
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
         (F.length(text_bytes()) - F.length("kept")).cast("bigint").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        in_passages.alias("n_passage_words"),
     )
 
 
