@@ -1,11 +1,12 @@
 """The batch loads and backfills can be repeated, and keep bad input aside."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.tables import deliver
+from tests.support.tables import deliver, deliver_records
 from tillstream import read_table
 from tillstream.plans.ads.reports import ad_clicks_within_limit
 from tillstream.plans.ingest.loads import LoadImbalance, check_balance, load_access_log, load_feeds
@@ -79,6 +80,18 @@ def test_a_backfill_replaces_its_earlier_counts(spark, sample_dir, awkward_dir,
     assert_matches_sql(counts, SLIDING_VIEW_COUNTS, awkward_dir)
 
 
+def test_a_backfill_skips_incomplete_views_and_counts_repeats_at_any_time(spark, tmp_path):
+    deliver_records(tmp_path, "user_behavior", [])
+    assert rows_of(item_view_counts_sliding(spark, str(tmp_path))) == []
+
+    times = [-(2**63), -1, 0, 0, 7 * 3600 - 1, 7 * 3600, 8 * 3600 - 1, 86399, 2**63 - 4000]
+    others = [(1, None, 1, "pv", 0), (1, 7, 1, "pv", None), (1, 7, 1, None, 0), (1, 7, 1, "PV", 0)]
+    deliver_records(tmp_path, "user_behavior", [(None, 7, 1, "pv", at) for at in times] + others)
+    views = Counter((at // 300 + slides) * 300 for at in times for slides in range(1, 13))
+    expected = [(end, 7, views[end]) for end in sorted(views)]
+    assert rows_of(item_view_counts_sliding(spark, str(tmp_path))) == expected
+
+
 def test_report_files_are_in_window_order(spark, awkward_dir, tmp_path):
     reports = rows_of(hot_items_report(spark, awkward_dir, str(tmp_path)))
     files = sorted(tmp_path.glob("reports/revision=0/part-*"))

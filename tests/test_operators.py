@@ -29,11 +29,22 @@ def test_sliding_totals_and_rankings_equal_those_of_spark_windows(spark, window)
 
     spans = pane_spans(events, window, ["key"], hits=F.count("*"))
     assert rows_of(sliding_totals(spans, window, ["key"], ["hits"])) == rows_of(expected)
+    assert rows_of(sliding_totals(spans, window, ["key"], ["hits"], ranges=5)) == rows_of(expected)
     assert rows_of(sliding_top(spans, window, "key", "hits", 2)) == rows_of(
         ranked, "window_end", "rank", "key", "count"
     )
 
 
+def test_ranges_divide_a_busy_minute_with_a_hot_null_key(spark):
+    window = Sliding(60, 10)
+    events = spark.range(9000).selectExpr("IF(id % 3 > 0, id, NULL) key", "id % 60 event_time")
+    spans = pane_spans(events, window, ["key"], hits=F.count("*"))
+    totals = sliding_totals(spans, window, ["key"], ["hits"], ranges=6)
+    assert rows_of(totals) == rows_of(sliding_totals(spans, window, ["key"], ["hits"]))
+    sizes = [size for _, size in totals.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 3
+
+
 def test_a_window_must_be_a_whole_number_of_slides():
     with pytest.raises(ValueError, match="multiple"):
         Sliding(size=60, slide=7)

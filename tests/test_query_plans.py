@@ -1,9 +1,15 @@
 """The properties of the physical plans that the queries rely on at scale."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.support.tables import deliver_records
+from tillstream.functions.time import DAY, HOUR
 from tillstream.plans.items.reports import (
     item_mean_event_time,
+    item_view_counts_sliding,
     top_items_per_category,
     trending_items,
 )
@@ -22,6 +28,20 @@ def plan(spark, capsys):
     return explained
 
 
+@pytest.fixture
+def written(monkeypatch, capsys):
+    """The plan of the latest write to each table, by the table's name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain()
+        plans[path.split("/")[-2]] = capsys.readouterr().out
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
 def test_filters_and_columns_reach_the_scan(plan, sample_dir):
     text = plan(item_mean_event_time, sample_dir)
     assert "EqualTo(behavior,pv)" in text
@@ -54,3 +74,28 @@ def test_ordered_queries_take_one_shuffle_and_slice_only_hot_keys(
     assert "Join" not in even and "Python" not in even
     if query is not direct_buys_strict_sequence:
         assert "_slice" in plan(query, awkward_dir)
+
+
+def test_sliding_counts_reach_few_files_without_a_shuffle_of_their_windows(
+    spark, written, tmp_path
+):
+    days = 20
+    views = [(1, item, 1, "pv", time) for item in range(9) for time in range(0, days * DAY, HOUR)]
+    deliver_records(tmp_path, "user_behavior", views)
+    counts = item_view_counts_sliding(spark, str(tmp_path))
+    after_shuffles, *shuffles = written["view_counts"].split("Exchange ")
+    assert len(shuffles) == 2
+    assert "Generate inline" in after_shuffles and "Generate explode" in after_shuffles
+    assert len(counts.inputFiles()) <= days + spark.sparkContext.defaultParallelism
+
+
+def test_sliding_counts_take_more_tasks_as_the_log_grows(spark, written, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    tasks = []
+    for items in (range(3), range(3, 6)):
+        for item in items:
+            deliver_records(tmp_path, "user_behavior", [(1, item, 1, "pv", 0)], first_seq=item)
+        item_view_counts_sliding(session, str(tmp_path))
+        tasks.append(int(re.search(r"rangepartitioning\(.*, (\d+)\)", written["view_counts"])[1]))
+    assert tasks[1] == 2 * tasks[0]

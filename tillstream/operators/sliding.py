item_view_counts_sliding: shuffle spans, not windows

Symptom: The backfill shuffled 134 MB for a behaviour log of 35 MB.
Evidence: Pane counts took 11 MB, their steps up and down 42 MB, and the 9.6 million finished window rows another 81 MB, only to be gathered by hour for the write.
Fix: Shuffle the spans once into ranges of time and item, four per input split, and make the steps, sum them and write the windows in the same task.
Effect: at 1 GB of input CPU 530 -> 427 s, shuffle 1.36 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.22 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 2081 -> 1467 s, shuffle 8.23 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.35 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 490 -> 421 s, shuffle 1.20 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.20 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -80,12 +80,19 @@ def pane_spans(
 
 
 def add_spans(
-    spans: DataFrame, window: Sliding, keys: Sequence[str], amounts: Sequence[str]
+    spans: DataFrame,
+    window: Sliding,
+    keys: Sequence[str],
+    amounts: Sequence[str],
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add up each key's overlapping spans into disjoint ones. Totals of zero are left out.
 
     The running sum starts afresh with every block of time, and spans that go on step up again. So
     a task sees only one block of a key's pre-aggregated spans at a time.
+
+    With `ranges`, the result is in that many partitions of consecutive blocks, so it can be stored
+    by time without another shuffle. A busy block is divided between partitions by its keys.
     """
     block_length = BLOCK_WINDOWS * window.size
     crosses = period_number("first_end", block_length) < period_number("last_end", block_length)
@@ -99,14 +106,23 @@ def add_spans(
         step(F.when(crosses, period_end("first_end", block_length)), 1),
         step(F.when(stop % block_length != 0, stop), -1),
     )
+    if ranges:
+        # All steps of a cut span lie in its own block, so they can be made after the shuffle.
+        changes = (
+            _cut(spans, window, block_length)
+            .withColumn("_block", period_number("first_end", block_length))
+            .repartitionByRange(ranges, "_block", *keys)
+            .select(*keys, *amounts, F.inline(steps), "_block")
+        )
+    else:
+        changes = spans.select(*keys, *amounts, F.inline(steps))
+        changes = changes.withColumn("_block", period_number("_at", block_length))
     block = Window.partitionBy(*keys, "_block").orderBy("_at")
     so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before_next_step = F.lead("_at").over(block) - window.slide
     last_end = F.coalesce(before_next_step, _last_end_of_period(F.col("_at"), window, block_length))
     return (
-        spans.select(*keys, *amounts, F.inline(steps))
-        .where("_at IS NOT NULL")
-        .withColumn("_block", period_number("_at", block_length))
+        changes.where("_at IS NOT NULL")
         .select(
             *keys,
             F.col("_at").alias("first_end"),
@@ -125,10 +141,14 @@ def each_window(spans: DataFrame, window: Sliding) -> DataFrame:
 
 
 def sliding_totals(
-    spans: DataFrame, window: Sliding, keys: Sequence[str], amounts: Sequence[str]
+    spans: DataFrame,
+    window: Sliding,
+    keys: Sequence[str],
+    amounts: Sequence[str],
+    ranges: int | None = None,
 ) -> DataFrame:
-    """The sums of `amounts` per `window_end` and key."""
-    return each_window(add_spans(spans, window, keys, amounts), window)
+    """The sums of `amounts` per `window_end` and key. For `ranges`, see `add_spans`."""
+    return each_window(add_spans(spans, window, keys, amounts, ranges), window)
 
 
 def sliding_top(spans: DataFrame, window: Sliding, key: str, amount: str, size: int) -> DataFrame:

@@ -19,6 +19,9 @@ from tillstream.workspace import scratch_folder
 HEAVY_HITTER_SHARE = 0.0045
 HEAVY_HITTER_COUNTERS = 16384
 
+# Sorting rows takes several times their stored size, so this many tasks share what one task scans.
+RANGES_PER_SPLIT = 4
+
 
 def item_view_counts_sliding(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -28,8 +31,12 @@ def item_view_counts_sliding(
     Replaces the table `view_counts` in `output`.
     """
     output = output or scratch_folder(spark, "item-views")
-    counts = sliding_totals(_view_spans(spark, data_dir), HOT_WINDOW, ["item_id"], ["views"])
-    return replace_table(counts, f"{output}/view_counts", time="window_end")
+    # Spans multiply after their shuffle, so adaptive execution would make the tasks too large.
+    splits = load_views(spark, data_dir, "item_id").rdd.getNumPartitions()
+    ranges = max(RANGES_PER_SPLIT * splits, spark.sparkContext.defaultParallelism)
+    spans = _view_spans(spark, data_dir)
+    counts = sliding_totals(spans, HOT_WINDOW, ["item_id"], ["views"], ranges)
+    return replace_table(counts, f"{output}/view_counts", time="window_end", gather=False)
 
 
 def hot_items_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

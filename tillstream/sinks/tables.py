@@ -37,17 +37,24 @@ class Table(Revisions):
 
     With `time`, a SQL expression in epoch seconds, every revision is divided by UTC day. A write
     also merges the days that have piled up folders, and notes which folders make up the table. So
-    reading a day takes a few folders however many writes there have been.
+    reading a day takes a few folders however many writes there have been. Turn `gather` off for
+    rows that are partitioned by time already; they are then written without a shuffle.
     """
 
     kind = "append"
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), time: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        time: str | None = None,
+        gather: bool = True,
     ):
         super().__init__(spark, path)
         self.key = list(key)
         self.time = time
+        self.gather = gather
 
     def write(self, rows: DataFrame, revision: int | None = None, since: date = date.min) -> None:
         """Store `rows` as a revision, by default the next. Days before `since` leave the table."""
@@ -116,10 +123,12 @@ class Table(Revisions):
             # In the order of the key, a look-up can skip most of a file by its statistics.
             (rows.sortWithinPartitions(self.key) if self.key else rows).write.parquet(folder)
             return {"": ""}
-        # Gathering each hour's rows keeps every task from writing a small file for every day.
         dated = rows.withColumns({"day": self._day(), "_hour": F.expr(f"({self.time}) div {HOUR}")})
+        if self.gather:
+            # Gathering each hour's rows keeps every task from writing a small file for every day.
+            dated = dated.hint("rebalance", "_hour")
         with default_settings(rows.sparkSession, DATED_WRITE_SETTINGS):
-            dated.hint("rebalance", "_hour").drop("_hour").write.partitionBy("day").parquet(folder)
+            dated.drop("_hour").write.partitionBy("day").parquet(folder)
         days = [path.rpartition("=")[2] for path in self.files.glob(f"{folder}/day=*")]
         return {day: f"/day={day}" for day in days}
 
@@ -219,9 +228,11 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return union_all(open_table(spark, part).read() for part in parts or [path])
 
 
-def replace_table(rows: DataFrame, path: str, time: str | None = None) -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, time: str | None = None, gather: bool = True
+) -> DataFrame:
     """Make `rows` the contents of the table at `path`, and read them back."""
-    table = SnapshotTable(rows.sparkSession, path, time=time)
+    table = SnapshotTable(rows.sparkSession, path, time=time, gather=gather)
     table.write(rows)
     return table.read()
 
