@@ -17,6 +17,9 @@ from tillstream.plans.marketing.reports import install_attribution
 from tillstream.plans.payments.reports import unmatched_tx_reasons
 from tillstream.plans.shoppers.reports import direct_buys_strict_sequence
 from tillstream.plans.web.reports import access_traffic_by_section
+from tillstream.sources.text_files import stream_text
+from tillstream.streaming.collector import collect_lines
+from tillstream.streaming.job import Job
 
 
 @pytest.fixture
@@ -99,3 +102,14 @@ def test_sliding_counts_take_more_tasks_as_the_log_grows(spark, written, tmp_pat
         item_view_counts_sliding(session, str(tmp_path))
         tasks.append(int(re.search(r"rangepartitioning\(.*, (\d+)\)", written["view_counts"])[1]))
     assert tasks[1] == 2 * tasks[0]
+
+
+def test_collected_lines_are_counted_once_and_not_shuffled(spark, written, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+    (tmp_path / "order-1.csv").write_text("line\n" * 20_000)
+    job = Job(session, "collect", str(tmp_path / "output"), None)
+    collect_lines(job, "totals", stream_text(session, f"{tmp_path}/order-1.csv"), job.path("lines"))
+    job.run()
+    assert re.search(r"InMemoryTableScan \[feed#\d+, lines#", written["totals"])
+    assert "BroadcastHashJoin" in written["lines"]

@@ -3,12 +3,14 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import rows_of
 from tests.support.tables import request_line
 from tillstream import cli, read_table
 from tillstream.plans.ingest.jobs import collect_text_files
 from tillstream.plans.web.jobs import rank_hot_urls
+from tillstream.sinks.tables import Log, SnapshotTable
 from tillstream.sources.topics import KafkaTopic, Subscription, kafka_messages, open_topic
 
 
@@ -35,6 +37,38 @@ def test_lines_are_numbered_by_file_arrival_and_position(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("unwritten", [Log, SnapshotTable], ids=["lines", "totals"])
+def test_empty_and_repeated_lines_are_kept_across_a_stop(
+    spark, tmp_path, monkeypatch, unwritten, broadcast_limit
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def collect():
+        return rows_of(collect_text_files(session, str(inbox), str(tmp_path / "output")))
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    assert collect() == []
+    (inbox / "login-1.csv").touch()
+    for name, text in (("order-1.csv", "a\n\na\n"), ("order-2.csv", "a\n")):
+        (inbox / name).write_text(text)
+        with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
+            stopped.setattr(unwritten, "write", stop)
+            collect()
+        collected = collect()
+    assert collected == [
+        (1, 1, 1, "order", "order-1.csv", "a"),
+        (2, 2, 2, "order", "order-1.csv", ""),
+        (3, 3, 3, "order", "order-1.csv", "a"),
+        (4, 4, 1, "order", "order-2.csv", "a"),
+    ]
+
+
 def test_a_folder_of_text_files_reaches_a_job_in_one_command(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
     inbox = tmp_path / "inbox"

@@ -40,17 +40,20 @@ def stream_text(spark: SparkSession, path: str, files_per_batch: int | None = No
     )
 
 
-def number_lines(lines: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Number the lines of one micro-batch of `stream_text`, which must be cached.
+def count_blocks(lines: DataFrame) -> DataFrame:
+    """The `feed` and number of `lines` of each block in a cached micro-batch of `stream_text`."""
+    blocks = _with_read_order(lines).groupBy("feed", *BLOCK)
+    return blocks.agg(F.count("*").alias("lines"), F.min("_read").alias("_first_read"))
+
+
+def number_lines(lines: DataFrame, blocks: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Number the lines of a cached micro-batch of `stream_text`, given its `count_blocks`.
 
     `line_no` counts from 1 in each file. `arrival_no` counts on in each feed, and `seq` over all
     feeds, from the `lines` that each `feed` has had `earlier`. Only the blocks are put in order,
     one row each. A line's place is its block's start plus the order in which it is read.
     """
-    read = lines.withColumn("_read", F.monotonically_increasing_id())
-    blocks = read.groupBy("feed", *BLOCK).agg(
-        F.count("*").alias("lines"), F.min("_read").alias("_first_read")
-    )
+    read = _with_read_order(lines)
     counters = {"seq": [], "arrival_no": ["feed"], "line_no": ["file_path"]}
 
     def shift(within: list[str]) -> Column:
@@ -66,5 +69,9 @@ def number_lines(lines: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _with_read_order(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_read", F.monotonically_increasing_id())
+
+
 def _decoded(part_of_uri: Column) -> Column:
     return F.url_decode(F.replace(part_of_uri, F.lit("+"), F.lit("%2B")))

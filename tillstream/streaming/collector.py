@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.sinks.tables import Log, SnapshotTable
-from tillstream.sources.text_files import number_lines
+from tillstream.sources.text_files import count_blocks, number_lines
 from tillstream.streaming.job import Job
 from tillstream.workspace import cached
 
@@ -15,12 +15,14 @@ def collect_lines(job: Job, name: str, text: DataFrame, path: str) -> Log:
     totals = SnapshotTable(job.spark, job.path(f"_state/totals/{name}"))
 
     def store(lines: DataFrame, revision: int) -> None:
-        with cached(lines):
-            added = lines.groupBy("feed").agg(F.count("*").alias("lines"))
+        with cached(lines), cached(count_blocks(lines)) as blocks:
+            added = blocks.select("feed", "lines")
             earlier = totals.read(revision) if totals.has_revision(revision) else added.limit(0)
-            table.write(number_lines(lines, earlier), revision)
             so_far = earlier.unionByName(added).groupBy("feed").agg(F.sum("lines").alias("lines"))
+            # The totals go first, so that Spark knows the size of the blocks when it plans their
+            # join with the lines. Otherwise it shuffles every line, however few the blocks are.
             totals.write(so_far, revision)
+            table.write(number_lines(lines, blocks, earlier), revision)
 
     job.each_append(name, text, table, store)
     return table
