@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.tables import deliver, deliver_records
+from tests.support.tables import deliver, deliver_lines, deliver_records
 from tillstream import read_table
 from tillstream.plans.ads.reports import ad_clicks_within_limit
+from tillstream.plans.ingest import loads
 from tillstream.plans.ingest.loads import LoadImbalance, check_balance, load_access_log, load_feeds
 from tillstream.plans.ingest.sql import FEED_LINES_WITH_STATUS, REQUEST_LINES_WITH_STATUS
 from tillstream.plans.items.reports import hot_items_report, item_view_counts_sliding
@@ -17,7 +18,8 @@ from tillstream.plans.payments.reports import order_to_receipt_audit
 from tillstream.plans.payments.sql import ORDER_AUDIT
 from tillstream.plans.traffic.loads import load_traffic_day
 from tillstream.plans.traffic.sql import MERGED_HOURLY_TRAFFIC
-from tillstream.sinks.tables import KeyedTable
+from tillstream.sinks.tables import KeyedTable, Table
+from tillstream.sources.tables import read_files
 
 
 @pytest.mark.parametrize(
@@ -47,6 +49,75 @@ def test_a_lost_and_a_doubled_line_do_not_balance_out(spark):
         check_balance(lines, lines.selectExpr("least(seq, 1) AS seq"))
 
 
+def test_loading_the_feeds_reads_each_line_once(spark, tmp_path, monkeypatch):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            lines_read.add(batch.num_rows)
+            yield batch
+
+    def read_and_count(*arguments):
+        lines = read_files(*arguments)
+        return lines.mapInArrow(count, lines.schema)
+
+    monkeypatch.setattr(loads, "read_files", read_and_count)
+    # The lines, the cut one too, are made up for the test.
+    lines = ["1,7,1,pv,0", "2,7,1,pv,1", "3,7"]
+    for before in (0, 3):
+        source = deliver_lines(tmp_path / f"from-{before}", "behavior", lines, first_seq=before)
+        assert load_feeds(spark, source, f"{tmp_path}/out").count() == before + 3
+        assert lines_read.value == before + 3
+
+
+@pytest.mark.parametrize(
+    ("spoil", "astray"),
+    [
+        (lambda rows: rows.where("seq <> 2"), 1),
+        (lambda rows: rows.union(rows.where("seq = 2")), 1),
+        (lambda rows: rows.replace(2, 3, "seq"), 2),
+    ],
+    ids=["lost", "doubled", "both"],
+)
+def test_a_faulty_write_fails_the_load(spark, tmp_path, monkeypatch, spoil, astray):
+    monkeypatch.setattr(Table, "write_new", lambda table, rows: table.write(spoil(rows)))
+    source = deliver_lines(tmp_path, "behavior", ["1,7,1,pv,0"] * 4)
+    with pytest.raises(LoadImbalance, match=f"{astray} lines"):
+        load_feeds(spark, source, f"{tmp_path}/out")
+
+
+def test_a_load_may_fill_the_gaps_of_an_earlier_one_or_be_empty(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    good = "1,7,1,pv,0"
+    for number, lines in enumerate([{1: good, 3: ""}, {2: good, 4: ""}, {5: good}, {}]):
+        rows = [{"seq": seq, "feed": "behavior", "line": line} for seq, line in lines.items()]
+        source = deliver(tmp_path / f"delivery-{number}", "feed_lines", rows)
+        stored = load_feeds(session, source, f"{tmp_path}/out")
+    assert rows_of(stored, "seq") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_null_empty_and_repeated_lines_balance(spark, tmp_path):
+    assert rows_of(load_feeds(spark, deliver(tmp_path, "feed_lines", []), f"{tmp_path}/out")) == []
+
+    # The lines, the broken ones too, are made up for the test.
+    lines = [
+        (None, "behavior", "1,7,1,pv,0", "ok"),
+        (1, "behavior", "1,7,1,pv,0", "ok"),
+        (1, "behavior", "1,7,1,pv,0", "ok"),
+        (2, None, "1,7,1,pv,0", "unknown_feed"),
+        (3, "order", None, "too_few_fields"),
+        (4, "order", "", "too_few_fields"),
+        (5, "order", ",,,", "bad_number"),
+    ]
+    rows = [{"seq": seq, "feed": feed, "line": line} for seq, feed, line, _ in lines]
+    source = deliver(tmp_path, "feed_lines", rows)
+    expected = [(seq, feed, status) for seq, feed, _, status in lines]
+    for _ in range(2):
+        stored = load_feeds(spark, source, f"{tmp_path}/out")
+        assert rows_of(stored, "seq", "feed", "status") == expected
+
+
 def test_daily_loads_survive_stops_repeats_and_any_order(spark, awkward_dir, tmp_path, monkeypatch):
     def load(day):
         return load_traffic_day(spark, awkward_dir, day, str(tmp_path))

@@ -2,9 +2,11 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.columns import named
 from tillstream.operators.joins import union_all
 from tillstream.session import concurrently
 from tillstream.sinks.tables import Table
@@ -47,7 +49,8 @@ def load_feeds(spark: SparkSession, source: str, output: str) -> DataFrame:
     with its `status`, and the fields of its feed if that is 'ok'.
     """
     lines = read_files(spark, source, "feed_lines")
-    with _parsed_once(parse_feeds(lines)) as parsed:
+    observed = Observation()
+    with _parsed_once(parse_feeds(lines.observe(observed, *_control_totals()))) as parsed:
 
         def store(feed: str) -> DataFrame:
             own = parsed.where(F.col("feed") == feed)
@@ -57,7 +60,7 @@ def load_feeds(spark: SparkSession, source: str, output: str) -> DataFrame:
         bad_lines = _store_bad_lines(parsed, lines.columns, output)
         stored = [bad_lines, *concurrently(spark, store, list(FEED_FIELDS))]
     result = union_all(stored).select("seq", "feed", "status", *FEED_COLUMNS)
-    check_balance(lines, result)
+    check_balance(lines, result, observed)
     return result
 
 
@@ -74,8 +77,14 @@ def load_access_log(spark: SparkSession, source: str, output: str) -> DataFrame:
     return union_all([requests, bad_lines]).select("seq", "status", *REQUEST_FIELDS)
 
 
-def check_balance(lines: DataFrame, stored: DataFrame) -> None:
-    """Raise unless each of `lines` is stored exactly once. `stored` may hold earlier loads too."""
+def check_balance(lines: DataFrame, stored: DataFrame, observed: Observation | None = None) -> None:
+    """Raise unless each of `lines` is stored exactly once. `stored` may hold earlier loads too.
+
+    If control totals were `observed` while the lines were loaded, the lines are read again and
+    compared one by one only when the stored ones do not have the same totals.
+    """
+    if observed and _totals_agree(observed, stored):
+        return
     both = union_all([lines.selectExpr("seq", "1 AS read"), stored.selectExpr("seq", "1 AS kept")])
     tally = both.groupBy("seq").agg(F.count("read").alias("read"), F.count("kept").alias("kept"))
     astray = tally.where("read > 0 AND kept <> read").count()
@@ -83,6 +92,22 @@ def check_balance(lines: DataFrame, stored: DataFrame) -> None:
         raise LoadImbalance(f"{astray} lines are missing from the tables or stored twice")
 
 
+def _control_totals() -> list[Column]:
+    """A lost and a doubled line cancel out in the count, but not in the sum of hashes."""
+    checksum = F.sum(F.xxhash64("seq").cast("decimal(38, 0)"))
+    return named(lines=F.count("*"), first=F.min("seq"), last=F.max("seq"), checksum=checksum)
+
+
+def _totals_agree(observed: Observation, stored: DataFrame) -> bool:
+    try:
+        totals = observed.get
+    except Py4JJavaError:
+        # Spark has no totals if adaptive execution dropped the first write's input as empty.
+        return False
+    in_range = F.isnull("seq") | F.col("seq").between(totals["first"], totals["last"])
+    return stored.where(in_range).agg(*_control_totals()).first().asDict() == totals
+
+
 def _parsed_once(parsed: DataFrame) -> AbstractContextManager[DataFrame]:
     """Cache parsed lines for the several writes. Only the bad ones keep their text."""
     return cached(parsed.withColumn("line", F.when(~is_ok(), F.col("line"))))
